@@ -133,6 +133,13 @@ class OfferStores:
             BatchJournal(spark, f"{path}/journal"),
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> OfferStores:
+        """Open the stores that ``in_folder`` created under ``path``."""
+        offers = AppendTable.layout_at(spark, f"{path}/offers")
+        rejects = AppendTable.layout_at(spark, f"{path}/quarantine")
+        return cls.in_folder(spark, path, offers=offers, rejects=rejects)
+
     def write(self, batch: DataFrame, write_id: str) -> None:
         """Quarantine the rows that have a ``reason`` and store the others in cache and table.
 

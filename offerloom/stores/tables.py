@@ -79,6 +79,14 @@ class AppendTable:
             raise ValueError(f"{path} already holds a different table: {description}")
         self.base = description["base"]
 
+    @staticmethod
+    def layout_at(spark: SparkSession, path: str) -> dict[str, str]:
+        """The layout that the table at ``path`` was created with."""
+        note = Folder(spark, path).read_note(_DESCRIPTION)
+        if note is None:
+            raise FileNotFoundError(f"there is no table at {path}")
+        return json.loads(note)["layout"]
+
     def has(self, write_id: str) -> bool:
         return (self.folder / write_id).exists()
 
