@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.models.leaf_masks import dictionary_encoded
 from offerloom.models.registry import OfferModel
 from offerloom.models.trees import TreeModel, margin_of
 from offerloom.operators.metrics import rmse, yes_no_auc
@@ -78,44 +79,49 @@ def compare_models(deployed: OfferModel, new: OfferModel, test: DataFrame) -> Da
 def function_margins(model: TreeModel, rows: DataFrame, *kept: str) -> DataFrame:
     """Six rows per row: ``target_name``, the function's margin as ``score``, and its ``label``."""
     pairs = {name: {"score": F.col(margin_of(name)), "label": F.col(name)} for name in FUNCTIONS}
-    return model.with_margins(rows).select(stacked("target_name", pairs), *kept)
+    return model.with_margins(rows, FUNCTIONS).select(stacked("target_name", pairs), *kept)
 
 
 def error_curve(model: TreeModel, rows: DataFrame) -> DataFrame:
     """Per target and number of trees, the RMSE or log loss of the ensemble cut off there.
 
-    Each tree is evaluated once per row. Spark has no running sum over an array, so the sums and
-    their losses are taken per Arrow batch, which leaves one row per tree to shuffle.
+    Each tree is evaluated once per row. The losses are added up per Arrow batch, which leaves one
+    row per tree and batch for Spark to aggregate.
     """
-    targets, amounts = TARGETS, AMOUNTS
+    ensembles = model.ensembles
+
+    def loss_sum(target: str, margins: np.ndarray, actual: np.ndarray) -> float:
+        if target in AMOUNTS:
+            return np.square(margins - actual).sum()
+        exponent = (2 - 4 * actual) * margins
+        # ln(1 + e^x), arranged so that it cannot overflow.
+        return (np.maximum(exponent, 0) + np.log1p(np.exp(-np.abs(exponent)))).sum()
 
     def loss_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for target in targets:
-                values = batch[target].flatten().to_numpy().reshape(len(batch), -1)
-                margins = values.cumsum(axis=1)
-                actual = batch[f"actual_{target}"].to_numpy(zero_copy_only=False)[:, None]
-                if target in amounts:
-                    losses = np.square(margins - actual)
-                else:
-                    losses = np.logaddexp(0, (2 - 4 * actual) * margins)
-                known, trees = ~np.isnan(actual), margins.shape[1]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "target_name": [target] * trees,
-                        "round_no": np.arange(1, trees + 1, dtype=np.int32),
-                        "loss": losses.sum(axis=0, where=known),
-                        "rows": np.full(trees, known.sum(), dtype=np.int64),
-                    }
+            attributes = dictionary_encoded([batch[name] for name in ATTRIBUTES])
+            for target, ensemble in ensembles.items():
+                known = np.asarray(batch[target].is_valid())
+                actual = batch[target].drop_null().to_numpy()
+                yield pa.RecordBatch.from_pylist(
+                    [
+                        {
+                            "target_name": target,
+                            "trees": trees,
+                            "loss": loss_sum(target, margins[known], actual),
+                            "rows": len(actual),
+                        }
+                        for trees, margins in enumerate(ensemble.running_margins(attributes), 1)
+                    ]
                 )
 
-    actuals = [F.col(LABEL_COLUMNS[t]).cast("double").alias(f"actual_{t}") for t in TARGETS]
-    tree_values = model.with_tree_values(rows.select(*ATTRIBUTES, *actuals)).drop(*ATTRIBUTES)
+    actuals = [F.col(LABEL_COLUMNS[target]).cast("double").alias(target) for target in ensembles]
     is_amount = F.col("target_name").isin(*AMOUNTS)
     mean_loss = F.try_divide(F.sum("loss"), F.sum("rows"))
     return (
-        tree_values.mapInArrow(loss_sums, "target_name string, round_no int, loss double, rows long")
-        .groupBy("target_name", "round_no")
+        rows.select(*ATTRIBUTES, *actuals)
+        .mapInArrow(loss_sums, "target_name string, trees bigint, loss double, rows bigint")
+        .groupBy("target_name", F.col("trees").cast("int").alias("round_no"))
         .agg(
             F.when(is_amount, "rmse").otherwise("log_loss").alias("metric_name"),
             F.when(is_amount, F.sqrt(mean_loss)).otherwise(mean_loss).alias("metric_value"),

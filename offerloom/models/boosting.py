@@ -21,7 +21,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.models.trees import MOST_MODEL_ROWS, ModelTooLargeError
+from offerloom.models.nodes import ModelTooLargeError
+from offerloom.models.trees import MOST_MODEL_ROWS
 from offerloom.operators.encoding import category_counts
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import (
@@ -43,7 +44,7 @@ FEATURES = "scaled_features"
 LABEL_PREFIX = "="
 
 # Boosting runs hundreds of short jobs, so a task should be neither tiny nor too large to cache.
-_FEWEST_ROWS_PER_TASK = 25_000
+_FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
 
 
@@ -97,28 +98,27 @@ def fit_models(
     one model while another is between two of its jobs.
     """
     labels = [LABEL_COLUMNS[target] for target in targets]
-    with encoded(rows, labels, settings) as (encoder, matrix):
+    with encoded(rows, labels, settings, len(targets)) as (encoder, matrix):
         fits = [partial(settings.estimator(target).fit, matrix) for target in targets]
         return PipelineModel([*encoder.stages, *concurrently(rows.sparkSession, fits)])
 
 
 @contextmanager
 def encoded(
-    rows: DataFrame, kept: Sequence[str], settings: BoostingSettings
+    rows: DataFrame, kept: Sequence[str], settings: BoostingSettings, fits: int
 ) -> Iterator[tuple[PipelineModel, DataFrame]]:
     """Yield an encoder fitted on ``rows``, and their cached ``FEATURES`` and ``kept`` columns.
 
     MLlib pairs rows with their samples and residuals by position. The rows are therefore stored
     in a fixed order first, which a task that is repeated after a lost executor finds unchanged.
-    A numeric column without any value to fill its gaps from counts as zero.
+    A numeric column without any value to fill its gaps from counts as zero. ``fits`` is the
+    number of models that will share the cores.
     """
     rows = rows.select(*ATTRIBUTES, *kept).fillna(0)
     count = rows.count()
     if count == 0:
         raise ValueError("there are no rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(math.ceil(count / _FEWEST_ROWS_PER_TASK), cores)
-    tasks = max(tasks, math.ceil(count / _MOST_ROWS_PER_TASK))
+    tasks = _task_count(count, rows.sparkSession.sparkContext.defaultParallelism, fits)
     stored = materialize(rows.repartition(tasks).sortWithinPartitions(*rows.columns))
 
     encoder = fit_encoder(stored, settings.min_node_rows)
@@ -154,6 +154,12 @@ def apply_stages(model: PipelineModel, rows: DataFrame) -> Iterator[tuple[str, D
         yield stage.uid, PipelineModel(model.stages[:count]).transform(rows)
 
 
+def _task_count(rows: int, cores: int, fits: int) -> int:
+    """Enough tasks for all ``fits`` together to keep the cores busy, within the size bounds."""
+    busy = min(2 * cores // fits, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    return max(busy, math.ceil(rows / _MOST_ROWS_PER_TASK))
+
+
 def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
     """One row for each label that gets a feature; their number is checked against the bound.
 

@@ -12,7 +12,8 @@ from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
 from pyspark.ml.regression import GBTRegressionModel
 
 from offerloom.models.boosting import LABEL_PREFIX
-from offerloom.models.trees import Feature, Node, TreeModel
+from offerloom.models.nodes import Feature, Node
+from offerloom.models.trees import TreeModel
 from offerloom.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TARGETS, TEXT_ATTRIBUTES, predicted
 
 # An ensemble describes itself as text: each tree's heading, then its nodes depth first.

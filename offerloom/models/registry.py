@@ -10,7 +10,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.models.export import to_tree_model
-from offerloom.models.trees import ModelTooLargeError, TreeModel
+from offerloom.models.nodes import ModelTooLargeError
+from offerloom.models.trees import TreeModel
 from offerloom.session import concurrently
 from offerloom.sources.tables import table_path
 from offerloom.stores.folder import Folder
@@ -32,14 +33,16 @@ class ModelRegistry:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
+        self.spark, self.path = spark, str(path)
         self._versions = SnapshotTable(spark, f"{path}/versions")
         self._releases = SnapshotTable(spark, f"{path}/releases")
 
     def versions(self) -> list[str]:
+        """The names of all saved versions, oldest first."""
         return self._versions.versions()
 
     def serving_version(self) -> str | None:
+        """The version in service, or None before the first release."""
         release = self._releases.current()
         return release.read_note("version") if release else None
 
@@ -89,7 +92,7 @@ class ModelRegistry:
 
 
 def serving_form(model: PipelineModel) -> OfferModel:
-    """A trained model compiled to expressions, or as it is if it is too large for that."""
+    """A trained model as a ``TreeModel``, or as it is if it is too large for that."""
     try:
         return to_tree_model(model)
     except ModelTooLargeError as reason:
@@ -97,12 +100,17 @@ def serving_form(model: PipelineModel) -> OfferModel:
         return model
 
 
+def has_model_tables(spark: SparkSession, path: str) -> bool:
+    """Whether the folder ``path`` holds a model in its serving form."""
+    return Folder(spark, table_path(path, "model_nodes")).exists()
+
+
 def load_model(spark: SparkSession, path: str) -> OfferModel:
     """The model at ``path``: a registry, a folder with the model tables, or a saved MLlib model."""
     folder = Folder(spark, path)
     if (folder / "versions").exists():
         return ModelRegistry(spark, path).load()
-    if Folder(spark, table_path(path, "model_nodes")).exists():
+    if has_model_tables(spark, path):
         return TreeModel.load(spark, path)
     stages = folder / _MLLIB_FOLDER
     return PipelineModel.load(stages.path if stages.exists() else folder.path)

@@ -52,7 +52,7 @@ def cross_validate(
     grid = list(product(sorted(depths), sorted(step_percents)))
     rows = rows.withColumn("fold", F.coalesce(F.col("split_bucket") % folds, F.lit(0)))
 
-    with encoded(rows, [label, "fold"], settings) as (_, matrix):
+    with encoded(rows, [label, "fold"], settings, len(grid) * folds) as (_, matrix):
 
         def squared_errors(depth: int, step_percent: int, fold: int) -> tuple[int, float, float]:
             fitted = matrix.where(F.col("fold") != fold)
@@ -89,7 +89,7 @@ def stop_early(
     validates = F.coalesce(F.col("split_bucket") >= first_validation_bucket, F.lit(False))
     rows = rows.withColumn("validates", validates)
 
-    with encoded(rows, [*labels, "validates"], settings) as (_, matrix):
+    with encoded(rows, [*labels, "validates"], settings, len(labels)) as (_, matrix):
         fitted, validation = matrix.where(~F.col("validates")), matrix.where("validates")
         fit_rows, means = fitted.count(), column_means(fitted, labels)
 

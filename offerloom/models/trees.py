@@ -1,31 +1,36 @@
-"""The serving form of a model: its features and tree nodes, compiled to Spark SQL expressions.
+"""The serving form of a model: two small tables, of features and of tree nodes.
 
-Scoring is then a projection. It needs no feature vectors, no shuffle and no Python worker, works
-on streams, and Catalyst drops the trees of any target that a query does not use.
+Scoring is one Arrow-batched projection for all targets. It needs no feature vectors and no
+shuffle, and works on streams. The trees stay out of the query plan, because planning thousands of
+conditionals again for every micro-batch costs more than scoring the batch.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from operator import add
-from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offerloom.models.leaf_masks import build_leaf_masks, dictionary_encoded
+from offerloom.models.nodes import Feature, ModelTooLargeError, Node
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import (
+    ATTRIBUTES,
     FUNCTIONS,
     MODEL_FEATURE,
     MODEL_NODE,
     NUMERIC_ATTRIBUTES,
     TARGETS,
     TEXT_ATTRIBUTES,
+    ddl,
     predicted,
+    typed,
 )
 from offerloom.session import concurrently
 from offerloom.sources.tables import read_table, table_path
@@ -33,43 +38,7 @@ from offerloom.sources.tables import read_table, table_path
 _log = logging.getLogger(__name__)
 
 # The most rows that either model table may have. Eight full ensembles of depth 6 have 50,800 nodes.
-MOST_MODEL_ROWS = 60_000
-
-# A zero computed by a lambda. It keeps the projection out of whole-stage code generation, which
-# would put all trees into one method that is too large for the JVM to compile. On its own, the
-# projection is generated as many small methods.
-_UNFUSED_ZERO = "aggregate(array(0D), 0D, (sum, term) -> sum + term)"
-
-
-class ModelTooLargeError(ValueError):
-    """The model has too many features or nodes to become part of a query plan."""
-
-
-class Feature(NamedTuple):
-    feature_id: int
-    attribute_name: str
-    category: str | None
-    std_dev: float
-
-    def scaled(self, raw: float) -> float:
-        return raw / self.std_dev if self.std_dev else 0.0
-
-
-class Node(NamedTuple):
-    node_id: int
-    target_name: str
-    tree_no: int
-    node_depth: int
-    feature_id: int | None
-    threshold: float | None
-    left_id: int | None
-    right_id: int | None
-    node_value: float
-
-    @property
-    def split_parts(self) -> int:
-        parts = (self.feature_id, self.threshold, self.left_id, self.right_id)
-        return sum(part is not None for part in parts)
+MOST_MODEL_ROWS = 250_000
 
 
 def margin_of(target: str) -> str:
@@ -88,26 +57,25 @@ def prediction(target: str, margin: Column) -> Column:
 
 
 class TreeModel:
-    """Eight tree ensembles over one-hot, scaled attributes.
-
-    A node sends a row left if its scaled feature is at most the threshold. A node whose split is
-    incomplete ends the walk like a leaf, with its own value.
-    """
+    """One tree ensemble per target, over one-hot, scaled attributes."""
 
     def __init__(self, features: Iterable[Feature], nodes: Iterable[Node]) -> None:
         self.features = {feature.feature_id: feature for feature in features}
         self.nodes = {node.node_id: node for node in nodes}
         if max(len(self.features), len(self.nodes)) > MOST_MODEL_ROWS:
             raise ModelTooLargeError(f"a model table has more than {MOST_MODEL_ROWS} rows")
-        incomplete = sum(0 < node.split_parts < 4 for node in self.nodes.values())
+        incomplete = sum(node.is_incomplete for node in self.nodes.values())
         if incomplete:
             _log.warning("%d nodes have an incomplete split and are scored as leaves", incomplete)
 
-        self._tests: dict[tuple[int, float | None], str] = {}
-        self._trees: dict[str, list[str]] = {target: [] for target in TARGETS}
-        roots = [node for node in self.nodes.values() if node.node_depth == 0]
-        for root in sorted(roots, key=lambda node: node.tree_no):
-            self._trees.setdefault(root.target_name, []).append(self._compile(root))
+        nodes_of: dict[str, dict[int, Node]] = defaultdict(dict)
+        for node in self.nodes.values():
+            nodes_of[node.target_name][node.node_id] = node
+        self.ensembles = {
+            target: build_leaf_masks(self.features, nodes_of[target])
+            for target in TARGETS
+            if target in nodes_of
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> TreeModel:
@@ -126,25 +94,15 @@ class TreeModel:
             table = literal_rows(spark, [row._asdict() for row in rows.values()], layout)
             table.coalesce(1).write.parquet(table_path(folder, name))
 
-    def first_trees(self, count: int) -> TreeModel:
-        """The cheaper model that stops each ensemble after ``count`` trees."""
-        nodes = [node for node in self.nodes.values() if node.tree_no <= count]
-        return TreeModel(self.features.values(), nodes)
-
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the eight predictions to rows that have the nine attributes."""
-        predictions = {predicted(t): prediction(t, F.col(margin_of(t))) for t in TARGETS}
-        return self.with_margins(rows).withColumns(predictions).drop(*map(margin_of, TARGETS))
+        """Add each target's prediction to rows that have the nine attributes."""
+        margins = self._margins(list(self.ensembles))
+        return rows.withColumns({predicted(t): prediction(t, margins[t]) for t in self.ensembles})
 
-    def with_margins(self, rows: DataFrame) -> DataFrame:
-        """Add each target's margin."""
-        margins = {margin_of(t): " + ".join([_UNFUSED_ZERO, *self._trees[t]]) for t in TARGETS}
-        return self._with_expressions(rows, margins)
-
-    def with_tree_values(self, rows: DataFrame) -> DataFrame:
-        """Add, under each target's name, the array of what its trees contribute in turn."""
-        arrays = {t: f"array({_UNFUSED_ZERO} + {', '.join(self._trees[t])})" for t in TARGETS}
-        return self._with_expressions(rows, arrays)
+    def with_margins(self, rows: DataFrame, targets: Sequence[str] = TARGETS) -> DataFrame:
+        """Add the margin of each of ``targets``."""
+        margins = self._margins(targets)
+        return rows.withColumns({margin_of(target): margins[target] for target in targets})
 
     def knows(self, attribute: str) -> Column:
         """Whether a row's value of a text attribute is one of the model's categories."""
@@ -169,37 +127,14 @@ class TreeModel:
                 values[feature.category] += feature.scaled(1)
         return values
 
-    def _compile(self, node: Node) -> str:
-        """The subtree as nested conditionals on named tests that all trees share."""
-        if node.split_parts < 4:
-            return _double_literal(node.node_value)
-        feature = self.features[node.feature_id]
-        left, right = self.nodes[node.left_id], self.nodes[node.right_id]
-
-        if feature.attribute_name in NUMERIC_ATTRIBUTES and feature.std_dev:
-            test, passed, failed = (feature.feature_id, node.threshold), left, right
-        else:
-            test = (feature.feature_id, None)
-            passed = left if feature.scaled(1) <= node.threshold else right
-            failed = left if feature.scaled(0) <= node.threshold else right
-            if passed is failed or feature.category is None:
-                return self._compile(failed)
-        name = self._tests.setdefault(test, f"_test{len(self._tests)}")
-        return f"if({name}, {self._compile(passed)}, {self._compile(failed)})"
-
-    def _test_sql(self, feature_id: int, threshold: float | None) -> str:
-        _, attribute, category, std_dev = self.features[feature_id]
-        if threshold is None:
-            return f"`{attribute}` <=> CAST(X'{category.encode().hex()}' AS STRING)"
-        scaled = f"`{attribute}` / {_double_literal(std_dev)}"
-        return f"({scaled} <= {_double_literal(threshold)}) IS TRUE"
-
-    def _with_expressions(self, rows: DataFrame, expressions: dict[str, str]) -> DataFrame:
-        tests = [f"{self._test_sql(*test)} AS {name}" for test, name in self._tests.items()]
-        kept = [f"`{name}`" for name in rows.columns if name not in expressions]
-        added = [f"{sql} AS {name}" for name, sql in expressions.items()]
-        return rows.selectExpr("*", *tests).selectExpr(*kept, *added)
-
-
-def _double_literal(value: float) -> str:
-    return f"{float(value)!r}D" if math.isfinite(value) else f"CAST('{value}' AS DOUBLE)"
+    def _margins(self, targets: Sequence[str]) -> Column:
+        """A struct of the targets' margins. Spark makes one call for all fields that are read."""
+        ensembles = {target: self.ensembles[target] for target in targets}
+
+        @F.arrow_udf(ddl(typed(targets, "double")))
+        def tree_margins(*columns: pa.Array) -> pa.Array:
+            attributes = dictionary_encoded(columns)
+            margins = [ensemble.margins(attributes) for ensemble in ensembles.values()]
+            return pa.StructArray.from_arrays(margins, list(ensembles))
+
+        return tree_margins(*ATTRIBUTES)

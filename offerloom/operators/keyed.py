@@ -1,44 +1,64 @@
 """Per-key operations that stay balanced when one key holds a large share of the rows.
 
-Joins and windows first count their keys. Ordinary keys then take the plain route; keys with more
-rows than ``spark.offerloom.hotKeyRows`` are split over many tasks. Both routes give the same rows.
+Joins and windows first estimate which keys have more rows than ``spark.offerloom.hotKeyRows``.
+These are split over many tasks, while all others take the plain route. Both routes give the same
+rows, so the estimate affects the speed but never the result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.operators.reshaping import literal_rows
+from offerloom.schema import typed
 from offerloom.session import HOT_KEY_ROWS, configured_limit, materialize
 
 # Any key beyond this many of the heaviest holds too small a share of the rows to need splitting.
 _MOST_HOT_KEYS = 10_000
+# The estimate looks at enough keys to meet a barely hot one this often, give or take a tenth.
+_SIGHTINGS = 100
 
 Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too heavy for one task, and how many tasks the heaviest needs."""
+    """The keys that are too heavy for one task, by hash, with the number of tasks each needs."""
 
-    matches: Column
-    shares: int
+    key_hash: Column
+    tasks: dict[int, int]
+
+    @property
+    def matches(self) -> Column:
+        """Whether a row's key is hot."""
+        return self.key_hash.isin(list(self.tasks))
+
+    def with_tasks(self, rows: DataFrame) -> DataFrame:
+        """Add ``_tasks``, which is 1 for an ordinary key."""
+        records = [{"_hash": key_hash, "_tasks": tasks} for key_hash, tasks in self.tasks.items()]
+        needs = literal_rows(rows.sparkSession, records, typed(("_hash", "_tasks"), "bigint"))
+        joined = rows.join(F.broadcast(needs), self.key_hash == F.col("_hash"), "left")
+        return joined.drop("_hash").fillna(1, "_tasks")
 
 
 def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys | None:
-    """The hot keys of ``rows``, or None. Only key hashes and their counts are shuffled."""
+    """The hot keys of ``rows``, or None. Only a small share of the keys' hashes is shuffled."""
     limit = configured_limit(rows.sparkSession, HOT_KEY_ROWS)
-    key_hash = F.xxhash64(*key)
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > limit)
-    heaviest = counts.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
-    if not heaviest:
-        return None
-    matches = key_hash.isin([row["key_hash"] for row in heaviest])
-    return HotKeys(matches, math.ceil(heaviest[0]["count"] / limit))
+    sightings, key_hash = min(limit, _SIGHTINGS), F.xxhash64(*key)
+    heaviest = (
+        rows.select(key_hash.alias("key_hash"))
+        .sample(sightings / limit, seed=0)
+        .groupBy("key_hash")
+        .agg(F.ceil(F.count("*") / sightings).alias("tasks"))
+        .where("tasks > 1")
+        .orderBy(F.desc("tasks"))
+        .take(_MOST_HOT_KEYS)
+    )
+    return HotKeys(key_hash, dict(heaviest)) if heaviest else None
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -67,9 +87,10 @@ def lookup_join(
     hot = find_hot_keys(rows if origin is None else origin, key)
     if hot is None:
         return rows.join(table, list(key), how)
-    salts = F.when(hot.matches, hot.shares).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    own_salt = F.pmod(F.xxhash64(*rows.columns), F.col("_tasks"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
+    salted = hot.with_tasks(rows).withColumn("_salt", own_salt).drop("_tasks")
+    repeated = hot.with_tasks(table).withColumn("_salt", every_salt).drop("_tasks")
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 

@@ -6,6 +6,8 @@ works on batch and streaming DataFrames alike, needs no shuffle and never fails
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from offerloom.schema import (
 )
 
 REQUIRED_FIELDS = ("user_id", *ATTRIBUTES)
+ENVELOPE = {"payload": "string"}
 PAYLOAD = {"user_id": "string", **ATTRIBUTE_TYPES, "timestamp": "string"}
 
 
@@ -54,57 +57,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     New columns: ``user_id``, the nine attributes, ``sent_at``, ``reason`` (null for a valid
     message) and ``field_name`` (the first field at fault, where a field is the reason).
     """
-    text = strict_json.utf8_text(F.col("msg_value"))
-    direct, envelope = F.col("_direct"), F.col("_envelope")
-    texts, integers = F.col("_texts"), F.col("_integers")
-
-    # Most messages have a well-typed payload object and are read in one pass. Only the others
-    # are taken apart level by level.
-    one_pass = strict_json.parse_object(text, {"payload": f"struct<{ddl(PAYLOAD)}>"})["payload"]
-    outer = strict_json.parse_object(text, {"payload": "string"})
-    parsed = (
-        messages.withColumn("_direct", F.when(~text.contains('"payload":"'), one_pass))
-        .withColumn("_envelope", F.when(direct.isNull(), outer))
-        .withColumns(
-            {
-                "_texts": strict_json.parse_object(envelope["payload"], typed(PAYLOAD, "string")),
-                "_integers": strict_json.integer_members(envelope["payload"], NUMERIC_ATTRIBUTES),
-            }
-        )
-    )
-
-    def member(name: str, fallback: Column) -> Column:
-        return F.coalesce(direct[name], fallback[name]).alias(name)
-
-    missing = {name: direct[name].isNull() & texts[name].isNull() for name in REQUIRED_FIELDS}
-    unreadable = (
-        F.when(direct.isNotNull(), None)
-        .when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
-        .when(envelope.isNull(), "bad_envelope")
-        .when(envelope["payload"].isNull(), "no_payload")
-        .when(texts.isNull(), "bad_payload")
-    )
-    fields = parsed.select(
-        *messages.columns,
-        behind_generator(
-            read_number(F.trim(member("user_id", texts)), "int").cast("bigint").alias("user_id"),
-            *[member(name, texts) for name in TEXT_ATTRIBUTES],
-            *[member(name, integers) for name in NUMERIC_ATTRIBUTES],
-            member("timestamp", texts),
-            unreadable.alias("_unreadable"),
-            _first_name(missing).alias("_missing"),
-        ),
-    )
-
-    unusable = _first_name({name: F.isnull(name) for name in ("user_id", *NUMERIC_ATTRIBUTES)})
-    fault = F.when(F.isnotnull("_missing"), "missing_field").when(unusable.isNotNull(), "bad_field")
-    return fields.select(
-        *messages.columns,
-        *REQUIRED_FIELDS,
-        sender_time(F.col("timestamp")).alias("sent_at"),
-        F.coalesce("_unreadable", fault).alias("reason"),
-        F.when(F.isnull("_unreadable"), F.coalesce("_missing", unusable)).alias("field_name"),
-    )
+    parsed = messages
+    for step in _parsing_steps():
+        parsed = parsed.withColumns(step)
+    fields = parsed.select(*messages.columns, _typed_fields())
+    return fields.select(*messages.columns, *REQUIRED_FIELDS, *_verdict())
 
 
 def valid_registrations(messages: DataFrame) -> DataFrame:
@@ -125,7 +82,7 @@ def envelope_variants(messages: DataFrame) -> DataFrame:
     usual, other = F.col("usual"), F.col("other")
     # The second parse is for the few messages whose schema member is not an object.
     parsed = messages.withColumn("usual", strict_json.parse_object(text, members)).withColumn(
-        "other", F.when(usual.isNull(), strict_json.parse_object(text, {"payload": "string"}))
+        "other", F.when(usual.isNull(), strict_json.parse_object(text, ENVELOPE))
     )
     return parsed.groupBy(
         (usual.isNotNull() | other.isNotNull()).alias("readable"),
@@ -138,7 +95,7 @@ def envelope_variants(messages: DataFrame) -> DataFrame:
 def payload_fields(messages: DataFrame) -> DataFrame:
     """Count the payloads, valid or not, that carry each field with each JSON type."""
     text = strict_json.utf8_text(F.col("msg_value"))
-    payload = strict_json.parse_object(text, {"payload": "string"})["payload"]
+    payload = strict_json.parse_object(text, ENVELOPE)["payload"]
     entry = F.col("entry")
     return (
         messages.select(F.explode(strict_json.member_entries(payload)).alias("entry"), "arrived_at")
@@ -151,5 +108,63 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _parsing_steps() -> list[dict[str, Column]]:
+    """Columns to add in turn, after which either ``_direct`` or ``_texts`` holds the payload.
+
+    Most messages have a well-typed payload object and are read in one pass. Only the others are
+    taken apart level by level.
+    """
+    text = strict_json.utf8_text(F.col("msg_value"))
+    looks_escaped = F.col("msg_value").cast("string").contains('"payload":"')
+    one_pass = strict_json.parse_object(text, {"payload": f"struct<{ddl(PAYLOAD)}>"})["payload"]
+    payload = F.col("_envelope.payload")
+    return [
+        {"_direct": F.when(~looks_escaped, one_pass)},
+        {"_envelope": F.when(F.isnull("_direct"), strict_json.parse_object(text, ENVELOPE))},
+        {
+            "_texts": strict_json.parse_object(payload, typed(PAYLOAD, "string")),
+            "_integers": strict_json.integer_members(payload, NUMERIC_ATTRIBUTES),
+        },
+    ]
+
+
+@cache
+def _typed_fields() -> Column:
+    """The payload's fields, null where unusable, with ``_unreadable`` and ``_missing``."""
+
+    def member(name: str, fallback: str = "_texts") -> Column:
+        return F.coalesce(f"_direct.{name}", f"{fallback}.{name}")
+
+    def is_missing(name: str) -> Column:
+        return F.isnull(f"_direct.{name}") & F.isnull(f"_texts.{name}")
+
+    unreadable = (
+        F.when(F.isnotnull("_direct"), None)
+        .when(F.coalesce(F.length("msg_value"), F.lit(0)) == 0, "no_value")
+        .when(F.isnull("_envelope"), "bad_envelope")
+        .when(F.isnull("_envelope.payload"), "no_payload")
+        .when(F.isnull("_texts"), "bad_payload")
+    )
+    return behind_generator(
+        read_number(F.trim(member("user_id")), "int").cast("bigint").alias("user_id"),
+        *[member(name).alias(name) for name in (*TEXT_ATTRIBUTES, "timestamp")],
+        *[member(name, "_integers").alias(name) for name in NUMERIC_ATTRIBUTES],
+        unreadable.alias("_unreadable"),
+        _first_name({name: is_missing(name) for name in REQUIRED_FIELDS}).alias("_missing"),
+    )
+
+
+@cache
+def _verdict() -> list[Column]:
+    unusable = _first_name({name: F.isnull(name) for name in ("user_id", *NUMERIC_ATTRIBUTES)})
+    fault = F.when(F.isnotnull("_missing"), "missing_field").when(unusable.isNotNull(), "bad_field")
+    return [
+        sender_time(F.col("timestamp")).alias("sent_at"),
+        F.coalesce("_unreadable", fault).alias("reason"),
+        F.when(F.isnull("_unreadable"), F.coalesce("_missing", unusable)).alias("field_name"),
+    ]
+
+
 def _first_name(conditions: dict[str, Column]) -> Column:
     return F.coalesce(*[F.when(condition, name) for name, condition in conditions.items()])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from offerloom.models import selection
 from offerloom.models.assessment import compare_models, held_out_metrics
 from offerloom.models.boosting import BoostingSettings, fit_models, probabilities_of
-from offerloom.models.export import attribute_shares, to_tree_model
-from offerloom.models.registry import ModelRegistry, load_model
+from offerloom.models.export import attribute_shares
+from offerloom.models.registry import ModelRegistry, has_model_tables, load_model, serving_form
 from offerloom.operators import profiling
 from offerloom.operators.preparation import (
     complete_profiles,
@@ -68,7 +68,7 @@ def train_from_export(
         for share in by_attribute.items()
     ]
     reports = {
-        "metrics": held_out_metrics(model, train, test).select(
+        "metrics": held_out_metrics(serving_form(model), train, test).select(
             "target_name", "metric_name", "metric_value", "baseline", input_rows, "test_rows"
         ),
         "importance": literal_rows(spark, shares, _IMPORTANCE),
@@ -112,22 +112,18 @@ def attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train a model over an older one, load it, and compare its offers for all complete profiles.
 
-    If the registry ``work_dir`` is empty, a quick model of one tree is trained into it first.
+    The older model is the one in the registry ``work_dir``, or else the deployed one.
     """
-    model_path, export = job_dir(spark, "models", work_dir), _unpacked_export(spark, data_dir)
-    registry = ModelRegistry(spark, model_path)
-    if registry.serving_version() is None:
-        history = fill_and_label(read_export_files(spark, export))
-        stumps = BoostingSettings(trees=1, amount_depth=1, function_depth=1)
-        registry.release(registry.add(to_tree_model(fit_models(history, settings=stumps))))
-    unsaved = to_tree_model(train_from_export(spark, export, model_path))
+    registry = _registry_in_service(spark, data_dir, work_dir)
+    trained = train_from_export(spark, _unpacked_export(spark, data_dir), registry.path)
+    unsaved = serving_form(trained)
 
     profiles = complete_profiles(read_spread(spark, data_dir, "user_profiles", ["id"]))
     before = unsaved.transform(profiles).select(
         "id", *ATTRIBUTES, *[F.col(name).alias(f"unsaved_{name}") for name in PREDICTIONS]
     )
     same = reduce(and_, [F.col(name) == F.col(f"unsaved_{name}") for name in PREDICTIONS])
-    after = load_model(spark, model_path).transform(before)
+    after = registry.load().transform(before)
     return after.select("id", *PREDICTIONS, same.alias("same_after_load"))
 
 
@@ -170,19 +166,25 @@ def retrain_and_promote(
     The registry ``work_dir`` starts with the deployed model if it is empty. The new model becomes
     a version there, with the comparison as its ``metrics``, whether it is released or not.
     """
-    registry = ModelRegistry(spark, job_dir(spark, "models", work_dir))
-    if registry.serving_version() is None:
-        registry.release(registry.add(load_model(spark, data_dir)))
-
+    registry = _registry_in_service(spark, data_dir, work_dir)
     train, test = split_sides(training_set(spark, data_dir))
     model = fit_models(train)
-    version = registry.add(model, {"metrics": compare_models(registry.load(), model, test)})
+    compared = compare_models(registry.load(), serving_form(model), test)
+    version = registry.add(model, {"metrics": compared})
     comparison = registry.report("metrics", version)
     if comparison.first()["promoted"]:
         registry.release(version)
     return comparison
 
 
+def _registry_in_service(spark: SparkSession, data_dir: str, work_dir: str | None) -> ModelRegistry:
+    """The registry ``work_dir``. A new one starts with the data folder's deployed model, if any."""
+    registry = ModelRegistry(spark, job_dir(spark, "models", work_dir))
+    if registry.serving_version() is None and has_model_tables(spark, data_dir):
+        registry.release(registry.add(load_model(spark, data_dir)))
+    return registry
+
+
 def _unpacked_export(spark: SparkSession, data_dir: str) -> str:
     folder = job_dir(spark, "export")
     unpack_export(read_table(spark, data_dir, "history_csv_lines"), folder)

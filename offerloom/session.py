@@ -14,10 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# The most rows of one key that a join or window leaves to a single task.
 HOT_KEY_ROWS = "spark.offerloom.hotKeyRows"
+# The largest vocabulary that is broadcast rather than shuffled.
 BROADCAST_BYTES = "spark.offerloom.broadcastBytes"
+# How much of a backlog of files one micro-batch takes for each core of the cluster.
+BATCH_BYTES_PER_CORE = "spark.offerloom.batchBytesPerCore"
 
-_DEFAULT_LIMITS = {HOT_KEY_ROWS: 1_000_000, BROADCAST_BYTES: 16 * 1024 * 1024}
+_MEGABYTE = 1024 * 1024
+_DEFAULT_LIMITS = {
+    HOT_KEY_ROWS: 100_000,
+    BROADCAST_BYTES: 16 * _MEGABYTE,
+    BATCH_BYTES_PER_CORE: 128 * _MEGABYTE,
+}
 
 
 def build_session(
@@ -37,7 +46,7 @@ def build_session(
 
 
 def configured_limit(spark: SparkSession, name: str) -> int:
-    """The value of ``HOT_KEY_ROWS`` or ``BROADCAST_BYTES`` in this session."""
+    """The value that one of the library's limits has in this session."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.schema import MESSAGE_ID, TABLES, ddl
+from offerloom.session import BATCH_BYTES_PER_CORE, configured_limit
 from offerloom.stores.folder import Folder
 
 # Spark gives a scan task at least this many bytes, however costly the work on each row is.
@@ -17,6 +18,7 @@ _SMALLEST_SPREAD_TASK = 64 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -38,10 +40,16 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, layout: dict[str, str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A Parquet file, or all present and future files below a folder, oldest first."""
+    """A Parquet file, or all present and future files below a folder, oldest first.
+
+    Without ``files_per_batch``, a batch takes as many bytes as the cluster can cache comfortably.
+    """
     reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        cores = spark.sparkContext.defaultParallelism
+        reader.option("maxBytesPerTrigger", cores * configured_limit(spark, BATCH_BYTES_PER_CORE))
+    else:
+        reader.option("maxFilesPerTrigger", files_per_batch)
     location = Folder(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so the name becomes a pattern for itself.

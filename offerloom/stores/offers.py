@@ -6,6 +6,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from offerloom.operators.keyed import last_per_key
 from offerloom.operators.offers import distinct_offers, pending_version, storage_fault
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import CACHE_ENTRY, MESSAGE, PENDING_OFFER, STORED_OFFER, ddl, typed
+from offerloom.session import concurrently
 from offerloom.sources.tables import table_path
 from offerloom.stores.folder import Folder
 from offerloom.stores.tables import AppendTable, KeyedTable
@@ -44,6 +46,8 @@ BATCH_REPORT = {
 
 
 class Store(Protocol):
+    """Anything that takes named writes."""
+
     def write(self, rows: DataFrame, write_id: str) -> bool:
         """Store ``rows``, or return False if this write is known to be stored already."""
 
@@ -61,10 +65,8 @@ class OfferTable(AppendTable):
         super().__init__(spark, path, layout, base)
 
     def write(self, rows: DataFrame, write_id: str) -> bool:
-        """Append offers ordered by user, so that a lookup can skip most files by their range."""
-        origin = [name for name in OFFER_ORIGIN if name in rows.columns]
-        # Sorting by origin too lets one busy user's offers span several tasks.
-        return super().write(rows.orderBy("user_id", *origin), write_id)
+        """Append offers with every file ordered by user, so that a lookup skips most of it."""
+        return super().write(rows.sortWithinPartitions("user_id"), write_id)
 
 
 class OfferCache(KeyedTable):
@@ -156,8 +158,12 @@ class OfferStores:
             report |= {"offers": rows - rejected, "rejected": rejected}
             now = F.timestamp_seconds(F.lit(int(time.time())))
             offers = batch.where(F.isnull("reason")).withColumn("inserted_at", now)
-            self._send("quarantine", batch.where(F.isnotnull("reason")), rejected, report)
-            self._send("cache", offers, rows - rejected, report)
+            rejects = batch.where(F.isnotnull("reason"))
+            before_table = [
+                partial(self._send, "quarantine", rejects, rejected, report),
+                partial(self._send, "cache", offers, rows - rejected, report),
+            ]
+            concurrently(batch.sparkSession, before_table)
             self._send("table", offers, rows - rejected, report)
         finally:
             batch.unpersist()
@@ -175,7 +181,8 @@ class OfferStores:
         known = known.where(F.col("offer_seq").between(first, last))
         new = distinct_offers(pending).join(known, "offer_seq", "left_anti")
         checked = new.withColumns({"reason": storage_fault(), "version": pending_version()})
-        self.write(checked, write_id)
+        # Sorting by number too lets one busy user's offers span several tasks.
+        self.write(checked.orderBy("user_id", "offer_seq"), write_id)
 
     def _send(self, name: str, rows: DataFrame, count: int, report: dict[str, object]) -> None:
         store = getattr(self, name)

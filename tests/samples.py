@@ -205,7 +205,7 @@ def _message(draw: random.Random, number: int) -> dict:
         value[:-9],
         b'{"schema":{"type":7},"payload":null}',
         b'{"payload":"[]"}',
-        envelope(user, child_age="9", extra={"nested": [1]}),
+        envelope(user, is_organic=0.5, child_age="9", extra={"nested": [1]}),
         envelope(user, platform=12, tags=[], flag=True),
         *[envelope(HOT_USER), escaped.encode()] * 3,
     ]

@@ -1,4 +1,4 @@
-"""Compiled trees, the fitted encoding, the serving form of a trained model, and the registry."""
+"""Scoring trees, the fitted encoding, the serving form of a trained model, and the registry."""
 
 import random
 
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from offerloom.models import trees
 from offerloom.models.boosting import FEATURES, BoostingSettings, apply_stages, fit_encoder, fit_models
 from offerloom.models.export import attribute_shares, to_tree_model
+from offerloom.models.nodes import Feature, Node
 from offerloom.models.registry import ModelRegistry, load_model
-from offerloom.models.trees import Feature, Node, TreeModel, margin_of
+from offerloom.models.trees import TreeModel, margin_of
 from offerloom.operators.preparation import fill_and_label
 from offerloom.operators.reshaping import literal_rows
 from offerloom.plans.features import scale_features
