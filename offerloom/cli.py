@@ -8,6 +8,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,9 @@ from offerloom.session import build_session
 from offerloom.sources.topics import open_topic
 from offerloom.stores.external import with_external_stores
 from offerloom.stores.offers import OfferStores
+from offerloom.streaming.backlog import limited_stream
 from offerloom.streaming.feed import feed_test_users
+from offerloom.streaming.operations import Release, start_rollout
 from offerloom.streaming.serving import serve
 
 Arguments = argparse.Namespace
@@ -36,26 +39,32 @@ _TOPIC = "kafka://servers/name, or a folder"
 _STORES = "folder of the offer table, cache, quarantine and stream state"
 _MODEL = "a model registry, a folder with the two model tables, or a saved MLlib pipeline"
 _ROW = "a profile as a JSON object"
+_FILL_GAPS = 'score incomplete registrations too, with these numbers: {"child_age": 9, ...}'
+_SWITCH = "score what arrives from TIME (ISO 8601) on with MODEL; repeatable, earliest first"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv`` names, by default the process's own arguments."""
     arguments = _parser().parse_args(argv)
     arguments.command(build_session(), arguments)
 
 
 def data_folder_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job that takes ``(spark, data_dir)`` and returns a DataFrame, by name."""
-    jobs = {}
-    for package in (plans, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            for name, function in members:
-                signature = inspect.signature(function)
-                required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                is_job = (required, signature.return_annotation) == (["spark", "data_dir"], "DataFrame")
-                if is_job and function.__module__ == entry.name and not name.startswith("_"):
-                    jobs[name] = function
-    return jobs
+    modules = [
+        importlib.import_module(entry.name)
+        for package in (plans, streaming)
+        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
@@ -81,7 +90,7 @@ def _profile(spark: SparkSession, arguments: Arguments) -> None:
 
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train the eight models on a CSV export, and put them in service."""
-    settings = BoostingSettings(trees=arguments.trees)
+    settings = BoostingSettings(trees=arguments.trees, min_node_rows=arguments.min_node_rows)
     train_from_export(spark, arguments.export, arguments.models, settings)
     ModelRegistry(spark, arguments.models).report("metrics").show(truncate=False)
 
@@ -110,9 +119,17 @@ def _serve(spark: SparkSession, arguments: Arguments) -> None:
         arguments.table_url,
         arguments.table_name,
     )
-    topic, pace = open_topic(arguments.topic), (arguments.batch_limit, arguments.interval)
-    query = serve(spark, topic, arguments.model, stores, arguments.stores, *pace)
-    if arguments.interval is None:
+    topic, folder, interval = open_topic(arguments.topic), arguments.stores, arguments.interval
+    limit, fill_gaps = arguments.batch_limit, arguments.fill_gaps
+    if arguments.switch:
+        releases = [Release(arguments.model, arguments.model)]
+        releases += [Release(model, model, _instant(time)) for time, model in arguments.switch]
+        messages = limited_stream(spark, topic, limit, folder, interval)
+        checkpoint = f"{folder}/checkpoint"
+        query = start_rollout(messages, releases, stores, checkpoint, interval, fill_gaps)
+    else:
+        query = serve(spark, topic, arguments.model, stores, folder, limit, interval, fill_gaps)
+    if interval is None:
         query.awaitTermination()
     else:
         spark.streams.awaitAnyTermination()
@@ -158,6 +175,12 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=False, vertical=len(rows.columns) > 8)
 
 
+def _instant(text: str) -> datetime:
+    """An ISO 8601 time, taken as UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerloom")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -178,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command(_train, export="the CSV export", models="folder of the model registry")
     train.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees per model")
+    train.add_argument(
+        "--min-node-rows",
+        type=int,
+        default=BoostingSettings.min_node_rows,
+        help="fewest rows of a tree node; rarer categories get no feature",
+    )
 
     command(_release, models="folder of the model registry").add_argument("version")
 
@@ -195,6 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     serving.add_argument("--cache-url", help="write the cache to this redis:// URL")
     serving.add_argument("--table-url", help="write the table to this JDBC URL")
     serving.add_argument("--table-name", help="name of the table in that database")
+    serving.add_argument("--fill-gaps", type=json.loads, metavar="JSON", help=_FILL_GAPS)
+    serving.add_argument(
+        "--switch", nargs=2, action="append", metavar=("TIME", "MODEL"), help=_SWITCH
+    )
 
     describe = command(_describe, model=_MODEL, texts="Parquet table with the offer texts")
     profiles = describe.add_mutually_exclusive_group(required=True)
@@ -210,5 +243,5 @@ def _parser() -> argparse.ArgumentParser:
     command(_compact_cache, stores=_STORES)
 
     for options in (run, describe, sql):
-        options.add_argument("--output", help="new folder for the whole result, instead of a preview")
+        options.add_argument("--output", help="new folder for the whole result; else a preview")
     return parser

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.numbers import exceeds
 from offerloom.models.leaf_masks import dictionary_encoded
 from offerloom.models.registry import OfferModel
 from offerloom.models.trees import TreeModel, margin_of
 from offerloom.operators.metrics import rmse, yes_no_auc
 from offerloom.operators.preparation import column_means
-from offerloom.operators.reshaping import aggregate_each, stacked
+from offerloom.operators.reshaping import aggregate_each, literal_rows, stacked
 from offerloom.schema import (
     AMOUNT_COLUMNS,
     AMOUNTS,
@@ -22,9 +23,12 @@ from offerloom.schema import (
     FUNCTIONS,
     LABEL_COLUMNS,
     TARGETS,
+    ddl,
     predicted,
 )
 
+_LOSS_SUMS = {"target_name": "string", "losses": "array<double>", "rows": "bigint"}
+
 
 def held_out_metrics(model: OfferModel, train: DataFrame, test: DataFrame) -> DataFrame:
     """Per target, the RMSE or yes-or-no AUC on ``test``, beside what no model at all achieves."""
@@ -60,7 +64,7 @@ def compare_models(deployed: OfferModel, new: OfferModel, test: DataFrame) -> Da
         return F.avg((F.col(guess) != actual).cast("int"))
 
     errors = {t: (error(t, f"deployed_{t}"), error(t, predicted(t))) for t in TARGETS}
-    improved = {t: F.coalesce(after < before, F.lit(False)) for t, (before, after) in errors.items()}
+    improved = {target: exceeds(before, after) for target, (before, after) in errors.items()}
     promoted = sum(better.cast("int") for better in improved.values()) > len(TARGETS) / 2
     measures = {
         target: {
@@ -103,25 +107,24 @@ def error_curve(model: TreeModel, rows: DataFrame) -> DataFrame:
             for target, ensemble in ensembles.items():
                 known = np.asarray(batch[target].is_valid())
                 actual = batch[target].drop_null().to_numpy()
-                yield pa.RecordBatch.from_pylist(
-                    [
-                        {
-                            "target_name": target,
-                            "trees": trees,
-                            "loss": loss_sum(target, margins[known], actual),
-                            "rows": len(actual),
-                        }
-                        for trees, margins in enumerate(ensemble.running_margins(attributes), 1)
-                    ]
-                )
+                running = ensemble.running_margins(attributes)
+                losses = [loss_sum(target, margins[known], actual) for margins in running]
+                yield pa.record_batch([[target], [losses], [len(actual)]], list(_LOSS_SUMS))
 
     actuals = [F.col(LABEL_COLUMNS[target]).cast("double").alias(target) for target in ensembles]
+    # Sums over no rows, so that every tree is listed even if there is nothing to score.
+    zeros = [
+        {"target_name": target, "losses": [0.0] * len(ensemble.tree_bytes), "rows": 0}
+        for target, ensemble in ensembles.items()
+    ]
     is_amount = F.col("target_name").isin(*AMOUNTS)
     mean_loss = F.try_divide(F.sum("loss"), F.sum("rows"))
     return (
         rows.select(*ATTRIBUTES, *actuals)
-        .mapInArrow(loss_sums, "target_name string, trees bigint, loss double, rows bigint")
-        .groupBy("target_name", F.col("trees").cast("int").alias("round_no"))
+        .mapInArrow(loss_sums, ddl(_LOSS_SUMS))
+        .union(literal_rows(rows.sparkSession, zeros, _LOSS_SUMS))
+        .select("target_name", "rows", F.posexplode("losses").alias("earlier_trees", "loss"))
+        .groupBy("target_name", (F.col("earlier_trees") + 1).alias("round_no"))
         .agg(
             F.when(is_amount, "rmse").otherwise("log_loss").alias("metric_name"),
             F.when(is_amount, F.sqrt(mean_loss)).otherwise(mean_loss).alias("metric_value"),

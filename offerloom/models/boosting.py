@@ -63,6 +63,7 @@ class BoostingSettings:
     seed: int = 42
 
     def estimator(self, target: str) -> GBTRegressor | GBTClassifier:
+        """The unfitted model of an amount or a function."""
         shared = {
             "featuresCol": FEATURES,
             "labelCol": LABEL_COLUMNS[target],
@@ -170,7 +171,7 @@ def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
     room = MOST_MODEL_ROWS - len(ATTRIBUTES)
     found = recurring.select("attribute_name", "category").take(room + 1)
     if len(found) > room:
-        raise ModelTooLargeError(f"the attributes have more than {room} recurring categories")
+        raise ModelTooLargeError(f"over {room} categories need a feature; raise min_node_rows")
     # MLlib cannot encode an attribute without any category.
     bare = set(TEXT_ATTRIBUTES) - {name for name, _ in found}
     found += [(name, UNKNOWN_CATEGORY) for name in bare]

@@ -105,4 +105,5 @@ def stop_early(
             return dict(zip(_STOPPING_POINT, values))
 
         runs = [partial(boost, *amount) for amount in AMOUNT_COLUMNS.items()]
-        return literal_rows(rows.sparkSession, concurrently(rows.sparkSession, runs), _STOPPING_POINT)
+        stopping_points = concurrently(rows.sparkSession, runs)
+    return literal_rows(rows.sparkSession, stopping_points, _STOPPING_POINT)

@@ -83,6 +83,17 @@ def threshold_sweep(scores: DataFrame, key: Sequence[str], percents: Sequence[in
     )
 
 
+def calibration(scores: DataFrame, key: Sequence[str], band_percent: int) -> DataFrame:
+    """Per key and band of probabilities, the chance that was promised and the share that came."""
+    last_band = 99 // band_percent
+    band = F.least(F.floor(F.col("score") * 100 / band_percent), F.lit(last_band))
+    return scores.groupBy(*key, (band * band_percent).cast("int").alias("from_percent")).agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("score").alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+    )
+
+
 def population_stability(training: DataFrame, live: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The population stability index of each column, with half a row added to every class."""
 

@@ -13,6 +13,7 @@ from offerloom.functions.numbers import without_nan
 from offerloom.schema import (
     ATTRIBUTES,
     FUNCTION_COUNTERS,
+    NUMERIC_ATTRIBUTES,
     NUMERIC_COLUMNS,
     TEXT_ATTRIBUTES,
     UNKNOWN_CATEGORY,
@@ -21,14 +22,17 @@ from offerloom.schema import (
 TRAIN_PERCENT = 80
 SPLIT_SEED = 42
 
+# What to put into the gaps of each numeric column; None where there is nothing to go by.
+FillValues = Mapping[str, float | None]
 
-def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+
+def column_means(rows: DataFrame, columns: Sequence[str]) -> FillValues:
     """The mean of each column without its nulls and NaNs, all from one pass."""
     means = [F.avg(without_nan(F.col(name))).alias(name) for name in columns]
     return rows.agg(*means).first().asDict()
 
 
-def fill_numbers(rows: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
+def fill_numbers(rows: DataFrame, values: FillValues) -> DataFrame:
     """Replace null and NaN by each column's value, cut toward zero in whole-number columns."""
     types = dict(rows.dtypes)
     return rows.withColumns(
@@ -44,6 +48,12 @@ def fill_text(rows: DataFrame) -> DataFrame:
     return rows.fillna(UNKNOWN_CATEGORY, subset=TEXT_ATTRIBUTES)
 
 
+def fill_attributes(rows: DataFrame, numbers: FillValues) -> DataFrame:
+    """Fill all nine attributes: text with ``Unknown``, and numbers as given or else with 0."""
+    values = {name: numbers.get(name) or 0 for name in NUMERIC_ATTRIBUTES}
+    return fill_numbers(fill_text(rows), values)
+
+
 def null_count(columns: Sequence[str]) -> Column:
     """How many of a row's ``columns`` are null."""
     return reduce(add, [F.isnull(name).cast("int") for name in columns])

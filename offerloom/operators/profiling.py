@@ -13,9 +13,6 @@ from offerloom.operators.reshaping import aggregate_each, total, with_placeholde
 # From the narrowest type to the widest, each with the part that its columns play in training.
 COLUMN_ROLES = {"int": "numeric", "bigint": "ignored", "double": "numeric", "string": "categorical"}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 10_000
-
 
 def columns_with_role(rows: DataFrame, role: str) -> list[str]:
     """The columns whose type makes them ``numeric`` or ``categorical``."""
@@ -50,7 +47,7 @@ def numeric_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         name: {label: statistic(name) for label, statistic in statistics.items()}
         for name in columns
     }
-    return aggregate_each(_usable_numbers(rows, columns), "column_name", measures)
+    return aggregate_each(usable_numbers(rows, columns), "column_name", measures)
 
 
 def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -69,24 +66,6 @@ def text_summary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """Estimate, with mergeable sketches, the values that cut each column into equal bins."""
-    fractions = [cut / bins for cut in range(1, bins)]
-    measures = {
-        name: {
-            "value_count": F.count(name),
-            "cuts": F.percentile_approx(name, fractions, QUANTILE_ACCURACY),
-        }
-        for name in columns
-    }
-    return (
-        aggregate_each(_usable_numbers(rows, columns), "column_name", measures)
-        .withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))))
-        .withColumn("cut_value", F.try_element_at("cuts", "cut_no"))
-        .select("column_name", "cut_no", "value_count", "cut_value")
-    )
-
-
 def inferred_types(fields: DataFrame) -> DataFrame:
     """The narrowest type that fits all values of each text column, and the role it implies."""
     types = list(COLUMN_ROLES)
@@ -109,5 +88,6 @@ def inferred_types(fields: DataFrame) -> DataFrame:
     )
 
 
-def _usable_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def usable_numbers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Only ``columns``, as doubles that are null where they were NaN."""
     return rows.select(*[without_nan(F.col(name).cast("double")).alias(name) for name in columns])

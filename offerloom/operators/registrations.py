@@ -16,6 +16,7 @@ from offerloom.functions.evaluation import behind_generator
 from offerloom.functions.numbers import read_number
 from offerloom.functions.times import SENDER_TIME_FORMAT, sender_time
 from offerloom.operators.keyed import last_per_key
+from offerloom.operators.preparation import FillValues, fill_attributes
 from offerloom.schema import (
     ATTRIBUTE_TYPES,
     ATTRIBUTES,
@@ -64,6 +65,15 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     return fields.select(*messages.columns, *REQUIRED_FIELDS, *_verdict())
 
 
+def accept_incomplete(classified: DataFrame, numbers: FillValues) -> DataFrame:
+    """Fill the missing and unusable attributes of classified messages, as training does.
+
+    Only messages without a usable ``user_id`` keep their reason for rejection.
+    """
+    faults = {name: F.when(F.isnull("user_id"), F.col(name)) for name in ("reason", "field_name")}
+    return fill_attributes(classified, numbers).withColumns(faults)
+
+
 def valid_registrations(messages: DataFrame) -> DataFrame:
     """One typed row per message that has a usable id and all nine attributes."""
     valid = classify_messages(messages).where(F.isnull("reason"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,7 +20,7 @@ def stacked(label: str, measures: Measures) -> Column:
     return F.inline(_as_array(label, measures))
 
 
-def aggregate_each(rows: DataFrame, label: str, measures: Measures) -> DataFrame:
+def aggregate_each(rows: DataFrame | GroupedData, label: str, measures: Measures) -> DataFrame:
     """Compute all aggregates in one pass and return one row per entry of ``measures``."""
     return rows.agg(_as_array(label, measures).alias("measured")).select(F.inline("measured"))
 

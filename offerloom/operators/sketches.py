@@ -1,22 +1,25 @@
-"""Traffic summaries from mergeable sketches: one pass, and only sketches are shuffled."""
+"""Summaries from mergeable sketches: one pass, and only sketches are shuffled."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.reshaping import aggregate_each
+from offerloom.operators.profiling import usable_numbers
+from offerloom.operators.reshaping import aggregate_each, total, with_placeholders
 
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 _REGISTER_BITS = 15
+# A quantile sketch of this size misplaces a value by under 0.04% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
 _MERGE_GROUPS = 256
 
 
 def daily_distinct(rows: DataFrame, day: Column, item: str, trailing_days: int) -> DataFrame:
-    """Per ``day`` with rows: their count, and the different items that day and in the days up to it.
+    """Per ``day`` with rows: their count, and the different items on it and in the days up to it.
 
     Columns: ``day``, ``rows``, ``on_day`` and ``trailing``.
     """
@@ -46,18 +49,45 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     capacity, most_values = math.ceil(16 / share), math.ceil(2 / share)
 
     def sketch(name: str) -> Column:
-        return F.expr(f"approx_top_k_accumulate(CAST(`{name}` AS STRING), {capacity})").alias(name)
+        return F.expr(f"approx_top_k_accumulate(CAST(`{name}` AS STRING), {capacity})")
 
-    def merged(name: str) -> Column:
-        combined = f"approx_top_k_combine(`{name}`, {capacity})"
-        return F.expr(f"approx_top_k_estimate({combined}, {most_values})")
-
-    # Merging in two levels spares a single task from receiving every task's sketches.
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
-    partial = grouped.agg(F.count("*").alias("_rows"), *map(sketch, columns))
-    measures = {name: {"top": merged(name), "total_rows": F.sum("_rows")} for name in columns}
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {capacity}), {most_values})")
     return (
-        aggregate_each(partial, "column_name", measures)
+        _partly_merged(rows, columns, sketch)
+        .groupBy("column_name")
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select("column_name", F.inline("top").alias("value", "rows"), "total_rows")
         .where(F.col("rows") >= 0.75 * share * F.col("total_rows"))
     )
+
+
+def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
+    """Estimate the values that cut each column, without its nulls and NaNs, into equal bins."""
+
+    def sketch(name: str) -> Column:
+        return F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE)
+
+    sketches = _partly_merged(usable_numbers(rows, columns), columns, sketch)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    cuts = F.kll_sketch_get_quantile_double("sketch", F.lit([n / bins for n in range(1, bins)]))
+    return (
+        with_placeholders(sketches, "column_name", columns)
+        .groupBy("column_name")
+        .agg(total("rows").alias("value_count"), merged.alias("sketch"))
+        .withColumn("cuts", F.when(F.col("value_count") > 0, cuts))
+        .withColumn("cut_no", F.explode(F.sequence(F.lit(1), F.lit(bins - 1))))
+        .withColumn("cut_value", F.try_element_at("cuts", "cut_no"))
+        .select("column_name", "cut_no", "value_count", "cut_value")
+    )
+
+
+def _partly_merged(
+    rows: DataFrame, columns: Sequence[str], sketch: Callable[[str], Column]
+) -> DataFrame:
+    """A bounded number of sketches per ``column_name``, each with the ``rows`` that it covers.
+
+    Merging in two levels spares a single task from receiving every task's sketches.
+    """
+    groups = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    measures = {name: {"sketch": sketch(name), "rows": F.count(name)} for name in columns}
+    return aggregate_each(groups, "column_name", measures)

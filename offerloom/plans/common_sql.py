@@ -25,6 +25,7 @@ def each(template: str, items: Iterable[str | tuple], separator: str = ", ") ->
 
 
 def union(template: str, items: Iterable[str | tuple]) -> str:
+    """The query ``template`` for every item, as one union."""
     return each(template, items, "\nUNION ALL ")
 
 
@@ -100,6 +101,12 @@ training_set AS MATERIALIZED (
         CASE WHEN {SPLIT_BUCKET} >= 80 THEN 'test' ELSE 'train' END AS split_name
     FROM filled_history)"""
 
+_TRAINING_SIDE = f"user_history WHERE coalesce({SPLIT_BUCKET} < 80, true)"
+_TRAINING_MEAN = f"(SELECT trunc(avg({{0}}))::INTEGER FROM {_TRAINING_SIDE})"
+FILLED_ATTRIBUTES = f"""
+    {each("coalesce({0}, 'Unknown') AS {0}", TEXT_ATTRIBUTES)},
+    {each("coalesce({0}, " + _TRAINING_MEAN + ", 0) AS {0}", NUMERIC_ATTRIBUTES)}"""
+
 COMPLETE_PROFILES = f"""
 complete_profiles AS (SELECT id, {ATTRIBUTE_LIST} FROM user_profiles WHERE {IS_COMPLETE})"""
 
@@ -141,7 +148,8 @@ def scoring(source: str) -> str:
     as_text = "SELECT profile, '{0}' AS attribute_name, {0}::VARCHAR AS raw FROM profiles"
     return f"""
 profiles AS MATERIALIZED (
-    SELECT row_number() OVER () AS profile, * FROM (SELECT DISTINCT {ATTRIBUTE_LIST} FROM {source})),
+    SELECT row_number() OVER () AS profile, *
+    FROM (SELECT DISTINCT {ATTRIBUTE_LIST} FROM {source})),
 scaled_features AS MATERIALIZED (
     SELECT profile, feature_id, attribute_name, raw = category AS matches,
         CASE WHEN std_dev = 0 THEN 0

@@ -81,17 +81,21 @@ def model_auc_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed classifier's AUC per platform, to within 0.01, from score histograms."""
-    chances = _margins(spark, data_dir, "platform").withColumn("score", probability(F.col("score")))
+    chances = _probabilities(spark, data_dir, "platform")
     return metrics.binned_auc(chances, ["target_name", "platform"], tolerance=0.01)
 
 
 def function_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed classifier's precision and recall at cut-offs from 5% to 95%."""
-    chances = _margins(spark, data_dir).withColumn("score", probability(F.col("score")))
-    chances = with_placeholders(chances, "target_name", FUNCTIONS)
+    chances = with_placeholders(_probabilities(spark, data_dir), "target_name", FUNCTIONS)
     return metrics.threshold_sweep(chances, ["target_name"], range(5, 100, 5))
 
 
+def function_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each deployed classifier's probabilities come true, in bands of ten percent."""
+    return metrics.calibration(_probabilities(spark, data_dir), ["target_name"], band_percent=10)
+
+
 def boosting_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deployed model's error after every tree, to see how many are worth serving."""
     return error_curve(TreeModel.load(spark, data_dir), _rows_to_score(spark, data_dir))
@@ -109,6 +113,10 @@ def _margins(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
     return function_margins(TreeModel.load(spark, data_dir), _rows_to_score(spark, data_dir), *kept)
 
 
+def _probabilities(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
+    return _margins(spark, data_dir, *kept).withColumn("score", probability(F.col("score")))
+
+
 def _moments(amount: str) -> Column:
     """Aggregate: count, mean and variance of an actual amount, as a struct named after it.
 

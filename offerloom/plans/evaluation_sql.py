@@ -76,6 +76,11 @@ SELECT target_name, cutoff_percent, count(*) FILTER (yes) AS offered,
     avg(yes::INTEGER) FILTER (label = 1) AS recall_value
 FROM decisions GROUP BY target_name, cutoff_percent"""
 
+CALIBRATION_BANDS = f"""{_SCORED_HISTORY}
+SELECT target_name, 10 * least(floor(10 * chance), 9)::INTEGER AS from_percent,
+    count(*) AS scored_rows, avg(chance) AS mean_probability, avg(label) AS positive_share
+FROM (SELECT *, 1 / (1 + exp(-2 * margin)) AS chance FROM function_scores) GROUP BY ALL"""
+
 ERROR_CURVE = f"""{_SCORED_HISTORY},
 partial_margins AS (
     SELECT profile, target_name, tree_no AS round_no,
@@ -84,7 +89,8 @@ partial_margins AS (
 compared AS (
     SELECT target_name, round_no, margin, {_ACTUAL} AS actual
     FROM scored JOIN partial_margins USING (profile))
-SELECT target_name, round_no, 'rmse' AS metric_name, sqrt(avg((margin - actual) ^ 2)) AS metric_value
+SELECT target_name, round_no, 'rmse' AS metric_name,
+    sqrt(avg((margin - actual) ^ 2)) AS metric_value
 FROM compared WHERE target_name IN {AMOUNTS} GROUP BY ALL
 UNION ALL
 SELECT target_name, round_no, 'log_loss', avg(ln(1 + exp(-2 * (2 * actual - 1) * margin)))

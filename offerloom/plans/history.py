@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.models.boosting import BoostingSettings
-from offerloom.operators import profiling
+from offerloom.operators import profiling, sketches
 from offerloom.schema import HISTORY, NUMERIC_COLUMNS, TEXT_ATTRIBUTES
 from offerloom.session import job_dir
 from offerloom.sources.history_export import parse_lines, split_lines
@@ -44,4 +44,4 @@ def describe_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_history_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cut points that divide each numeric column into the bins of tree training."""
     history = read_table(spark, data_dir, "user_history")
-    return profiling.quantile_cuts(history, NUMERIC_COLUMNS, BoostingSettings.bins)
+    return sketches.quantile_cuts(history, NUMERIC_COLUMNS, BoostingSettings.bins)

@@ -33,7 +33,9 @@ _FIELD_TEXTS = "SELECT '{0}' AS column_name, {1} AS column_no, fields[{1}] AS fi
 
 INFERRED_TYPES = f"""
 WITH {_DATA_LINES},
-texts AS (SELECT *, regexp_full_match(field, '{_WHOLE}') AS whole FROM ({union(_FIELD_TEXTS, _COLUMNS)}))
+texts AS (
+    SELECT *, regexp_full_match(field, '{_WHOLE}') AS whole
+    FROM ({union(_FIELD_TEXTS, _COLUMNS)}))
 SELECT column_name, column_no,
     CASE WHEN bool_and(whole) AND count(try_cast(field AS INTEGER)) = count(field) THEN 'int'
         WHEN bool_and(whole) AND count(try_cast(field AS BIGINT)) = count(field) THEN 'bigint'

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.operators.cache_entries import decode_entries, user_of_key
+from offerloom.functions.times import utc_date
+from offerloom.operators.cache_entries import cache_key, decode_entries, user_of_key
 from offerloom.operators.keyed import as_of_join, lookup_join
 from offerloom.operators.offers import STORED_ORDER
 from offerloom.schema import STORED_OFFER
@@ -32,6 +33,35 @@ def lookup_cached_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("lookup_id", "cache_key", hit, "cache_value")
 
 
+def explain_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many requests the cache can answer, and why it cannot answer the others.
+
+    ``lost_from_cache`` counts the misses that rebuilding the cache would cure, ``no_offer`` those
+    that need a backfill, and ``bad_key`` those that ask for something other than a plain user id.
+    """
+    # With one row per key and day, even the busiest key is light in the joins.
+    asked = (
+        read_table(spark, data_dir, "cache_lookups")
+        .distinct()
+        .groupBy("cache_key", utc_date(F.col("requested_at")).alias("request_date"))
+        .count()
+    )
+    cached = read_table(spark, data_dir, "offer_cache").select("cache_key")
+    stored = read_table(spark, data_dir, "stored_offers").select(cache_key()).distinct()
+    outcome = (
+        F.when(F.col("cached"), "hit")
+        .when(F.col("stored"), "lost_from_cache")
+        .when(user_of_key(F.col("cache_key")).isNull(), "bad_key")
+        .otherwise("no_offer")
+    )
+    return (
+        asked.join(cached.withColumn("cached", F.lit(True)), "cache_key", "left")
+        .join(stored.withColumn("stored", F.lit(True)), "cache_key", "left")
+        .groupBy("request_date", outcome.alias("outcome"))
+        .agg(F.sum("count").alias("requests"), F.count("cache_key").alias("distinct_keys"))
+    )
+
+
 def lookup_offer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer that stood in the table for each request at the moment it was made."""
     user_id = user_of_key(F.col("cache_key")).alias("user_id")

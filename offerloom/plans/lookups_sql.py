@@ -26,6 +26,15 @@ CACHED_ANSWERS = """
 SELECT DISTINCT lookup_id, cache_key, cache_value IS NOT NULL AS hit, cache_value
 FROM cache_lookups LEFT JOIN offer_cache USING (cache_key)"""
 
+DAILY_LOOKUP_OUTCOMES = f"""
+SELECT {utc("requested_at")}::DATE AS request_date,
+    CASE WHEN cache_key IN (SELECT cache_key FROM offer_cache) THEN 'hit'
+        WHEN cache_key IN (SELECT user_id::VARCHAR FROM stored_offers) THEN 'lost_from_cache'
+        WHEN try_cast(cache_key AS BIGINT)::VARCHAR = cache_key THEN 'no_offer'
+        ELSE 'bad_key' END AS outcome,
+    count(DISTINCT lookup_id) AS requests, count(DISTINCT cache_key) AS distinct_keys
+FROM cache_lookups GROUP BY request_date, outcome"""
+
 OFFERS_AS_OF_REQUESTS = f"""
 SELECT lookup_id, user_id IS NOT NULL AS hit, user_id, {PREDICTION_LIST},
     {utc("o.inserted_at")} AS inserted_at

@@ -11,6 +11,7 @@ from offerloom.schema import (
     ATTRIBUTES,
     FUNCTION_COUNTERS,
     LABEL_COLUMNS,
+    NUMERIC_ATTRIBUTES,
     NUMERIC_COLUMNS,
     TEXT_ATTRIBUTES,
 )
@@ -25,6 +26,13 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.with_keyed_split(preparation.fill_and_label(history))
 
 
+def training_means(spark: SparkSession, data_dir: str) -> preparation.FillValues:
+    """The means of the numeric attributes on the training side, to fill gaps when serving."""
+    history = read_table(spark, data_dir, "user_history")
+    train, _ = preparation.split_sides(preparation.with_keyed_split(history))
+    return preparation.column_means(train, NUMERIC_ATTRIBUTES)
+
+
 def prepare_training_set(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -14,12 +14,12 @@ from offerloom.models.trees import TreeModel, margin_of, prediction, probability
 from offerloom.operators import offers, preparation
 from offerloom.operators.registrations import latest_registrations
 from offerloom.operators.reshaping import stacked
+from offerloom.plans.preparation import training_means
 from offerloom.plans.training import trained_model_path
 from offerloom.schema import (
     AMOUNTS,
     ATTRIBUTES,
     FUNCTIONS,
-    NUMERIC_ATTRIBUTES,
     PREDICTIONS,
     TARGETS,
     TEXT_ATTRIBUTES,
@@ -83,13 +83,9 @@ def score_by_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_at_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every profile, filling its gaps with values learned from the training side alone."""
-    history = read_table(spark, data_dir, "user_history")
-    train, _ = preparation.split_sides(preparation.with_keyed_split(history))
-    means = preparation.column_means(train, NUMERIC_ATTRIBUTES)
-
     gaps = preparation.null_count(ATTRIBUTES).alias("filled_fields")
-    profiles = preparation.fill_text(_profiles(spark, data_dir).select("id", *ATTRIBUTES, gaps))
-    filled = preparation.fill_numbers(profiles, {name: mean or 0 for name, mean in means.items()})
+    profiles = _profiles(spark, data_dir).select("id", *ATTRIBUTES, gaps)
+    filled = preparation.fill_attributes(profiles, training_means(spark, data_dir))
     return TreeModel.load(spark, data_dir).transform(filled)
 
 

@@ -3,16 +3,16 @@
 from offerloom.plans.common_sql import (
     ATTRIBUTE_LIST,
     COMPLETE_PROFILES,
+    FILLED_ATTRIBUTES,
     IS_SELECTED,
     LAST_OF_USER,
     LATEST_OFFERS,
     MESSAGES,
     PREDICTION_LIST,
-    SPLIT_BUCKET,
     each,
     scoring,
 )
-from offerloom.schema import AMOUNTS, ATTRIBUTES, FUNCTIONS, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
+from offerloom.schema import AMOUNTS, ATTRIBUTES, FUNCTIONS
 
 _SCORED_PROFILES = f"WITH RECURSIVE {COMPLETE_PROFILES}, {scoring('complete_profiles')}"
 
@@ -29,13 +29,9 @@ SELECT id, target_name, known_categories, scaled_sum, margin,
     CASE WHEN target_name IN {AMOUNTS} THEN margin ELSE (margin > 0)::DOUBLE END AS prediction
 FROM scored JOIN encoded USING (profile) JOIN margins USING (profile)"""
 
-_FILLED_NUMBER = "coalesce({0}, (SELECT trunc(avg({0}))::INTEGER FROM training_side), 0) AS {0}"
-
 FILLED_PROFILE_OFFERS = f"""
-WITH RECURSIVE training_side AS (FROM user_history WHERE coalesce({SPLIT_BUCKET} < 80, true)),
-filled_profiles AS (
-    SELECT id, {each("coalesce({0}, 'Unknown') AS {0}", TEXT_ATTRIBUTES)},
-        {each(_FILLED_NUMBER, NUMERIC_ATTRIBUTES)},
+WITH RECURSIVE filled_profiles AS (
+    SELECT id, {FILLED_ATTRIBUTES},
         {each("(user_profiles.{} IS NULL)::INTEGER", ATTRIBUTES, " + ")} AS filled_fields
     FROM user_profiles),
 {scoring("filled_profiles")}

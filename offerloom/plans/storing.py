@@ -50,14 +50,14 @@ def encode_cache_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_offer_cache(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Merge the pending offers into a cache that starts as ``offer_cache``; show every key's fate."""
+    """Merge pending offers into a cache that starts as ``offer_cache``; show each key's fate."""
     base = table_path(data_dir, "offer_cache")
     cache = OfferCache(spark, job_dir(spark, "cache", work_dir), base)
     offers = _storable_offers(spark, data_dir).withColumn("version", pending_version())
     cache.write(offers, uuid.uuid4().hex)
     cache.compact()
 
-    earlier = read_table(spark, data_dir, "offer_cache").select("cache_key", F.lit(True).alias("had"))
+    earlier = read_table(spark, data_dir, "offer_cache").selectExpr("cache_key", "true AS had")
     outcome = F.when(~F.col("written"), "kept").when(F.col("had"), "replaced").otherwise("inserted")
     return (
         cache_entries.show_changes(cache.read())

@@ -11,7 +11,6 @@ from offerloom.operators import sketches
 from offerloom.operators.encoding import by_category
 from offerloom.operators.keyed import lookup_join
 from offerloom.operators.metrics import population_stability
-from offerloom.operators.profiling import QUANTILE_ACCURACY
 from offerloom.operators.registrations import latest_registrations, valid_registrations
 from offerloom.plans.preparation import training_set
 from offerloom.schema import ATTRIBUTES, TEXT_ATTRIBUTES
@@ -19,6 +18,8 @@ from offerloom.session import materialize
 from offerloom.sources.tables import read_log, read_table
 
 _WAIT_PERCENTILES = (50, 95, 99)
+# A percentile's rank is off by at most one part in this many.
+_PERCENTILE_ACCURACY = 10_000
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def approx_offer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((F.unix_seconds(F.min("inserted_at")) - F.unix_seconds("start")).alias("wait"))
     )
     fractions = [percent / 100 for percent in _WAIT_PERCENTILES]
-    cuts = F.percentile_approx("wait", fractions, QUANTILE_ACCURACY)
+    cuts = F.percentile_approx("wait", fractions, _PERCENTILE_ACCURACY)
     return waits.groupBy(utc_date(F.col("start")).alias("arrival_date")).agg(
         F.count("*").alias("users"),
         F.count("wait").alias("served_users"),

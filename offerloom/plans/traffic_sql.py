@@ -50,7 +50,8 @@ FROM ({union(_VALUES, ("user_id", *TEXT_ATTRIBUTES))}) GROUP BY ALL"""
 EXACT_OFFER_WAITS = f"""
 WITH {MESSAGES},
 starts AS (
-    SELECT user_id, date_trunc('second', min(arrived_at)) AS started FROM registrations GROUP BY ALL),
+    SELECT user_id, date_trunc('second', min(arrived_at)) AS started
+    FROM registrations GROUP BY ALL),
 waits AS (
     SELECT started, date_diff('second', started, (
         SELECT min({utc("inserted_at")}) FROM stored_offers o

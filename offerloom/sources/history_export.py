@@ -64,4 +64,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _number_field(text: Column, data_type: str) -> Column:
     number = read_number(text, data_type)
-    return F.when(text == "NaN", float("nan")).otherwise(number) if data_type == "double" else number
+    if data_type == "double":
+        return F.when(text == "NaN", float("nan")).otherwise(number)
+    return number

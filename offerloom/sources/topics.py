@@ -25,6 +25,7 @@ class FolderTopic:
         return spread(stream_parquet(spark, self.path, MESSAGE), self.path, MESSAGE_ID)
 
     def table(self, spark: SparkSession) -> AppendTable:
+        """The topic's messages as a table, created if the folder is new."""
         return AppendTable(spark, self.path, MESSAGE)
 
     def publish(self, messages: DataFrame) -> None:
@@ -93,9 +94,11 @@ def logged_topic(data_dir: str) -> FolderTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """A broker's records in the ``MESSAGE`` layout."""
     key = F.col("key").cast("string")
     return records.select(key, "value", "partition", "offset", "timestamp").toDF(*MESSAGE)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as the key and value that Spark's Kafka sink expects."""
     return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -46,6 +46,7 @@ class KeyValueCache:
         return cls(connect)
 
     def write(self, rows: DataFrame, write_id: str) -> bool:
+        """Set each user's entry to their last offer in ``rows``."""
         connect, size = self.connect, self.entries_per_request
 
         def send(entries: Iterator[Row]) -> None:
@@ -70,6 +71,7 @@ class JdbcOfferTable:
     options: dict[str, str] = field(default_factory=dict)
 
     def write_options(self) -> dict[str, str]:
+        """Options for Spark's JDBC writer; ``options`` overrides the defaults."""
         options = {"url": self.url, "dbtable": self.name, "batchsize": "100000"}
         if self.url.startswith(("jdbc:clickhouse:", "jdbc:ch:")):
             options |= {"createTableOptions": _CLICKHOUSE_TABLE, "isolationLevel": "NONE"}
@@ -82,6 +84,7 @@ class JdbcOfferTable:
         return offers.select(*narrowed, *MESSAGE_ID).sortWithinPartitions("user_id")
 
     def write(self, rows: DataFrame, write_id: str) -> bool:
+        """Insert ``rows``, with one connection per task."""
         self.table_rows(rows).write.save(format="jdbc", mode="append", **self.write_options())
         return True
 

@@ -24,12 +24,15 @@ class Folder:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether there is a file at this path."""
         return self._files.isFile(self._path)
 
     def size(self) -> int:
@@ -44,6 +47,7 @@ class Folder:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def modified_ms(self) -> int:
+        """The modification time in epoch milliseconds."""
         return self._files.getFileStatus(self._path).getModificationTime()
 
     def fingerprint(self) -> str:

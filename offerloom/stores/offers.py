@@ -93,9 +93,11 @@ class BatchJournal:
         self.folder = Folder(spark, path)
 
     def record(self, report: dict[str, object]) -> None:
+        """Add a report in the ``BATCH_REPORT`` layout."""
         self.folder.write_note(f"{report['write_id']}-{uuid.uuid4().hex}.json", json.dumps(report))
 
     def read(self) -> DataFrame:
+        """All reports so far."""
         spark = self.folder.spark
         if not self.folder.exists():
             return literal_rows(spark, [], BATCH_REPORT)

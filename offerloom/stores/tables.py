@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from offerloom.operators.keyed import last_per_key
 from offerloom.operators.reshaping import literal_rows
@@ -29,13 +28,16 @@ class SnapshotTable:
         self.folder = Folder(spark, path)
 
     def versions(self) -> list[str]:
+        """The names of the complete versions, oldest first."""
         return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
 
     def next_version(self) -> str:
+        """The name that the next version will get."""
         last = max((int(name[1:]) for name in self.versions()), default=0)
         return f"v{last + 1:08d}"
 
     def current(self) -> Folder | None:
+        """The folder of the newest version, or None before the first write."""
         versions = self.versions()
         return self.folder / versions[-1] if versions else None
 
@@ -52,6 +54,7 @@ class SnapshotTable:
         return self.folder.spark.read.schema(rows.schema).parquet(self.current().path)
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"no table has been written to {self.folder.path}")
@@ -88,6 +91,7 @@ class AppendTable:
         return json.loads(note)["layout"]
 
     def has(self, write_id: str) -> bool:
+        """Whether a write of this name is stored."""
         return (self.folder / write_id).exists()
 
     def write(self, rows: DataFrame, write_id: str) -> bool:
@@ -107,6 +111,7 @@ class AppendTable:
         return True
 
     def read(self) -> DataFrame:
+        """The rows of ``base`` and of all complete writes."""
         return self.read_paths([self.folder.path, self.base] if self.base else [self.folder.path])
 
     def read_write(self, write_id: str) -> DataFrame:

@@ -29,6 +29,7 @@ ALLOWED_LATENESS = timedelta(hours=2)
 _HOUR_KEY = ["hour_start", "platform"]
 _HOUR_COUNT = {"hour_start": "timestamp", "platform": "string", "messages": "bigint"}
 _ADMITTED = _HOUR_COUNT | {"newest": "timestamp"}
+_LATE_MESSAGE = PARSED_MESSAGE | {"hour_start": "timestamp"}
 
 
 class ClosingCounts:
@@ -41,7 +42,7 @@ class ClosingCounts:
     def __init__(self, spark: SparkSession, folder: str, lateness: timedelta) -> None:
         self._spark, self._folder, self._lateness = spark, folder, lateness
         self._admitted = AppendTable(spark, f"{folder}/admitted", _ADMITTED)
-        self.late = AppendTable(spark, f"{folder}/late", PARSED_MESSAGE | {"hour_start": "timestamp"})
+        self.late = AppendTable(spark, f"{folder}/late", _LATE_MESSAGE)
 
     def start_gate(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Sort the valid messages into late ones and counts of the others."""

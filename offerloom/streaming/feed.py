@@ -24,11 +24,9 @@ def feed_test_users(
 ) -> None:
     """Register the users 1 to ``users``, all with the same ``attributes``, at a steady pace."""
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", per_second).load()
-    profiles = ticks.select(
-        (F.col("value") + 1).alias("id"),
-        *[F.lit(attributes.get(name)).cast(kind).alias(name) for name, kind in ATTRIBUTE_TYPES.items()],
-        F.current_timestamp().alias("registered_at"),
-    )
+    shared = {name: F.lit(attributes.get(name)).cast(to) for name, to in ATTRIBUTE_TYPES.items()}
+    own = {"id": F.col("value") + 1, "registered_at": F.current_timestamp()}
+    profiles = ticks.withColumns(shared | own)
     all_sent = threading.Event()
 
     def publish(batch: DataFrame, write_id: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 from functools import cache, partial, reduce
 
 from pyspark.errors import StreamingQueryException
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from offerloom.models.registry import load_model
 from offerloom.operators import cache_entries
 from offerloom.operators.keyed import last_per_key, lookup_join, running_sum
-from offerloom.operators.registrations import classify_messages
+from offerloom.operators.preparation import FillValues
 from offerloom.operators.reshaping import aggregate_each, total
 from offerloom.plans.training import trained_model_path
 from offerloom.schema import MESSAGE_ID, PREDICTIONS, typed
@@ -26,11 +26,11 @@ from offerloom.stores.external import with_external_stores
 from offerloom.stores.offers import OFFER_ROW, WRITE_ORDER, BatchJournal, OfferStores
 from offerloom.streaming.backlog import log_in_batches
 from offerloom.streaming.runner import batch_number, run_one_batch, start_batches
-from offerloom.streaming.serving import score_messages, serve, start_serving
+from offerloom.streaming.serving import admit_messages, score_messages, serve, start_serving
 
 ROLLOUT_DELAY = timedelta(days=14)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class DrillOutage(ConnectionError):
@@ -57,6 +57,7 @@ def start_rollout(
     stores: OfferStores,
     checkpoint: str,
     interval: str | None = None,
+    fill_gaps: FillValues | None = None,
 ) -> StreamingQuery:
     """Serve each message with the last of ``releases`` that had started when it arrived.
 
@@ -84,13 +85,14 @@ def start_rollout(
         finally:
             batch.unpersist()
 
-    return start_batches(classify_messages(messages), write, checkpoint, interval)
+    return start_batches(admit_messages(messages, fill_gaps), write, checkpoint, interval)
 
 
 def batch_reports(journal: BatchJournal) -> DataFrame:
-    """The report of each serving batch's last attempt, with ``batch_no`` and ``messages``."""
+    """Each serving batch's last attempt, with its ``stream``, ``batch_no`` and ``messages``."""
     return last_per_key(journal.read(), ["write_id"], ["started_ms"]).withColumns(
         {
+            "stream": F.substring_index("write_id", "-", 1),
             "batch_no": batch_number(F.col("write_id")),
             "messages": F.coalesce(F.col("offers") + F.col("rejected"), F.lit(0)),
         }
@@ -108,7 +110,7 @@ def stream_restart_recovery(
     """
     folder = job_dir(spark, "recovery-drill", work_dir)
     stores = OfferStores.in_folder(spark, folder)
-    messages = classify_messages(log_in_batches(spark, data_dir, folder))
+    messages = admit_messages(log_in_batches(spark, data_dir, folder))
     scored = score_messages(messages, load_model(spark, data_dir))
 
     def start(destinations: OfferStores, interval: str | None = None) -> StreamingQuery:
@@ -153,7 +155,8 @@ def stream_model_rollout(
 
     def replay(part: str, arrived: Column, releases: list[Release]) -> None:
         topic.table(spark).write(log.where(arrived), part)
-        start_rollout(topic.stream(spark), releases, stores, f"{folder}/checkpoint").awaitTermination()
+        query = start_rollout(topic.stream(spark), releases, stores, f"{folder}/checkpoint")
+        query.awaitTermination()
 
     deployed = Release("deployed", data_dir)
     replay("before-switch", F.col("arrived_at") < F.lit(switch_at), [deployed])
@@ -173,7 +176,7 @@ def stream_progress_report(
     start_serving(messages, model, stores, f"{folder}/checkpoint").awaitTermination()
 
     waiting = read_table(spark, data_dir, "registration_log").count()
-    reports = batch_reports(stores.journal).withColumn("stream", F.substring_index("write_id", "-", 1))
+    reports = batch_reports(stores.journal)
     return running_sum(reports, ["stream"], ["batch_no"], F.col("messages"), "served").select(
         "batch_no",
         F.timestamp_millis("started_ms").alias("started_at"),

@@ -8,7 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offerloom.models.registry import OfferModel, load_model
 from offerloom.operators import cache_entries, offers
-from offerloom.operators.registrations import classify_messages, valid_registrations
+from offerloom.operators.preparation import FillValues
+from offerloom.operators.registrations import (
+    accept_incomplete,
+    classify_messages,
+    valid_registrations,
+)
+from offerloom.plans.preparation import training_means
 from offerloom.plans.training import trained_model_path
 from offerloom.schema import (
     AMOUNTS,
@@ -35,11 +41,12 @@ def serve(
     state_dir: str,
     batch_limit: int | None = None,
     interval: str | None = None,
+    fill_gaps: FillValues | None = None,
 ) -> StreamingQuery:
     """Serve ``topic`` with the saved model, from its start or from where ``state_dir`` left off."""
     model = load_model(spark, model_path)
     messages = limited_stream(spark, topic, batch_limit, state_dir, interval)
-    return start_serving(messages, model, stores, f"{state_dir}/checkpoint", interval)
+    return start_serving(messages, model, stores, f"{state_dir}/checkpoint", interval, fill_gaps)
 
 
 def start_serving(
@@ -48,12 +55,23 @@ def start_serving(
     stores: OfferStores,
     checkpoint: str,
     interval: str | None = None,
+    fill_gaps: FillValues | None = None,
 ) -> StreamingQuery:
     """Turn every message into a stored offer or a quarantined message, exactly once."""
-    scored = score_messages(classify_messages(messages), model)
+    scored = score_messages(admit_messages(messages, fill_gaps), model)
     return start_batches(scored, stores.write, checkpoint, interval)
 
 
+def admit_messages(messages: DataFrame, fill_gaps: FillValues | None = None) -> DataFrame:
+    """Parse the messages and give a ``reason`` to those that will get no offer.
+
+    Incomplete registrations are among them, unless ``fill_gaps`` gives the values to use for
+    missing numeric attributes.
+    """
+    classified = classify_messages(messages)
+    return classified if fill_gaps is None else accept_incomplete(classified, fill_gaps)
+
+
 def score_messages(classified: DataFrame, model: OfferModel) -> DataFrame:
     """Rows for ``OfferStores.write``: an offer, or the raw message with a ``reason``.
 
@@ -61,10 +79,12 @@ def score_messages(classified: DataFrame, model: OfferModel) -> DataFrame:
     pass over the source. Their predictions are never stored.
     """
     scored = model.transform(classified.fillna(0, subset=NUMERIC_ATTRIBUTES))
-    checked = scored.withColumn("reason", F.coalesce("reason", offers.storage_fault()))
-    raw = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in ("msg_key", "msg_value")]
-    version = offers.log_version().alias("version")
-    return checked.select(*LOG_ORDER, *raw, "reason", "field_name", "user_id", *PREDICTIONS, version)
+    raw = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("msg_key", "msg_value")}
+    return (
+        scored.withColumn("reason", F.coalesce("reason", offers.storage_fault()))
+        .withColumns(raw | {"version": offers.log_version()})
+        .select(*LOG_ORDER, *raw, "reason", "field_name", "user_id", *PREDICTIONS, "version")
+    )
 
 
 def stream_score_offers(
@@ -88,6 +108,20 @@ def stream_score_to_cache(
     return cache_entries.show_changes(stores.cache.read()).drop("version")
 
 
+def stream_score_filling_gaps(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Serve the log so that incomplete registrations get an offer too; return the offer table.
+
+    Gaps are filled the way the deployed model's training data was, with training-side means.
+    """
+    folder = job_dir(spark, "serving", work_dir)
+    stores = OfferStores.in_folder(spark, folder)
+    topic, means = logged_topic(data_dir), training_means(spark, data_dir)
+    serve(spark, topic, data_dir, stores, folder, fill_gaps=means).awaitTermination()
+    return stores.table.read().select(*MESSAGE_ID, "user_id", *PREDICTIONS)
+
+
 def stream_describe_offers(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from offerloom.plans.common_sql import (
     CHECKED_OFFERS,
     DESCRIPTION,
+    FILLED_ATTRIBUTES,
     LAST_OF_USER,
     MESSAGES,
     NARROW_PREDICTIONS,
@@ -24,6 +25,14 @@ SERVED_TABLE_WITH_CACHED_COST = f"""{_SERVED}
 SELECT topic_partition, msg_offset, user_id, {NARROW_PREDICTIONS}, cached_cost
 FROM offers JOIN (SELECT user_id, predicted_cost AS cached_cost FROM cached) USING (user_id)"""
 
+OFFERS_WITH_GAPS_FILLED = f"""
+WITH RECURSIVE {MESSAGES},
+filled AS (
+    SELECT topic_partition, msg_offset, user_id, {FILLED_ATTRIBUTES}
+    FROM outcomes WHERE user_id >= 0),
+{scoring("filled")}
+SELECT topic_partition, msg_offset, user_id, {NARROW_PREDICTIONS} FROM scored"""
+
 DESCRIBED_MESSAGES = f"""{_SERVED}
 SELECT topic_partition, msg_offset, user_id, predicted_cost, predicted_subscription, {DESCRIPTION}
 FROM scored"""

@@ -73,7 +73,8 @@ def message(offset: int, value: bytes | None, minute: float = 0, partition=0, ke
 
 
 def offer(user_id: int, cost: float | None = 1.5, **columns) -> dict:
-    return {"user_id": user_id, **dict.fromkeys(PREDICTIONS, 0.0), "predicted_cost": cost, **columns}
+    predictions = dict.fromkeys(PREDICTIONS, 0.0) | {"predicted_cost": cost}
+    return {"user_id": user_id, **predictions, **columns}
 
 
 def add_model(data_dir, seed: int = 0, trees: int = 4, depth: int = 3) -> str:
@@ -224,7 +225,8 @@ def _pending_offer(draw: random.Random, number: int) -> dict:
 
 
 def _stored_offer(draw: random.Random) -> dict:
-    return {"user_id": _user(draw), **_predictions(draw), "inserted_at": at(500 * draw.randrange(6))}
+    stored = {"user_id": _user(draw), **_predictions(draw)}
+    return stored | {"inserted_at": at(500 * draw.randrange(6))}
 
 
 def _lookup(draw: random.Random, number: int) -> dict:
@@ -235,7 +237,8 @@ def _lookup(draw: random.Random, number: int) -> dict:
 
 def _cache_entries(draw: random.Random, stored: list[dict]) -> list[dict]:
     entries = {"probe": "ok", "07": "{}", "": ""}
-    for row in sorted(stored, key=lambda row: row["inserted_at"])[8:] + [offer(99, inserted_at=START)]:
+    recent = sorted(stored, key=lambda row: row["inserted_at"])[8:]
+    for row in [*recent, offer(99, inserted_at=START)]:
         members = {name: row[name] for name in ("user_id", *PREDICTIONS)}
         members["predicted_cost"] += draw.choice([0, 1])
         members["inserted_datetime"] = int(row["inserted_at"].timestamp()) + draw.choice([-1, 0, 1])

@@ -36,6 +36,7 @@ from offerloom.streaming import (
     serving_sql,
 )
 from tests.comparison import assert_matches_sql
+from tests.query_plans import assert_no_step_that_cannot_scale
 
 JOBS = [
     (registrations.parse_registrations, registrations_sql.VALID_REGISTRATIONS),
@@ -67,6 +68,7 @@ JOBS = [
     (evaluation.offer_auc_hard, evaluation_sql.FUNCTION_CONFUSION),
     (evaluation.model_auc_score, evaluation_sql.FUNCTION_AUC),
     (evaluation.function_threshold_sweep, evaluation_sql.THRESHOLD_SWEEP),
+    (evaluation.function_calibration, evaluation_sql.CALIBRATION_BANDS),
     (evaluation.boosting_error_curve, evaluation_sql.ERROR_CURVE),
     (traffic.unseen_categories, traffic_sql.UNSEEN_CATEGORIES),
     (traffic.training_serving_drift, traffic_sql.ATTRIBUTE_DRIFT),
@@ -78,6 +80,7 @@ JOBS = [
     (lookups.first_stored_offer, lookups_sql.FIRST_USERS_OFFER),
     (lookups.decode_cache_entries, lookups_sql.DECODED_ENTRIES),
     (lookups.lookup_cached_offers, lookups_sql.CACHED_ANSWERS),
+    (lookups.explain_cache_misses, lookups_sql.DAILY_LOOKUP_OUTCOMES),
     (lookups.lookup_offer_as_of, lookups_sql.OFFERS_AS_OF_REQUESTS),
     (upkeep.compact_offer_table, upkeep_sql.FOLDED_OFFERS),
     (upkeep.rebuild_offer_cache, upkeep_sql.REBUILT_CACHE),
@@ -90,6 +93,7 @@ JOBS = [
     (monitors.stream_reject_rates, monitors_sql.HOURLY_OUTCOMES),
     (monitors.stream_registration_bursts, monitors_sql.BURSTS),
     (serving.stream_score_to_cache, serving_sql.SERVED_CACHE),
+    (serving.stream_score_filling_gaps, serving_sql.OFFERS_WITH_GAPS_FILLED),
     (serving.stream_describe_offers, serving_sql.DESCRIBED_MESSAGES),
     (serving.store_offer_batches, serving_sql.STORED_BATCHES_PER_USER),
     (operations.stream_restart_recovery, serving_sql.SERVED_TABLE_WITH_CACHED_COST),
@@ -100,7 +104,9 @@ every_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for
 
 @every_job
 def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql)
+    result = job(spark, sample_dir)
+    assert_no_step_that_cannot_scale(result)
+    assert_matches_sql(result, sample_dir, sql)
 
 
 @every_job

@@ -7,6 +7,7 @@ import pytest
 
 from offerloom.cli import data_folder_jobs, main
 from offerloom.plans.preparation import drop_incomplete_profiles
+from offerloom.stores.offers import OfferStores
 from tests import samples
 
 
@@ -41,6 +42,27 @@ def test_train_publish_serve_and_look_up(spark, run, export, awkward_dir, tmp_pa
     assert '{"user_id":3,"predicted_cost":' in run("get", "3", stores=stores)
 
 
+def test_a_restart_can_switch_the_model_and_fill_gaps(spark, run, awkward_dir, tmp_path):
+    newer = samples.add_model(tmp_path / "newer", seed=1)
+    places = {"topic": tmp_path / "registration_log.parquet", "stores": tmp_path / "stores"}
+
+    def register(user: int, minute: int, **changes) -> None:
+        sent = samples.message(user, samples.envelope(user, **changes), minute)
+        samples.add_rows(tmp_path, "registration_log", [sent])
+
+    register(1, 0)
+    register(2, 0, child_age=None)
+    run("serve", model=awkward_dir, **places)
+    register(3, 9, platform=None)
+    register(4, 10, child_age=None)
+    switch = ("--switch", samples.at(10).isoformat(), newer)
+    run("serve", *switch, model=awkward_dir, fill_gaps='{"child_age": 8}', **places)
+
+    table = OfferStores.existing(spark, places["stores"]).table.read()
+    served = sorted(table.select("user_id", "model_name").collect())
+    assert served == [(1, None), (3, awkward_dir), (4, newer)]
+
+
 def test_describe_literal_rows(spark, run, awkward_dir, tmp_path):
     rows = [{"id": 12, **samples.PLAIN_ATTRIBUTES}, {"id": 13, "platform": "aa"}]
     shown = run(

@@ -41,6 +41,13 @@ def test_cut_points_hold_their_ranks(spark, data_dir):
             assert_near_rank(values, cuts[name, number]["cut_value"], number / 32, 0.002)
 
 
+def test_cut_points_hold_their_ranks_beyond_the_size_of_a_sketch(spark):
+    count = 1_000_003
+    shuffled = spark.range(count, numPartitions=7).select((F.col("id") * 7919 % count).alias("n"))
+    for cut in sketches.quantile_cuts(shuffled, ["n"], bins=32).collect():
+        assert_near_rank(range(count), cut["cut_value"], cut["cut_no"] / 32, 0.002)
+
+
 def test_daily_and_weekly_users_are_close(spark, data_dir):
     estimated = by_key(traffic.approx_daily_users(spark, data_dir), "arrival_date")
     exact = by_key(run_sql(data_dir, traffic_sql.EXACT_DAILY_USERS), "arrival_date")
@@ -100,7 +107,8 @@ def test_scores_that_crowd_into_one_bin_get_an_exact_auc(spark):
     assert len(estimated) == 2
     for model, row in estimated.items():
         negatives, positives = (
-            [r["score"] for r in rows if (r["model"], r["label"]) == (model, label)] for label in (0, 1)
+            [r["score"] for r in rows if (r["model"], r["label"]) == (model, label)]
+            for label in (0, 1)
         )
         won = sum(positive > negative for positive in positives for negative in negatives)
         assert row["auc"] == pytest.approx(won / 3600, abs=0.01)

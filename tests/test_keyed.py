@@ -50,6 +50,13 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, configure):
     assert largest_task(keyed.lookup_join(rows, lookup, ["key"])) < 2000
 
 
+def test_each_hot_key_gets_tasks_by_its_own_weight(spark, configure):
+    configure({HOT_KEY_ROWS: "10000"})
+    key = F.when(F.col("id") < 300_000, -1).when(F.col("id") < 345_000, -2).otherwise(F.col("id"))
+    hot = keyed.find_hot_keys(spark.range(900_000).select(key.alias("key")), ["key"])
+    assert sorted(hot.tasks.values()) == pytest.approx([5, 30], abs=2)
+
+
 def test_running_sum_matches_a_loop(spark, route):
     rows = skewed_rows(400, 2)
     order = [F.desc("at"), "id"]
@@ -64,7 +71,8 @@ def test_running_sum_matches_a_loop(spark, route):
 def test_as_of_join_matches_a_search(spark, route):
     requests, versions = skewed_rows(300, 3), skewed_rows(300, 4)
     versions = [row for row in versions if row["key"] is not None]
-    asked, stored = table(spark, requests + requests[:50]), table(spark, versions + versions[:1] * 99)
+    asked = table(spark, requests + requests[:50])
+    stored = table(spark, versions + versions[:1] * 99)
     answers = by_key(keyed.as_of_join(asked, stored, "key", "at", ["at", "id"]), "id")
     assert len(answers) == len(requests)
     for request in requests:

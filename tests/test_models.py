@@ -7,10 +7,16 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from offerloom.models import trees
-from offerloom.models.boosting import FEATURES, BoostingSettings, apply_stages, fit_encoder, fit_models
+from offerloom.models import leaf_masks, trees
+from offerloom.models.boosting import (
+    FEATURES,
+    BoostingSettings,
+    apply_stages,
+    fit_encoder,
+    fit_models,
+)
 from offerloom.models.export import attribute_shares, to_tree_model
-from offerloom.models.nodes import Feature, Node
+from offerloom.models.nodes import Feature, ModelTooLargeError, Node
 from offerloom.models.registry import ModelRegistry, load_model
 from offerloom.models.trees import TreeModel, margin_of
 from offerloom.operators.preparation import fill_and_label
@@ -58,6 +64,26 @@ def test_full_size_ensembles_score_like_a_walk_through_their_trees(spark, awkwar
             assert row[margin_of(target)] == sum(leaves)
 
 
+def test_deep_trees_and_extreme_numbers_score_alike_in_any_batch(spark, configure, tmp_path):
+    model = TreeModel.load(spark, samples.add_model(tmp_path, seed=9, trees=3, depth=9))
+    roots = [node for node in model.nodes.values() if node.node_depth == 0]
+    numbers = [-(2**31), *range(-3, 6), 9, 10, 36, 37, 2**31 - 1]
+    pairs = [{"is_organic": flag, "child_age": age} for flag in numbers for age in numbers]
+    rows = literal_rows(spark, [samples.PLAIN_ATTRIBUTES | pair for pair in pairs], ATTRIBUTE_TYPES)
+    for batch_size in ("1", "10000"):
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
+        for row in records(model.with_margins(rows)):
+            for target in TARGETS:
+                leaves = [walk(model, root, row) for root in roots if root.target_name == target]
+                assert row[margin_of(target)] == sum(leaves)
+
+
+def test_masks_beyond_the_bound_are_never_sent_to_executors(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(leaf_masks, "MOST_MASK_BYTES", 10)
+    with pytest.raises(ModelTooLargeError):
+        TreeModel.load(spark, awkward_dir)
+
+
 def test_a_node_with_an_incomplete_split_is_a_leaf(spark, caplog):
     root = Node(0, "cost", 1, 0, 0, 0.5, 1, None, 2.0)
     leaf = Node(1, "cost", 1, 1, None, None, None, None, 9.0)
@@ -86,7 +112,8 @@ def test_the_serving_form_predicts_what_mllib_predicts(trained, profiles):
 def test_stages_one_by_one_equal_the_whole_model(trained, profiles):
     steps = list(apply_stages(trained, profiles))
     assert [name for name, _ in steps] == [stage.uid for stage in trained.stages]
-    assert_same_rows(steps[-1][1].select("id", "child_age", *PREDICTIONS), offers(trained, profiles))
+    _, last = steps[-1]
+    assert_same_rows(last.select("id", "child_age", *PREDICTIONS), offers(trained, profiles))
 
 
 def test_importance_finds_the_attribute_that_matters(trained):
@@ -96,7 +123,9 @@ def test_importance_finds_the_attribute_that_matters(trained):
     assert set(shares["function_sos_signal"].values()) == {0}
 
 
-def test_only_a_release_changes_the_model_in_service(spark, awkward_dir, trained, profiles, tmp_path):
+def test_only_a_release_changes_the_model_in_service(
+    spark, awkward_dir, trained, profiles, tmp_path
+):
     registry, deployed = ModelRegistry(spark, tmp_path), load_model(spark, awkward_dir)
     with pytest.raises(FileNotFoundError):
         registry.load()

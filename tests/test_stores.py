@@ -83,7 +83,8 @@ def test_the_greatest_version_wins_across_writes_and_compactions(spark, tmp_path
 
     def upsert(key, *version):
         row = {"id": key, "text": str(version), "version": list(version)}
-        table.write(literal_rows(spark, [row], layout | {"version": "array<bigint>"}), uuid.uuid4().hex)
+        change = literal_rows(spark, [row], layout | {"version": "array<bigint>"})
+        table.write(change, uuid.uuid4().hex)
 
     upsert(0, 2, 1)
     upsert(0, 1, 9)
@@ -134,7 +135,8 @@ def test_appending_again_adds_nothing(spark, awkward_dir, tmp_path):
     started = int(time.time())
     storing.append_offer_table(spark, awkward_dir, str(tmp_path))
     table = storing.append_offer_table(spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(table.drop("inserted_at"), awkward_dir, storing_sql.APPENDED_TABLE_WITHOUT_TIMES)
+    untimed = table.drop("inserted_at")
+    assert_matches_sql(untimed, awkward_dir, storing_sql.APPENDED_TABLE_WITHOUT_TIMES)
     for row in records(table.where("batch_id IS NOT NULL")):
         seconds = row["inserted_at"].replace(tzinfo=UTC).timestamp()
         assert seconds.is_integer() and started <= seconds <= time.time()
@@ -144,7 +146,8 @@ def test_appending_again_adds_nothing(spark, awkward_dir, tmp_path):
     assert users == sorted(users)
     unfit = storing.narrow_offers(spark, awkward_dir).where("verdict != 'storable'")
     quarantined = OfferStores.existing(spark, tmp_path).quarantine.read()
-    assert by_key(quarantined, "offer_seq", "reason").keys() == by_key(unfit, "offer_seq", "verdict").keys()
+    reasons = by_key(quarantined, "offer_seq", "reason")
+    assert reasons.keys() == by_key(unfit, "offer_seq", "verdict").keys()
 
 
 def test_merging_again_changes_no_offer(spark, awkward_dir, tmp_path):
@@ -159,7 +162,7 @@ def test_a_rebuild_replaces_whatever_the_cache_held(spark, awkward_dir, tmp_path
     assert_matches_sql(rebuilt, awkward_dir, upkeep_sql.REBUILT_CACHE)
 
 
-def test_a_backfill_reaches_both_stores_and_leaves_nobody_for_the_next(spark, awkward_dir, tmp_path):
+def test_a_backfill_reaches_both_stores_and_a_second_adds_nobody(spark, awkward_dir, tmp_path):
     added = by_key(upkeep.backfill_missing_offers(spark, awkward_dir, str(tmp_path)), "user_id")
     cache = cache_entries.show_changes(OfferStores.existing(spark, tmp_path).cache.read())
     assert added and by_key(cache.where("written"), "cache_key").keys() == set(map(str, added))
@@ -218,7 +221,8 @@ def test_an_external_cache_gets_the_same_entries_from_the_executors(spark, awkwa
 
     sent = [json.loads(request.read_text()) for request in requests.iterdir()]
     assert max(map(len, sent)) == 5
-    assert sorted((key, without_time(value)) for part in sent for key, value in part.items()) == sorted(
+    received = [(key, without_time(value)) for part in sent for key, value in part.items()]
+    assert sorted(received) == sorted(
         (key, without_time(value)) for key, value, _ in stores.cache.read().collect()
     )
 

@@ -9,14 +9,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from offerloom.models.registry import load_model
 from offerloom.operators import cache_entries
 from offerloom.operators.registrations import latest_registrations, valid_registrations
 from offerloom.operators.reshaping import literal_rows
+from offerloom.plans.preparation import training_set
 from offerloom.plans.training import trained_model_path
-from offerloom.schema import LOG_ORDER, MESSAGE, MESSAGE_ID, PREDICTIONS
+from offerloom.schema import LABEL_COLUMNS, LOG_ORDER, MESSAGE, MESSAGE_ID, PREDICTIONS, predicted
+from offerloom.session import BATCH_BYTES_PER_CORE
 from offerloom.sources import topics
 from offerloom.sources.tables import read_log
 from offerloom.sources.topics import FolderTopic, KafkaTopic, logged_topic
@@ -58,7 +63,9 @@ def batch_offers(spark, data_dir, model_path, data_type):
     return scored.select(*MESSAGE_ID, "user_id", *predictions, "arrived_at")
 
 
-@pytest.mark.parametrize(("job", "source", "sql"), RESUMABLE, ids=[j.__name__ for j, *_ in RESUMABLE])
+@pytest.mark.parametrize(
+    ("job", "source", "sql"), RESUMABLE, ids=[job.__name__ for job, *_ in RESUMABLE]
+)
 def test_input_in_any_order_over_several_runs(spark, awkward_dir, tmp_path, job, source, sql):
     data_dir, work_dir = tmp_path / "data", str(tmp_path / "work")
     data_dir.mkdir()
@@ -73,7 +80,8 @@ def test_input_in_any_order_over_several_runs(spark, awkward_dir, tmp_path, job,
 
 
 def test_every_message_is_either_parsed_or_quarantined_unchanged(spark, awkward_dir, tmp_path):
-    clean = by_key(ingest.stream_parse_registrations(spark, awkward_dir, str(tmp_path)), *MESSAGE_ID)
+    parsed = ingest.stream_parse_registrations(spark, awkward_dir, str(tmp_path))
+    clean = by_key(parsed, *MESSAGE_ID)
     quarantine = AppendTable(spark, tmp_path / "quarantine", REJECTED_MESSAGE).read()
     log = by_key(read_log(spark, awkward_dir), *MESSAGE_ID)
     rejected = {place: row for place, row in log.items() if place not in clean}
@@ -114,6 +122,33 @@ def test_batches_respect_the_limit_and_the_offsets(spark, request, folder, limit
     assert progress == sorted(progress)
 
 
+def test_a_backlog_of_files_is_cut_to_the_size_of_the_cluster(
+    spark, configure, awkward_dir, tmp_path
+):
+    configure({BATCH_BYTES_PER_CORE: "1"})
+    cache = serving.stream_score_to_cache(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(cache, awkward_dir, serving_sql.SERVED_CACHE)
+    assert OfferStores.existing(spark, tmp_path).journal.read().count() == 2
+
+
+def test_an_mllib_model_from_elsewhere_can_be_served(spark, awkward_dir, tmp_path):
+    learners = [
+        DecisionTreeRegressor(labelCol=label, predictionCol=predicted(target), maxDepth=2)
+        for target, label in LABEL_COLUMNS.items()
+    ]
+    stages = [
+        StringIndexer(inputCol="platform", outputCol="platform_no", handleInvalid="keep"),
+        VectorAssembler(inputCols=["platform_no", "child_age"], outputCol="features"),
+    ]
+    model_path = str(tmp_path / "model")
+    Pipeline(stages=stages + learners).fit(training_set(spark, awkward_dir)).save(model_path)
+
+    stores, state = OfferStores.in_folder(spark, tmp_path / "stores"), str(tmp_path / "state")
+    serving.serve(spark, logged_topic(awkward_dir), model_path, stores, state).awaitTermination()
+    expected = batch_offers(spark, awkward_dir, model_path, "float").drop("arrived_at")
+    assert_same_rows(stores.table.read().select(expected.columns), expected)
+
+
 def test_a_resumed_stream_refuses_a_limit_below_its_segments(spark, awkward_dir, tmp_path):
     limited_stream(spark, logged_topic(awkward_dir), 100, str(tmp_path))
     with pytest.raises(ValueError, match="at least 100"):
@@ -124,7 +159,8 @@ def test_serving_equals_batch_scoring_in_both_stores(spark, awkward_dir, tmp_pat
     table = serving.stream_score_offers(spark, awkward_dir, str(tmp_path), batch_limit=90)
     model_path = trained_model_path(spark, awkward_dir)
     expected = batch_offers(spark, awkward_dir, model_path, "float")
-    assert_same_rows(table.where("inserted_at IS NOT NULL").drop("inserted_at"), expected.drop("arrived_at"))
+    stamped = table.where("inserted_at IS NOT NULL")
+    assert_same_rows(stamped.drop("inserted_at"), expected.drop("arrived_at"))
 
     stores, log = OfferStores.existing(spark, tmp_path), read_log(spark, awkward_dir)
     last = load_model(spark, model_path).transform(latest_registrations(log).where("user_id >= 0"))
@@ -161,7 +197,8 @@ def test_a_rollout_scores_each_message_once_with_the_model_of_its_time(spark, aw
 
 
 def test_a_batch_that_straddles_a_switch_uses_both_models(spark, awkward_dir, tmp_path):
-    add_rows(tmp_path, LOG, [message(n, envelope(n), minute) for n, minute in enumerate((9, 10, 8))])
+    arrivals = enumerate((9, 10, 8))
+    add_rows(tmp_path, LOG, [message(n, envelope(n), minute) for n, minute in arrivals])
     stores = OfferStores.in_folder(spark, tmp_path / "stores")
     releases = [
         operations.Release("old", awkward_dir),
@@ -189,7 +226,8 @@ def test_progress_accounts_for_the_whole_backlog(spark, awkward_dir):
 def test_endpoints_come_from_the_session(spark, configure, awkward_dir, tmp_path):
     add_rows(tmp_path, LOG, [message(0, envelope(1)), message(1, envelope(2)), message(2, b"{")])
     configure({"spark.offerloom.topic": logged_topic(tmp_path).path})
-    sent = operations.stream_broker_to_live_stores(spark, awkward_dir).select("store_name", "messages")
+    deliveries = operations.stream_broker_to_live_stores(spark, awkward_dir)
+    sent = deliveries.select("store_name", "messages")
     assert dict(sent.collect()) == {"table": 2, "cache": 2, "quarantine": 1}
 
 

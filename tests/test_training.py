@@ -15,7 +15,14 @@ from offerloom.operators.offers import read_wording
 from offerloom.operators.preparation import split_sides
 from offerloom.plans import scoring, training
 from offerloom.plans.preparation import drop_incomplete_profiles, training_set
-from offerloom.schema import AMOUNT_COLUMNS, FUNCTIONS, LABEL_COLUMNS, PREDICTIONS, TARGETS, predicted
+from offerloom.schema import (
+    AMOUNT_COLUMNS,
+    FUNCTIONS,
+    LABEL_COLUMNS,
+    PREDICTIONS,
+    TARGETS,
+    predicted,
+)
 from offerloom.sources.tables import read_table
 from offerloom.stores.tables import SnapshotTable
 from tests.comparison import assert_same_rows, by_key, records, run_sql
@@ -51,19 +58,22 @@ def test_models_trained_on_the_export_beat_their_baselines(spark, larger_dir):
 
 
 def test_held_out_metrics_equal_the_mllib_evaluators(spark, sample_dir):
-    model, (train, test) = load_model(spark, sample_dir), split_sides(training_set(spark, sample_dir))
+    model = load_model(spark, sample_dir)
+    train, test = split_sides(training_set(spark, sample_dir))
     results = by_key(held_out_metrics(model, train, test), "target_name")
     scored = model.transform(test)
     for target, label in LABEL_COLUMNS.items():
+        guess = predicted(target)
         if target in FUNCTIONS:
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol=predicted(target), labelCol=label)
+            evaluator = BinaryClassificationEvaluator(rawPredictionCol=guess, labelCol=label)
         else:
-            evaluator = RegressionEvaluator(predictionCol=predicted(target), labelCol=label)
+            evaluator = RegressionEvaluator(predictionCol=guess, labelCol=label)
         assert results[target]["metric_value"] == pytest.approx(evaluator.evaluate(scored))
 
 
 def test_importance_shares_add_up(spark, larger_dir):
-    shares = by_key(training.attribute_importance(spark, larger_dir), "target_name", "attribute_name")
+    importance = training.attribute_importance(spark, larger_dir)
+    shares = by_key(importance, "target_name", "attribute_name")
     assert len(shares) == 72 and min(row["importance"] for row in shares.values()) >= 0
     for target in TARGETS:
         total = sum(row["importance"] for row in shares.values() if row["target_name"] == target)
@@ -98,7 +108,8 @@ def test_regressors_beat_the_mean(spark, larger_dir, sides):
     actual = ["user_id", *AMOUNT_COLUMNS.values()]
     assert_same_rows(scored.select(actual), sides[1].select(actual))
     for target, column in AMOUNT_COLUMNS.items():
-        error = RegressionEvaluator(predictionCol=predicted(target), labelCol=column).evaluate(scored)
+        evaluator = RegressionEvaluator(predictionCol=predicted(target), labelCol=column)
+        error = evaluator.evaluate(scored)
         assert error <= 0.95 * mean_baseline(sides, column)
 
 
@@ -125,7 +136,8 @@ def test_early_stopping_keeps_only_trees_that_help(spark, larger_dir, sides):
     validating = sides[0].where("split_bucket BETWEEN 70 AND 79").count()
     assert results.keys() == AMOUNT_COLUMNS.keys()
     for row in results.values():
-        assert (row["fit_rows"], row["validation_rows"]) == (sides[0].count() - validating, validating)
+        assert row["validation_rows"] == validating
+        assert row["fit_rows"] == sides[0].count() - validating
         assert 1 <= row["rounds_kept"] < 50
         assert row["final_rmse"] <= row["first_rmse"] and row["final_rmse"] < row["baseline_rmse"]
 
