@@ -1,52 +1,31 @@
-"""Fitting the feature encoding and the gradient-boosted models with MLlib."""
+"""Fitting the gradient-boosted models with MLlib."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
+from threading import Lock
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    SQLTransformer,
-    StandardScaler,
-    StringIndexer,
-    VectorAssembler,
-)
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.models.nodes import ModelTooLargeError
-from offerloom.models.trees import MOST_MODEL_ROWS
-from offerloom.operators.encoding import category_counts
-from offerloom.operators.reshaping import literal_rows
-from offerloom.schema import (
-    ATTRIBUTES,
-    FUNCTIONS,
-    LABEL_COLUMNS,
-    NUMERIC_ATTRIBUTES,
-    TARGETS,
-    TEXT_ATTRIBUTES,
-    UNKNOWN_CATEGORY,
-    predicted,
-    typed,
-)
-from offerloom.session import concurrently, materialize
-
-FEATURES = "scaled_features"
-
-# MLlib uses categories as feature names and refuses empty names, so each category gets this prefix.
-LABEL_PREFIX = "="
+from offerloom.models.encoder import FEATURES, fit_encoder
+from offerloom.operators.preparation import bundle_equal_rows
+from offerloom.schema import ATTRIBUTES, FUNCTIONS, LABEL_COLUMNS, TARGETS, predicted
+from offerloom.session import FEWEST_BUNDLES, concurrently, configured_limit, materialize
 
 # Boosting runs hundreds of short jobs, so a task should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
 
+Booster = GBTRegressor | GBTClassifier
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -62,7 +41,7 @@ class BoostingSettings:
     function_depth: int = 5
     seed: int = 42
 
-    def estimator(self, target: str) -> GBTRegressor | GBTClassifier:
+    def estimator(self, target: str) -> Booster:
         """The unfitted model of an amount or a function."""
         shared = {
             "featuresCol": FEATURES,
@@ -88,93 +67,86 @@ def probabilities_of(function: str) -> str:
     return f"probabilities_{function}"
 
 
+class Trainer:
+    """Filled, labelled rows with the encoder fitted on them, ready for ``fits`` concurrent fits.
+
+    Of the rows, the nine attributes and the ``kept`` columns are stored. A numeric column without
+    any value to fill its gaps from counts as zero.
+    """
+
+    def __init__(
+        self, rows: DataFrame, kept: Sequence[str], settings: BoostingSettings, fits: int
+    ) -> None:
+        self.rows = materialize(rows.select(*ATTRIBUTES, *kept).fillna(0))
+        if self.rows.isEmpty():
+            raise ValueError("there are no rows to train on")
+        self.encoder = fit_encoder(self.rows, settings.min_node_rows)
+        self._cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._fits = fits
+        self._whole_cluster, self._encoding = Lock(), Lock()
+
+    def fit(
+        self, booster: Booster, fitted: Column | None = None, validation: Column | None = None
+    ) -> Model:
+        """Fit ``booster`` on the ``fitted`` rows, stopping early on the ``validation`` rows if any.
+
+        Small fits run side by side, so that the cluster works on one while another is between two
+        jobs. Fits that fill the cluster take turns, so that only one of them occupies the cache.
+        """
+        booster, examples, count = self._examples(booster, fitted, validation)
+        busy = min(2 * self._cores // self._fits, math.ceil(count / _FEWEST_ROWS_PER_TASK))
+        tasks = max(busy, math.ceil(count / _MOST_ROWS_PER_TASK))
+        # MLlib pairs rows with their samples and residuals by position, so a task that is repeated
+        # after a lost executor must find them in the same order.
+        stored = materialize(examples.repartition(tasks).sortWithinPartitions(*examples.columns))
+        with self._whole_cluster if tasks > 2 * self._cores else nullcontext():
+            return booster.fit(self.encode(stored))
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the feature vectors. Unlike MLlib's stages, this may be called from many threads."""
+        with self._encoding:
+            return self.encoder.transform(rows)
+
+    def _examples(
+        self, booster: Booster, fitted: Column | None, validation: Column | None
+    ) -> tuple[Booster, DataFrame, int]:
+        """What to learn from and how many examples that is, with a booster set up to read them.
+
+        Boosting passes over its input hundreds of times, and a large input repeats the same
+        profiles many times over. Equal rows are therefore bundled into weighted examples. That
+        changes no gain and no leaf value; only the draw of each tree's rows is made per bundle.
+        """
+        booster, label = booster.copy(), booster.getLabelCol()
+        fitted = F.lit(True) if fitted is None else fitted
+        examples = self.rows.where(fitted).select(*ATTRIBUTES, label)
+        count = examples.count()
+        if validation is not None:
+            booster.setValidationIndicatorCol("validates")
+            both = self.rows.where(fitted | validation)
+            examples = both.select(*ATTRIBUTES, label, validation.alias("validates"))
+
+        largest_bundle = count // configured_limit(examples.sparkSession, FEWEST_BUNDLES)
+        if largest_bundle < 2:
+            return booster, examples, count
+        averaged = [label] if isinstance(booster, GBTRegressor) else []
+        bundles = materialize(bundle_equal_rows(examples, averaged, largest_bundle))
+        # A node must now have its fewest rows by weight. Half a row less allows for rounding.
+        booster.setMinWeightFractionPerNode((booster.getMinInstancesPerNode() - 0.5) / count)
+        return booster.setMinInstancesPerNode(1).setWeightCol("rows"), bundles, bundles.count()
+
+
 def fit_models(
     rows: DataFrame,
     targets: Sequence[str] = TARGETS,
     settings: BoostingSettings = BoostingSettings(),
 ) -> PipelineModel:
-    """Fit the encoding and one model per target on filled, labelled rows.
-
-    The rows are encoded once and the models are fitted side by side, so that the cluster works on
-    one model while another is between two of its jobs.
-    """
-    labels = [LABEL_COLUMNS[target] for target in targets]
-    with encoded(rows, labels, settings, len(targets)) as (encoder, matrix):
-        fits = [partial(settings.estimator(target).fit, matrix) for target in targets]
-        return PipelineModel([*encoder.stages, *concurrently(rows.sparkSession, fits)])
-
-
-@contextmanager
-def encoded(
-    rows: DataFrame, kept: Sequence[str], settings: BoostingSettings, fits: int
-) -> Iterator[tuple[PipelineModel, DataFrame]]:
-    """Yield an encoder fitted on ``rows``, and their cached ``FEATURES`` and ``kept`` columns.
-
-    MLlib pairs rows with their samples and residuals by position. The rows are therefore stored
-    in a fixed order first, which a task that is repeated after a lost executor finds unchanged.
-    A numeric column without any value to fill its gaps from counts as zero. ``fits`` is the
-    number of models that will share the cores.
-    """
-    rows = rows.select(*ATTRIBUTES, *kept).fillna(0)
-    count = rows.count()
-    if count == 0:
-        raise ValueError("there are no rows to train on")
-    tasks = _task_count(count, rows.sparkSession.sparkContext.defaultParallelism, fits)
-    stored = materialize(rows.repartition(tasks).sortWithinPartitions(*rows.columns))
-
-    encoder = fit_encoder(stored, settings.min_node_rows)
-    matrix = encoder.transform(stored).select(FEATURES, *kept).persist()
-    try:
-        yield encoder, matrix
-    finally:
-        matrix.unpersist()
-
-
-def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
-    """The stages that index, one-hot encode, assemble and scale the nine attributes."""
-    labels, indexes, blocks = (
-        [f"{name}_{step}" for name in TEXT_ATTRIBUTES] for step in ("label", "index", "block")
-    )
-    prefixed = [f"concat('{LABEL_PREFIX}', {name}) AS {name}_label" for name in TEXT_ATTRIBUTES]
-    indexer = StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep")
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(prefixed)} FROM __THIS__"),
-        indexer.fit(_recurring_labels(rows, min_category_rows)),
-        OneHotEncoder(inputCols=indexes, outputCols=blocks),
-        VectorAssembler(
-            inputCols=[*blocks, *NUMERIC_ATTRIBUTES], outputCol="raw_features", handleInvalid="keep"
-        ),
-        StandardScaler(inputCol="raw_features", outputCol=FEATURES),
-    ]
-    return Pipeline(stages=stages).fit(rows)
+    """Fit the encoding and one model per target on filled, labelled rows."""
+    trainer = Trainer(rows, [LABEL_COLUMNS[target] for target in targets], settings, len(targets))
+    fits = [partial(trainer.fit, settings.estimator(target)) for target in targets]
+    return PipelineModel([*trainer.encoder.stages, *concurrently(rows.sparkSession, fits)])
 
 
 def apply_stages(model: PipelineModel, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Yield each stage's name with the rows as that stage leaves them, to inspect a model."""
     for count, stage in enumerate(model.stages, start=1):
         yield stage.uid, PipelineModel(model.stages[:count]).transform(rows)
-
-
-def _task_count(rows: int, cores: int, fits: int) -> int:
-    """Enough tasks for all ``fits`` together to keep the cores busy, within the size bounds."""
-    busy = min(2 * cores // fits, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
-    return max(busy, math.ceil(rows / _MOST_ROWS_PER_TASK))
-
-
-def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
-    """One row for each label that gets a feature; their number is checked against the bound.
-
-    No tree can split off a category with fewer rows than a node must have. Encoding such a
-    category like an unseen one changes no prediction, and keeps one-off junk out of the model.
-    """
-    recurring = category_counts(rows).where(F.col("row_count") >= min_rows).dropna()
-    room = MOST_MODEL_ROWS - len(ATTRIBUTES)
-    found = recurring.select("attribute_name", "category").take(room + 1)
-    if len(found) > room:
-        raise ModelTooLargeError(f"over {room} categories need a feature; raise min_node_rows")
-    # MLlib cannot encode an attribute without any category.
-    bare = set(TEXT_ATTRIBUTES) - {name for name, _ in found}
-    found += [(name, UNKNOWN_CATEGORY) for name in bare]
-    records = [{f"{name}_label": LABEL_PREFIX + category} for name, category in found]
-    layout = typed([f"{name}_label" for name in TEXT_ATTRIBUTES], "string")
-    return literal_rows(rows.sparkSession, records, layout)

@@ -11,7 +11,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
 from pyspark.ml.regression import GBTRegressionModel
 
-from offerloom.models.boosting import LABEL_PREFIX
+from offerloom.models.encoder import LABEL_PREFIX
 from offerloom.models.nodes import Feature, Node
 from offerloom.models.trees import TreeModel
 from offerloom.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TARGETS, TEXT_ATTRIBUTES, predicted

@@ -14,7 +14,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.models.boosting import FEATURES, BoostingSettings, encoded
+from offerloom.models.boosting import BoostingSettings, Trainer
+from offerloom.models.encoder import FEATURES
 from offerloom.operators.metrics import rmse
 from offerloom.operators.preparation import column_means
 from offerloom.operators.reshaping import literal_rows
@@ -45,34 +46,39 @@ def cross_validate(
 ) -> DataFrame:
     """The held-out RMSE of every depth and step, beside that of predicting the mean.
 
-    All fits run side by side on one cached encoding. Sharing it leaks nothing between folds: it
-    never sees a label, and neither a feature's scale nor a constant feature affects a tree.
+    All fits share one encoder. That leaks nothing between folds: it never sees a label, and
+    neither a feature's scale nor a constant feature affects a tree.
     """
     label = AMOUNT_COLUMNS[target]
     grid = list(product(sorted(depths), sorted(step_percents)))
     rows = rows.withColumn("fold", F.coalesce(F.col("split_bucket") % folds, F.lit(0)))
-
-    with encoded(rows, [label, "fold"], settings, len(grid) * folds) as (_, matrix):
-
-        def squared_errors(depth: int, step_percent: int, fold: int) -> tuple[int, float, float]:
-            fitted = matrix.where(F.col("fold") != fold)
-            trial = replace(settings, amount_depth=depth, step=step_percent / 100)
-            model = trial.estimator(target).fit(fitted)
-            guesses = F.col(predicted(target)), F.lit(column_means(fitted, [label])[label])
-            sums = [F.coalesce(F.sum((guess - F.col(label)) ** 2), F.lit(0.0)) for guess in guesses]
-            held_out = model.transform(matrix.where(F.col("fold") == fold))
-            return tuple(held_out.agg(F.count("*"), *sums).first())
-
-        runs = [partial(squared_errors, *point, fold) for point in grid for fold in range(folds)]
-        results = concurrently(rows.sparkSession, runs)
-
-    trials = []
-    for number, point in enumerate(grid):
-        scored, *errors = map(sum, zip(*results[number * folds : (number + 1) * folds]))
-        trials.append((*point, scored, *[math.sqrt(error / scored) for error in errors]))
-    best = min(trials, key=lambda trial: trial[3])
-    records = [dict(zip(_TRIAL, (*trial, trial is best))) for trial in trials]
-    return literal_rows(rows.sparkSession, records, _TRIAL)
+    trainer = Trainer(rows, [label, "fold"], settings, len(grid) * folds)
+
+    def squared_errors(depth: int, step_percent: int, fold: int) -> tuple[int, float, float]:
+        held_out = F.col("fold") == fold
+        trial = replace(settings, amount_depth=depth, step=step_percent / 100)
+        model = trainer.fit(trial.estimator(target), ~held_out)
+        mean = column_means(trainer.rows.where(~held_out), [label])[label]
+        guesses = F.col(predicted(target)), F.lit(mean)
+        sums = [F.coalesce(F.sum((guess - F.col(label)) ** 2), F.lit(0.0)) for guess in guesses]
+        scored = model.transform(trainer.encode(trainer.rows.where(held_out)))
+        return tuple(scored.agg(F.count("*"), *sums).first())
+
+    def validate(depth: int, step_percent: int) -> dict[str, object]:
+        runs = [partial(squared_errors, depth, step_percent, fold) for fold in range(folds)]
+        scored, error, baseline_error = map(sum, zip(*concurrently(rows.sparkSession, runs)))
+        return {
+            "max_depth": depth,
+            "step_percent": step_percent,
+            "scored_rows": scored,
+            "cv_rmse": math.sqrt(error / scored),
+            "baseline_rmse": math.sqrt(baseline_error / scored),
+        }
+
+    trials = concurrently(rows.sparkSession, [partial(validate, *point) for point in grid])
+    best = min(trials, key=lambda trial: trial["cv_rmse"])
+    marked = [trial | {"chosen": trial is best} for trial in trials]
+    return literal_rows(rows.sparkSession, marked, _TRIAL)
 
 
 def stop_early(
@@ -86,24 +92,25 @@ def stop_early(
     A tree helps if it lowers the squared error by ``least_improvement`` of what remains.
     """
     labels = list(AMOUNT_COLUMNS.values())
-    validates = F.coalesce(F.col("split_bucket") >= first_validation_bucket, F.lit(False))
-    rows = rows.withColumn("validates", validates)
-
-    with encoded(rows, [*labels, "validates"], settings, len(labels)) as (_, matrix):
-        fitted, validation = matrix.where(~F.col("validates")), matrix.where("validates")
-        fit_rows, means = fitted.count(), column_means(fitted, labels)
-
-        def boost(target: str, label: str) -> dict[str, object]:
-            estimator = settings.estimator(target).setValidationIndicatorCol("validates")
-            model = estimator.fit(matrix, {estimator.validationTol: least_improvement})
-            first_tree = model.trees[0].setFeaturesCol(FEATURES).setPredictionCol("first")
-            guesses = F.col("first"), F.col(predicted(target)), F.lit(means[label])
-            scored = first_tree.transform(model.transform(validation))
-            measures = [rmse(guess, F.col(label)) for guess in guesses]
-            validation_rows, *errors = scored.agg(F.count("*"), *measures).first()
-            values = (target, fit_rows, validation_rows, model.getNumTrees, *errors)
-            return dict(zip(_STOPPING_POINT, values))
-
-        runs = [partial(boost, *amount) for amount in AMOUNT_COLUMNS.items()]
-        stopping_points = concurrently(rows.sparkSession, runs)
-    return literal_rows(rows.sparkSession, stopping_points, _STOPPING_POINT)
+    rows = rows.fillna(0, "split_bucket")
+    trainer = Trainer(rows, [*labels, "split_bucket"], settings, len(labels))
+    held_out = F.col("split_bucket") >= first_validation_bucket
+    fitted = trainer.rows.where(~held_out)
+    fit_rows, means = fitted.count(), column_means(fitted, labels)
+    validation = trainer.encode(trainer.rows.where(held_out))
+
+    def boost(target: str, label: str) -> dict[str, object]:
+        booster = settings.estimator(target).setParams(validationTol=least_improvement)
+        model = trainer.fit(booster, ~held_out, validation=held_out)
+        first_tree = model.trees[0].setFeaturesCol(FEATURES).setPredictionCol("first")
+        errors = first_tree.transform(model.transform(validation)).agg(
+            F.count("*").alias("validation_rows"),
+            rmse(F.col("first"), F.col(label)).alias("first_rmse"),
+            rmse(F.col(predicted(target)), F.col(label)).alias("final_rmse"),
+            rmse(F.lit(means[label]), F.col(label)).alias("baseline_rmse"),
+        )
+        size = {"target_name": target, "fit_rows": fit_rows, "rounds_kept": model.getNumTrees}
+        return size | errors.first().asDict()
+
+    runs = [partial(boost, *amount) for amount in AMOUNT_COLUMNS.items()]
+    return literal_rows(rows.sparkSession, concurrently(rows.sparkSession, runs), _STOPPING_POINT)

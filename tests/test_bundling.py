@@ -1,0 +1,74 @@
+"""Training on weighted bundles of equal rows learns what training on the rows themselves does."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from offerloom.models import selection
+from offerloom.models.boosting import BoostingSettings, fit_models
+from offerloom.operators.preparation import bundle_equal_rows
+from offerloom.operators.reshaping import literal_rows
+from offerloom.schema import ATTRIBUTE_TYPES, ATTRIBUTES, predicted, typed
+from offerloom.session import FEWEST_BUNDLES
+from tests.comparison import assert_same_rows, records
+from tests.samples import PLAIN_ATTRIBUTES
+
+# Without the draw of rows per tree, nothing random is left that could tell the two fits apart.
+EVERY_ROW = BoostingSettings(trees=3, row_share=1.0, min_gain=0.001)
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    """Few profiles: one with over a third of the rows, and one each with four and with five."""
+    draw = random.Random(4)
+    profiles = [("aa", 9)] * 700 + [("four", 9)] * 4 + [("five", 9)] * 5
+    profiles += [(draw.choice(["aa", "bb", ""]), draw.randrange(90)) for _ in range(1200)]
+    users = [
+        PLAIN_ATTRIBUTES
+        | {
+            "platform": platform,
+            "child_age": age,
+            "total_payments_usd": draw.gauss(age + 10 * len(platform), 20),
+            "subscription_days_amount": draw.randrange(age + 1),
+            "function_map": int(draw.random() < age / 90),
+            "split_bucket": draw.choice([None, *range(80)]),
+        }
+        for platform, age in profiles
+    ]
+    whole_numbers = typed(("subscription_days_amount", "function_map", "split_bucket"), "int")
+    layout = ATTRIBUTE_TYPES | {"total_payments_usd": "double"} | whole_numbers
+    return literal_rows(spark, users, layout)
+
+
+def test_bundles_keep_every_row_and_respect_their_size(spark):
+    rows = spark.range(12).select(F.least("id", F.lit(2)).alias("key"), F.col("id").alias("value"))
+    bundles = sorted(bundle_equal_rows(rows, ["value"], largest=4).collect())
+    assert bundles == [(0, 1, 0.0), (1, 1, 1.0), (2, 2, 6.5), (2, 4, 6.5), (2, 4, 6.5)]
+
+
+def test_models_predict_the_same(configure, rows):
+    targets = ("cost", "function_map")
+    columns = [*ATTRIBUTES, *map(predicted, targets), "raw_function_map"]
+    plain = fit_models(rows, targets, EVERY_ROW)
+    configure({FEWEST_BUNDLES: "20"})
+    bundled = fit_models(rows, targets, EVERY_ROW)
+
+    assert bundled.stages[-1].isSet("weightCol") and not plain.stages[-1].isSet("weightCol")
+    scored = [model.transform(rows).select(columns).collect() for model in (bundled, plain)]
+    for got, expected in zip(*scored, strict=True):
+        assert [*got[:-1], *got[-1]] == pytest.approx([*expected[:-1], *expected[-1]])
+
+
+def test_cross_validation_measures_the_same_errors(configure, rows):
+    plain = selection.cross_validate(rows, "cost", [2], [10], 3, EVERY_ROW)
+    configure({FEWEST_BUNDLES: "20"})
+    assert_same_rows(selection.cross_validate(rows, "cost", [2], [10], 3, EVERY_ROW), plain)
+
+
+def test_early_stopping_still_counts_rows(configure, rows):
+    configure({FEWEST_BUNDLES: "200"})
+    for row in records(selection.stop_early(rows, 60, 1e-4, BoostingSettings(trees=4))):
+        assert row["validation_rows"] == rows.where("split_bucket >= 60").count()
+        assert row["fit_rows"] + row["validation_rows"] == rows.count()
+        assert row["final_rmse"] <= row["first_rmse"] < row["baseline_rmse"]

@@ -8,13 +8,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from offerloom.models import leaf_masks, trees
-from offerloom.models.boosting import (
-    FEATURES,
-    BoostingSettings,
-    apply_stages,
-    fit_encoder,
-    fit_models,
-)
+from offerloom.models.boosting import BoostingSettings, apply_stages, fit_models
+from offerloom.models.encoder import FEATURES, fit_encoder
 from offerloom.models.export import attribute_shares, to_tree_model
 from offerloom.models.nodes import Feature, ModelTooLargeError, Node
 from offerloom.models.registry import ModelRegistry, load_model
