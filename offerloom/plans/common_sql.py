@@ -173,4 +173,7 @@ predictions AS (
         {each(_MARGIN + " AS predicted_{0}", AMOUNTS)},
         {each("(" + _MARGIN + " > 0)::DOUBLE AS predicted_{0}", FUNCTIONS)}
     FROM leaves GROUP BY profile),
-scored AS (FROM {source} JOIN profiles USING ({ATTRIBUTE_LIST}) JOIN predictions USING (profile))"""
+scored AS (
+    SELECT given.*, predictions.* FROM {source} AS given
+    JOIN profiles ON {each("given.{0} IS NOT DISTINCT FROM profiles.{0}", ATTRIBUTES, " AND ")}
+    JOIN predictions ON predictions.profile = profiles.profile)"""

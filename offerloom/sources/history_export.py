@@ -12,7 +12,14 @@ from offerloom.functions.evaluation import behind_generator
 from offerloom.functions.numbers import read_number
 from offerloom.schema import HISTORY, ddl, typed
 
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misshapen"}
+# Spark's parser fails the whole job on a line with more fields than it has room for.
+_MOST_FIELDS = 2048
+_DIALECT = {
+    "escape": '"',
+    "maxColumns": str(_MOST_FIELDS),
+    "columnNameOfCorruptRecord": "misshapen",
+}
+_DECLARED_FIELDS = rf'(?:(?:"[^"]*+")*+[^,]*+,){{{len(HISTORY)}}}'
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -37,7 +44,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     return (
         lines.where(F.col("line_text").rlike(r"\S"))
-        .withColumn("fields", F.from_csv("line_text", schema, _DIALECT))
+        .withColumn("fields", F.from_csv(_parsable(F.col("line_text")), schema, _DIALECT))
         .select(
             *kept,
             behind_generator(
@@ -62,6 +69,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return read.withColumns(typed_columns).select(fields.columns)
 
 
+def _parsable(line: Column) -> Column:
+    """``line``, with one empty field for all surplus ones if there could be too many of them."""
+    without_surplus = F.regexp_replace(line, rf"(?s)\A({_DECLARED_FIELDS}).*", "$1")
+    return F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_surplus)
+
+
 def _number_field(text: Column, data_type: str) -> Column:
     number = read_number(text, data_type)
     if data_type == "double":

@@ -12,8 +12,8 @@ from offerloom.schema import MESSAGE_ID, TABLES, ddl
 from offerloom.session import BATCH_BYTES_PER_CORE, configured_limit
 from offerloom.stores.folder import Folder
 
-# Spark gives a scan task at least this many bytes, however costly the work on each row is.
-_SMALLEST_SCAN_TASK = 4 * 1024 * 1024
+# A scan cannot split a Parquet row group, so a file yields about one busy task per this many bytes.
+_BYTES_PER_SCAN_TASK = 16 * 1024 * 1024
 _SMALLEST_SPREAD_TASK = 64 * 1024
 
 
@@ -38,18 +38,17 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, layout: dict[str, str], files_per_batch: int | None = None
+    spark: SparkSession, path: str, layout: dict[str, str], limits: dict[str, int] | None = None
 ) -> DataFrame:
     """A Parquet file, or all present and future files below a folder, oldest first.
 
-    Without ``files_per_batch``, a batch takes as many bytes as the cluster can cache comfortably.
+    ``limits`` are the file source's options for the size of a batch. By default a batch takes as
+    many bytes as the cluster can cache comfortably.
     """
-    reader = spark.readStream.schema(ddl(layout)).option("recursiveFileLookup", True)
-    if files_per_batch is None:
+    if limits is None:
         cores = spark.sparkContext.defaultParallelism
-        reader.option("maxBytesPerTrigger", cores * configured_limit(spark, BATCH_BYTES_PER_CORE))
-    else:
-        reader.option("maxFilesPerTrigger", files_per_batch)
+        limits = {"maxBytesPerTrigger": cores * configured_limit(spark, BATCH_BYTES_PER_CORE)}
+    reader = spark.readStream.schema(ddl(layout)).options(recursiveFileLookup=True, **limits)
     location = Folder(spark, path)
     if location.is_file():
         # The file source takes a folder or a pattern, so the name becomes a pattern for itself.
@@ -63,8 +62,7 @@ def spread(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     Larger inputs are returned as they are, without a shuffle.
     """
     spark = rows.sparkSession
-    size = Folder(spark, path).size()
+    files, size = Folder(spark, path).files_and_bytes()
+    scan_tasks = max(1, files, math.ceil(size / _BYTES_PER_SCAN_TASK))
     tasks = min(spark.sparkContext.defaultParallelism, size // _SMALLEST_SPREAD_TASK)
-    if tasks < 2 * math.ceil(size / _SMALLEST_SCAN_TASK) or tasks < 2:
-        return rows
-    return rows.repartition(tasks, *by)
+    return rows.repartition(tasks, *by) if tasks >= 2 * scan_tasks else rows

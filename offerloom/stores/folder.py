@@ -35,9 +35,10 @@ class Folder:
         """Whether there is a file at this path."""
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes at or below this path."""
-        return self._files.getContentSummary(self._path).getLength()
+    def files_and_bytes(self) -> tuple[int, int]:
+        """How many files lie at or below this path, and their total size."""
+        summary = self._files.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
@@ -52,7 +53,8 @@ class Folder:
 
     def fingerprint(self) -> str:
         """A short name for this path and its present content, from sizes and times alone."""
-        state = (self._files.makeQualified(self._path).toString(), self.size(), self.modified_ms())
+        address = self._files.makeQualified(self._path).toString()
+        state = (address, self.files_and_bytes(), self.modified_ms())
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
     def set_modified(self, epoch_ms: int) -> None:

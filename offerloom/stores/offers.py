@@ -175,11 +175,11 @@ class OfferStores:
         """Store the pending offers that neither the table nor the quarantine holds yet.
 
         Offers are recognised by ``offer_seq``, so redelivery is harmless under any ``write_id``.
-        Only stored rows within the batch's range of numbers are read to find out.
+        Only added rows within the batch's range of numbers are read to find out.
         """
         first, last = pending.agg(F.min("offer_seq"), F.max("offer_seq")).first()
-        known = self.table.read().select("offer_seq")
-        known = known.union(self.quarantine.read().select("offer_seq"))
+        known = self.table.read_added().select("offer_seq")
+        known = known.union(self.quarantine.read_added().select("offer_seq"))
         known = known.where(F.col("offer_seq").between(first, last))
         new = distinct_offers(pending).join(known, "offer_seq", "left_anti")
         checked = new.withColumns({"reason": storage_fault(), "version": pending_version()})

@@ -114,6 +114,10 @@ class AppendTable:
         """The rows of ``base`` and of all complete writes."""
         return self.read_paths([self.folder.path, self.base] if self.base else [self.folder.path])
 
+    def read_added(self) -> DataFrame:
+        """The rows of all complete writes, without those of ``base``."""
+        return self.read_paths([self.folder.path])
+
     def read_write(self, write_id: str) -> DataFrame:
         """The rows that one write added, if any."""
         return self.read_paths([f"{self.folder.path}/{write_id}"] if self.has(write_id) else [])

@@ -23,7 +23,8 @@ from offerloom.streaming.runner import start_batches
 OFFSET_ORDER = ("msg_offset", "topic_partition")
 
 _FEWEST_SEGMENT_ROWS = 2_000
-_MOST_SEGMENT_ROWS = 1_000_000
+_MOST_SEGMENT_ROWS = 2_000_000
+_MOST_SEGMENTS_PER_CORE = 2
 _PART_FILE = re.compile(r"part-(\d+)-.*-c(\d+)\.")
 
 
@@ -57,11 +58,14 @@ def limited_stream(
             writer.parquet(draft.path)
             _date_in_order(draft)
 
-    arrivals = stream_parquet(spark, topic.path, MESSAGE)
+    # Any file may hold any offsets, so all that is waiting must be sorted together.
+    arrivals = stream_parquet(spark, topic.path, MESSAGE, limits={})
     intake = start_batches(arrivals, cut, f"{folder}/intake", interval)
     if interval is None:
         intake.awaitTermination()
-    return stream_parquet(spark, segments.path, MESSAGE, batch_limit // segment_rows)
+    cacheable = _MOST_SEGMENTS_PER_CORE * spark.sparkContext.defaultParallelism
+    limits = {"maxFilesPerTrigger": min(batch_limit // segment_rows, cacheable)}
+    return stream_parquet(spark, segments.path, MESSAGE, limits)
 
 
 def log_in_batches(

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,16 +24,21 @@ from offerloom.stores.tables import AppendTable, KeyedTable
 from offerloom.streaming.runner import batch_number, start_batches
 
 BURST_GAP = timedelta(minutes=30)
+BATCHES_PER_COMPACTION = 100
 
 
 def start_upserting(
     totals: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by writing the groups each batch changes."""
+    batches = count(1)
 
     def write(changed: DataFrame, write_id: str) -> bool:
         version = F.array(batch_number(F.lit(write_id)))
-        return table.write(changed.withColumn("version", version), write_id)
+        written = table.write(changed.withColumn("version", version), write_id)
+        if next(batches) % BATCHES_PER_COMPACTION == 0:
+            table.compact()
+        return written
 
     return start_batches(totals, write, checkpoint, interval, "update")
 

@@ -113,7 +113,7 @@ def test_an_empty_or_redelivered_batch_writes_nothing(spark, tmp_path):
 
 def test_a_batch_that_failed_between_the_stores_is_completed(spark, tmp_path):
     class Unreachable:
-        read = staticmethod(lambda: stores.table.read())
+        read_added = staticmethod(lambda: stores.table.read_added())
 
         def write(self, rows, write_id):
             raise ConnectionError

@@ -122,6 +122,25 @@ def test_batches_respect_the_limit_and_the_offsets(spark, request, folder, limit
     assert progress == sorted(progress)
 
 
+def test_a_large_backlog_keeps_offset_order_whatever_its_files_hold(spark, configure, tmp_path):
+    configure({BATCH_BYTES_PER_CORE: "1"})
+    for offsets in ((0, 2, 4, 6), (1, 3, 5, 7)):
+        add_rows(tmp_path, LOG, [message(offset, None) for offset in offsets])
+    delivered = ingest.stream_rate_limit(spark, str(tmp_path)).orderBy("msg_offset")
+    batches = [row["batch_no"] for row in delivered.collect()]
+    assert len(batches) == 8 and batches == sorted(batches)
+
+
+def test_running_totals_are_compacted_along_the_way(
+    spark, configure, awkward_dir, tmp_path, monkeypatch
+):
+    configure({BATCH_BYTES_PER_CORE: "1"})
+    monkeypatch.setattr(monitors, "BATCHES_PER_COMPACTION", 2)
+    totals = monitors.stream_hourly_registrations(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(totals, awkward_dir, monitors_sql.HOURLY_REGISTRATIONS)
+    assert all("/snapshots/" in path for path in totals.inputFiles())
+
+
 def test_a_backlog_of_files_is_cut_to_the_size_of_the_cluster(
     spark, configure, awkward_dir, tmp_path
 ):
