@@ -94,8 +94,7 @@ class Trainer:
         jobs. Fits that fill the cluster take turns, so that only one of them occupies the cache.
         """
         booster, examples, count = self._examples(booster, fitted, validation)
-        busy = min(2 * self._cores // self._fits, math.ceil(count / _FEWEST_ROWS_PER_TASK))
-        tasks = max(busy, math.ceil(count / _MOST_ROWS_PER_TASK))
+        tasks = self._task_count(count)
         # MLlib pairs rows with their samples and residuals by position, so a task that is repeated
         # after a lost executor must find them in the same order.
         stored = materialize(examples.repartition(tasks).sortWithinPartitions(*examples.columns))
@@ -107,6 +106,11 @@ class Trainer:
         with self._encoding:
             return self.encoder.transform(rows)
 
+    def _task_count(self, examples: int) -> int:
+        """Enough tasks for all fits together to give each core two, within the size bounds."""
+        busy = min(2 * self._cores // self._fits, math.ceil(examples / _FEWEST_ROWS_PER_TASK))
+        return max(1, busy, math.ceil(examples / _MOST_ROWS_PER_TASK))
+
     def _examples(
         self, booster: Booster, fitted: Column | None, validation: Column | None
     ) -> tuple[Booster, DataFrame, int]:

@@ -1,4 +1,4 @@
-"""Registration messages: wrapping profiles into them, parsing them, and surveying their shapes.
+"""Registration messages: wrapping profiles into them, parsing them, and auditing their shapes.
 
 A message is a JSON envelope whose ``payload`` is an object, or a string that holds one. Parsing
 works on batch and streaming DataFrames alike, needs no shuffle and never fails on a message.
@@ -6,9 +6,9 @@ works on batch and streaming DataFrames alike, needs no shuffle and never fails
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions import strict_json
@@ -58,11 +58,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     New columns: ``user_id``, the nine attributes, ``sent_at``, ``reason`` (null for a valid
     message) and ``field_name`` (the first field at fault, where a field is the reason).
     """
+    steps, typed_fields, verdict = _expressions(messages.sparkSession)
     parsed = messages
-    for step in _parsing_steps():
+    for step in steps:
         parsed = parsed.withColumns(step)
-    fields = parsed.select(*messages.columns, _typed_fields())
-    return fields.select(*messages.columns, *REQUIRED_FIELDS, *_verdict())
+    fields = parsed.select(*messages.columns, typed_fields)
+    return fields.select(*messages.columns, *REQUIRED_FIELDS, *verdict)
 
 
 def accept_incomplete(classified: DataFrame, numbers: FillValues) -> DataFrame:
@@ -118,7 +119,12 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@lru_cache(maxsize=1)
+def _expressions(spark: SparkSession) -> tuple[list[dict[str, Column]], Column, list[Column]]:
+    """The classifier's columns, kept per session because building them takes many JVM calls."""
+    return _parsing_steps(), _typed_fields(), _verdict()
+
+
 def _parsing_steps() -> list[dict[str, Column]]:
     """Columns to add in turn, after which either ``_direct`` or ``_texts`` holds the payload.
 
@@ -139,7 +145,6 @@ def _parsing_steps() -> list[dict[str, Column]]:
     ]
 
 
-@cache
 def _typed_fields() -> Column:
     """The payload's fields, null where unusable, with ``_unreadable`` and ``_missing``."""
 
@@ -165,7 +170,6 @@ def _typed_fields() -> Column:
     )
 
 
-@cache
 def _verdict() -> list[Column]:
     unusable = _first_name({name: F.isnull(name) for name in ("user_id", *NUMERIC_ATTRIBUTES)})
     fault = F.when(F.isnotnull("_missing"), "missing_field").when(unusable.isNotNull(), "bad_field")

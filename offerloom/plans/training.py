@@ -153,7 +153,7 @@ def tune_cost_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boost_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trees each amount model needs, judged on an eighth of the training users."""
+    """How many trees each amount model needs, measured on an eighth of the training users."""
     train, _ = split_sides(training_set(spark, data_dir))
     return selection.stop_early(train, first_validation_bucket=70, least_improvement=1e-4)
 

@@ -113,7 +113,7 @@ def stream_score_filling_gaps(
 ) -> DataFrame:
     """Serve the log so that incomplete registrations get an offer too; return the offer table.
 
-    Gaps are filled the way the deployed model's training data was, with training-side means.
+    Missing text becomes ``Unknown``, and a missing number its mean on the history's training side.
     """
     folder = job_dir(spark, "serving", work_dir)
     stores = OfferStores.in_folder(spark, folder)

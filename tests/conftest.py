@@ -14,6 +14,13 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of tiny jobs, which large buffers and histories slow down.
+        "spark.broadcast.blockSize": "256k",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.retainedJobs": "100",
+        "spark.ui.retainedStages": "100",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("offerloom-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -63,7 +70,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_dir():
-    """Enough rows to judge models and estimates by."""
+    """Enough rows to measure models and estimates on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

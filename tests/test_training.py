@@ -1,4 +1,4 @@
-"""The training jobs with their production settings, judged on held-out rows."""
+"""The training jobs with their production settings, measured on held-out rows."""
 
 import math
 from statistics import fmean
