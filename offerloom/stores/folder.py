@@ -27,6 +27,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rsplit("/", 1)[-1]
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its file system, which means the same to every job."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
@@ -53,8 +58,7 @@ class Folder:
 
     def fingerprint(self) -> str:
         """A short name for this path and its present content, from sizes and times alone."""
-        address = self._files.makeQualified(self._path).toString()
-        state = (address, self.files_and_bytes(), self.modified_ms())
+        state = (self.address, self.files_and_bytes(), self.modified_ms())
         return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
     def set_modified(self, epoch_ms: int) -> None:

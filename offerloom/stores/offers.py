@@ -17,7 +17,7 @@ from offerloom.operators.keyed import last_per_key
 from offerloom.operators.offers import distinct_offers, pending_version, storage_fault
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import CACHE_ENTRY, MESSAGE, PENDING_OFFER, STORED_OFFER, ddl, typed
-from offerloom.session import concurrently
+from offerloom.session import concurrently, default_settings
 from offerloom.sources.tables import table_path
 from offerloom.stores.folder import Folder
 from offerloom.stores.tables import AppendTable, KeyedTable
@@ -37,6 +37,9 @@ REJECTED_OFFER = PENDING_OFFER | {"reason": "string"}
 # The table comes last: once it holds an offer, the other stores are known to be done with it.
 WRITE_ORDER = ("quarantine", "cache", "table")
 
+# Otherwise a cached shuffle keeps every partition, however small, and each becomes a file.
+_SIZED_TO_THE_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 BATCH_REPORT = {
     "write_id": "string",
     **typed(("started_ms", "duration_ms", "offers", "rejected"), "bigint"),
@@ -154,7 +157,8 @@ class OfferStores:
         started = time.time()
         report: dict[str, object] = {"write_id": write_id, "started_ms": round(started * 1000)}
         report |= {f"{name}_outcome": "not_attempted" for name in WRITE_ORDER}
-        batch.persist()
+        with default_settings(batch.sparkSession, _SIZED_TO_THE_DATA):
+            batch.persist()
         try:
             rows, rejected = batch.agg(F.count("*"), F.count("reason")).first()
             report |= {"offers": rows - rejected, "rejected": rejected}

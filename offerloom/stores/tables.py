@@ -73,6 +73,7 @@ class AppendTable:
     ) -> None:
         self.folder = Folder(spark, path)
         self.layout = layout
+        base = base and Folder(spark, base).address
         note = self.folder.read_note(_DESCRIPTION)
         if note is None:
             note = json.dumps({"layout": layout, "base": base})

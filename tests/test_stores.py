@@ -150,6 +150,20 @@ def test_appending_again_adds_nothing(spark, awkward_dir, tmp_path):
     assert reasons.keys() == by_key(unfit, "offer_seq", "verdict").keys()
 
 
+def test_a_small_append_makes_one_file_however_many_partitions_are_set(
+    spark, configure, awkward_dir, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": "200"})
+    storing.append_offer_table(spark, awkward_dir, str(tmp_path))
+    assert len(list((tmp_path / "offers").rglob("*.parquet"))) == 1
+
+
+def test_a_table_knows_its_base_under_any_spelling(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "base"))
+    for base in (f"{tmp_path}/base", f"file://{tmp_path}/table/../base/"):
+        assert ids(AppendTable(spark, tmp_path / "table", NUMBERS, base).read()) == [0, 1]
+
+
 def test_merging_again_changes_no_offer(spark, awkward_dir, tmp_path):
     storing.upsert_offer_cache(spark, awkward_dir, str(tmp_path))
     merged = storing.upsert_offer_cache(spark, awkward_dir, str(tmp_path))
