@@ -19,7 +19,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_TOKEN = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
 
 

@@ -1,6 +1,7 @@
 """The training jobs with their production settings, measured on held-out rows."""
 
 import math
+import random
 from statistics import fmean
 
 import numpy as np
@@ -25,6 +26,7 @@ from offerloom.schema import (
 )
 from offerloom.sources.tables import read_table
 from offerloom.stores.tables import SnapshotTable
+from tests import samples
 from tests.comparison import assert_same_rows, by_key, records, run_sql
 
 
@@ -122,6 +124,16 @@ def test_classifiers_rank_users(spark, larger_dir, sides):
     assert all(row["prediction"] == (row["probability"] > 0.5) for row in rows)
 
 
+def test_classifiers_learn_from_odd_rows_and_from_a_counter_without_values(spark, tmp_path):
+    history = samples.history_rows(random.Random(3), 400)
+    data_dir = samples.add_rows(tmp_path, "user_history", history)
+    scored = training.fit_function_classifiers(spark, data_dir)
+    ranked = exact_auc(scored.withColumn("score", F.col("probability")), ["target_name"])
+    areas = {target: row["auc"] for target, row in by_key(ranked, "target_name").items()}
+    assert areas.pop("function_sos_signal") is None and min(areas.values()) >= 0.65
+    assert scored.where("target_name = 'function_sos_signal' AND prediction = 1").isEmpty()
+
+
 def test_cross_validation_scores_every_row_and_picks_the_best(spark, larger_dir, sides):
     trials = by_key(training.tune_cost_model(spark, larger_dir), "max_depth", "step_percent")
     assert list(trials) == [(4, 5), (4, 10), (6, 5), (6, 10)]
