@@ -125,9 +125,11 @@ def test_classifiers_rank_users(spark, larger_dir, sides):
 
 
 def test_classifiers_learn_from_odd_rows_and_from_a_counter_without_values(spark, tmp_path):
-    history = samples.history_rows(random.Random(3), 400)
+    history = samples.history_rows(random.Random(3), 3000)
     data_dir = samples.add_rows(tmp_path, "user_history", history)
     scored = training.fit_function_classifiers(spark, data_dir)
+    # On fewer held-out rows, chance moves an area by more than its distance from the bound.
+    assert scored.count() >= 500 * len(FUNCTIONS)
     ranked = exact_auc(scored.withColumn("score", F.col("probability")), ["target_name"])
     areas = {target: row["auc"] for target, row in by_key(ranked, "target_name").items()}
     assert areas.pop("function_sos_signal") is None and min(areas.values()) >= 0.65
