@@ -6,16 +6,37 @@ The folder holds Parquet tables: ``documents`` (``doc_id``, ``text``), ``pages``
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.llm import packing, pii, simhash, token_counts
+from offerloom.llm import (
+    decontamination,
+    html_text,
+    packing,
+    pii,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+    warc,
+)
+from offerloom.llm.host_words import unigram_model
+from offerloom.llm.url_filter import ALLOW, BLOCK, Rule
 from offerloom.llm.vocabularies import read_word_pieces, tokenizer_file
+from offerloom.session import job_dir
 from offerloom.sources.tables import spread, table_path
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+URL_RULES = (
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +56,67 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(pages, table_path(data_dir, "pages"), ["page_id"])
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the quarter whose labels are kept for measuring the model."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of those ``docs`` that the folder has labels for and that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~is_held_out()))
+
+
+def score_document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, the prediction from it, and the evidence."""
+    docs = read_documents(spark, data_dir)
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "words",
+        "neighbours",
+    )
+
+
+def extract_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text."""
+    texts = html_text.extract_main_texts(read_pages(spark, data_dir))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_index(spark: SparkSession, data_dir: str) -> decontamination.BenchmarkIndex:
+    """The index of the folder's test items."""
+    items = decontamination.split_items(read_corpus_table(spark, data_dir, "benchmark"))
+    return decontamination.index_benchmark(items)
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether test items have leaked into it, and which."""
+    index = benchmark_index(spark, data_dir)
+    return decontamination.find_leaks(read_documents(spark, data_dir), index)
+
+
+def archive_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the pages as a web archive, and list its records as they are read back."""
+    archive = job_dir(spark, "archive_pages", work_dir)
+    warc.write_archive(read_corpus_table(spark, data_dir, "pages"), archive)
+    return warc.read_archive(spark, archive, with_payloads=False)
+
+
+def judge_page_urls(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES
+) -> DataFrame:
+    """Allow or block each page's url. The pages' own words teach how to split their hosts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    texts = pages.select(F.regexp_replace("html", "<[^<>]*+>", " ").alias("text"))
+    unigrams = unigram_model(texts, url_filter.SEED_WORDS + url_filter.COMMON_HOST_WORDS)
+    urls = url_filter.tokenize_urls(pages, unigrams)
+    model = url_filter.fit_url_model(url_filter.label_by_seed_words(urls))
+    return url_filter.judge_urls(urls, model, rules)
+
+
 def count_document_tokens(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

@@ -17,6 +17,11 @@ MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 32
 
 
+def sort_position(key: str) -> Column:
+    """An integer id as a key for ranges, in which null comes last."""
+    return F.coalesce(F.col(key).cast("bigint"), F.lit(2**63 - 1))
+
+
 def range_bounds(
     rows: DataFrame,
     key: str,

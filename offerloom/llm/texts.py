@@ -57,9 +57,9 @@ def map_texts(text: Column | str, result: pa.DataType, compute: Callable[[str],
     """``compute`` of each whole text, for work that gains nothing from seeing many at once."""
 
     def each(texts: pa.Array) -> pa.Array:
-        return pa.array([compute(one) for one in texts.to_pylist()], result)
+        return pa.array((compute(one.as_py()) for one in texts), result, size=len(texts))
 
-    return map_slices(text, result, lambda: each)
+    return F.arrow_udf(each, from_arrow_type(result))(whole_text(text))
 
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
