@@ -15,14 +15,15 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.models.encoder import FEATURES, fit_encoder
-from offerloom.operators.preparation import bundle_equal_rows
+from offerloom.models.encoder import FEATURES, feature_count, fit_encoder
 from offerloom.schema import ATTRIBUTES, FUNCTIONS, LABEL_COLUMNS, TARGETS, predicted
-from offerloom.session import FEWEST_BUNDLES, concurrently, configured_limit, materialize
+from offerloom.session import concurrently, materialize
 
 # Boosting runs hundreds of short jobs, so a task should be neither tiny nor too large to cache.
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
+# MLlib caches four bytes for every feature of every row, however sparse the vectors are.
+_MOST_CELLS_PER_TASK = 32_000_000
 
 Booster = GBTRegressor | GBTClassifier
 
@@ -67,23 +68,34 @@ def probabilities_of(function: str) -> str:
     return f"probabilities_{function}"
 
 
+def task_count(rows: int, features: int, cores: int) -> int:
+    """Enough tasks to give each of a fit's ``cores`` two, within the bounds on a task's size."""
+    busy = min(2 * cores, math.ceil(rows / _FEWEST_ROWS_PER_TASK))
+    small = max(rows / _MOST_ROWS_PER_TASK, rows * features / _MOST_CELLS_PER_TASK)
+    return max(1, busy, math.ceil(small))
+
+
 class Trainer:
     """Filled, labelled rows with the encoder fitted on them, ready for ``fits`` concurrent fits.
 
-    Of the rows, the nine attributes and the ``kept`` columns are stored. A numeric column without
-    any value to fill its gaps from counts as zero.
+    The nine attributes and the ``kept`` columns are stored once, and every fit reads that copy. A
+    numeric column without any value to fill its gaps from counts as zero.
     """
 
     def __init__(
         self, rows: DataFrame, kept: Sequence[str], settings: BoostingSettings, fits: int
     ) -> None:
-        self.rows = materialize(rows.select(*ATTRIBUTES, *kept).fillna(0))
-        if self.rows.isEmpty():
+        rows = rows.select(*ATTRIBUTES, *kept).fillna(0)
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        if not count:
             raise ValueError("there are no rows to train on")
-        self.encoder = fit_encoder(self.rows, settings.min_node_rows)
-        self._cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._fits = fits
-        self._whole_cluster, self._encoding = Lock(), Lock()
+        self.encoder = fit_encoder(rows, settings.min_node_rows)
+        tasks = task_count(count, feature_count(self.encoder), cores // fits)
+        # MLlib pairs rows with their samples and residuals by position, so a task that is repeated
+        # after a lost executor must find them in the same order.
+        self.rows = materialize(rows.repartition(tasks).sortWithinPartitions(*rows.columns))
+        self._turn = Lock() if tasks > 2 * cores else nullcontext()
+        self._encoding = Lock()
 
     def fit(
         self, booster: Booster, fitted: Column | None = None, validation: Column | None = None
@@ -93,51 +105,19 @@ class Trainer:
         Small fits run side by side, so that the cluster works on one while another is between two
         jobs. Fits that fill the cluster take turns, so that only one of them occupies the cache.
         """
-        booster, examples, count = self._examples(booster, fitted, validation)
-        tasks = self._task_count(count)
-        # MLlib pairs rows with their samples and residuals by position, so a task that is repeated
-        # after a lost executor must find them in the same order.
-        stored = materialize(examples.repartition(tasks).sortWithinPartitions(*examples.columns))
-        with self._whole_cluster if tasks > 2 * self._cores else nullcontext():
-            return booster.fit(self.encode(stored))
+        fitted = F.lit(True) if fitted is None else fitted
+        examples = self.rows.where(fitted)
+        if validation is not None:
+            booster = booster.copy().setValidationIndicatorCol("validates")
+            examples = self.rows.where(fitted | validation).withColumn("validates", validation)
+        with self._turn:
+            return booster.fit(self.encode(examples))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the feature vectors. Unlike MLlib's stages, this may be called from many threads."""
         with self._encoding:
             return self.encoder.transform(rows)
 
-    def _task_count(self, examples: int) -> int:
-        """Enough tasks for all fits together to give each core two, within the size bounds."""
-        busy = min(2 * self._cores // self._fits, math.ceil(examples / _FEWEST_ROWS_PER_TASK))
-        return max(1, busy, math.ceil(examples / _MOST_ROWS_PER_TASK))
-
-    def _examples(
-        self, booster: Booster, fitted: Column | None, validation: Column | None
-    ) -> tuple[Booster, DataFrame, int]:
-        """What to learn from and how many examples that is, with a booster set up to read them.
-
-        Boosting passes over its input hundreds of times, and a large input repeats the same
-        profiles many times over. Equal rows are therefore bundled into weighted examples. That
-        changes no gain and no leaf value; only the draw of each tree's rows is made per bundle.
-        """
-        booster, label = booster.copy(), booster.getLabelCol()
-        fitted = F.lit(True) if fitted is None else fitted
-        examples = self.rows.where(fitted).select(*ATTRIBUTES, label)
-        count = examples.count()
-        if validation is not None:
-            booster.setValidationIndicatorCol("validates")
-            both = self.rows.where(fitted | validation)
-            examples = both.select(*ATTRIBUTES, label, validation.alias("validates"))
-
-        largest_bundle = count // configured_limit(examples.sparkSession, FEWEST_BUNDLES)
-        if largest_bundle < 2:
-            return booster, examples, count
-        averaged = [label] if isinstance(booster, GBTRegressor) else []
-        bundles = materialize(bundle_equal_rows(examples, averaged, largest_bundle))
-        # A node must now have its fewest rows by weight. Half a row less allows for rounding.
-        booster.setMinWeightFractionPerNode((booster.getMinInstancesPerNode() - 0.5) / count)
-        return booster.setMinInstancesPerNode(1).setWeightCol("rows"), bundles, bundles.count()
-
 
 def fit_models(
     rows: DataFrame,

@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 
 from offerloom.models.nodes import ModelTooLargeError
 from offerloom.operators.encoding import category_counts
-from offerloom.operators.reshaping import literal_rows
+from offerloom.operators.reshaping import literal_rows, total
 from offerloom.schema import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, UNKNOWN_CATEGORY, typed
+from offerloom.session import MODEL_BYTES, configured_limit, materialize
 
 FEATURES = "scaled_features"
 
 # MLlib uses categories as feature names and refuses empty names, so each category gets this prefix.
 LABEL_PREFIX = "="
 
-# The vocabularies are part of the model, which every executor receives.
-MOST_CATEGORIES = 60_000
+# What a category takes in a model beside its text: its index, its name and its deviation.
+_CATEGORY_BYTES = 128
 
 
 def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
@@ -46,16 +47,23 @@ def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows)
 
 
+def feature_count(encoder: PipelineModel) -> int:
+    """The length of the vectors that a fitted encoder makes."""
+    return len(encoder.stages[-1].std)
+
+
 def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
-    """One row for each label that gets a feature; their number is checked against the bound.
+    """One row for each label that gets a feature. They are measured before they are collected.
 
     No tree can split off a category with fewer rows than a node must have. Encoding such a
     category like an unseen one changes no prediction, and keeps one-off junk out of the model.
     """
     recurring = category_counts(rows).where(F.col("row_count") >= min_rows).dropna()
-    found = recurring.select("attribute_name", "category").take(MOST_CATEGORIES + 1)
-    if len(found) > MOST_CATEGORIES:
-        raise ModelTooLargeError(f"over {MOST_CATEGORIES} categories recur; raise min_node_rows")
+    recurring = materialize(recurring.select("attribute_name", "category"))
+    size = recurring.agg(total(F.octet_length("category") + _CATEGORY_BYTES)).first()[0]
+    if size > configured_limit(rows.sparkSession, MODEL_BYTES):
+        raise ModelTooLargeError(f"the categories take {size} bytes, more than {MODEL_BYTES}")
+    found = recurring.collect()
     # MLlib cannot encode an attribute without any category.
     bare = set(TEXT_ATTRIBUTES) - {name for name, _ in found}
     found += [(name, UNKNOWN_CATEGORY) for name in bare]

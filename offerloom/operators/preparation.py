@@ -110,16 +110,5 @@ def split_sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where("split_name = 'train'"), rows.where("split_name = 'test'")
 
 
-def bundle_equal_rows(rows: DataFrame, averaged: Sequence[str], largest: int) -> DataFrame:
-    """Merge rows that differ only in the ``averaged`` columns; ``rows`` counts each bundle's rows.
-
-    No row is lost: a group of more than ``largest`` rows becomes several bundles.
-    """
-    groups = rows.groupBy(*[name for name in rows.columns if name not in averaged])
-    merged = groups.agg(F.count("*").alias("rows"), *[F.avg(name).alias(name) for name in averaged])
-    remaining = F.explode(F.sequence("rows", F.lit(1), F.lit(-largest)))
-    return merged.withColumn("rows", remaining).withColumn("rows", F.least("rows", F.lit(largest)))
-
-
 def _with_split_name(rows: DataFrame, is_test: Column) -> DataFrame:
     return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))

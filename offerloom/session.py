@@ -20,15 +20,15 @@ HOT_KEY_ROWS = "spark.offerloom.hotKeyRows"
 BROADCAST_BYTES = "spark.offerloom.broadcastBytes"
 # How much of a backlog of files one micro-batch takes for each core of the cluster.
 BATCH_BYTES_PER_CORE = "spark.offerloom.batchBytesPerCore"
-# Training merges equal rows into bundles, each of at most one part in this many of all rows.
-FEWEST_BUNDLES = "spark.offerloom.fewestBundles"
+# The most memory that the categories of a trained model may take on the driver and each executor.
+MODEL_BYTES = "spark.offerloom.modelBytes"
 
 _MEGABYTE = 1024 * 1024
 _DEFAULT_LIMITS = {
     HOT_KEY_ROWS: 100_000,
     BROADCAST_BYTES: 16 * _MEGABYTE,
     BATCH_BYTES_PER_CORE: 128 * _MEGABYTE,
-    FEWEST_BUNDLES: 25_000,
+    MODEL_BYTES: 256 * _MEGABYTE,
 }
 
 
