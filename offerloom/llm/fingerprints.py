@@ -86,12 +86,13 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     def add_length(total: Column, chunk: Column) -> Column:
         return total + F.conv(F.substring(chunk, 13, 4), 16, 10).cast("int")
 
-    def share(own: Column) -> Column:
-        shared = F.aggregate(F.array_intersect(own, chunks(whole)), F.lit(0), add_length)
-        in_empty = (F.size(chunks(whole)) == 0).cast("double")
+    def share(both: Column) -> Column:
+        own, other = both[0], both[1]
+        shared = F.aggregate(F.array_intersect(own, other), F.lit(0), add_length)
+        in_empty = (F.size(other) == 0).cast("double")
         return F.coalesce(F.try_divide(shared, F.aggregate(own, F.lit(0), add_length)), in_empty)
 
-    return evaluate_once(chunks(part), share)
+    return evaluate_once(F.array(chunks(part), chunks(whole)), share)
 
 
 def fingerprint_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
