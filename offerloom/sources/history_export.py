@@ -10,22 +10,21 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.evaluation import behind_generator
 from offerloom.functions.numbers import read_number
-from offerloom.schema import HISTORY, ddl, typed
+from offerloom.schema import HISTORY
 
-# Spark's parser fails the whole job on a line with more fields than it has room for.
-_MOST_FIELDS = 2048
-_DIALECT = {
-    "escape": '"',
-    "maxColumns": str(_MOST_FIELDS),
-    "columnNameOfCorruptRecord": "misshapen",
-}
-_DECLARED_FIELDS = rf'(?:(?:"[^"]*+")*+[^,]*+,){{{len(HISTORY)}}}'
+# A field follows a comma. It may start with quoted text, which runs to the end of the line if the
+# closing quote is missing.
+_FIELD = r',((?:"[^"]*+"?)*+[^,]*+)'
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Typed history rows from the CSV files at ``path``, each line read as in ``parse_lines``."""
+    """Typed history rows from the CSV files at ``path``, each line read as in ``parse_lines``.
+
+    Fields count by position, so a header with other columns or another order fails the read.
+    """
     lines = spark.read.option("recursiveFileLookup", True).text(str(path))
-    return parse_lines(lines.toDF("line_text"))
+    return parse_lines(lines.toDF("line_text"), check_headers=True)
 
 
 def unpack_export(lines: DataFrame, path: str) -> None:
@@ -33,32 +32,32 @@ def unpack_export(lines: DataFrame, path: str) -> None:
     lines.select("line_text").write.text(path)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     """Replace ``line_text`` by its 18 fields as text, skipping blank lines and headers.
 
     Empty and missing fields are null. ``malformed`` marks lines with another number of fields.
-    Headers are known by their first field, so files may be split or concatenated freely.
+    Headers are known by their first field, so files may be split or concatenated freely. Spark's
+    own CSV parser is not used, because one line with too many fields fails its whole job.
     """
     kept = [name for name in lines.columns if name != "line_text"]
-    schema = ddl(typed([*HISTORY, "misshapen"], "string"))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD))
     fields = F.col("fields")
+    malformed = F.size(fields) != len(HISTORY)
+    if check_headers:
+        refusal = F.raise_error(F.concat(F.lit("unexpected header in the export: "), "line_text"))
+        malformed = F.when(_is_foreign_header(fields), refusal).otherwise(malformed)
+    named = [F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(HISTORY)]
     return (
         lines.where(F.col("line_text").rlike(r"\S"))
-        .withColumn("fields", F.from_csv(_parsable(F.col("line_text")), schema, _DIALECT))
-        .select(
-            *kept,
-            behind_generator(
-                *[fields[name].alias(name) for name in HISTORY],
-                fields["misshapen"].isNotNull().alias("malformed"),
-            ),
-        )
+        .withColumn("fields", F.transform(raw, _unquoted))
+        .select(*kept, behind_generator(*named, malformed.alias("malformed")))
         .where(~F.col("user_id").eqNullSafe("user_id"))
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     """``split_lines`` with the declared types. An unreadable number is null and ``malformed``."""
-    fields = split_lines(lines)
+    fields = split_lines(lines, check_headers)
     numbers = {name: kind for name, kind in HISTORY.items() if kind != "string"}
     read = fields.withColumns(
         {f"_{name}": _number_field(F.col(name), kind) for name, kind in numbers.items()}
@@ -69,10 +68,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return read.withColumns(typed_columns).select(fields.columns)
 
 
-def _parsable(line: Column) -> Column:
-    """``line``, with one empty field for all surplus ones if there could be too many of them."""
-    without_surplus = F.regexp_replace(line, rf"(?s)\A({_DECLARED_FIELDS}).*", "$1")
-    return F.when(F.octet_length(line) < _MOST_FIELDS, line).otherwise(without_surplus)
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED, part) for part in (1, 2))
+    plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), plain).otherwise(field)
+
+
+def _is_foreign_header(fields: Column) -> Column:
+    """Whether a line names most of the declared columns, but not each in its place."""
+    declared = F.lit(list(HISTORY))
+    is_header = F.size(F.array_intersect(fields, declared)) > len(HISTORY) / 2
+    return is_header & (F.slice(fields, 1, len(HISTORY)) != F.slice(declared, 1, F.size(fields)))
 
 
 def _number_field(text: Column, data_type: str) -> Column:

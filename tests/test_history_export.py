@@ -1,12 +1,14 @@
 """Reading the CSV export. All lines, the damaged ones too, are made up for the tests."""
 
+import csv
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import HISTORY, TEXT_ATTRIBUTES
-from offerloom.sources.history_export import parse_lines, read_export_files
+from offerloom.sources.history_export import parse_lines, read_export_files, split_lines
 from tests.comparison import by_key
 from tests.samples import export_lines
 
@@ -49,3 +51,25 @@ def test_a_damaged_line_keeps_what_is_readable(spark, line, kept):
     lines = literal_rows(spark, [{"line_text": line}], {"line_text": "string"})
     (row,) = parse_lines(lines).collect()
     assert row.asDict() == dict.fromkeys(HISTORY) | kept | {"malformed": True}
+
+
+def test_damaged_lines_of_any_length_split_as_in_the_standard_library(spark):
+    draw = random.Random(3)
+    texts = ["5," + "".join(draw.choices(CHARACTERS, k=draw.randrange(40))) for _ in range(2000)]
+    texts += ['5,"' + "ab," * repeats for repeats in (600, 700, 30_000)]
+    rows = [{"line_id": number, "line_text": text} for number, text in enumerate(texts)]
+    lines = literal_rows(spark, rows, {"line_id": "bigint", "line_text": "string"})
+    split = by_key(split_lines(lines), "line_id")
+    for number, text in enumerate(texts):
+        (fields,) = csv.reader([text])
+        expected = dict.fromkeys(HISTORY) | {name: it or None for name, it in zip(HISTORY, fields)}
+        assert split[number] == expected | {"line_id": number, "malformed": len(fields) != 18}
+
+
+@pytest.mark.parametrize("swapped", [(0, 1), (10, 11)])
+def test_files_whose_header_has_another_order_are_refused(spark, tmp_path, swapped):
+    names, (one, other) = list(HISTORY), swapped
+    names[one], names[other] = names[other], names[one]
+    (tmp_path / "export.csv").write_text(",".join(names) + "\n" + ",".join("1" * 18))
+    with pytest.raises(SparkRuntimeException, match="unexpected header"):
+        read_export_files(spark, tmp_path).select("user_id").collect()
