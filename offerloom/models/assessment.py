@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +22,7 @@ from offerloom.schema import (
     ATTRIBUTES,
     FUNCTIONS,
     LABEL_COLUMNS,
+    PREDICTIONS,
     TARGETS,
     ddl,
     predicted,
@@ -52,6 +53,19 @@ def held_out_metrics(model: OfferModel, train: DataFrame, test: DataFrame) -> Da
     return aggregate_each(model.transform(test), "target_name", {t: measures(t) for t in TARGETS})
 
 
+def with_agreement(rows: DataFrame, model: OfferModel, others: Sequence[OfferModel]) -> DataFrame:
+    """The predictions of ``model``, and whether all ``others`` have ``agreed`` up to rounding."""
+    own = {name: f"own_{name}" for name in PREDICTIONS}
+    kept = [*rows.columns, *own.values()]
+    rows = model.transform(rows).withColumnsRenamed(own).select(*kept, F.lit(True).alias("agreed"))
+    agreed = F.col("agreed")
+    for name, own_name in own.items():
+        agreed &= F.abs(F.col(name) - F.col(own_name)) <= 1e-9 * (1 + F.abs(own_name))
+    for other in others:
+        rows = other.transform(rows).select(*kept, agreed.alias("agreed"))
+    return rows.withColumnsRenamed({own_name: name for name, own_name in own.items()})
+
+
 def compare_models(deployed: OfferModel, new: OfferModel, test: DataFrame) -> DataFrame:
     """Per target, both models' error on the same rows. ``promoted`` if most targets improve."""
     earlier = [F.col(predicted(target)).alias(f"deployed_{target}") for target in TARGETS]

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import StandardScalerModel, StringIndexerModel
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Row, SparkSession
 
 from offerloom.models.encoder import LABEL_PREFIX
 from offerloom.models.nodes import Feature, Node
 from offerloom.models.trees import TreeModel
 from offerloom.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TARGETS, TEXT_ATTRIBUTES, predicted
+from offerloom.session import concurrently, job_dir
 
-# An ensemble describes itself as text: each tree's heading, then its nodes depth first.
-_OUTLINE = re.compile(
-    r"Tree \d+ \(weight (?P<weight>\S+)\):"
-    r"|If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)"
-    r"|Predict: (?P<value>\S+)"
+# The columns that are needed of the node table in a saved MLlib ensemble.
+_SAVED_NODE = (
+    "treeID int, nodeData struct<id int, prediction double, leftChild int, rightChild int, "
+    "split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"
 )
 
 Ensemble = GBTRegressionModel | GBTClassificationModel
@@ -28,14 +29,12 @@ Ensemble = GBTRegressionModel | GBTClassificationModel
 
 def to_tree_model(model: PipelineModel) -> TreeModel:
     """The same model as features and nodes, which scores several times faster than its stages."""
-    features = _features(model)
-    node_ids = count()
-    nodes: list[Node] = []
-    for target, ensemble in _ensembles(model).items():
-        found = list(_nodes(target, ensemble, features, node_ids))
-        if len(found) != ensemble.totalNumNodes:
-            raise ValueError(f"could not read all trees of the {target} model")
-        nodes += found
+    spark, ensembles = SparkSession.active(), _ensembles(model)
+    folder = job_dir(spark, "trees")
+    reads = [partial(_saved_nodes, spark, it, f"{folder}/{name}") for name, it in ensembles.items()]
+    features, node_ids, nodes = _features(model), count(), []
+    for (target, ensemble), saved in zip(ensembles.items(), concurrently(spark, reads)):
+        nodes += _nodes(target, saved, ensemble.treeWeights, features, node_ids)
     return TreeModel(features, nodes)
 
 
@@ -70,25 +69,34 @@ def _features(model: PipelineModel) -> list[Feature]:
     ]
 
 
+def _saved_nodes(spark: SparkSession, ensemble: Ensemble, path: str) -> dict[tuple[int, int], Row]:
+    """The nodes by tree and number. Python reaches them only through the ensemble's saved form."""
+    ensemble.save(path)
+    saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").collect()
+    return {(tree, node.id): node for tree, node in saved}
+
+
 def _nodes(
-    target: str, ensemble: Ensemble, features: list[Feature], node_ids: Iterator[int]
+    target: str,
+    saved: dict[tuple[int, int], Row],
+    weights: list[float],
+    features: list[Feature],
+    node_ids: Iterator[int],
 ) -> Iterator[Node]:
-    outline = _OUTLINE.finditer(ensemble.toDebugString)
-
-    def subtree(node_id: int, tree_no: int, depth: int, weight: float) -> Iterator[Node]:
-        entry, place = next(outline), (node_id, target, tree_no, depth)
-        if entry["value"] is not None:
-            yield Node(*place, None, None, None, None, weight * float(entry["value"]))
+    def subtree(tree: int, number: int, node_id: int, depth: int) -> Iterator[Node]:
+        node, place = saved[tree, number], (node_id, target, tree + 1, depth)
+        if node.leftChild < 0:
+            yield Node(*place, None, None, None, None, weights[tree] * node.prediction)
             return
-        feature = features[int(entry["feature"])]
-        threshold = _between_whole_numbers(float(entry["threshold"]), feature.std_dev)
+        feature = features[node.split.featureIndex]
+        threshold = _between_whole_numbers(node.split.leftCategoriesOrThreshold[0], feature.std_dev)
         children = next(node_ids), next(node_ids)
         yield Node(*place, feature.feature_id, threshold, *children, 0.0)
-        for child in children:
-            yield from subtree(child, tree_no, depth + 1, weight)
+        for child, child_id in zip((node.leftChild, node.rightChild), children):
+            yield from subtree(tree, child, child_id, depth + 1)
 
-    for tree_no, heading in enumerate(outline, start=1):
-        yield from subtree(next(node_ids), tree_no, 0, float(heading["weight"]))
+    for tree in range(len(weights)):
+        yield from subtree(tree, 0, next(node_ids), 0)
 
 
 def _between_whole_numbers(threshold: float, std_dev: float) -> float:

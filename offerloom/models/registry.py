@@ -46,10 +46,16 @@ class ModelRegistry:
         release = self._releases.current()
         return release.read_note("version") if release else None
 
-    def add(self, model: OfferModel, reports: Mapping[str, DataFrame] | None = None) -> str:
+    def add(
+        self,
+        model: OfferModel,
+        reports: Mapping[str, DataFrame] | None = None,
+        serving: OfferModel | None = None,
+    ) -> str:
         """Save a model with its ``reports`` as a new version, without releasing it.
 
-        A trained model is saved twice: for MLlib, and in the faster serving form.
+        A trained model is saved twice: for MLlib, and in the faster ``serving_form``, which a
+        caller that has it already can pass as ``serving``.
         """
         version = self._versions.next_version()
         with self._versions.folder.publishing(version) as draft:
@@ -59,7 +65,7 @@ class ModelRegistry:
             ]
             if isinstance(model, PipelineModel):
                 writes.append(partial(model.save, (draft / _MLLIB_FOLDER).path))
-                model = serving_form(model)
+                model = serving or serving_form(model)
             if isinstance(model, TreeModel):
                 writes.append(partial(model.save, self.spark, draft.path))
             concurrently(self.spark, writes)
@@ -112,5 +118,13 @@ def load_model(spark: SparkSession, path: str) -> OfferModel:
         return ModelRegistry(spark, path).load()
     if has_model_tables(spark, path):
         return TreeModel.load(spark, path)
+    return load_pipeline(spark, path)
+
+
+def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
+    """The MLlib stages at ``path``: a registry, one of its versions, or a saved pipeline."""
+    folder = Folder(spark, path)
+    if (folder / "versions").exists():
+        return ModelRegistry(spark, path).load_stages()
     stages = folder / _MLLIB_FOLDER
     return PipelineModel.load(stages.path if stages.exists() else folder.path)

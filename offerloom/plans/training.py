@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.models import selection
-from offerloom.models.assessment import compare_models, held_out_metrics
+from offerloom.models.assessment import compare_models, held_out_metrics, with_agreement
 from offerloom.models.boosting import BoostingSettings, fit_models, probabilities_of
 from offerloom.models.export import attribute_shares
 from offerloom.models.registry import ModelRegistry, has_model_tables, load_model, serving_form
@@ -27,7 +24,6 @@ from offerloom.plans.preparation import training_set
 from offerloom.schema import (
     AMOUNT_COLUMNS,
     AMOUNTS,
-    ATTRIBUTES,
     FUNCTIONS,
     HISTORY,
     PREDICTIONS,
@@ -57,6 +53,7 @@ def train_from_export(
     drawn = materialize(with_random_split(read_export_files(spark, export_path)))
     train, test = split_sides(fill_and_label(drawn))
     model = fit_models(train, settings=settings)
+    serving = serving_form(model)
 
     history = drawn.select(*HISTORY)
     numeric = profiling.columns_with_role(history, "numeric")
@@ -68,7 +65,7 @@ def train_from_export(
         for share in by_attribute.items()
     ]
     reports = {
-        "metrics": held_out_metrics(serving_form(model), train, test).select(
+        "metrics": held_out_metrics(serving, train, test).select(
             "target_name", "metric_name", "metric_value", "baseline", input_rows, "test_rows"
         ),
         "importance": literal_rows(spark, shares, _IMPORTANCE),
@@ -77,7 +74,7 @@ def train_from_export(
         "text_summary": profiling.text_summary(history, categorical),
     }
     registry = ModelRegistry(spark, model_path)
-    registry.release(registry.add(model, reports))
+    registry.release(registry.add(model, reports, serving))
     return model
 
 
@@ -112,19 +109,14 @@ def attribute_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train a model over an older one, load it, and compare its offers for all complete profiles.
 
-    The older model is the one in the registry ``work_dir``, or else the deployed one.
+    The older model is the one in the registry ``work_dir``, or else the deployed one. The model
+    as it was trained is held against both saved forms: the MLlib stages and the serving form.
     """
     registry = _registry_in_service(spark, data_dir, work_dir)
     trained = train_from_export(spark, _unpacked_export(spark, data_dir), registry.path)
-    unsaved = serving_form(trained)
-
     profiles = complete_profiles(read_spread(spark, data_dir, "user_profiles", ["id"]))
-    before = unsaved.transform(profiles).select(
-        "id", *ATTRIBUTES, *[F.col(name).alias(f"unsaved_{name}") for name in PREDICTIONS]
-    )
-    same = reduce(and_, [F.col(name) == F.col(f"unsaved_{name}") for name in PREDICTIONS])
-    after = registry.load().transform(before)
-    return after.select("id", *PREDICTIONS, same.alias("same_after_load"))
+    compared = with_agreement(profiles, registry.load(), [trained, registry.load_stages()])
+    return compared.select("id", *PREDICTIONS, F.col("agreed").alias("same_after_load"))
 
 
 def fit_offer_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +161,9 @@ def retrain_and_promote(
     registry = _registry_in_service(spark, data_dir, work_dir)
     train, test = split_sides(training_set(spark, data_dir))
     model = fit_models(train)
-    compared = compare_models(registry.load(), serving_form(model), test)
-    version = registry.add(model, {"metrics": compared})
+    serving = serving_form(model)
+    compared = compare_models(registry.load(), serving, test)
+    version = registry.add(model, {"metrics": compared}, serving)
     comparison = registry.report("metrics", version)
     if comparison.first()["promoted"]:
         registry.release(version)

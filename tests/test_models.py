@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from offerloom.models import leaf_masks, trees
+from offerloom.models.assessment import with_agreement
 from offerloom.models.boosting import BoostingSettings, apply_stages, fit_models
 from offerloom.models.encoder import FEATURES, fit_encoder
 from offerloom.models.export import attribute_shares, to_tree_model
@@ -104,6 +105,15 @@ def test_the_serving_form_predicts_what_mllib_predicts(trained, profiles):
     assert np.isfinite(expected.toPandas().to_numpy()).all()
 
 
+def test_a_faulty_conversion_does_not_agree_with_the_trained_model(trained, profiles):
+    sound = to_tree_model(trained)
+    nodes = [node._replace(node_value=node.node_value + 1e-3) for node in sound.nodes.values()]
+    faulty = TreeModel(sound.features.values(), nodes)
+    for others, agreed in (([trained, trained], True), ([faulty, trained], False)):
+        verdicts = with_agreement(profiles, sound, others).select("agreed").distinct()
+        assert verdicts.collect() == [(agreed,)]
+
+
 def test_stages_one_by_one_equal_the_whole_model(trained, profiles):
     steps = list(apply_stages(trained, profiles))
     assert [name for name, _ in steps] == [stage.uid for stage in trained.stages]
