@@ -6,6 +6,7 @@ after the closing brace, and cannot tell the string ``"7"`` from the number ``7`
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -21,6 +22,8 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"([^"\\]*(?:\\.[^"\\]*)*+)"'
 _STRING_MARK = "s"
+# Drawn anew in each process, so that no sender can write it.
+_END_MARKER = f"_end_{secrets.token_hex(8)}"
 
 
 def utf8_text(raw: Column) -> Column:
@@ -33,7 +36,7 @@ def parse_object(text: Column, members: dict[str, str]) -> Column:
 
     A member declared as a string takes any value, as its compact JSON text.
     """
-    return _parse_whole(text, f"struct<{ddl(members)}, _end_marker string>")
+    return _parse_whole(text, f"struct<{ddl(members)}, {_END_MARKER} string>")
 
 
 def integer_members(object_text: Column, names: Sequence[str]) -> Column:
@@ -93,12 +96,12 @@ def _parse_whole(text: Column, object_type: str) -> Column:
     The parser stops at the end of the first value it meets, so the text is embedded in a larger
     document whose end marker is only reached if nothing trails the object.
     """
-    document = F.concat(F.lit('{"_embedded":['), text, F.lit(',{"_end_marker":""}]}'))
+    document = F.concat(F.lit('{"_embedded":['), text, F.lit(f',{{"{_END_MARKER}":""}}]}}'))
     schema = f"_embedded array<{object_type}>, unparsed string"
 
     def embedded_object(parsed: Column) -> Column:
         values = parsed["_embedded"]
-        reached_end = (F.size(values) == 2) & F.get(values, 1)["_end_marker"].isNotNull()
+        reached_end = (F.size(values) == 2) & F.get(values, 1)[_END_MARKER].isNotNull()
         return F.when(parsed["unparsed"].isNull() & reached_end, F.get(values, 0))
 
     return evaluate_once(F.from_json(document, schema, _STRICT), embedded_object)

@@ -10,8 +10,8 @@ from offerloom.schema import PREDICTIONS, ddl, typed
 
 ENTRY_MEMBERS = {"user_id": "bigint", **typed(PREDICTIONS, "double"), "inserted_datetime": "bigint"}
 
-# The epoch seconds at which the year 1 starts and the year 9999 ends.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# A timestamp counts microseconds in 64 bits, so it holds no time further from the epoch.
+_MOST_SECONDS = 2**63 // 1_000_000
 
 
 def cache_key() -> Column:
@@ -46,7 +46,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
     Older writers put names in single quotes, so these count as double quotes.
     """
     entry = F.col("entry")
-    readable = entry["inserted_datetime"].between(*_CALENDAR_SECONDS)
+    readable = entry["inserted_datetime"].between(-_MOST_SECONDS, _MOST_SECONDS)
     for name in ENTRY_MEMBERS:
         readable = entry[name].isNotNull() & readable
     requoted = F.replace("cache_value", F.lit("'"), F.lit('"'))

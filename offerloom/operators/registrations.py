@@ -69,9 +69,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def accept_incomplete(classified: DataFrame, numbers: FillValues) -> DataFrame:
     """Fill the missing and unusable attributes of classified messages, as training does.
 
-    Only messages without a usable ``user_id`` keep their reason for rejection.
+    Only messages without a usable ``user_id`` stay rejected, and never for an attribute.
     """
-    faults = {name: F.when(F.isnull("user_id"), F.col(name)) for name in ("reason", "field_name")}
+    no_id, at_fault = F.isnull("user_id"), F.col("field_name")
+    reason = F.when(at_fault != "user_id", "bad_field").otherwise(F.col("reason"))
+    faults = {
+        "reason": F.when(no_id, reason),
+        "field_name": F.when(no_id & at_fault.isNotNull(), "user_id"),
+    }
     return fill_attributes(classified, numbers).withColumns(faults)
 
 

@@ -36,8 +36,9 @@ def lookup_cached_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many requests the cache can answer, and why it cannot answer the others.
 
-    ``lost_from_cache`` counts the misses that rebuilding the cache would cure, ``no_offer`` those
-    that need a backfill, and ``bad_key`` those that ask for something other than a plain user id.
+    A ``hit`` finds a readable entry. ``lost_from_cache`` counts the absent and damaged entries that
+    rebuilding the cache would cure, ``no_offer`` those that need a backfill, and ``bad_key`` the
+    requests for something that no registration can have as its user id.
     """
     # With one row per key and day, even the busiest key is light in the joins.
     asked = (
@@ -46,16 +47,16 @@ def explain_cache_misses(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("cache_key", utc_date(F.col("requested_at")).alias("request_date"))
         .count()
     )
-    cached = read_table(spark, data_dir, "offer_cache").select("cache_key")
+    cached = decode_cache_entries(spark, data_dir).select("cache_key", "readable")
     stored = read_table(spark, data_dir, "stored_offers").select(cache_key()).distinct()
     outcome = (
-        F.when(F.col("cached"), "hit")
+        F.when(F.col("readable"), "hit")
         .when(F.col("stored"), "lost_from_cache")
-        .when(user_of_key(F.col("cache_key")).isNull(), "bad_key")
-        .otherwise("no_offer")
+        .when(user_of_key(F.col("cache_key")).try_cast("int") >= 0, "no_offer")
+        .otherwise("bad_key")
     )
     return (
-        asked.join(cached.withColumn("cached", F.lit(True)), "cache_key", "left")
+        asked.join(cached, "cache_key", "left")
         .join(stored.withColumn("stored", F.lit(True)), "cache_key", "left")
         .groupBy("request_date", outcome.alias("outcome"))
         .agg(F.sum("count").alias("requests"), F.count("cache_key").alias("distinct_keys"))

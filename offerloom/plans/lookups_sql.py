@@ -28,9 +28,9 @@ FROM cache_lookups LEFT JOIN offer_cache USING (cache_key)"""
 
 DAILY_LOOKUP_OUTCOMES = f"""
 SELECT {utc("requested_at")}::DATE AS request_date,
-    CASE WHEN cache_key IN (SELECT cache_key FROM offer_cache) THEN 'hit'
+    CASE WHEN cache_key IN (SELECT cache_key FROM ({DECODED_ENTRIES}) WHERE readable) THEN 'hit'
         WHEN cache_key IN (SELECT user_id::VARCHAR FROM stored_offers) THEN 'lost_from_cache'
-        WHEN try_cast(cache_key AS BIGINT)::VARCHAR = cache_key THEN 'no_offer'
+        WHEN try_cast(cache_key AS INT)::VARCHAR = cache_key AND cache_key[1] <> '-' THEN 'no_offer'
         ELSE 'bad_key' END AS outcome,
     count(DISTINCT lookup_id) AS requests, count(DISTINCT cache_key) AS distinct_keys
 FROM cache_lookups GROUP BY request_date, outcome"""
