@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom import plans, streaming
-from offerloom.models.boosting import BoostingSettings
-from offerloom.models.registry import ModelRegistry, load_model
+from offerloom.models.boosting import BoostingSettings, apply_stages
+from offerloom.models.registry import ModelRegistry, load_model, load_pipeline
 from offerloom.operators import profiling
 from offerloom.operators.offers import read_wording
-from offerloom.operators.preparation import incomplete_profiles
+from offerloom.operators.preparation import complete_profiles, incomplete_profiles
 from offerloom.operators.registrations import wrap_profiles
 from offerloom.operators.reshaping import literal_rows
 from offerloom.plans.scoring import describe_profiles
@@ -26,7 +26,7 @@ from offerloom.plans.training import train_from_export
 from offerloom.schema import PROFILE
 from offerloom.session import build_session
 from offerloom.sources.topics import open_topic
-from offerloom.stores.external import with_external_stores
+from offerloom.stores.external import open_external_stores
 from offerloom.stores.offers import OfferStores
 from offerloom.streaming.backlog import limited_stream
 from offerloom.streaming.feed import feed_test_users
@@ -113,7 +113,7 @@ def _feed(spark: SparkSession, arguments: Arguments) -> None:
 
 def _serve(spark: SparkSession, arguments: Arguments) -> None:
     """Score a topic's registrations and write each offer to the table and the cache."""
-    stores = with_external_stores(
+    stores = open_external_stores(
         OfferStores.in_folder(spark, arguments.stores, starting_from=arguments.starting_from),
         arguments.cache_url,
         arguments.table_url,
@@ -143,11 +143,21 @@ def _describe(spark: SparkSession, arguments: Arguments) -> None:
         profiles = literal_rows(spark, arguments.row, PROFILE)
     if arguments.set_aside:
         incomplete_profiles(profiles).write.parquet(arguments.set_aside)
+    if arguments.stages:
+        _show_stages(spark, arguments.model, complete_profiles(profiles))
     model = load_model(spark, arguments.model)
     wording = read_wording(spark.read.parquet(arguments.texts))
     _deliver(describe_profiles(profiles, model, wording), arguments.output)
 
 
+def _show_stages(spark: SparkSession, model_path: str, profiles: DataFrame) -> None:
+    shown = set(profiles.columns)
+    for name, rows in apply_stages(load_pipeline(spark, model_path), profiles):
+        print(name)
+        rows.select("id", *[column for column in rows.columns if column not in shown]).show(5, 60)
+        shown.update(rows.columns)
+
+
 def _get(spark: SparkSession, arguments: Arguments) -> None:
     """Show the cache entries of some users."""
     entries = OfferStores.existing(spark, arguments.stores).cache.read()
@@ -234,6 +244,9 @@ def _parser() -> argparse.ArgumentParser:
     profiles.add_argument("--profiles", help="Parquet table of profiles")
     profiles.add_argument("--row", action="append", type=json.loads, help=f"{_ROW}; repeatable")
     describe.add_argument("--set-aside", help="new folder for the incomplete profiles")
+    describe.add_argument(
+        "--stages", action="store_true", help="also show what each MLlib stage adds to the rows"
+    )
 
     command(_get, stores=_STORES).add_argument("keys", nargs="+", metavar="USER_ID")
 

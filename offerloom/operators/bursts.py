@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offerloom.functions.times import floor_time, micros, micros_between
+from offerloom.operators.keyed import last_per_key
 
 SPAN = {"msg_key": "string", "first_at": "timestamp", "last_at": "timestamp", "messages": "bigint"}
+# With the end first, a table in key order lets a scan skip the bursts that ended long ago.
+BURST_KEY = ("last_at", "msg_key")
 
 
 def activity_spans(messages: DataFrame, gap: timedelta) -> DataFrame:
@@ -27,12 +30,13 @@ def activity_spans(messages: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join spans, from any number of ``activity_spans`` calls, that are at most ``gap`` apart.
+    """Join the spans or bursts that overlap or are at most ``gap`` apart.
 
     A key's window holds one row per period, however many messages the key has sent.
     """
     in_time = Window.partitionBy("msg_key").orderBy("first_at")
-    pause = micros_between(F.lag("last_at").over(in_time), F.col("first_at"))
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    pause = micros_between(F.max("last_at").over(before), F.col("first_at"))
     numbered = (
         _per_period(spans, gap)
         .withColumn("starts_burst", pause > micros(gap))
@@ -41,6 +45,21 @@ def join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
     return _merged(numbered.groupBy("msg_key", "burst_no"))
 
 
+def revised_bursts(known: DataFrame, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """What new ``spans`` change in the ``known`` bursts, as rows to upsert by ``BURST_KEY``.
+
+    A burst that has become part of a longer one is left with 0 messages. Only bursts of the spans'
+    keys are touched, and of those only the ones that end late enough to meet a span.
+    """
+    earliest = spans.agg(F.unix_micros(F.min("first_at")) - micros(gap)).first()[0]
+    reachable = F.col("last_at") >= F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    near = known.where(reachable & (F.col("messages") > 0)).select(*SPAN)
+    touched = near.join(spans.select("msg_key").distinct(), "msg_key", "left_semi")
+    joined = join_spans(touched.unionByName(spans), gap)
+    withdrawn = touched.withColumn("messages", F.lit(0))
+    return last_per_key(joined.unionByName(withdrawn), BURST_KEY, ["messages"])
+
+
 def _per_period(spans: DataFrame, gap: timedelta) -> DataFrame:
     return _merged(spans.groupBy("msg_key", floor_time(F.col("first_at"), gap)))
 

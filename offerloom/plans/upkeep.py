@@ -79,4 +79,4 @@ def backfill_missing_offers(
     write_id = uuid.uuid4().hex
     checks = {"reason": offers.storage_fault(), "version": offers.log_version()}
     stores.write(scored.withColumns(checks), write_id)
-    return stores.table.read_write(write_id).select("user_id", *MESSAGE_ID, *PREDICTIONS)
+    return stores.table.read_writes([write_id]).select("user_id", *MESSAGE_ID, *PREDICTIONS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -22,6 +24,8 @@ BROADCAST_BYTES = "spark.offerloom.broadcastBytes"
 BATCH_BYTES_PER_CORE = "spark.offerloom.batchBytesPerCore"
 # The most memory that the categories of a trained model may take on the driver and each executor.
 MODEL_BYTES = "spark.offerloom.modelBytes"
+# How many upserts a keyed table, such as the cache, gathers before it folds them into a snapshot.
+CHANGES_PER_COMPACTION = "spark.offerloom.changesPerCompaction"
 
 _MEGABYTE = 1024 * 1024
 _DEFAULT_LIMITS = {
@@ -29,6 +33,7 @@ _DEFAULT_LIMITS = {
     BROADCAST_BYTES: 16 * _MEGABYTE,
     BATCH_BYTES_PER_CORE: 128 * _MEGABYTE,
     MODEL_BYTES: 256 * _MEGABYTE,
+    CHANGES_PER_COMPACTION: 100,
 }
 
 
@@ -66,18 +71,24 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, made Spark's checkpoint folder if none is set.
 
     A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine falls
-    back to a temporary folder.
+    back to a temporary folder, which it removes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="offerloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -8,10 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.schema import MESSAGE, MESSAGE_ID
-from offerloom.sources.tables import spread, stream_parquet, table_path
+from offerloom.schema import MESSAGE
+from offerloom.sources.tables import stream_parquet, table_path
 from offerloom.stores.tables import AppendTable
 
+_PUBLISHED = "published"
+
 
 @dataclass(frozen=True)
 class FolderTopic:
@@ -22,7 +24,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest on."""
-        return spread(stream_parquet(spark, self.path, MESSAGE), self.path, MESSAGE_ID)
+        return stream_parquet(spark, self.path, MESSAGE)
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The topic's messages as a table, created if the folder is new."""
@@ -31,17 +33,23 @@ class FolderTopic:
     def publish(self, messages: DataFrame) -> None:
         """Append ``msg_key`` and ``msg_value`` pairs, placing each key in one partition.
 
-        Offsets are unique and lie above all earlier ones, but are not consecutive.
+        Offsets are unique and lie above all earlier ones, but are not consecutive. Each write is
+        named after its first offset, so only the last one is read to carry on. A folder that is
+        published to must therefore get no messages in another way from then on.
         """
         table = self.table(messages.sparkSession)
-        last_offset = table.read().agg(F.max("msg_offset")).first()[0]
-        first_offset = 0 if last_offset is None else last_offset + 1
+        latest = [name for name in table.folder.names() if name.startswith(f"{_PUBLISHED}-")][-1:]
+        earlier = table.read_writes(latest) if latest else table.read()
+        first_offset = earlier.agg(F.max("msg_offset") + 1).first()[0]
+        if first_offset is None:
+            first_offset = int(latest[0].split("-")[1]) + 1 if latest else 0
         places = {
             "topic_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
             "msg_offset": F.monotonically_increasing_id() + first_offset,
             "arrived_at": F.current_timestamp(),
         }
-        table.write(messages.withColumns(places), uuid.uuid4().hex)
+        write_id = f"{_PUBLISHED}-{first_offset:019d}-{uuid.uuid4().hex}"
+        table.write(messages.withColumns(places), write_id)
 
 
 @dataclass(frozen=True)

@@ -1,39 +1,68 @@
 """Offer stores outside Spark: a Redis-compatible cache and a database reached through JDBC.
 
-Both are written from the executors. Neither can commit together with Spark, so a retried task or
-batch may send an offer again: the cache is unaffected by that, and the table must collapse rows
-that are equal in ``topic_partition`` and ``msg_offset``.
+Both are written from the executors, and a write that has finished is not sent again. Neither can
+commit together with Spark, so a write that fails halfway may repeat some offers. The cache is
+unaffected by that; the table must collapse rows equal in ``topic_partition`` and ``msg_offset``.
 """
 
 from __future__ import annotations
 
+import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, field, replace
 from itertools import islice
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.schema import MESSAGE_ID, STORED_OFFER
+from offerloom.schema import MESSAGE, MESSAGE_ID, STORED_OFFER
+from offerloom.stores.folder import Folder
 from offerloom.stores.offers import OfferStores, newest_entries
 
-_CLICKHOUSE_TABLE = "ENGINE = ReplacingMergeTree ORDER BY (user_id, topic_partition, msg_offset)"
+VERSION_PREFIX = "version:"
+
+_TABLE_ROW = STORED_OFFER | {name: MESSAGE[name] for name in MESSAGE_ID}
+_STANDARD_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "float": "REAL", "timestamp": "TIMESTAMP"}
+_CLICKHOUSE_TYPES = {"int": "Int32", "bigint": "Int64", "float": "Float32", "timestamp": "DateTime"}
+_CLICKHOUSE_TABLE = " ENGINE = ReplacingMergeTree ORDER BY (user_id, topic_partition, msg_offset)"
 
 
 @dataclass(frozen=True)
-class KeyValueCache:
-    """A cache behind a client with ``mset`` and ``close``, which ``connect`` opens per task.
+class _ExternalStore(ABC):
+    """A store that cannot tell which writes it has, so a folder of ``receipts`` does."""
+
+    receipts: Folder
+
+    def write(self, rows: DataFrame, write_id: str) -> bool:
+        """Send ``rows``, or return False if a write of this name has finished before."""
+        if (self.receipts / write_id).exists():
+            return False
+        self._send(rows)
+        self.receipts.write_note(write_id, "")
+        return True
+
+    @abstractmethod
+    def _send(self, rows: DataFrame) -> None:
+        """Deliver every row at least once."""
 
-    Within a batch, a user's last offer in log order wins; across batches, the later batch does.
+
+@dataclass(frozen=True)
+class KeyValueCache(_ExternalStore):
+    """A cache behind a client like that of the ``redis`` package, which ``connect`` opens per task.
+
+    A user's last offer in log order wins, whichever batch brings it. To that end each entry's
+    version lies beside it, under ``VERSION_PREFIX`` and its key, and both change in a transaction
+    that starts again if another writer comes between.
     """
 
     connect: Callable[[], Any]
     entries_per_request: int = 1_000
 
     @classmethod
-    def redis(cls, url: str) -> KeyValueCache:
+    def redis(cls, receipts: Folder, url: str) -> KeyValueCache:
         """The cache at a ``redis://`` URL. The executors need the ``redis`` package."""
 
         def connect() -> Any:
@@ -43,61 +72,95 @@ class KeyValueCache:
                 raise ImportError("install the redis package on the executors") from error
             return redis.Redis.from_url(url)
 
-        return cls(connect)
+        return cls(receipts, connect)
 
-    def write(self, rows: DataFrame, write_id: str) -> bool:
-        """Set each user's entry to their last offer in ``rows``."""
+    def _send(self, rows: DataFrame) -> None:
         connect, size = self.connect, self.entries_per_request
 
+        def set_if_newer(client: Any, request: list[Row]) -> None:
+            version_keys = [VERSION_PREFIX + entry.cache_key for entry in request]
+
+            def attempt(pipeline: Any) -> None:
+                changes = {}
+                for entry, key, held in zip(request, version_keys, pipeline.mget(version_keys)):
+                    if held is None or json.loads(held) < entry.version:
+                        changes[entry.cache_key] = entry.cache_value
+                        changes[key] = json.dumps(entry.version)
+                pipeline.multi()
+                if changes:
+                    pipeline.mset(changes)
+
+            client.transaction(attempt, *version_keys)
+
         def send(entries: Iterator[Row]) -> None:
-            request = dict(islice(entries, size))
-            if not request:
-                return
-            with closing(connect()) as client:
-                while request:
-                    client.mset(request)
-                    request = dict(islice(entries, size))
-
-        newest_entries(rows).select("cache_key", "cache_value").foreachPartition(send)
-        return True
+            if request := list(islice(entries, size)):
+                with closing(connect()) as client:
+                    while request:
+                        set_if_newer(client, request)
+                        request = list(islice(entries, size))
+
+        newest_entries(rows).foreachPartition(send)
 
 
 @dataclass(frozen=True)
-class JdbcOfferTable:
-    """An offer table in a database. Spark creates it on the first write if it is absent."""
+class JdbcOfferTable(_ExternalStore):
+    """An offer table in a database. ``options`` go to Spark's JDBC source."""
 
     url: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
 
+    def definition(self) -> str:
+        """The statement that creates the table, with narrow types, unless it is there."""
+        types = _CLICKHOUSE_TYPES if self._is_clickhouse else _STANDARD_TYPES
+        columns = {name: types[data_type] for name, data_type in _TABLE_ROW.items()}
+        if self._is_clickhouse:
+            columns["user_id"] = "UInt32"
+        listed = ", ".join(f"{name} {data_type} NOT NULL" for name, data_type in columns.items())
+        engine = _CLICKHOUSE_TABLE if self._is_clickhouse else ""
+        return f"CREATE TABLE IF NOT EXISTS {self.name} ({listed}){engine}"
+
+    def create(self, spark: SparkSession) -> None:
+        """Run ``definition``, which Spark can do only on its way to a query."""
+        opening = {"url": self.url, "sessionInitStatement": self.definition()} | self.options
+        spark.read.load(format="jdbc", query="SELECT 1 AS ready", **opening).collect()
+
     def write_options(self) -> dict[str, str]:
         """Options for Spark's JDBC writer; ``options`` overrides the defaults."""
         options = {"url": self.url, "dbtable": self.name, "batchsize": "100000"}
-        if self.url.startswith(("jdbc:clickhouse:", "jdbc:ch:")):
-            options |= {"createTableOptions": _CLICKHOUSE_TABLE, "isolationLevel": "NONE"}
+        if self._is_clickhouse:
+            options["isolationLevel"] = "NONE"
         return options | self.options
 
     @staticmethod
     def table_rows(offers: DataFrame) -> DataFrame:
         """Offers in the table's narrow types, ordered by user within each insert."""
-        narrowed = [F.col(name).cast(data_type) for name, data_type in STORED_OFFER.items()]
-        return offers.select(*narrowed, *MESSAGE_ID).sortWithinPartitions("user_id")
+        narrowed = [F.col(name).cast(data_type) for name, data_type in _TABLE_ROW.items()]
+        return offers.select(*narrowed).sortWithinPartitions("user_id")
 
-    def write(self, rows: DataFrame, write_id: str) -> bool:
-        """Insert ``rows``, with one connection per task."""
+    @property
+    def _is_clickhouse(self) -> bool:
+        return self.url.startswith(("jdbc:clickhouse:", "jdbc:ch:"))
+
+    def _send(self, rows: DataFrame) -> None:
         self.table_rows(rows).write.save(format="jdbc", mode="append", **self.write_options())
-        return True
 
 
-def with_external_stores(
+def open_external_stores(
     stores: OfferStores,
     cache_url: str | None = None,
     table_url: str | None = None,
     table_name: str | None = None,
 ) -> OfferStores:
-    """``stores`` with the cache and the table replaced by those that have a URL."""
+    """``stores`` with the cache and the table replaced by those that have a URL.
+
+    The table is created at once if it is absent, so a wrong URL fails before the stream starts.
+    """
+    receipts = stores.journal.folder / "_receipts"
     if cache_url:
-        stores = replace(stores, cache=KeyValueCache.redis(cache_url))
+        stores = replace(stores, cache=KeyValueCache.redis(receipts / "cache", cache_url))
     if table_url:
-        stores = replace(stores, table=JdbcOfferTable(table_url, table_name or "offers"))
+        table = JdbcOfferTable(receipts / "table", table_url, table_name or "offers")
+        table.create(receipts.spark)
+        stores = replace(stores, table=table)
     return stores

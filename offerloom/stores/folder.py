@@ -49,7 +49,11 @@ class Folder:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        # The listing comes over as one string, as a JVM call for each entry would be slow.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rsplit("/", 1)[-1] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def modified_ms(self) -> int:
@@ -67,6 +71,12 @@ class Folder:
         if self.modified_ms() != epoch_ms:
             raise OSError(f"the file system ignores modification times: {self.path}")
 
+    def move_into(self, folder: Folder) -> None:
+        """Make this entry one of ``folder``, under the same name, in one step."""
+        self._files.mkdirs(folder._path)
+        if not self._files.rename(self._path, (folder / self.name)._path):
+            raise OSError(f"could not move {self.path} into {folder.path}")
+
     def read_note(self, name: str) -> str | None:
         """The text of a small file in this folder, or None if there is none."""
         note = self / name

@@ -42,7 +42,7 @@ _SIZED_TO_THE_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning
 
 BATCH_REPORT = {
     "write_id": "string",
-    **typed(("started_ms", "duration_ms", "offers", "rejected"), "bigint"),
+    **typed(("started_ms", "duration_ms", "offers", "rejected", "arrived"), "bigint"),
     **typed([f"{store}_outcome" for store in WRITE_ORDER], "string"),
     **typed([f"{store}_ms" for store in WRITE_ORDER], "bigint"),
 }
@@ -90,14 +90,32 @@ def newest_entries(offers: DataFrame) -> DataFrame:
 
 
 class BatchJournal:
-    """One small report per attempt to store a batch, failed attempts included."""
+    """One small report per attempt to store a batch, failed attempts included.
+
+    Whoever knows how many messages the source has received sets ``arrived``; the reports from
+    then on carry that number.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path)
+        self.arrived: int | None = None
 
     def record(self, report: dict[str, object]) -> None:
         """Add a report in the ``BATCH_REPORT`` layout."""
-        self.folder.write_note(f"{report['write_id']}-{uuid.uuid4().hex}.json", json.dumps(report))
+        note = json.dumps(report | {"arrived": self.arrived})
+        self.folder.write_note(f"{report['write_id']}-{uuid.uuid4().hex}.json", note)
+
+    def record_range(self, write_id: str, first: int, last: int) -> None:
+        """Note, in a file's name, the range of offer numbers that a write is about to store."""
+        ranges, name = self.folder / "_ranges", f"{first}_{last}_{write_id}"
+        if not (ranges / name).exists():
+            ranges.write_note(name, "")
+
+    def writes_outside(self, first: int, last: int) -> set[str]:
+        """The writes that are known to hold no offer number from ``first`` to ``last``."""
+        ranges = [name.split("_", 2) for name in (self.folder / "_ranges").names()]
+        inside = {name for low, high, name in ranges if int(low) <= last and first <= int(high)}
+        return {name for _, _, name in ranges} - inside
 
     def read(self) -> DataFrame:
         """All reports so far."""
@@ -179,12 +197,16 @@ class OfferStores:
         """Store the pending offers that neither the table nor the quarantine holds yet.
 
         Offers are recognised by ``offer_seq``, so redelivery is harmless under any ``write_id``.
-        Only added rows within the batch's range of numbers are read to find out.
+        Only the writes whose range of numbers overlaps the batch's are opened to find out.
         """
-        first, last = pending.agg(F.min("offer_seq"), F.max("offer_seq")).first()
-        known = self.table.read_added().select("offer_seq")
-        known = known.union(self.quarantine.read_added().select("offer_seq"))
-        known = known.where(F.col("offer_seq").between(first, last))
+        first, last = pending.agg(F.min("offer_seq"), F.max("offer_seq")).fillna(0).first()
+        self.journal.record_range(write_id, first, last)
+        elsewhere = self.journal.writes_outside(first, last)
+        stored, set_aside = (
+            table.read_writes(sorted(set(table.folder.names()) - elsewhere)).select("offer_seq")
+            for table in (self.table, self.quarantine)
+        )
+        known = stored.union(set_aside).where(F.col("offer_seq").between(first, last))
         new = distinct_offers(pending).join(known, "offer_seq", "left_anti")
         checked = new.withColumns({"reason": storage_fault(), "version": pending_version()})
         # Sorting by number too lets one busy user's offers span several tasks.

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from offerloom.operators.keyed import last_per_key
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import ddl
+from offerloom.session import CHANGES_PER_COMPACTION, configured_limit
 from offerloom.stores.folder import Folder
 
 _DESCRIPTION = "_table.json"
@@ -115,13 +116,9 @@ class AppendTable:
         """The rows of ``base`` and of all complete writes."""
         return self.read_paths([self.folder.path, self.base] if self.base else [self.folder.path])
 
-    def read_added(self) -> DataFrame:
-        """The rows of all complete writes, without those of ``base``."""
-        return self.read_paths([self.folder.path])
-
-    def read_write(self, write_id: str) -> DataFrame:
-        """The rows that one write added, if any."""
-        return self.read_paths([f"{self.folder.path}/{write_id}"] if self.has(write_id) else [])
+    def read_writes(self, write_ids: Sequence[str]) -> DataFrame:
+        """The rows that some writes added, if any. No other write is opened."""
+        return self.read_paths([f"{self.folder.path}/{it}" for it in write_ids if self.has(it)])
 
     def read_paths(self, paths: Sequence[str]) -> DataFrame:
         """Parquet data in this table's layout; columns that the files lack are null."""
@@ -136,7 +133,8 @@ class KeyedTable:
 
     An upsert only appends its own rows, so it costs the same however large the table is and does
     not depend on the order of writes. Reading merges these changes into the last snapshot, and
-    ``compact`` makes the outcome the next snapshot.
+    ``compact`` makes the outcome the next snapshot. That happens by itself whenever
+    ``spark.offerloom.changesPerCompaction`` changes have gathered.
     """
 
     def __init__(
@@ -151,34 +149,49 @@ class KeyedTable:
         versioned = layout | {"version": "array<bigint>"}
         self._changes = AppendTable(spark, f"{path}/changes", versioned, base)
         self._snapshots = SnapshotTable(spark, f"{path}/snapshots")
+        self._retired = Folder(spark, f"{path}/retired")
 
     def write(self, rows: DataFrame, write_id: str) -> bool:
         """Upsert ``rows``, which carry a ``version``. False if this write was stored before."""
-        return self._changes.write(rows, write_id)
+        if (self._retired / write_id).exists() or not self._changes.write(rows, write_id):
+            return False
+        _, _, pending = self._state()
+        if len(pending) >= configured_limit(self._retired.spark, CHANGES_PER_COMPACTION):
+            self.compact()
+        return True
 
     def read(self) -> DataFrame:
         """The current row of every key. Rows inherited from ``base`` have a null version."""
-        return self._merge(self._changes.folder.names())
+        start, _, pending = self._state()
+        return self._merge(start, pending)
 
     def compact(self) -> None:
         """Fold all changes so far into a new snapshot, which makes reading a plain scan."""
-        writes = self._changes.folder.names()
-        self._publish(self._merge(writes), writes)
+        start, folded, pending = self._state()
+        self._publish(self._merge(start, pending), folded, pending)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole content of the table."""
-        self._publish(rows, self._changes.folder.names())
-
-    def _publish(self, rows: DataFrame, folded_writes: list[str]) -> None:
+        _, folded, pending = self._state()
+        self._publish(rows, folded, pending)
+
+    def _state(self) -> tuple[str | None, list[str], list[str]]:
+        """The data to start from, the changes that it holds already, and those that it lacks."""
+        snapshot, writes = self._snapshots.current(), self._changes.folder.names()
+        if snapshot is None:
+            return self._changes.base, [], writes
+        folded = set(json.loads(snapshot.read_note(_FOLDED_WRITES)))
+        return snapshot.path, sorted(folded & set(writes)), sorted(set(writes) - folded)
+
+    def _publish(self, rows: DataFrame, folded: list[str], pending: list[str]) -> None:
         with self._snapshots.replacing() as draft:
             rows.sortWithinPartitions(*self.key).write.parquet(draft.path)
-            draft.write_note(_FOLDED_WRITES, json.dumps(folded_writes))
-
-    def _merge(self, writes: list[str]) -> DataFrame:
-        snapshot = self._snapshots.current()
-        folded = set(json.loads(snapshot.read_note(_FOLDED_WRITES))) if snapshot else set()
-        start = snapshot.path if snapshot else self._changes.base
-        pending = [f"{self._changes.folder.path}/{name}" for name in writes if name not in folded]
-        paths = [start, *pending] if start else pending
-        rows = self._changes.read_paths(paths)
+            draft.write_note(_FOLDED_WRITES, json.dumps(folded + pending))
+        # The changes of the snapshot before leave the listing; newer ones may still have readers.
+        for write_id in folded:
+            (self._changes.folder / write_id).move_into(self._retired)
+
+    def _merge(self, start: str | None, pending: list[str]) -> DataFrame:
+        changes = [f"{self._changes.folder.path}/{write_id}" for write_id in pending]
+        rows = self._changes.read_paths([start, *changes] if start else changes)
         return last_per_key(rows, self.key, ["version"]) if pending else rows

@@ -1,7 +1,8 @@
 """Limiting how many messages a micro-batch takes.
 
 A broker does that itself. Spark's file source can only count files, so a folder topic is first
-cut into ordered segment files of a known size.
+cut into segment files of a known size. That is a map over bounded batches, unless a job needs its
+messages in order.
 """
 
 from __future__ import annotations
@@ -10,10 +11,12 @@ import math
 import re
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.schema import MESSAGE
+from offerloom.session import concurrently
 from offerloom.sources.tables import read_table, stream_parquet
 from offerloom.sources.topics import KafkaTopic, Topic, logged_topic
 from offerloom.stores.folder import Folder
@@ -34,9 +37,9 @@ def limited_stream(
     batch_limit: int | None,
     folder: str,
     interval: str | None = None,
-    order: Sequence[str] = OFFSET_ORDER,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """The topic's messages, at most ``batch_limit`` per batch.
+    """The topic's messages, at most ``batch_limit`` per batch, in ``order`` if one is given.
 
     For a folder topic this starts the query that keeps its segments under ``folder`` up to date.
     """
@@ -54,12 +57,13 @@ def limited_stream(
         if (segments / write_id).exists():
             return
         with segments.publishing(write_id) as draft:
-            writer = messages.orderBy(*order).write.option("maxRecordsPerFile", segment_rows)
-            writer.parquet(draft.path)
-            _date_in_order(draft)
+            rows = messages.orderBy(*order) if order else messages
+            rows.write.option("maxRecordsPerFile", segment_rows).parquet(draft.path)
+            if order:
+                _date_in_order(draft)
 
-    # Any file may hold any offsets, so all that is waiting must be sorted together.
-    arrivals = stream_parquet(spark, topic.path, MESSAGE, limits={})
+    # Any file may hold any offsets, so for an order all that is waiting must be sorted together.
+    arrivals = stream_parquet(spark, topic.path, MESSAGE, limits={} if order else None)
     intake = start_batches(arrivals, cut, f"{folder}/intake", interval)
     if interval is None:
         intake.awaitTermination()
@@ -73,7 +77,7 @@ def log_in_batches(
     data_dir: str,
     folder: str,
     batch_limit: int | None = None,
-    order: Sequence[str] = OFFSET_ORDER,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """The registration log as a ``limited_stream``, by default a quarter of it per batch."""
     if batch_limit is None:
@@ -96,9 +100,9 @@ def _segment_rows(segments: Folder, batch_limit: int) -> int:
 
 def _date_in_order(segments: Folder) -> None:
     """Give sorted part files rising modification times, the order the file source takes them in."""
-    stamped = 0
-    for name in sorted(segments.names(), key=lambda n: [*map(int, _PART_FILE.match(n).groups())]):
-        while (now := time.time_ns() // 1_000_000) <= stamped:
-            time.sleep(0.001)
-        (segments / name).set_modified(now)
-        stamped = now
+    names = sorted(segments.names(), key=lambda name: [*map(int, _PART_FILE.match(name).groups())])
+    first = time.time_ns() // 1_000_000
+    stamps = [partial((segments / name).set_modified, at) for at, name in enumerate(names, first)]
+    concurrently(segments.spark, stamps)
+    # The next segments must be dated after all of these.
+    time.sleep(max(0.0, (first + len(names)) / 1000 - time.time()))

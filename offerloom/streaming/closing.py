@@ -62,7 +62,7 @@ class ClosingCounts:
                 self._admitted.write(counts.agg(*measures), write_id)
             finally:
                 batch.unpersist()
-            clock = self._advance(clock, self._admitted.read_write(write_id))
+            clock = self._advance(clock, self._admitted.read_writes([write_id]))
 
         timed = valid_registrations(messages).withColumn("hour_start", floor_time(event_time, HOUR))
         return start_batches(timed, sort_out, f"{self._folder}/gate-checkpoint", interval)

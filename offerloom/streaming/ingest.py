@@ -14,8 +14,14 @@ from offerloom.sources.tables import stream_parquet, table_path
 from offerloom.sources.topics import logged_topic
 from offerloom.stores.offers import REJECTED_MESSAGE
 from offerloom.stores.tables import AppendTable
-from offerloom.streaming.backlog import log_in_batches
-from offerloom.streaming.runner import STATE_ON_DISK, batch_number, run_to_files, start_batches
+from offerloom.streaming.backlog import OFFSET_ORDER, log_in_batches
+from offerloom.streaming.runner import (
+    STATE_ON_DISK,
+    batch_number,
+    run_to_files,
+    shared_out,
+    start_batches,
+)
 
 REGISTRATION = {"user_id": "bigint", **ATTRIBUTE_TYPES, "sent_at": "timestamp"}
 PARSED_MESSAGE = {
@@ -34,18 +40,18 @@ def start_parsing(
 ) -> StreamingQuery:
     """Parse each message once and append it to exactly one of the two tables."""
     rejected = F.isnotnull("reason")
+    raw_if_rejected = F.when(rejected, F.col("msg_value"))
 
     def write(batch: DataFrame, write_id: str) -> None:
-        batch.persist()
+        classified = classify_messages(shared_out(batch, MESSAGE_ID))
+        classified = classified.withColumn("msg_value", raw_if_rejected).persist()
         try:
-            quarantine.write(batch.where(rejected), write_id)
-            clean.write(batch.where(~rejected), write_id)
+            quarantine.write(classified.where(rejected), write_id)
+            clean.write(classified.where(~rejected), write_id)
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
-    raw_if_rejected = F.when(rejected, F.col("msg_value"))
-    classified = classify_messages(messages).withColumn("msg_value", raw_if_rejected)
-    return start_batches(classified, write, checkpoint, interval)
+    return start_batches(messages, write, checkpoint, interval)
 
 
 def start_deduplicating(
@@ -89,7 +95,7 @@ def stream_rate_limit(
     def land(batch: DataFrame, write_id: str) -> None:
         landed.write(batch.withColumn("batch_no", batch_number(F.lit(write_id))), write_id)
 
-    messages = log_in_batches(spark, data_dir, folder, batch_limit)
+    messages = log_in_batches(spark, data_dir, folder, batch_limit, OFFSET_ORDER)
     start_batches(messages, land, f"{folder}/checkpoint").awaitTermination()
     return landed.read().select(*MESSAGE_ID, "msg_key", "batch_no")
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,31 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from offerloom.functions.times import HOUR, floor_time, micros, micros_between
 from offerloom.operators import bursts
 from offerloom.operators.registrations import classify_messages, valid_registrations
-from offerloom.schema import MESSAGE
-from offerloom.session import job_dir
-from offerloom.sources.tables import stream_parquet, table_path
+from offerloom.session import default_settings, job_dir
 from offerloom.sources.topics import logged_topic
-from offerloom.stores.tables import AppendTable, KeyedTable
-from offerloom.streaming.runner import batch_number, start_batches
+from offerloom.stores.tables import KeyedTable
+from offerloom.streaming.runner import STATE_ON_DISK, batch_number, start_batches
 
 BURST_GAP = timedelta(minutes=30)
-BATCHES_PER_COMPACTION = 100
 
 
 def start_upserting(
     totals: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by writing the groups each batch changes."""
-    batches = count(1)
-
-    def write(changed: DataFrame, write_id: str) -> bool:
-        version = F.array(batch_number(F.lit(write_id)))
-        written = table.write(changed.withColumn("version", version), write_id)
-        if next(batches) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
-        return written
-
-    return start_batches(totals, write, checkpoint, interval, "update")
+    with default_settings(totals.sparkSession, STATE_ON_DISK):
+        return start_batches(totals, partial(_upsert, table), checkpoint, interval, "update")
 
 
 def hourly_registrations(messages: DataFrame) -> DataFrame:
@@ -89,19 +78,28 @@ def stream_registration_bursts(
 ) -> DataFrame:
     """Runs of two or more messages under one key that never pause for over ``BURST_GAP``.
 
-    Each batch appends its activity spans. Spans can be joined in any order, so the stream keeps
-    no state and a message that comes very late still bridges the bursts on either side of it.
+    The bursts are a table, and a batch revises only those that its messages could extend. So the
+    stream keeps no state, and a message that comes very late still bridges the bursts around it.
     """
     folder = job_dir(spark, "bursts", work_dir)
-    spans = AppendTable(spark, f"{folder}/spans", bursts.SPAN)
+    table = KeyedTable(spark, f"{folder}/table", bursts.SPAN, bursts.BURST_KEY)
 
     def write(batch: DataFrame, write_id: str) -> None:
-        spans.write(bursts.activity_spans(batch, BURST_GAP), write_id)
+        spans = bursts.activity_spans(batch, BURST_GAP).persist()
+        try:
+            _upsert(table, bursts.revised_bursts(table.read(), spans, BURST_GAP), write_id)
+        finally:
+            spans.unpersist()
 
-    messages = stream_parquet(spark, table_path(data_dir, "registration_log"), MESSAGE)
-    arrivals = messages.select("msg_key", "arrived_at")
+    arrivals = logged_topic(data_dir).stream(spark).select("msg_key", "arrived_at")
     start_batches(arrivals, write, f"{folder}/checkpoint").awaitTermination()
-    return bursts.join_spans(spans.read(), BURST_GAP).where(F.col("messages") > 1)
+    return table.read().where(F.col("messages") > 1).drop("version")
+
+
+def _upsert(table: KeyedTable, changed: DataFrame, write_id: str) -> bool:
+    """Write a batch's changes so that they override those of the batches before."""
+    version = F.array(batch_number(F.lit(write_id)))
+    return table.write(changed.withColumn("version", version), write_id)
 
 
 def _kept_up_to_date(totals: DataFrame, key: Sequence[str], folder: str) -> DataFrame:

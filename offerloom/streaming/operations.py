@@ -21,16 +21,18 @@ from offerloom.plans.training import trained_model_path
 from offerloom.schema import MESSAGE_ID, PREDICTIONS, typed
 from offerloom.session import job_dir
 from offerloom.sources.tables import read_table
-from offerloom.sources.topics import FolderTopic, logged_topic, open_topic
-from offerloom.stores.external import with_external_stores
+from offerloom.sources.topics import logged_topic, open_topic
+from offerloom.stores.external import open_external_stores
+from offerloom.stores.folder import Folder
 from offerloom.stores.offers import OFFER_ROW, WRITE_ORDER, BatchJournal, OfferStores
 from offerloom.streaming.backlog import log_in_batches
-from offerloom.streaming.runner import batch_number, run_one_batch, start_batches
+from offerloom.streaming.runner import batch_number, run_one_batch, shared_out, start_batches
 from offerloom.streaming.serving import admit_messages, score_messages, serve, start_serving
 
 ROLLOUT_DELAY = timedelta(days=14)
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_SWITCH_NOTE = "switch_at"
 
 
 class DrillOutage(ConnectionError):
@@ -75,8 +77,8 @@ def start_rollout(
         scored = score_messages(batch.where(model_name == release.name), load(release.model_path))
         return scored.withColumn("model_name", F.lit(release.name))
 
-    def write(batch: DataFrame, write_id: str) -> None:
-        batch.persist()
+    def write(raw: DataFrame, write_id: str) -> None:
+        batch = admit_messages(shared_out(raw, MESSAGE_ID), fill_gaps).persist()
         try:
             needed = batch.agg(F.collect_set(model_name)).first()[0]
             parts = [offers_of(release, batch) for release in releases if release.name in needed]
@@ -85,7 +87,7 @@ def start_rollout(
         finally:
             batch.unpersist()
 
-    return start_batches(admit_messages(messages, fill_gaps), write, checkpoint, interval)
+    return start_batches(messages, write, checkpoint, interval)
 
 
 def batch_reports(journal: BatchJournal) -> DataFrame:
@@ -110,11 +112,10 @@ def stream_restart_recovery(
     """
     folder = job_dir(spark, "recovery-drill", work_dir)
     stores = OfferStores.in_folder(spark, folder)
-    messages = admit_messages(log_in_batches(spark, data_dir, folder))
-    scored = score_messages(messages, load_model(spark, data_dir))
+    messages, model = log_in_batches(spark, data_dir, folder), load_model(spark, data_dir)
 
     def start(destinations: OfferStores, interval: str | None = None) -> StreamingQuery:
-        return start_batches(scored, destinations.write, f"{folder}/checkpoint", interval)
+        return start_serving(messages, model, destinations, f"{folder}/checkpoint", interval)
 
     run_one_batch(partial(start, stores))
     try:
@@ -138,44 +139,52 @@ def stream_model_rollout(
     work_dir: str | None = None,
     switch_at: datetime | None = None,
 ) -> DataFrame:
-    """Replay the log across a switch from the deployed to the trained model; return the offers.
+    """Serve the log across a switch from the deployed to the trained model; return the offers.
 
-    The job serves what arrived before ``switch_at`` (by default ``ROLLOUT_DELAY`` into the log),
-    and is then restarted from its checkpoint with the new release added.
+    ``switch_at`` is by default ``ROLLOUT_DELAY`` into the log. It is recorded in the work folder,
+    so a resumed run serves the messages that have come since, under the same switch.
     """
     folder = job_dir(spark, "rollout", work_dir)
-    log = read_table(spark, data_dir, "registration_log")
-    if switch_at is None:
-        first_arrival = log.agg(F.unix_micros(F.min("arrived_at"))).first()[0] or 0
-        switch_at = _EPOCH + timedelta(microseconds=first_arrival) + ROLLOUT_DELAY
-
-    topic = FolderTopic(f"{folder}/topic")
+    releases = [Release("deployed", data_dir)]
+    if switch_at := _recorded_switch(Folder(spark, folder), data_dir, switch_at):
+        releases.append(Release("retrained", trained_model_path(spark, data_dir), switch_at))
     # Full precision, so that the two models' offers can be compared with their batch scores.
     stores = OfferStores.in_folder(spark, folder, offers=OFFER_ROW | typed(PREDICTIONS, "double"))
+    messages = logged_topic(data_dir).stream(spark)
+    start_rollout(messages, releases, stores, f"{folder}/checkpoint").awaitTermination()
+    return stores.table.read().select(*MESSAGE_ID, "user_id", "model_name", *PREDICTIONS)
 
-    def replay(part: str, arrived: Column, releases: list[Release]) -> None:
-        topic.table(spark).write(log.where(arrived), part)
-        query = start_rollout(topic.stream(spark), releases, stores, f"{folder}/checkpoint")
-        query.awaitTermination()
 
-    deployed = Release("deployed", data_dir)
-    replay("before-switch", F.col("arrived_at") < F.lit(switch_at), [deployed])
-    retrained = Release("retrained", trained_model_path(spark, data_dir), switch_at)
-    replay("from-switch", F.col("arrived_at") >= F.lit(switch_at), [deployed, retrained])
-    return stores.table.read().select(*MESSAGE_ID, "user_id", "model_name", *PREDICTIONS)
+def _recorded_switch(folder: Folder, data_dir: str, wanted: datetime | None) -> datetime | None:
+    """The rollout's switch time. It stays open while there is neither a wish nor a message."""
+    if note := folder.read_note(_SWITCH_NOTE):
+        if wanted is not None and wanted.astimezone(UTC).isoformat() != note:
+            raise ValueError(f"this rollout already switches at {note}")
+        return datetime.fromisoformat(note)
+    if wanted is None:
+        log = read_table(folder.spark, data_dir, "registration_log")
+        first_arrival = log.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
+        if first_arrival is None:
+            return None
+        wanted = _EPOCH + timedelta(microseconds=first_arrival) + ROLLOUT_DELAY
+    folder.write_note(_SWITCH_NOTE, wanted.astimezone(UTC).isoformat())
+    return wanted
 
 
 def stream_progress_report(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, batch_limit: int | None = None
 ) -> DataFrame:
-    """Serve the log in bounded batches; report each one's rows, time, backlog and writes."""
+    """Serve the log in bounded batches; report each one's rows, time, backlog and writes.
+
+    A batch's backlog is what was left, after it, of the messages that its run had to serve.
+    """
     folder = job_dir(spark, "serving", work_dir)
     stores = OfferStores.in_folder(spark, folder)
     messages = log_in_batches(spark, data_dir, folder, batch_limit)
     model = load_model(spark, data_dir)
+    stores.journal.arrived = read_table(spark, data_dir, "registration_log").count()
     start_serving(messages, model, stores, f"{folder}/checkpoint").awaitTermination()
 
-    waiting = read_table(spark, data_dir, "registration_log").count()
     reports = batch_reports(stores.journal)
     return running_sum(reports, ["stream"], ["batch_no"], F.col("messages"), "served").select(
         "batch_no",
@@ -183,7 +192,7 @@ def stream_progress_report(
         "messages",
         "offers",
         "rejected",
-        (waiting - F.col("served")).alias("backlog"),
+        (F.col("arrived") - F.col("served")).alias("backlog"),
         "duration_ms",
         *[f"{store}_{measure}" for store in WRITE_ORDER for measure in ("outcome", "ms")],
     )
@@ -204,7 +213,7 @@ def stream_broker_to_live_stores(
     )
     folder = job_dir(spark, "live-serving", work_dir)
     topic = open_topic(address) if address else logged_topic(data_dir)
-    stores = with_external_stores(OfferStores.in_folder(spark, folder), *endpoints)
+    stores = open_external_stores(OfferStores.in_folder(spark, folder), *endpoints)
     serve(spark, topic, data_dir, stores, folder).awaitTermination()
 
     def delivery(store: str) -> dict[str, Column]:

@@ -7,13 +7,13 @@ works off what is waiting and stops by itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from offerloom.session import default_settings
+from offerloom.session import default_settings, on_one_machine
 from offerloom.stores.folder import Folder
 
 # Takes a batch and its write id. It returns False if it skipped the batch without reading it.
@@ -28,6 +28,7 @@ STATE_ON_DISK = {
 }
 
 _NEVER_AGAIN = "36500 days"
+_FEWEST_SHARED_ROWS = 2_000
 
 
 def start_batches(
@@ -83,6 +84,18 @@ def run_one_batch(start: Callable[[str], StreamingQuery]) -> None:
         query.stop()
 
 
+def shared_out(batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Give idle cores a share of a micro-batch that came in few tasks; leave others as they are.
+
+    This is decided for each batch anew, so a stream keeps no trace of how small it started.
+    """
+    cores, tasks = batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions()
+    if 2 * tasks > cores:
+        return batch
+    wanted = min(cores, batch.count() // _FEWEST_SHARED_ROWS)
+    return batch.repartition(wanted, *key) if wanted > tasks else batch
+
+
 def batch_number(write_id: Column) -> Column:
     """The number, counted from 0, of the micro-batch that a write id names."""
     return F.substring_index(write_id, "-", -1).cast("bigint")
@@ -93,7 +106,7 @@ def _start(
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     spark = stream.sparkSession
-    # The number of state partitions is never adapted later, so by default it follows the cluster.
+    # State partitions are fixed for good. One machine will get no more cores, but a cluster may.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, partitions):
+    with default_settings(spark, partitions if on_one_machine(spark) else {}):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

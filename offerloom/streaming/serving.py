@@ -30,7 +30,7 @@ from offerloom.sources.tables import read_table, stream_parquet, table_path
 from offerloom.sources.topics import Topic, logged_topic
 from offerloom.stores.offers import REJECTED_OFFER, OfferStores
 from offerloom.streaming.backlog import limited_stream
-from offerloom.streaming.runner import run_to_files, start_batches
+from offerloom.streaming.runner import run_to_files, shared_out, start_batches
 
 
 def serve(
@@ -58,8 +58,12 @@ def start_serving(
     fill_gaps: FillValues | None = None,
 ) -> StreamingQuery:
     """Turn every message into a stored offer or a quarantined message, exactly once."""
-    scored = score_messages(admit_messages(messages, fill_gaps), model)
-    return start_batches(scored, stores.write, checkpoint, interval)
+
+    def write(batch: DataFrame, write_id: str) -> None:
+        admitted = admit_messages(shared_out(batch, MESSAGE_ID), fill_gaps)
+        stores.write(score_messages(admitted, model), write_id)
+
+    return start_batches(messages, write, checkpoint, interval)
 
 
 def admit_messages(messages: DataFrame, fill_gaps: FillValues | None = None) -> DataFrame:

@@ -2,9 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from offerloom.session import BROADCAST_BYTES, HOT_KEY_ROWS, build_session
 from tests import samples
+from tests.query_plans import plan_text
 
 
 @pytest.fixture(scope="session")
@@ -63,15 +65,40 @@ def awkward_session(spark, configure):
     return spark
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of all rows that are written as Parquet or checkpointed during the test."""
+    plans, frame = [], type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
+
+    def recorded_write(writer, *arguments, **options):
+        plans.append(plan_text(writer._df))
+        return write(writer, *arguments, **options)
+
+    def recorded_checkpoint(rows):
+        plans.append(plan_text(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    monkeypatch.setattr(frame, "checkpoint", recorded_checkpoint)
+    return plans
+
+
+def data_folder(name):
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """Enough rows to measure models and estimates on."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,27 +1,27 @@
 """Reading the physical plan of a result."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 
 ALL_PAIRS_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
 ROW_BY_ROW_PYTHON = "BatchEvalPython"
+_STEP = re.compile(r"^\(\d+\) (\w+)", re.MULTILINE)
 
 
 def plan_text(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing that would not be safe among threads."""
+    describe = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return describe(rows._jdf.queryExecution(), "formatted")
 
 
 def steps(rows: DataFrame) -> list[str]:
     """The names of the plan's operators, from the scans up."""
-    return re.findall(r"^\(\d+\) (\w+)", plan_text(rows), re.MULTILINE)
+    return _STEP.findall(plan_text(rows))
 
 
-def assert_no_step_that_cannot_scale(rows: DataFrame) -> None:
-    names = set(steps(rows))
-    assert names.isdisjoint({*ALL_PAIRS_JOINS, ROW_BY_ROW_PYTHON})
-    assert "Window" not in names or "SinglePartition" not in plan_text(rows)
+def assert_no_step_that_cannot_scale(*plans: str) -> None:
+    for plan in plans:
+        names = set(_STEP.findall(plan))
+        assert names.isdisjoint({*ALL_PAIRS_JOINS, ROW_BY_ROW_PYTHON})
+        assert "Window" not in names or "SinglePartition" not in plan

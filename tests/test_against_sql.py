@@ -36,7 +36,7 @@ from offerloom.streaming import (
     serving_sql,
 )
 from tests.comparison import assert_matches_sql
-from tests.query_plans import assert_no_step_that_cannot_scale
+from tests.query_plans import assert_no_step_that_cannot_scale, plan_text
 
 JOBS = [
     (registrations.parse_registrations, registrations_sql.VALID_REGISTRATIONS),
@@ -103,9 +103,9 @@ every_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for
 
 
 @every_job
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
+def test_on_the_sample_tables(spark, sample_dir, written_plans, job, sql):
     result = job(spark, sample_dir)
-    assert_no_step_that_cannot_scale(result)
+    assert_no_step_that_cannot_scale(plan_text(result), *written_plans)
     assert_matches_sql(result, sample_dir, sql)
 
 

@@ -41,6 +41,10 @@ def test_train_publish_serve_and_look_up(spark, run, export, awkward_dir, tmp_pa
     assert f"|{offers} " in run("sql", "SELECT count(*) FROM offers", stores=stores)
     assert '{"user_id":3,"predicted_cost":' in run("get", "3", stores=stores)
 
+    row, texts = json.dumps(samples.PLAIN_ATTRIBUTES), f"{awkward_dir}/offer_texts.parquet"
+    stages = run("describe", "--stages", model=models, texts=texts, row=row)
+    assert stages.index("platform_index") < stages.index("scaled_features") < stages.index("GBT")
+
 
 def test_a_restart_can_switch_the_model_and_fill_gaps(spark, run, awkward_dir, tmp_path):
     newer = samples.add_model(tmp_path / "newer", seed=1)

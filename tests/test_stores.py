@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import UTC
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from offerloom.operators import cache_entries
 from offerloom.operators.reshaping import literal_rows
 from offerloom.plans import storing, storing_sql, upkeep, upkeep_sql
 from offerloom.schema import CACHE_ENTRY, MESSAGE_ID, PENDING_OFFER, PREDICTIONS, STORED_OFFER
-from offerloom.sources.topics import logged_topic
-from offerloom.stores.external import JdbcOfferTable, KeyValueCache, with_external_stores
+from offerloom.session import CHANGES_PER_COMPACTION
+from offerloom.sources.topics import FolderTopic, logged_topic
+from offerloom.stores.external import JdbcOfferTable, KeyValueCache, open_external_stores
 from offerloom.stores.folder import Folder
 from offerloom.stores.offers import OFFER_ROW, REJECTED_OFFER, OfferStores
 from offerloom.stores.tables import AppendTable, KeyedTable, SnapshotTable
@@ -40,6 +42,45 @@ def pending(spark, *offers):
     return literal_rows(spark, rows, PENDING_OFFER)
 
 
+@pytest.fixture
+def opened(monkeypatch):
+    """The paths that tables have been read from."""
+    paths, read_paths = [], AppendTable.read_paths
+
+    def recording(table, wanted):
+        paths.extend(wanted)
+        return read_paths(table, wanted)
+
+    monkeypatch.setattr(AppendTable, "read_paths", recording)
+    return paths
+
+
+def recording_client(folder: Path):
+    """A client that keeps each request to set keys as a file, and answers from those files."""
+    folder.mkdir()
+
+    class RecordingClient:
+        @staticmethod
+        def requests():
+            return [json.loads(file.read_text()) for file in sorted(folder.glob("*.json"))]
+
+        def transaction(self, attempt, *watched):
+            attempt(self)
+
+        def mget(self, keys):
+            held = {key: value for request in self.requests() for key, value in request.items()}
+            return [held.get(key) for key in keys]
+
+        def mset(self, entries):
+            draft = folder / f"{time.time_ns()}-{uuid.uuid4().hex}"
+            draft.write_text(json.dumps(entries))
+            draft.rename(draft.with_suffix(".json"))
+
+        multi = close = staticmethod(lambda: None)
+
+    return RecordingClient
+
+
 def test_publishing_never_replaces_an_entry(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.write_note("note", "first ★")
@@ -98,6 +139,45 @@ def test_the_greatest_version_wins_across_writes_and_compactions(spark, tmp_path
     assert {key: row["text"] for key, row in by_key(table.read(), "id").items()} == expected
 
 
+def test_an_old_keyed_table_lists_and_opens_as_little_as_a_young_one(
+    spark, configure, tmp_path, opened
+):
+    configure({CHANGES_PER_COMPACTION: "2"})
+    table, reads = KeyedTable(spark, tmp_path, NUMBERS, ["id"]), []
+    for number in range(7):
+        table.write(spark.range(number, number + 1).withColumn("version", F.lit([0])), str(number))
+        opened.clear()
+        table.read()
+        reads.append(len(opened))
+    assert reads == [1, 1, 2, 1, 2, 1, 2] and ids(table.read()) == list(range(7))
+    assert Folder(spark, tmp_path / "changes").names() == ["4", "5", "6"]
+    assert not table.write(spark.range(9), "0")
+
+
+def test_a_batch_opens_only_the_writes_that_its_numbers_overlap(spark, tmp_path, opened):
+    stores = replace(OfferStores.in_folder(spark, tmp_path, rejects=REJECTED_OFFER), cache=None)
+
+    def store(write_id, *numbers):
+        opened.clear()
+        offers = [samples.offer(1, offer_seq=number) for number in numbers]
+        stores.write_pending(pending(spark, *offers), write_id)
+        return [Path(path).name for path in opened]
+
+    assert store("a", -5, 2) == store("b_1", 3, 5) == store("c", 8, 9) == []
+    assert store("d", 4, 5) == ["b_1"]
+    assert sorted(by_key(stores.table.read(), "offer_seq")) == [-5, 2, 3, 4, 5, 8, 9]
+
+
+def test_publishing_opens_only_the_last_write_and_raises_the_offsets(spark, tmp_path, opened):
+    topic = FolderTopic(str(tmp_path))
+    for key, rows in enumerate((2, 0, 0, 3, 1)):
+        opened.clear()
+        topic.publish(spark.range(rows).select(F.lit(str(key)).alias("msg_key")))
+    assert [Path(path).parent for path in opened] == [tmp_path]
+    by_offset = by_key(topic.table(spark).read(), "msg_offset")
+    assert [by_offset[offset]["msg_key"] for offset in sorted(by_offset)] == list("003334")
+
+
 def test_an_empty_or_redelivered_batch_writes_nothing(spark, tmp_path):
     stores = OfferStores.in_folder(spark, tmp_path, rejects=REJECTED_OFFER)
     stores.write_pending(pending(spark), "empty")
@@ -113,7 +193,8 @@ def test_an_empty_or_redelivered_batch_writes_nothing(spark, tmp_path):
 
 def test_a_batch_that_failed_between_the_stores_is_completed(spark, tmp_path):
     class Unreachable:
-        read_added = staticmethod(lambda: stores.table.read_added())
+        def __getattr__(self, name):
+            return getattr(stores.table, name)
 
         def write(self, rows, write_id):
             raise ConnectionError
@@ -211,16 +292,17 @@ def test_only_complete_numeric_entries_are_readable(spark):
     assert by_key(decoded.where("readable"), "cache_key").keys() == {"0", "1"}
 
 
-def test_an_external_cache_gets_the_same_entries_from_the_executors(spark, awkward_dir, tmp_path):
-    requests = tmp_path / "requests"
-    requests.mkdir()
+def test_an_entry_is_readable_at_any_time_that_a_timestamp_holds(spark):
+    times = [1_741_471_200_000, -70_000_000_000, 2**63 // 10**6, 2**63 // 10**6 + 1]
+    values = [json.dumps(samples.offer(1, inserted_datetime=seconds)) for seconds in times]
+    rows = [{"cache_key": str(n), "cache_value": value} for n, value in enumerate(values)]
+    decoded = cache_entries.decode_entries(literal_rows(spark, rows, CACHE_ENTRY))
+    read = decoded.orderBy("cache_key").select("readable", F.unix_seconds("inserted_at")).collect()
+    assert read == [*[(True, seconds) for seconds in times[:3]], (False, None)]
 
-    class RecordingClient:
-        def mset(self, entries):
-            Path(requests, uuid.uuid4().hex).write_text(json.dumps(entries))
 
-        def close(self):
-            pass
+def test_an_external_cache_gets_the_same_entries_from_the_executors(spark, awkward_dir, tmp_path):
+    client = recording_client(tmp_path / "requests")
 
     def serve_into(stores, name):
         state = str(tmp_path / name)
@@ -228,12 +310,13 @@ def test_an_external_cache_gets_the_same_entries_from_the_executors(spark, awkwa
 
     stores = OfferStores.in_folder(spark, tmp_path / "stores")
     serve_into(stores, "to-folder")
-    serve_into(replace(stores, cache=KeyValueCache(RecordingClient, 5)), "to-client")
+    external = KeyValueCache(Folder(spark, tmp_path / "receipts"), client, 5)
+    serve_into(replace(stores, cache=external), "to-client")
 
     def without_time(value):
         return json.loads(value) | {"inserted_datetime": None}
 
-    sent = [json.loads(request.read_text()) for request in requests.iterdir()]
+    sent = [{k: v for k, v in request.items() if k.isdigit()} for request in client.requests()]
     assert max(map(len, sent)) == 5
     received = [(key, without_time(value)) for part in sent for key, value in part.items()]
     assert sorted(received) == sorted(
@@ -241,13 +324,51 @@ def test_an_external_cache_gets_the_same_entries_from_the_executors(spark, awkwa
     )
 
 
-def test_a_database_table_gets_narrow_rows_and_a_collapsing_engine(spark, tmp_path):
+def test_an_older_offer_in_a_later_batch_leaves_the_external_cache_alone(spark, tmp_path):
+    client = recording_client(tmp_path / "requests")
+    cache = KeyValueCache(Folder(spark, tmp_path / "receipts"), client)
+
+    def send(write_id, cost, *version):
+        offer = samples.offer(1, cost, inserted_at=samples.START, version=list(version))
+        rows = literal_rows(spark, [offer], STORED_OFFER | {"version": "array<bigint>"})
+        return cache.write(rows, write_id), json.loads(*client().mget(["1"]))["predicted_cost"]
+
+    assert send("first", 2.0, 10, 0) == (True, 2.0)
+    assert send("older", 1.0, 9, 99) == (True, 2.0)
+    assert send("newer", 3.0, 10, 1) == (True, 3.0)
+    assert send("first", 4.0, 11, 0) == (False, 3.0)
+
+
+def test_a_finished_write_is_not_sent_to_the_database_again(spark, tmp_path):
+    attempts = []
+
+    class FailsOnce(JdbcOfferTable):
+        def _send(self, rows):
+            attempts.append(rows)
+            if len(attempts) == 1:
+                raise ConnectionError
+
+    table = FailsOnce(Folder(spark, tmp_path), "jdbc:postgresql://db.invalid/shop", "offers")
+    with pytest.raises(ConnectionError):
+        table.write(spark.range(1), "batch")
+    assert [table.write(spark.range(1), "batch") for _ in range(2)] == [True, False]
+    assert len(attempts) == 2
+
+
+def test_a_database_table_is_created_up_front_with_narrow_types(spark, tmp_path, monkeypatch):
+    created = []
+    monkeypatch.setattr(JdbcOfferTable, "create", lambda it, _: created.append(it.definition()))
     folder_stores = OfferStores.in_folder(spark, tmp_path)
-    stores = with_external_stores(folder_stores, table_url="jdbc:clickhouse://db.invalid/shop")
+    stores = open_external_stores(folder_stores, table_url="jdbc:clickhouse://db.invalid/shop")
     assert stores.cache is folder_stores.cache
     assert stores.table.write_options()["dbtable"] == "offers"
-    assert "ReplacingMergeTree" in stores.table.write_options()["createTableOptions"]
-    other = JdbcOfferTable("jdbc:postgresql://db.invalid/shop", "sold", {"batchsize": "7"})
+    assert "user_id UInt32" in created[0] and "ReplacingMergeTree" in created[0]
+
+    url = "jdbc:postgresql://db.invalid/shop"
+    other = JdbcOfferTable(Folder(spark, tmp_path), url, "sold", {"batchsize": "7"})
+    with duckdb.connect() as database:
+        database.execute(f"{other.definition()}; {other.definition()}")
+        assert database.table("sold").types[:2] == ["BIGINT", "FLOAT"]
     assert other.write_options() == {"url": other.url, "dbtable": "sold", "batchsize": "7"}
 
     offers = literal_rows(spark, [], OFFER_ROW | {"predicted_cost": "double"})

@@ -21,7 +21,7 @@ from offerloom.operators.reshaping import literal_rows
 from offerloom.plans.preparation import training_set
 from offerloom.plans.training import trained_model_path
 from offerloom.schema import LABEL_COLUMNS, LOG_ORDER, MESSAGE, MESSAGE_ID, PREDICTIONS, predicted
-from offerloom.session import BATCH_BYTES_PER_CORE
+from offerloom.session import BATCH_BYTES_PER_CORE, CHANGES_PER_COMPACTION
 from offerloom.sources import topics
 from offerloom.sources.tables import read_log
 from offerloom.sources.topics import FolderTopic, KafkaTopic, logged_topic
@@ -34,11 +34,13 @@ from offerloom.streaming import (
     monitors,
     monitors_sql,
     operations,
+    runner,
     serving,
     serving_sql,
 )
 from offerloom.streaming.backlog import limited_stream
 from tests.comparison import assert_matches_sql, assert_same_rows, by_key, records
+from tests.query_plans import steps
 from tests.samples import add_rows, at, envelope, message
 
 LOG = "registration_log"
@@ -56,6 +58,15 @@ RESUMABLE = [
 ]
 
 
+def tables_without(source, all_tables, tmp_path):
+    data_dir = tmp_path / "data"
+    data_dir.mkdir()
+    for table in Path(all_tables).iterdir():
+        if table.stem != source:
+            (data_dir / table.name).symlink_to(table)
+    return str(data_dir)
+
+
 def batch_offers(spark, data_dir, model_path, data_type):
     registrations = valid_registrations(read_log(spark, data_dir)).where("user_id >= 0")
     predictions = [F.col(name).cast(data_type) for name in PREDICTIONS]
@@ -67,11 +78,7 @@ def batch_offers(spark, data_dir, model_path, data_type):
     ("job", "source", "sql"), RESUMABLE, ids=[job.__name__ for job, *_ in RESUMABLE]
 )
 def test_input_in_any_order_over_several_runs(spark, awkward_dir, tmp_path, job, source, sql):
-    data_dir, work_dir = tmp_path / "data", str(tmp_path / "work")
-    data_dir.mkdir()
-    for table in Path(awkward_dir).iterdir():
-        if table.stem != source:
-            (data_dir / table.name).symlink_to(table)
+    data_dir, work_dir = tables_without(source, awkward_dir, tmp_path), str(tmp_path / "work")
     rows = pq.read_table(f"{awkward_dir}/{source}.parquet").to_pylist()
     random.Random(8).shuffle(rows)
     for delivery in (rows[:60], rows[60:]):
@@ -131,14 +138,52 @@ def test_a_large_backlog_keeps_offset_order_whatever_its_files_hold(spark, confi
     assert len(batches) == 8 and batches == sorted(batches)
 
 
-def test_running_totals_are_compacted_along_the_way(
-    spark, configure, awkward_dir, tmp_path, monkeypatch
-):
-    configure({BATCH_BYTES_PER_CORE: "1"})
-    monkeypatch.setattr(monitors, "BATCHES_PER_COMPACTION", 2)
+def test_running_totals_are_compacted_along_the_way(spark, configure, awkward_dir, tmp_path):
+    configure({BATCH_BYTES_PER_CORE: "1", CHANGES_PER_COMPACTION: "2"})
     totals = monitors.stream_hourly_registrations(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(totals, awkward_dir, monitors_sql.HOURLY_REGISTRATIONS)
     assert all("/snapshots/" in path for path in totals.inputFiles())
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint/offsets/0").read_text()
+
+
+def test_a_stream_that_starts_small_is_not_held_to_few_tasks(spark, sample_dir):
+    assert "Exchange" not in steps(logged_topic(sample_dir).stream(spark))
+    cores = spark.sparkContext.defaultParallelism
+    for rows, tasks, shared in ((10, 1, 1), (2_000 * cores, 1, cores), (10, 99, 99)):
+        batch = runner.shared_out(spark.range(rows, numPartitions=tasks), ["id"])
+        assert batch.rdd.getNumPartitions() == shared
+
+
+def test_a_cluster_keeps_the_default_state_partitions(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    messages = logged_topic(add_rows(tmp_path, LOG, [message(0, None)])).stream(spark)
+    runner.start_batches(messages, lambda *_: None, str(tmp_path / "state")).awaitTermination()
+    assert '"spark.sql.shuffle.partitions":"200"' in (tmp_path / "state/offsets/0").read_text()
+
+
+def test_serving_cuts_its_backlog_in_bounded_batches_without_a_shuffle(
+    spark, configure, awkward_dir, tmp_path, written_plans
+):
+    configure({BATCH_BYTES_PER_CORE: "1"})
+    limited_stream(spark, logged_topic(awkward_dir), 50, str(tmp_path))
+    assert len(written_plans) == 2
+    assert not any("Exchange" in plan or "Sort" in plan for plan in written_plans)
+
+
+def test_a_batch_revises_only_the_bursts_that_it_can_reach(spark, tmp_path):
+    def run(*arrivals):
+        rows = [message(0, None, minute, key=key) for key, minute in arrivals]
+        found = monitors.stream_registration_bursts(spark, add_rows(tmp_path, LOG, rows), work_dir)
+        changes = max(Path(work_dir, "table/changes").glob("*-*"))
+        bursts = sorted(found.select("msg_key", "messages").collect())
+        return bursts, spark.read.parquet(str(changes)).count()
+
+    work_dir = str(tmp_path / "work")
+    assert run(("a", 0), ("a", 30), ("a", 90), ("b", 60), ("b", 61)) == ([("a", 2), ("b", 2)], 3)
+    assert run(("a", 500)) == ([("a", 2), ("b", 2)], 1)
+    assert run(("a", 10), ("a", 60))[0] == [("a", 5), ("b", 2)]
 
 
 def test_a_backlog_of_files_is_cut_to_the_size_of_the_cluster(
@@ -215,6 +260,26 @@ def test_a_rollout_scores_each_message_once_with_the_model_of_its_time(spark, aw
         assert_same_rows(served.drop("model_name"), expected.drop("arrived_at"))
 
 
+def test_a_resumed_rollout_serves_new_messages_once(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(operations, "trained_model_path", lambda *_: awkward_dir)
+    data_dir, work_dir = tables_without(LOG, awkward_dir, tmp_path), tmp_path / "work"
+
+    def run(**minutes):
+        rows = [message(ord(user), envelope(ord(user)), at) for user, at in minutes.items()]
+        table = operations.stream_model_rollout(spark, add_rows(data_dir, LOG, rows), str(work_dir))
+        return sorted((chr(row["user_id"]), row["model_name"]) for row in table.collect())
+
+    switch = 14 * 24 * 60
+    first = run(a=0, b=switch)
+    assert first == [("a", "deployed"), ("b", "retrained")]
+    # An earlier arrival that turns up later does not move the switch.
+    later = run(c=-600, d=switch - 1, e=switch + 1)
+    assert later == [*first, ("c", "deployed"), ("d", "deployed"), ("e", "retrained")]
+    assert all("msg_value" not in pq.read_schema(it).names for it in work_dir.rglob("*.parquet"))
+    with pytest.raises(ValueError, match="already switches"):
+        operations.stream_model_rollout(spark, data_dir, str(work_dir), at(5))
+
+
 def test_a_batch_that_straddles_a_switch_uses_both_models(spark, awkward_dir, tmp_path):
     arrivals = enumerate((9, 10, 8))
     add_rows(tmp_path, LOG, [message(n, envelope(n), minute) for n, minute in arrivals])
@@ -242,6 +307,33 @@ def test_progress_accounts_for_the_whole_backlog(spark, awkward_dir):
     assert backlog == 0
 
 
+def test_later_messages_are_no_backlog_of_earlier_batches(spark, awkward_dir, tmp_path):
+    data_dir = tables_without(LOG, awkward_dir, tmp_path)
+    for offsets in (range(2), range(2, 6)):
+        add_rows(data_dir, LOG, [message(offset, None) for offset in offsets])
+        report = operations.stream_progress_report(spark, data_dir, str(tmp_path / "work"), 2)
+    assert [row["backlog"] for row in report.orderBy("batch_no").collect()] == [0, 2, 0]
+
+
+def test_filling_gaps_quarantines_for_the_id_and_not_for_a_gap(spark):
+    values = [envelope("guest", platform=None), b'{"payload":{}}', b"{", envelope(1, platform=None)]
+    messages = literal_rows(spark, [message(*sent) for sent in enumerate(values)], MESSAGE)
+    admitted = serving.admit_messages(messages, {"is_organic": 0, "child_age": 9})
+    assert admitted.orderBy("msg_offset").select("reason", "field_name").collect() == [
+        ("bad_field", "user_id"),
+        ("missing_field", "user_id"),
+        ("bad_envelope", None),
+        (None, None),
+    ]
+
+
+def test_a_sender_cannot_end_the_parsers_own_wrapping(spark):
+    # A forgery made up for the test.
+    forged = message(0, envelope(1) + b',{"_end_marker":""}]} junk')
+    admitted = serving.admit_messages(literal_rows(spark, [forged], MESSAGE))
+    assert admitted.first()["reason"] == "bad_envelope"
+
+
 def test_endpoints_come_from_the_session(spark, configure, awkward_dir, tmp_path):
     add_rows(tmp_path, LOG, [message(0, envelope(1)), message(1, envelope(2)), message(2, b"{")])
     configure({"spark.offerloom.topic": logged_topic(tmp_path).path})
