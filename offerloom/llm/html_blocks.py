@@ -67,6 +67,11 @@ class Block:
     link_tags: int = 0
     children: list[Block] = field(default_factory=list)
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters outside of links."""
+        return self.chars - self.link_chars
+
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in document order; the first is the body."""

@@ -5,7 +5,7 @@ The node whose children's densities have the largest sum is the core of the arti
 density on the path from there up to the body is the threshold for further parts of it.
 
 Density cannot tell an article from other running text, such as a notice or a reader's comment. So
-whatever the markup itself names as page furniture is left out before anything is measured.
+whatever the markup itself names as page furniture is measured, but never summed or chosen.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ def extract_main_texts(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    nodes = _without_furniture(read_blocks(html))
-    for node in reversed(nodes[1:]):
-        _add_to_parent(node)
+    blocks = read_blocks(html)
+    for block in reversed(blocks[1:]):
+        _add_to_parent(block)
+    nodes = _without_furniture(blocks)
     chosen, kept = _select(nodes), set()
     for node in nodes:
         if (node in chosen or node.parent in kept) and not _is_menu(node):
@@ -53,7 +54,7 @@ def composite_density(node: Block, body: Block) -> float:
     if not node.chars:
         return 0.0
     tags, links, linked = max(node.tags, 1), max(node.link_tags, 1), max(node.link_chars, 1)
-    own_links = node.chars / max(node.chars - node.link_chars, 1) * linked
+    own_links = node.chars / max(node.plain_chars, 1) * linked
     usual_links = body.link_chars / body.chars * node.chars
     base = math.log(own_links + usual_links + math.e)
     return node.chars / tags * math.log(node.chars / linked * tags / links, base)
@@ -76,6 +77,7 @@ def _select(nodes: list[Block]) -> set[Block]:
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
+    # Where the page marks the extent of the core's article, its light parts belong to it too.
     if article := next((node for node in path if node.tag in ("article", "main")), None):
         return {article}
 
@@ -93,22 +95,20 @@ def _select(nodes: list[Block]) -> set[Block]:
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
-    """The blocks outside of furniture.
+    """The blocks outside of furniture, each entered as a child of its parent.
 
     An article's own header with its headline is no furniture. Nor is a wrapper around the
     headline and most of the page's text, whatever it is called.
     """
-    plain = {block: block.chars - block.link_chars for block in blocks}
     headlined = {block for block in blocks if block.tag in ("h1", "main")}
     for block in reversed(blocks[1:]):
-        plain[block.parent] += plain[block]
         if block in headlined:
             headlined.add(block.parent)
 
     def belongs(block: Block) -> bool:
         if block.tag == "header":
             return block in headlined and block.parent.tag in ("article", "main")
-        wraps_page = block in headlined and 2 * plain[block] > plain[blocks[0]]
+        wraps_page = block in headlined and 2 * block.plain_chars > blocks[0].plain_chars
         return wraps_page or not block.furniture
 
     kept = {blocks[0]: None}
