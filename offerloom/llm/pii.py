@@ -8,7 +8,7 @@ starts, so that a very long run costs linear time and no stack.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,8 @@ class Recognizer:
 
     A match of ``pattern`` that ``confirms`` accepts starts at ``score``. One of the ``cues`` near
     it raises the score and one of the ``doubts`` lowers it; both are patterns for lower-case
-    words. Texts without a digit are searched only if ``has_digits`` is off.
+    words. Texts without a digit are searched only if ``has_digits`` is off. A ``fallback`` kind is
+    left out where a span before it covers the same text.
     """
 
     kind: str
@@ -60,6 +61,7 @@ class Recognizer:
     cues: str
     doubts: str
     has_digits: bool = True
+    fallback: bool = False
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -96,11 +98,6 @@ def _is_ip(value: Column) -> Column:
     return F.forall(F.split(value, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
-def _is_local_phone(value: Column) -> Column:
-    shaped_like_ip = value.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")
-    return F.length(_digits(value)).between(9, 12) & ~shaped_like_ip
-
-
 def _is_issued_ssn(value: Column) -> Column:
     return ~value.rlike("^(000|666|9)|-00-|-0000$")
 
@@ -113,71 +110,86 @@ def _iban_pattern() -> str:
     return rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(formats)})\b"
 
 
-# These kinds score high enough to be reported in any context.
-SURE_KINDS = (
-    Recognizer(
-        "email",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        confirms=F.isnotnull,
-        score=0.8,
-        cues="e-?mail|mailto|contact|kontakt|courriel|correo",
-        doubts="git|ssh|scp",
-        has_digits=False,
-    ),
-    Recognizer(
-        "ip",
-        r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
-        confirms=_is_ip,
-        score=0.6,
-        cues="ip|ipv4|address|adresse|host|client|server|login",
-        doubts="version|release|build|section",
-    ),
-    Recognizer(
-        "card",
-        r"[0-9](?:[ -]?[0-9]){13,}+",
-        confirms=_is_card,
-        score=0.7,
-        cues="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
-        doubts="order|tracking|serial|imei|isbn",
-    ),
-    Recognizer(
-        "phone",
-        r"\+[0-9][ ().0-9-]+[0-9]",
-        confirms=lambda value: F.length(_digits(value)).between(10, 15),
-        score=0.6,
-        cues="call|tel|phone|mobile|fax|telefon|téléphone|teléfono",
-        doubts="balance|offset|total",
-    ),
+EMAIL = Recognizer(
+    "email",
+    r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    confirms=F.isnotnull,
+    score=0.8,
+    cues="e-?mail|mailto|contact|kontakt|courriel|correo",
+    doubts="git|ssh|scp",
+    has_digits=False,
+)
+IP = Recognizer(
+    "ip",
+    r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
+    confirms=_is_ip,
+    score=0.6,
+    cues="ip|ipv4|address|adresse|host|client|server|login",
+    doubts="version|release|build|section",
+)
+CARD = Recognizer(
+    "card",
+    r"[0-9](?:[ -]?[0-9]){13,}+",
+    confirms=_is_card,
+    score=0.7,
+    cues="card|credit|debit|visa|mastercard|amex|kreditkarte|carte|tarjeta",
+    doubts="order|tracking|serial|imei|isbn",
+)
+PHONE = Recognizer(
+    "phone",
+    r"\+[0-9][ ().0-9-]+[0-9]",
+    confirms=lambda value: F.length(_digits(value)).between(10, 15),
+    score=0.6,
+    cues="call|tel|phone|mobile|fax|telefon|téléphone|teléfono",
+    doubts="balance|offset|total|order|invoice",
 )
-RECOGNIZERS = (
-    *SURE_KINDS,
-    Recognizer(
-        "iban",
-        _iban_pattern(),
-        confirms=passes_mod_97,
-        score=0.8,
-        cues="iban|account|bank|konto|compte|cuenta",
-        doubts="tracking|serial",
-    ),
-    # The remaining kinds look like many other numbers, and count only next to a cue.
-    Recognizer(
-        "ssn",
-        r"(?=[0-9])(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        confirms=_is_issued_ssn,
-        score=0.25,
-        cues="ssn|social security",
-        doubts="order|part|invoice",
-    ),
-    Recognizer(
-        "local_phone",
-        r"(?=[0-9(])(?<![\w+(.-])(?<![0-9)][ )])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}(?!\w)",
-        confirms=_is_local_phone,
-        score=0.25,
-        cues="call|tel|phone|mobile|fax|telefon|téléphone|teléfono",
-        doubts="order|invoice|isbn",
-    ),
+IBAN = Recognizer(
+    "iban",
+    _iban_pattern(),
+    confirms=passes_mod_97,
+    score=0.8,
+    cues="iban|account|bank|konto|compte|cuenta",
+    doubts="tracking|serial",
 )
 
+# A number right next to another makes one match with it above, which is then too long.
+ADJOINED_CARD = replace(
+    CARD,
+    kind="adjoined_card",
+    pattern=r"[2-6](?<![\w.-].)[0-9]{3}(-?)[0-9]{4}\1[0-9]{4}\1[0-9]{3,4}(?![\w-])",
+    score=0.5,
+    fallback=True,
+)
+ADJOINED_PHONE = replace(
+    PHONE,
+    kind="adjoined_phone",
+    pattern=r"\+[1-9](?:[ ().-]{0,2}+[0-9]){9,14}?(?![.-]?[0-9])",
+    score=0.5,
+    fallback=True,
+)
+
+# These look like many other numbers, and count only next to a cue.
+SSN = Recognizer(
+    "ssn",
+    r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
+    confirms=_is_issued_ssn,
+    score=0.25,
+    cues="ssn|social security",
+    doubts="order|part|invoice",
+)
+LOCAL_PHONE = replace(
+    PHONE,
+    kind="local_phone",
+    pattern=r"(?=[0-9(])(?<![\w.-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,8}){1,4}(?!\w)",
+    confirms=lambda value: F.length(_digits(value)).between(9, 12),
+    score=0.25,
+    fallback=True,
+)
+
+# The sure kinds score high enough to be reported in any context.
+SURE_KINDS = (EMAIL, IP, CARD, PHONE)
+RECOGNIZERS = (*SURE_KINDS, IBAN, ADJOINED_CARD, ADJOINED_PHONE, SSN, LOCAL_PHONE)
+
 
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
@@ -229,8 +241,23 @@ def _spans(
         ]
         return F.flatten(F.array_compact(F.array(*kinds)))
 
+    def without_covered(spans: Column) -> Column:
+        fallbacks = [one.kind for one in recognizers if one.fallback]
+
+        def if_needed(span: Column, covered: Column) -> Column:
+            return F.when(~span["kind"].isin(fallbacks) | (span["end"] > covered), span)
+
+        needed = F.array_compact(F.zip_with(spans, _covered_before(spans), if_needed))
+        return F.when(F.size(spans) > 1, needed).otherwise(spans)
+
     proposed = evaluate_once(text.rlike("[0-9]"), of_all_kinds)
-    return F.sort_array(F.filter(proposed, lambda span: span["score"] >= min_score))
+    accepted = F.sort_array(F.filter(proposed, lambda span: span["score"] >= min_score))
+    return evaluate_once(accepted, without_covered)
+
+
+def _covered_before(spans: Column) -> Column:
+    """How far the spans before each one reach, followed by how far all of them do."""
+    return F.array_prepend(_running(spans["end"], lambda far, end: F.greatest(far, end)), 0)
 
 
 def _proposals(
@@ -277,15 +304,14 @@ def _tagged(text: Column, spans: Column) -> Column:
             return F.substring(data, start + 1, end - start).cast("string")
 
         def up_to(span: Column, at: Column) -> Column:
-            done = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), tag))
+            done, name = covered[at], F.upper(F.substring_index(span["kind"], "_", -1))
+            tagged = F.concat(between(done, span["start"]), F.lit("["), name, F.lit("]"))
+            return F.when(span["start"] >= done, tagged)
 
         rest = between(F.element_at(covered, -1), F.length(data))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    covered = _running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
-    both = F.struct(text.cast("binary").alias("data"), covered.alias("covered"))
+    both = F.struct(text.cast("binary").alias("data"), _covered_before(spans).alias("covered"))
     return evaluate_once(both, lambda it: rewritten(it["data"], it["covered"]))
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 from offerloom.llm import jobs, pii
 from tests.comparison import by_key
@@ -34,7 +35,7 @@ def test_the_report_on_the_sample(spark, larger_dir):
     for doc in sample_rows(larger_dir, "documents"):
         spans, row = brute_force.personal_data(doc["text"]), report[doc["doc_id"]]
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert row["spans"] == listed
+        assert re.sub(",?adjoined_[^,]*", "", row["spans"]).strip(",") == listed
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind in brute_force.PERSONAL_DATA)
 
@@ -44,7 +45,8 @@ def test_random_fragments_match_as_with_the_plain_patterns(spark):
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(25))) for _ in range(4000)]
     texts.append("a@b.c_d@e.f 1.2.3.4.5.6.7.8 999.1.2.3.4")
     for text, spans in zip(texts, spans_of(spark, texts)):
-        assert [span[:3] for span in spans] == brute_force.personal_data(text), text
+        sure = [span[:3] for span in spans if span[0] in brute_force.PERSONAL_DATA]
+        assert sure == brute_force.personal_data(text), text
 
 
 def test_checksums_confirm_and_nearby_words_adjust(spark):
@@ -63,6 +65,7 @@ def test_checksums_confirm_and_nearby_words_adjust(spark):
         "call (202) 555-0143.": [("local_phone", 0.55)],
         "call +1 (202) 555-0143": [("phone", 0.9)],
         "(202) 555-0143": [],
+        "+1 202 555-0143 4111111111111111": [("adjoined_phone", 0.5), ("adjoined_card", 0.5)],
     }
     found = [[(kind, score) for kind, _, _, score in spans] for spans in spans_of(spark, [*cases])]
     assert dict(zip(cases, found)) == cases
@@ -79,6 +82,7 @@ def test_redaction_merges_overlaps_and_leaves_all_else_alone(spark):
     changed = {
         "\U0001f600 a@b.cd é 10.0.0.1": "\U0001f600 [EMAIL] é [IP]",
         "me@10.0.0.1.example, +10.20.30.40 5550 x": "[EMAIL], [PHONE] x",
+        "+1 (202) 555-0143 10.0.0.12 4111111111111111.": "[PHONE] [IP] [CARD].",
         "é 1.2.3.4," * 600: "é [IP]," * 600,
     }
     docs = with_clashing_columns(documents(spark, [*odd_documents(), *enumerate(changed, 10)]))
