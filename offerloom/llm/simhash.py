@@ -38,6 +38,8 @@ _COVERING_RADIUS = 1
 # The broadcast table of all ways to flip this many bits has 679,121 rows.
 _LONGEST_REACH = 4
 _REPLICAS_PER_TASK = 4_000_000
+# Beyond this, tasks grow instead. They only stream the replicas past their few residents.
+_MOST_TASKS = 50_000
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -75,7 +77,8 @@ def close_pairs(
     if not _COVERING_RADIUS <= reach <= _LONGEST_REACH:
         raise ValueError("max_distance must be 0 to 3, or up to 6 with meet_halfway")
     replicas = fingerprints.count() * sum(math.comb(_BITS, n) for n in range(reach + 1)) / _BITS
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(replicas / _REPLICAS_PER_TASK))
+    tasks = min(math.ceil(replicas / _REPLICAS_PER_TASK), _MOST_TASKS)
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
 
     own, syndrome = F.col("fingerprint"), F.col("syndrome")
     homeward = F.when(syndrome > 0, F.expr("shiftleft(1L, syndrome)")).otherwise(0)

@@ -166,16 +166,17 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text("text").alias("text"))
     texts = texts.withColumn("digest", F.xxhash64("text"))
     marks = labels.groupBy("doc_id").agg(F.avg(F.col("toxic").cast("int")).alias("toxic")).dropna()
-    chosen = (
+    labelled = materialize(
         texts.select("doc_id", "digest")
         .distinct()
         .join(marks, "doc_id")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).alias("toxic"))
-        .orderBy("digest")
-        .limit(limit)
     )
-    chosen = F.broadcast(materialize(chosen))
+    # Hashes are even, so the smallest lie in a known range, and only that is sorted in one place.
+    share = (2 * limit + 100) / max(labelled.count(), 1)
+    smallest = labelled.where(F.col("digest") / 2.0**64 + 0.5 <= share).orderBy("digest")
+    chosen = F.broadcast(smallest.limit(limit))
     return texts.join(chosen, ["digest", "doc_id"]).dropDuplicates(["digest"])
 
 
