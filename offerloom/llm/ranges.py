@@ -17,9 +17,13 @@ MAX_RANGES = 32_768
 _SAMPLES_PER_RANGE = 32
 
 
-def sort_position(key: str) -> Column:
-    """An integer id as a key for ranges, in which null comes last."""
-    return F.coalesce(F.col(key).cast("bigint"), F.lit(2**63 - 1))
+def sort_key(row_id: str, digest: Column) -> Column:
+    """Hex digits that sort like the integer ``row_id``, null last, and then like a hex ``digest``.
+
+    With the digest, ranges can also divide the rows of one id.
+    """
+    unsigned = F.col(row_id).cast("bigint").bitwiseXOR(-(2**63))
+    return F.concat(F.coalesce(F.lpad(F.hex(unsigned), 17, "0"), F.lit("F" * 17)), digest)
 
 
 def range_bounds(
@@ -28,8 +32,8 @@ def range_bounds(
     weight: str,
     range_weight: int = RANGE_BYTES,
     max_ranges: int = MAX_RANGES,
-) -> list[int]:
-    """The ascending values of the integer ``key`` at which a new range starts.
+) -> list[str]:
+    """The ascending values of a ``sort_key`` at which a new range starts.
 
     Ranges weigh about ``range_weight``, or more if there would be over ``max_ranges``. The bounds
     are quantiles of a few keys per range, each drawn by its hash in proportion to its weight.
@@ -41,18 +45,23 @@ def range_bounds(
         return []
     draw = F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53
     drawn = rows.where(draw < F.col(weight) * (ranges * _SAMPLES_PER_RANGE / total))
-    keys = sorted(drawn.select(key).dropna().distinct().toArrow()[key].to_pylist())
+    keys = sorted(drawn.select(key).distinct().toArrow()[key].to_pylist())
     return sorted({keys[len(keys) * step // ranges] for step in range(1, ranges)} if keys else ())
 
 
-def range_number(key: Column, bounds: Sequence[int]) -> Column:
+def range_number(key: Column, bounds: Sequence[str]) -> Column:
     """How many of the ``bounds`` are at most ``key``, found by binary search."""
     if not bounds:
         return F.lit(0)
-    ascending = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    ascending = as_array(bounds)
     steps = F.lit([2**power for power in reversed(range(len(bounds).bit_length()))])
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(ascending, passed + step - 1) <= key, passed + step).otherwise(passed)
 
     return F.aggregate(steps, F.lit(0), advance)
+
+
+def as_array(bounds: Sequence[str]) -> Column:
+    """The bounds as a constant. One joined text spares a JVM call for each."""
+    return F.split(F.lit(",".join(bounds)), ",")

@@ -19,11 +19,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from offerloom.llm.ranges import RANGE_BYTES, range_bounds, range_number, sort_position
+from offerloom.llm.ranges import RANGE_BYTES, range_bounds, range_number, sort_key
 from offerloom.llm.texts import SLICE_BYTES
 from offerloom.llm.warc_records import Capture, digest, info_record, page_record, read_pages
 from offerloom.operators.keyed import lookup_join
@@ -35,6 +36,7 @@ UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "manifest"
 
 _HEADER_BYTES = 512
+_SHA1_DIGITS = 40
 _MANIFEST_ROW = pa.schema(
     {"file": pa.string(), "records": pa.int64(), "bytes": pa.int64(), "sha256": pa.string()}
 )
@@ -75,38 +77,34 @@ def write_archive(
         raise FileExistsError(f"{path} holds an archive already")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     records = pages.select(
-        sort_position("page_id").alias("position"),
+        sort_key("page_id", F.sha1(payload)).alias("key"),
         F.col("page_id").cast("bigint"),
-        F.unhex(F.sha1(payload)).alias("sha1"),
         F.make_valid_utf8("url").alias("url"),
         payload.alias("payload"),
     )
     size = (F.length("payload") + _HEADER_BYTES).alias("record_bytes")
-    listing = materialize(records.select("position", "page_id", "sha1", "url", size))
-    bounds = range_bounds(listing, "position", "record_bytes", shard_bytes)
+    listing = materialize(records.select("key", "page_id", "url", size))
+    bounds = range_bounds(listing, "key", "record_bytes", shard_bytes)
     large_enough = listing.where(F.col("record_bytes") >= min_revisit_bytes + _HEADER_BYTES)
 
-    # The notes travel with the records and sort next to them, which saves a join of the payloads.
-    same_page = ("shard", "position", "sha1")
+    # The notes travel with the records and sort just before them, which saves a join of payloads.
     ordered = (
         records.unionByName(_copy_notes(large_enough), allowMissingColumns=True)
-        .withColumn("shard", range_number(F.col("position"), bounds))
-        .repartitionById(len(bounds) + 1, "shard")
-        .withColumn("original", F.max("original").over(Window.partitionBy(*same_page)))
-        .where(F.col("payload").isNotNull())
-        .sortWithinPartitions(*same_page, "url")
+        .repartitionById(len(bounds) + 1, range_number(F.col("key"), bounds))
+        .sortWithinPartitions("key", F.isnull("original"), "url")
     )
     location = folder.address
 
-    def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        members = _placed(_members(rows, capture_date), capture_date, file_bytes)
+        shard = TaskContext.get().partitionId()
+        members = _placed(_members(rows, capture_date), shard, capture_date, file_bytes)
         for place, group in groupby(members, itemgetter(0)):
             entry = _write_file(location, place, map(itemgetter(1), group))
             yield pa.RecordBatch.from_pylist([entry], _MANIFEST_ROW)
 
     with folder.publishing(MANIFEST) as draft:
-        ordered.mapInArrow(write_shards, from_arrow_schema(_MANIFEST_ROW)).write.json(draft.path)
+        ordered.mapInArrow(write_shard, from_arrow_schema(_MANIFEST_ROW)).write.json(draft.path)
     return read_manifest(spark, path)
 
 
@@ -136,37 +134,42 @@ def read_archive(spark: SparkSession, path: str, with_payloads: bool = True) ->
 
 def _copy_notes(listing: DataFrame) -> DataFrame:
     """For each page whose payload occurs more than once, the ``original`` of that payload."""
-    first = F.min(F.struct("position", "page_id", "url")).alias("original")
+    listing = listing.withColumn("sha1", F.unhex(F.right("key", F.lit(_SHA1_DIGITS))))
+    first = F.min(F.struct("key", "page_id", "url")).alias("original")
     originals = listing.groupBy("sha1").agg(first, F.count("*").alias("copies")).where("copies > 1")
-    notes = lookup_join(listing.select("position", "sha1"), originals, ["sha1"], "inner")
-    return notes.drop("copies")
-
-
-def _members(rows: Iterable[dict], date: str) -> Iterator[tuple[int, bytes]]:
-    """The shard and the compressed record of each of the sorted rows."""
-    for _, copies in groupby(rows, itemgetter("position", "sha1")):
-        for repeat, row in enumerate(copies):
+    pages = listing.select("key", "sha1").distinct()
+    return lookup_join(pages, originals, ["sha1"], "inner", listing).select("key", "original")
+
+
+def _members(rows: Iterable[dict], date: str) -> Iterator[bytes]:
+    """The compressed record of each page among the sorted pages and notes."""
+    for key, same_page in groupby(rows, itemgetter("key")):
+        first, repeat = None, 0
+        for row in same_page:
+            if row["original"]:
+                first = row["original"]
+                continue
             capture = Capture(row["page_id"], row["url"], digest(row["payload"]), repeat)
-            first, original = row["original"], None
-            if first and (repeat or first["position"] != row["position"]):
+            original = None
+            if first and (repeat or first["key"] != key):
                 original = Capture(first["page_id"], first["url"], capture.payload_digest)
-            yield row["shard"], page_record(capture, row["payload"], original, date)
+            yield page_record(capture, row["payload"], original, date)
+            repeat += 1
 
 
 def _placed(
-    members: Iterable[tuple[int, bytes]], date: str, file_bytes: int
+    members: Iterable[bytes], shard: int, date: str, file_bytes: int
 ) -> Iterator[tuple[str, bytes]]:
     """Each record with the place of its file; every file opens with a record about itself."""
-    for shard, group in groupby(members, itemgetter(0)):
-        files, size, place = 0, 0, ""
-        for _, member in group:
-            if not files or size + len(member) > file_bytes:
-                place = f"{shard:05d}-{files:05d}"
-                opening = info_record(f"{place}/{digest(member)}", date)
-                files, size = files + 1, len(opening)
-                yield place, opening
-            size += len(member)
-            yield place, member
+    files, size, place = 0, 0, ""
+    for member in members:
+        if not files or size + len(member) > file_bytes:
+            place = f"{shard:05d}-{files:05d}"
+            opening = info_record(f"{place}/{digest(member)}", date)
+            files, size = files + 1, len(opening)
+            yield place, opening
+        size += len(member)
+        yield place, member
 
 
 def _write_file(location: str, place: str, members: Iterable[bytes]) -> dict[str, object]:
