@@ -95,7 +95,7 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     return evaluate_once(F.array(chunks(part), chunks(whole)), share)
 
 
-def fingerprint_documents(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def with_fingerprints(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """All rows and columns of ``docs``, with the ``fingerprint`` of each ``text``.
 
     Equal texts have equal fingerprints. A column of that name is replaced, repeated rows stay, no

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm import (
     decontamination,
+    fingerprints,
     html_text,
     packing,
     pii,
@@ -105,6 +106,12 @@ def archive_pages(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return warc.read_archive(spark, archive, with_payloads=False)
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chunk fingerprint, to measure later how much of it other texts contain."""
+    printed = fingerprints.with_fingerprints(read_documents(spark, data_dir))
+    return printed.select("doc_id", "fingerprint")
+
+
 def judge_page_urls(
     spark: SparkSession, data_dir: str, rules: Sequence[Rule] = URL_RULES
 ) -> DataFrame:

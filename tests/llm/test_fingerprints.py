@@ -7,13 +7,7 @@ from statistics import pstdev
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.llm.fingerprints import (
-    GEAR,
-    Chunking,
-    containment,
-    fingerprint,
-    fingerprint_documents,
-)
+from offerloom.llm.fingerprints import GEAR, Chunking, containment, fingerprint, with_fingerprints
 from offerloom.operators.reshaping import literal_rows
 from tests.llm.corpora import documents, in_any_order, odd_documents, prose, with_clashing_columns
 
@@ -66,11 +60,11 @@ def test_empty_texts_are_contained_only_in_each_other(spark):
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
-    printed = fingerprint_documents(docs.withColumn("fingerprint", F.lit(1)))
+    printed = with_fingerprints(docs.withColumn("fingerprint", F.lit(1)))
     assert printed.columns == [*docs.columns, "fingerprint"]
     expected = [(doc_id, Chunking().fingerprint(text or "")) for doc_id, text in odd_documents()]
     assert in_any_order(printed.select("doc_id", "fingerprint")) == in_any_order(expected)
-    assert fingerprint_documents(documents(spark, [])).collect() == []
+    assert with_fingerprints(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("sizes", [(0, 64, 256), (16, 48, 256), (16, 64, 70_000)])
