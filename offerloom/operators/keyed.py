@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.operators.reshaping import literal_rows
+from offerloom.operators.reshaping import literal_rows, total
 from offerloom.schema import typed
-from offerloom.session import HOT_KEY_ROWS, configured_limit, materialize
+from offerloom.session import BROADCAST_BYTES, HOT_KEY_ROWS, configured_limit, materialize
 
 # Any key beyond this many of the heaviest holds too small a share of the rows to need splitting.
 _MOST_HOT_KEYS = 10_000
@@ -94,6 +94,15 @@ def lookup_join(
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def sized_lookup_join(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` that leaves ``rows`` in place if ``table`` is measured to be small."""
+    table = materialize(table)
+    size = table.agg(total(F.octet_length(F.to_json(F.struct(*table.columns))))).first()[0]
+    if size <= configured_limit(rows.sparkSession, BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), list(key), "left")
+    return lookup_join(rows, table, key)
+
+
 def running_sum(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:

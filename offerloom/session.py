@@ -18,11 +18,11 @@ T = TypeVar("T")
 
 # The most rows of one key that a join or window leaves to a single task.
 HOT_KEY_ROWS = "spark.offerloom.hotKeyRows"
-# The largest vocabulary that is broadcast rather than shuffled.
+# The largest lookup table that is broadcast rather than shuffled.
 BROADCAST_BYTES = "spark.offerloom.broadcastBytes"
 # How much of a backlog of files one micro-batch takes for each core of the cluster.
 BATCH_BYTES_PER_CORE = "spark.offerloom.batchBytesPerCore"
-# The most memory that the categories of a trained model may take on the driver and each executor.
+# The most memory that the categories of a trained model may take in each process.
 MODEL_BYTES = "spark.offerloom.modelBytes"
 # How many upserts a keyed table, such as the cache, gathers before it folds them into a snapshot.
 CHANGES_PER_COMPACTION = "spark.offerloom.changesPerCompaction"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from offerloom.operators import keyed
 from offerloom.operators.reshaping import literal_rows
 from offerloom.schema import typed
-from offerloom.session import HOT_KEY_ROWS
+from offerloom.session import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.comparison import by_key
+from tests.query_plans import steps
 
 
 @pytest.fixture(params=["1000000", "20"], ids=["plain", "hot"])
@@ -50,6 +51,15 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, configure):
     assert largest_task(keyed.lookup_join(rows, lookup, ["key"])) < 2000
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [("1000", True), ("10", False)])
+def test_a_table_is_broadcast_only_within_its_measured_size(spark, configure, limit, broadcast):
+    configure({BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    doubles = spark.range(2).withColumn("twice", 2 * F.col("id"))
+    joined = keyed.sized_lookup_join(spark.range(3), doubles, ["id"])
+    assert ("BroadcastExchange" in steps(joined)) == broadcast
+    assert sorted(joined.collect()) == [(0, 0), (1, 2), (2, None)]
+
+
 def test_each_hot_key_gets_tasks_by_its_own_weight(spark, configure):
     configure({HOT_KEY_ROWS: "10000"})
     key = F.when(F.col("id") < 300_000, -1).when(F.col("id") < 345_000, -2).otherwise(F.col("id"))
