@@ -1,11 +1,15 @@
-"""A forgiving reader of HTML into a tree of blocks, as text extraction needs it."""
+"""A forgiving reader of HTML into a tree of blocks, as text extraction needs it.
+
+The standard library's parser takes quadratic time on unclosed markup and returns it as text. Here,
+as in browsers, whatever is left open runs to the end of the page.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -44,6 +48,23 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
     "tr": (("tr",), ("table",)),
 }
+_MARKUP = re.compile(
+    r"""
+      <!-- (?: -?> | .*? (?: --!?> | \Z ) )
+    | < (?P<end> /? ) (?P<tag> [a-zA-Z] [^\s/>]*+ )
+      (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+"? | '[^']*+'? )?+ )*+ ) >?
+    | < [!?/] [^>]*+ >?
+    """,
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# These elements hold no markup but their own end tag.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea")
+}
+# Eight digits are beyond every character already, and Python refuses very long numbers.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "tag-social" or "has-sidebar" describe an article rather than name a part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
@@ -75,10 +96,20 @@ class Block:
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in document order; the first is the body."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
-    return reader.blocks
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.add_text(html[at : markup.start()])
+        tag, at = (markup["tag"] or "").lower(), markup.end()
+        if markup["end"]:
+            builder.end(tag)
+        elif tag:
+            builder.start(tag, _attributes(markup["attributes"]))
+            if markup["attributes"][-2:] in ("/", " /", '"/', "'/"):
+                builder.end(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                at = _RAW_TEXT_ENDS[tag].search(html, at).start()
+    builder.add_text(html[at:])
+    return builder.finish()
 
 
 @dataclass(frozen=True)
@@ -86,46 +117,44 @@ class _OpenElement:
     tag: str
     block: Block
     unseen: bool = False
+    embedded: bool = False
     linked: bool = False
 
 
-class _BlockReader(HTMLParser):
+class _TreeBuilder:
     """Closes elements where browsers do, in constant time per tag at any depth."""
 
     def __init__(self) -> None:
-        super().__init__()
-        self.blocks = [Block("body")]
-        self._open = [_OpenElement("body", self.blocks[0])]
+        self._blocks = [Block("body")]
+        self._open = [_OpenElement("body", self._blocks[0])]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._run, self._parts, self._after_break = Block("#text"), [], False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID:
             self._void(tag)
         elif tag not in ("html", "head", "body"):
             self._close_implied(tag)
-            self._start(tag, {name: value or "" for name, value in attrs})
+            self._enter(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         depth = self._innermost(*(HEADINGS if tag in HEADINGS else (tag,)))
         inside_other_block = self._open[depth].block is not self._open[-1].block
         # A late end of plain formatting must not end the blocks that began within it.
         if tag in BLOCKS or tag == "a" or not inside_other_block:
             self._close_from(depth)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
+    def add_text(self, escaped: str) -> None:
+        if escaped and not self._open[-1].unseen:
+            data = unescape(_LONG_NUMBER.sub(r"&#\1", escaped))
             self._parts.append(data)
             self._after_break = self._after_break and data.isspace()
             if self._open[-1].linked:
                 self._run.link_chars += len(" ".join(data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> list[Block]:
         self._end_run()
+        return self._blocks
 
     def _void(self, tag: str) -> None:
         if self._open[-1].unseen:
@@ -137,25 +166,26 @@ class _BlockReader(HTMLParser):
             self._after_break = True
         self._run.tags += 1
 
-    def _start(self, tag: str, attributes: dict[str, str]) -> None:
+    def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         outer, role = self._open[-1], attributes.get("role", "").lower()
         kind = role if role in ("article", "main") else tag
         furniture = role in FURNITURE_ROLES or _has_furniture_name(attributes)
         hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
-        unseen = bool(outer.unseen or tag in UNSEEN or hidden)
+        embedded = outer.embedded or tag in UNSEEN
+        unseen = bool(outer.unseen or embedded or hidden)
         link, block = tag == "a" and "href" in attributes, outer.block
         if tag in BLOCKS and not unseen:
             self._end_run()
             block = Block(kind, block, furniture or tag in FURNITURE)
-            self.blocks.append(block)
+            self._blocks.append(block)
         elif not unseen:
             self._run.tags += 1
             self._run.link_tags += link
         self._depths[tag].append(len(self._open))
-        self._open.append(_OpenElement(tag, block, unseen, outer.linked or link))
+        self._open.append(_OpenElement(tag, block, unseen, embedded, outer.linked or link))
 
     def _close_implied(self, tag: str) -> None:
-        if self._open[-1].unseen and self._open[-1].tag != tag:
+        if self._open[-1].embedded:
             return
         if tag in BLOCKS:
             self._close_from(self._innermost("p"))
@@ -178,10 +208,14 @@ class _BlockReader(HTMLParser):
         run.parent, run.text = self._open[-1].block, " ".join("".join(self._parts).split())
         run.chars = len(run.text)
         if run.chars or run.link_tags:
-            self.blocks.append(run)
+            self._blocks.append(run)
         self._run, self._parts, self._after_break = Block("#text"), [], False
 
 
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+
+
 def _has_furniture_name(attributes: dict[str, str]) -> bool:
     names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
     return any(word.lower() in FURNITURE_WORDS for word in _NAME_WORD.findall(names))
