@@ -9,10 +9,12 @@ about half a sequence per group.
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from tokenizers import AddedToken, Tokenizer
 from offerloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from offerloom.llm.texts import (
     ArrayFunction,
+    Words,
     map_slices,
     offsets_of,
     once_per_word,
@@ -34,7 +37,7 @@ GROUP_PIECES = 16_384
 _ID = np.dtype("<u4")
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
-_SPACED_SAMPLE = " It's 42,  or\tso.\r\n\n(Ünïcode) - too "
+_SPACED_SAMPLE = " It's 42,  more,or\tless.\r\n\n(Ünïcode) - too "
 
 
 def cut_into_pieces(
@@ -119,14 +122,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _encoder(tokenizer: Tokenizer) -> ArrayFunction:
-    """From texts to lists of ids. If white space only separates, each word is encoded once."""
+    """From texts to lists of ids. Where that gives the same ids, each word is encoded once."""
+    # A task has one core, so the tokenizer's own threads would only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def ids_of(text: str) -> list[int]:
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    if ids_of(_SPACED_SAMPLE) != [n for word in _SPACED_SAMPLE.split() for n in ids_of(word)]:
+    sample_words = _words(pa.array([_SPACED_SAMPLE])).values.to_pylist()
+    if ids_of(_SPACED_SAMPLE) != [number for word in sample_words for number in ids_of(word)]:
         return lambda texts: pa.array(map(ids_of, texts.to_pylist()), _IDS)
 
     # No word holds a line feed, so a token for it tells where each of many words ends.
@@ -143,8 +149,13 @@ def _encoder(tokenizer: Tokenizer) -> ArrayFunction:
     remembering = once_per_word(encode_words)
 
     def encode(texts: pa.Array) -> pa.Array:
-        words = split_at_white_space(texts)
+        words = _words(texts)
         per_word = remembering(words.values)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
     return encode
+
+
+def _words(texts: pa.Array) -> Words:
+    """The runs between white space. Cutting off full stops and commas makes more of them recur."""
+    return split_at_white_space(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))
