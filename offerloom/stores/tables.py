@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -157,7 +157,9 @@ class KeyedTable:
             return False
         _, _, pending = self._state()
         if len(pending) >= configured_limit(self._retired.spark, CHANGES_PER_COMPACTION):
-            self.compact()
+            # If someone else is compacting too, their snapshot will do.
+            with suppress(FileExistsError):
+                self.compact()
         return True
 
     def read(self) -> DataFrame:
