@@ -75,12 +75,13 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 class Block:
     """A block element, or a run of text and inline elements in one, which has the tag ``#text``.
 
-    The counts cover only the block's own text and inline elements until they are summed up.
+    The counts, and whether it holds a headline, cover its descendants once they are summed up.
     """
 
     tag: str
     parent: Block | None = None
     furniture: bool = False
+    headlined: bool = False
     text: str = ""
     chars: int = 0
     link_chars: int = 0
@@ -168,15 +169,17 @@ class _TreeBuilder:
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
         outer, role = self._open[-1], attributes.get("role", "").lower()
-        kind = role if role in ("article", "main") else tag
-        furniture = role in FURNITURE_ROLES or _has_furniture_name(attributes)
+        words = _name_words(attributes)
+        kind = "header" if tag == "div" and "header" in words else tag
+        kind = role if role in ("article", "main") else kind
+        furniture = role in FURNITURE_ROLES or not words.isdisjoint(FURNITURE_WORDS)
         hidden = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", ""))
         embedded = outer.embedded or tag in UNSEEN
         unseen = bool(outer.unseen or embedded or hidden)
         link, block = tag == "a" and "href" in attributes, outer.block
         if tag in BLOCKS and not unseen:
             self._end_run()
-            block = Block(kind, block, furniture or tag in FURNITURE)
+            block = Block(kind, block, furniture or tag in FURNITURE, kind in ("h1", "main"))
             self._blocks.append(block)
         elif not unseen:
             self._run.tags += 1
@@ -216,6 +219,6 @@ def _attributes(written: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
 
 
-def _has_furniture_name(attributes: dict[str, str]) -> bool:
+def _name_words(attributes: dict[str, str]) -> set[str]:
     names = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return any(word.lower() in FURNITURE_WORDS for word in _NAME_WORD.findall(names))
+    return {word.lower() for word in _NAME_WORD.findall(names)}

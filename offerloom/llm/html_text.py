@@ -5,12 +5,14 @@ The node whose children's densities have the largest sum is the core of the arti
 density on the path from there up to the body is the threshold for further parts of it.
 
 Density cannot tell an article from other running text, such as a notice or a reader's comment. So
-whatever the markup itself names as page furniture is measured, but never summed or chosen.
+whatever the markup itself names as page furniture is measured, but never summed or chosen. And if
+the page has a headline with enough text around it, the core is sought there.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,8 +20,10 @@ from pyspark.sql import DataFrame
 from offerloom.llm.html_blocks import HEADINGS, Block, read_blocks
 from offerloom.llm.texts import map_texts
 
-# A further part of an article has at least this share of the core's density sum.
-_SMALLEST_PART = 0.25
+# The text around a headline is the story if it has this share of the page's largest density sum.
+_SMALLEST_STORY = 0.25
+# A further part of an article has at least these shares of the core's density sum and density.
+_SMALLEST_PART, _THINNEST_PART = 0.1, 0.3
 # A group of blocks is a menu if it has this many links, and they are this share of its text.
 _MENU_LINKS, _MENU_SHARE = 3, 0.8
 _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "section", "table", "ul"}
@@ -42,10 +46,7 @@ def main_text(html: str) -> str:
     for block in reversed(blocks[1:]):
         _add_to_parent(block)
     nodes = _without_furniture(blocks)
-    chosen, kept = _select(nodes), set()
-    for node in nodes:
-        if (node in chosen or node.parent in kept) and not _is_menu(node):
-            kept.add(node)
+    kept = _Page(nodes).article()
     return "\n\n".join(node.text for node in nodes if node.text and node in kept)
 
 
@@ -60,38 +61,79 @@ def composite_density(node: Block, body: Block) -> float:
     return node.chars / tags * math.log(node.chars / linked * tags / links, base)
 
 
-def _select(nodes: list[Block]) -> set[Block]:
-    """The subtrees that make up the article."""
-    body = nodes[0]
-    density = {node: composite_density(node, body) for node in nodes}
-    # A paragraph is a leaf: its one run of text is not a child to be summed.
-    density_sum = {
-        node: 0.0 if _is_leaf(node) else sum(density[child] for child in node.children)
-        for node in nodes
-    }
-    peak: dict[Block, Block] = {}
-    for node in reversed(nodes):
-        peak[node] = max([*(peak[child] for child in node.children), node], key=density_sum.get)
-
-    core = peak[body]
-    path = [core]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    # Where the page marks the extent of the core's article, its light parts belong to it too.
-    if article := next((node for node in path if node.tag in ("article", "main")), None):
-        return {article}
-
-    threshold = min(density[node] for node in path)
-    chosen, waiting = {core}, [body]
-    while waiting:
-        node = waiting.pop()
-        if density_sum[peak[node]] >= _SMALLEST_PART * density_sum[core]:
-            chosen.add(peak[node])
-        waiting += [child for child in node.children if density[child] >= threshold]
-    # Headings and short paragraphs beside the core are too light for any threshold.
-    beside = core.parent.children if core.parent else []
-    wanted = HEADINGS if core.parent is body and core.tag not in _PROSE else _PROSE
-    return chosen | {node for node in beside if node.tag in wanted}
+class _Page:
+    """The nodes of a page, body first, with their densities."""
+
+    def __init__(self, nodes: list[Block]) -> None:
+        self._nodes, self._body = nodes, nodes[0]
+        self._density = {node: composite_density(node, self._body) for node in nodes}
+        # A paragraph is a leaf: its one run of text is not a child to be summed.
+        self._sum = {
+            node: 0.0 if _is_leaf(node) else sum(map(self._density.get, node.children))
+            for node in nodes
+        }
+        self._peak: dict[Block, Block] = {}
+        for node in reversed(nodes):
+            self._peak[node] = max([*map(self._peak.get, node.children), node], key=self._sum.get)
+
+    def article(self) -> set[Block]:
+        """All nodes of the article."""
+        story = self._story()
+        core = self._peak[story]
+        path = [core]
+        while path[-1].parent:
+            path.append(path[-1].parent)
+        # Where the page marks the extent of the core's article, its light parts belong to it too.
+        if marked := next((node for node in path if node.tag == "article"), None):
+            kept = {marked}
+        else:
+            kept = {core, *self._further_parts(story, path), *self._beside(core)}
+        for node in self._nodes:
+            if node.parent in kept and not self._is_intruder(node, core):
+                kept.add(node)
+        return kept
+
+    def _story(self) -> Block:
+        """The innermost node around a headline that leaves no better text out; else the body."""
+
+        def suffices(node: Block) -> bool:
+            own, outer = self._peak[node], self._peak[node.parent]
+            weighty = self._sum[own] >= _SMALLEST_STORY * self._weight(self._body)
+            return weighty and len(own.children) > 1 and self._density[own] >= self._density[outer]
+
+        story = self._body
+        while inner := [node for node in story.children if node.headlined and suffices(node)]:
+            story = max(inner, key=self._weight)
+        return story
+
+    def _further_parts(self, story: Block, path: list[Block]) -> Iterator[Block]:
+        """The other peaks that can be reached without falling below the path's lowest density."""
+        core, threshold, waiting = path[0], min(map(self._density.get, path)), [story]
+        while waiting:
+            node = waiting.pop()
+            weighty = self._weight(node) >= _SMALLEST_PART * self._sum[core]
+            if weighty and self._resembles(self._peak[node], core):
+                yield self._peak[node]
+            waiting += [child for child in node.children if self._density[child] >= threshold]
+
+    def _beside(self, core: Block) -> Iterator[Block]:
+        """The headline and the paragraphs next to the core, however light they are."""
+        in_column = core.parent is not self._body or core.tag in _PROSE
+        for node in core.parent.children if core.parent else ():
+            headline = node.headlined and not core.headlined
+            if (headline or (in_column and _is_prose(node))) and not _is_menu(node):
+                yield node
+
+    def _weight(self, node: Block) -> float:
+        return self._sum[self._peak[node]]
+
+    def _resembles(self, node: Block, core: Block) -> bool:
+        return self._density[node] >= _THINNEST_PART * self._density[core]
+
+    def _is_intruder(self, node: Block, core: Block) -> bool:
+        """Whether a node within the article is a menu, or a thin box with several links."""
+        box = node.tag == "div" and node.link_tags > 1 and not (node.headlined or _is_leaf(node))
+        return _is_menu(node) or (box and not self._resembles(node, core))
 
 
 def _without_furniture(blocks: list[Block]) -> list[Block]:
@@ -100,15 +142,11 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
     An article's own header with its headline is no furniture. Nor is a wrapper around the
     headline and most of the page's text, whatever it is called.
     """
-    headlined = {block for block in blocks if block.tag in ("h1", "main")}
-    for block in reversed(blocks[1:]):
-        if block in headlined:
-            headlined.add(block.parent)
 
     def belongs(block: Block) -> bool:
         if block.tag == "header":
-            return block in headlined and block.parent.tag in ("article", "main")
-        wraps_page = block in headlined and 2 * block.plain_chars > blocks[0].plain_chars
+            return block.headlined and block.parent.tag != "body" and block.link_tags < _MENU_LINKS
+        wraps_page = block.headlined and 2 * block.plain_chars > blocks[0].plain_chars
         return wraps_page or not block.furniture
 
     kept = {blocks[0]: None}
@@ -120,6 +158,7 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
 
 
 def _add_to_parent(node: Block) -> None:
+    node.parent.headlined |= node.headlined
     node.parent.chars += node.chars
     node.parent.link_chars += node.link_chars
     node.parent.tags += node.tags + (node.tag != "#text")
@@ -130,6 +169,10 @@ def _is_leaf(node: Block) -> bool:
     return len(node.children) < 2 and all(child.tag == "#text" for child in node.children)
 
 
+def _is_prose(node: Block) -> bool:
+    return node.tag in _PROSE or {child.tag for child in node.children} - HEADINGS == {"p"}
+
+
 def _is_menu(node: Block) -> bool:
     mostly_links = node.link_tags >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
     return mostly_links and node.tag in ("div", "ol", "section", "table", "td", "ul")
