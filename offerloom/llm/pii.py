@@ -206,7 +206,7 @@ def find_personal_data(
     def spans(text: Column) -> Column:
         found = _spans(text, recognizers, min_score, F.length)
         names = ("kind", "start", "end", "score")
-        return F.transform(found, lambda span: F.struct(*[span[n].alias(n) for n in names]))
+        return F.transform(found, lambda span: _struct(**{name: span[name] for name in names}))
 
     return docs.select("doc_id", evaluate_once(whole_text("text"), spans).alias("spans"))
 
@@ -235,11 +235,20 @@ def _spans(
     measure: Callable[[Column], Column],
 ) -> Column:
     def of_all_kinds(has_digit: Column) -> Column:
-        kinds = [
-            F.when(has_digit | (not one.has_digits), _proposals(text, one, rank, measure))
-            for rank, one in enumerate(recognizers)
+        by_kind = [
+            F.when(has_digit | (not one.has_digits), _matches(text, one, measure))
+            for one in recognizers
         ]
-        return F.flatten(F.array_compact(F.array(*kinds)))
+        return F.flatten(F.array_compact(F.transform(F.array(*by_kind), placed)))
+
+    def placed(matches: Column, rank: Column) -> Column:
+        def span(match: Column, end: Column) -> Column:
+            kind = F.lit([one.kind for one in recognizers])[rank]
+            parts = {"start": end - match["size"], "rank": rank, "end": end, "kind": kind}
+            return _struct(**parts, score=match["score"])
+
+        steps = F.transform(matches, lambda match: match["gap"] + match["size"])
+        return F.zip_with(matches, _running(steps, lambda total, step: total + step), span)
 
     def without_covered(spans: Column) -> Column:
         fallbacks = [one.kind for one in recognizers if one.fallback]
@@ -260,27 +269,22 @@ def _covered_before(spans: Column) -> Column:
     return F.array_prepend(_running(spans["end"], lambda far, end: F.greatest(far, end)), 0)
 
 
-def _proposals(
-    text: Column, recognizer: Recognizer, rank: int, measure: Callable[[Column], Column]
-) -> Column:
-    """The matches of one kind, or null. They are placed by adding them up with the gaps between."""
+def _matches(text: Column, recognizer: Recognizer, measure: Callable[[Column], Column]) -> Column:
+    """The ``size`` and ``score`` of each match, with the size of the ``gap`` before it; or null.
 
-    def placed(values: Column, gaps: Column) -> Column:
-        def span(end: Column, at: Column) -> Column:
-            return F.struct(
-                (end - measure(values[at])).alias("start"),
-                F.lit(rank).alias("rank"),
-                end.alias("end"),
-                F.lit(recognizer.kind).alias("kind"),
-                _score(recognizer, values[at], gaps[at], gaps[at + 1]).alias("score"),
-            )
+    No built-in function tells where all matches are, but these sizes add up to their places.
+    """
 
-        steps = F.transform(values, lambda value, at: measure(gaps[at]) + measure(value))
-        return F.transform(_running(steps, lambda total, step: total + step), span)
+    def measured(values: Column, gaps: Column) -> Column:
+        def match(value: Column, at: Column) -> Column:
+            score = _score(recognizer, value, gaps[at], gaps[at + 1])
+            return _struct(gap=measure(gaps[at]), size=measure(value), score=score)
+
+        return F.transform(values, match)
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(values) > 0, evaluate_once(gaps, lambda gaps: placed(values, gaps)))
+        return F.when(F.size(values) > 0, evaluate_once(gaps, lambda gaps: measured(values, gaps)))
 
     return evaluate_once(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
@@ -311,10 +315,14 @@ def _tagged(text: Column, spans: Column) -> Column:
         rest = between(F.element_at(covered, -1), F.length(data))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
-    both = F.struct(text.cast("binary").alias("data"), _covered_before(spans).alias("covered"))
+    both = _struct(data=text.cast("binary"), covered=_covered_before(spans))
     return evaluate_once(both, lambda it: rewritten(it["data"], it["covered"]))
 
 
+def _struct(**members: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in members.items()])
+
+
 def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, value: total + value)
 
