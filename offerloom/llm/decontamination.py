@@ -51,16 +51,17 @@ class LeakRule:
     """When a passage counts as a leak of a test item.
 
     It must earn ``min_relevance`` of the item's own BM25 score. A word of the item is shared if it
-    lies in a run of ``run_words`` that the passage has too. ``min_overlap`` of the question or of
-    the answer must be shared, and ``min_words`` of the item (or all of a shorter one). Passages
-    start every ``stride_words`` and are twice as long; the stride grows to the longest item, so
-    that any copy lies wholly in one passage.
+    lies in a run of ``run_words`` that the passage has too. ``min_words`` of the item (or all of a
+    shorter one) must be shared, and with them either ``min_overlap`` of its question or answer, or
+    one unbroken quote of ``quote_words``. Passages start every ``stride_words`` and are twice as
+    long; the stride grows to the longest item, so that any copy lies wholly in one passage.
     """
 
-    min_relevance: float = 0.25
+    min_relevance: float = 0.2
     min_overlap: float = 0.5
     min_words: int = 10
     run_words: int = 3
+    quote_words: int = 13
     stride_words: int = 64
 
 
@@ -129,17 +130,14 @@ class BenchmarkIndex:
     def _verify(self, entry: int, passage: np.ndarray) -> tuple[float, float] | None:
         """The shared parts of the item's question and answer, if they amount to a leak."""
         item = self._words[self._offsets[entry] : self._offsets[entry + 1]]
-        run = min(self._rule.run_words, len(item))
-        present = set(_runs_of_words(passage, run))
-        shared = np.zeros(len(item), bool)
-        for first, words in enumerate(_runs_of_words(item, run)):
-            if words in present:
-                shared[first : first + run] = True
+        rule = self._rule
+        shared = _shared_words(item, passage, min(rule.run_words, len(item)))
+        if shared.sum() < min(rule.min_words, len(item)):
+            return None
         parts = np.split(shared, [self._question_words[entry]])
         question, answer = (part.sum() / max(len(part), 1) for part in parts)
-        enough_words = shared.sum() >= min(self._rule.min_words, len(item))
-        leaked = enough_words and max(question, answer) >= self._rule.min_overlap
-        return (question, answer) if leaked else None
+        quoted = _shared_words(item, passage, rule.quote_words).any()
+        return (question, answer) if quoted or max(question, answer) >= rule.min_overlap else None
 
 
 def split_items(items: DataFrame) -> DataFrame:
@@ -206,6 +204,14 @@ def _bm25_weights(
     return rarity * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_length))
 
 
-def _runs_of_words(numbers: np.ndarray, run: int) -> Iterator[tuple[int, ...]]:
-    words = numbers.tolist()
-    return zip(*(words[first:] for first in range(run)))
+def _shared_words(item: np.ndarray, passage: np.ndarray, run: int) -> np.ndarray:
+    """Which words of the item lie in a run of this length that the passage has too."""
+
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[first:] for first in range(run)))
+
+    present, shared = set(runs(passage.tolist())), np.zeros(len(item), bool)
+    for first, words in enumerate(runs(item.tolist())):
+        if words in present:
+            shared[first : first + run] = True
+    return shared

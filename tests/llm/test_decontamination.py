@@ -96,6 +96,14 @@ def test_a_long_item_is_found_whole_wherever_it_starts(spark):
         assert (leak["item_id"], leak["relevance"], leak["question_overlap"]) == (1, 1.0, 1.0)
 
 
+def test_a_small_part_of_a_question_leaks_only_as_an_unbroken_quote(spark):
+    words = prose(random.Random(4), 50).split()
+    index = index_benchmark(items(spark, [(1, " ".join(words), "")]))
+    quote, scattered = " ".join(words[20:33]), " ".join([*words[:9], "x", *words[20:29]])
+    found = index.leaks(pa.array([quote, scattered])).to_pylist()
+    assert [[leak["question_overlap"] for leak in leaks] for leaks in found] == [[13 / 50], []]
+
+
 def test_odd_rows_and_odd_items(spark):
     odd_items = [(1, None, None), (2, "one", ""), *[(None, QUESTION, None)] * 2]
     index = index_benchmark(with_clashing_columns(items(spark, odd_items)))
