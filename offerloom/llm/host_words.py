@@ -49,12 +49,16 @@ def unigram_model(texts: DataFrame, lexicon: Iterable[str] = ()) -> DataFrame:
     )
 
 
+def host_key() -> Column:
+    """A short stand-in for ``host``, so that a very long one is not repeated with each name."""
+    return F.unhex(F.md5("host")).alias("host_key")
+
+
 def segment_hosts(hosts: DataFrame, unigrams: DataFrame) -> DataFrame:
-    """``host, host_words`` for each distinct ``host`` that has a letter."""
+    """``host_key, host_words`` for each distinct ``host`` that has a letter."""
     names = F.regexp_extract_all(F.lower("host"), F.lit(_NAME), 0)
-    places = materialize(
-        hosts.select("host").distinct().select("host", F.posexplode(names).alias("place", "name"))
-    )
+    keyed = hosts.select(host_key(), "host").distinct()
+    places = materialize(keyed.select("host_key", F.posexplode(names).alias("place", "name")))
     candidates = places.select("name").distinct().withColumn("word", _substrings(F.col("name")))
     known = F.when(F.col("log_chance").isNotNull(), F.struct("word", "log_chance"))
     split = (
@@ -65,7 +69,7 @@ def segment_hosts(hosts: DataFrame, unigrams: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("place", "words")))["words"]
     joined = lookup_join(places, split, ["name"])
-    return joined.groupBy("host").agg(F.flatten(in_order).alias("host_words"))
+    return joined.groupBy("host_key").agg(F.flatten(in_order).alias("host_words"))
 
 
 def likeliest_words(name: str, log_chances: Mapping[str, float]) -> list[str]:

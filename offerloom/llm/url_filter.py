@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.llm.host_words import segment_hosts
+from offerloom.llm.host_words import host_key, segment_hosts
 from offerloom.llm.texts import whole_text
 from offerloom.operators.keyed import lookup_join
 from offerloom.session import materialize
@@ -71,12 +71,13 @@ def tokenize_urls(pages: DataFrame, unigrams: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", n) for n in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
+    keyed = urls.select("*", host_key())
     path_words = F.regexp_extract_all(F.lower("path"), F.lit(r"\p{L}+"), 0)
     tokens = F.concat(
         F.coalesce("host_words", F.array()),
         F.transform(path_words, lambda word: F.concat(F.lit("/"), word)),
     )
-    joined = lookup_join(urls, segment_hosts(urls, unigrams), ["host"])
+    joined = lookup_join(keyed, segment_hosts(urls, unigrams), ["host_key"])
     return materialize(joined.select(*urls.columns, tokens.alias("tokens")))
 
 

@@ -78,7 +78,7 @@ def test_naive_bayes_as_by_hand_and_on_held_out_hosts_beside_a_hot_one(awkward_s
 
 
 def test_the_longest_rule_decides_and_odd_urls_have_a_verdict(spark, unigrams):
-    long = "x" * 5_000
+    long = "x" * 5_000 + ".x" * 50_000
     expected = {
         "http://A.Example.NET/en/1?x=/de/": ("a.example.net", "/en/1", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
