@@ -3,7 +3,7 @@
 ``tokenize_urls`` splits hosts into words, ``fit_url_model`` learns from labelled urls, and
 ``judge_urls`` decides. Where no list of labelled urls exists, ``label_by_seed_words`` makes one,
 and the model then picks up the words that go with those seeds. All counts and weights are tables
-that are joined with salting, so neither a large vocabulary nor a hot host gathers in one place.
+of any size. They are broadcast if they measure small, and else joined with hot keys salted.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from offerloom.llm.host_words import host_key, segment_hosts
 from offerloom.llm.texts import whole_text
-from offerloom.operators.keyed import lookup_join
+from offerloom.operators.keyed import sized_lookup_join
 from offerloom.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -77,7 +77,7 @@ def tokenize_urls(pages: DataFrame, unigrams: DataFrame) -> DataFrame:
         F.coalesce("host_words", F.array()),
         F.transform(path_words, lambda word: F.concat(F.lit("/"), word)),
     )
-    joined = lookup_join(keyed, segment_hosts(urls, unigrams), ["host_key"])
+    joined = sized_lookup_join(keyed, segment_hosts(urls, unigrams), ["host_key"])
     return materialize(joined.select(*urls.columns, tokens.alias("tokens")))
 
 
@@ -125,14 +125,14 @@ def judge_urls(
     tokens = bags.select("bag", F.explode("tokens").alias("token"))
     # Decimals add up to the same sum in any order.
     evidence = (
-        lookup_join(tokens, model.weights, ["token"], "inner")
+        sized_lookup_join(tokens, model.weights, ["token"])
         .groupBy("bag")
         .agg(F.sum(F.col("weight").cast("decimal(18,9)")).cast("double").alias("evidence"))
     )
     score = 1 / (1 + F.exp(-model.prior - F.coalesce("evidence", F.lit(0.0))))
     rule = _longest_rule(rules)
     verdict = F.coalesce(rule["verdict"], F.when(score > threshold, BLOCK).otherwise(ALLOW))
-    return lookup_join(keyed, evidence, ["bag"]).select(
+    return sized_lookup_join(keyed, evidence, ["bag"]).select(
         "page_id",
         "host",
         "path",
