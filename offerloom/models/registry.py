@@ -46,16 +46,10 @@ class ModelRegistry:
         release = self._releases.current()
         return release.read_note("version") if release else None
 
-    def add(
-        self,
-        model: OfferModel,
-        reports: Mapping[str, DataFrame] | None = None,
-        serving: OfferModel | None = None,
-    ) -> str:
+    def add(self, model: OfferModel, reports: Mapping[str, DataFrame] | None = None) -> str:
         """Save a model with its ``reports`` as a new version, without releasing it.
 
-        A trained model is saved twice: for MLlib, and in the faster ``serving_form``, which a
-        caller that has it already can pass as ``serving``.
+        A trained model is saved twice: for MLlib, and in the faster serving form.
         """
         version = self._versions.next_version()
         with self._versions.folder.publishing(version) as draft:
@@ -65,9 +59,7 @@ class ModelRegistry:
             ]
             if isinstance(model, PipelineModel):
                 writes.append(partial(model.save, (draft / _MLLIB_FOLDER).path))
-                model = serving or serving_form(model)
-            if isinstance(model, TreeModel):
-                writes.append(partial(model.save, self.spark, draft.path))
+            writes.append(partial(self._save_serving_form, model, draft.path))
             concurrently(self.spark, writes)
         return version
 
@@ -90,6 +82,11 @@ class ModelRegistry:
         """A report that was saved with a version."""
         return self.spark.read.parquet(table_path(self._folder(version).path, name))
 
+    def _save_serving_form(self, model: OfferModel, path: str) -> None:
+        serving = serving_form(model) if isinstance(model, PipelineModel) else model
+        if isinstance(serving, TreeModel):
+            serving.save(self.spark, path)
+
     def _folder(self, version: str | None) -> Folder:
         version = version or self.serving_version()
         if version is None:
