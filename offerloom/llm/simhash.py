@@ -42,6 +42,14 @@ _REPLICAS_PER_TASK = 4_000_000
 _MOST_TASKS = 50_000
 
 
+def shingle_hashes(text: str, shingle_words: int) -> np.ndarray:
+    """The hash of every shingle of a text, as ``simhash`` describes them."""
+    words = text.encode().lower().split()
+    shifted = [words[first:] for first in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*shifted))
+    return np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+
+
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64-bit fingerprint of a whole text, as a bigint.
 
@@ -51,10 +59,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """
 
     def fingerprint(one: str) -> int:
-        words = one.encode().lower().split()
-        shifted = [words[first:] for first in range(min(shingle_words, len(words)))]
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+        hashes = shingle_hashes(one, shingle_words)
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(0, dtype=np.uint32)
         return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
 

@@ -22,7 +22,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.llm.block_max import BlockMaxIndex
-from offerloom.llm.texts import Words, map_slices, offsets_of, search_words, slices, whole_text
+from offerloom.llm.simhash import shingle_hashes
+from offerloom.llm.texts import (
+    Words,
+    map_slices,
+    map_texts,
+    offsets_of,
+    search_words,
+    slices,
+    whole_text,
+)
+from offerloom.operators.keyed import last_per_key
 from offerloom.session import materialize
 
 THRESHOLD = 0.3
@@ -30,6 +40,9 @@ THRESHOLD = 0.3
 _BLOCK_EXAMPLES = 32
 _BYTES_PER_POSTING = 48
 _SHOWN = 5
+_SHINGLE_WORDS = 5
+# Odd factors, each of which puts the hashes of shingles in another order.
+_MIXERS = np.array([1, 3**39, 5**27], np.uint64)
 # The slope and intercept that calibration leans on where there are few labels or none.
 _DEFAULT_CURVE = (8.0, -4.0)
 _VECTOR = pa.struct({"terms": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
@@ -118,10 +131,10 @@ def fit_toxicity(
     """Learn from the ``docs`` (``doc_id``, ``text``) that have ``labels`` (``doc_id``, ``toxic``).
 
     Document frequencies are counted over all ``docs``. Rows with a null id or label teach nothing.
-    Equal texts are one example, which is toxic if at least half of its labels say so. Without any
-    toxic example no word is telling, and every text gets the same low score.
+    Equal texts are one example, which is toxic if at least half of its labels say so, and near
+    copies are thinned out. Without any toxic example, every text gets the same low score.
     """
-    examples = materialize(_examples(docs, labels, settings.max_examples))
+    examples = _thinned(materialize(_examples(docs, labels, settings.max_examples)))
     telling = _telling_words(examples, settings)
     words = telling["word"].combine_chunks()
     space = TermSpace(words, _inverse_frequencies(docs, words))
@@ -180,6 +193,25 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.join(chosen, ["digest", "doc_id"]).dropDuplicates(["digest"])
 
 
+def _thinned(examples: DataFrame) -> DataFrame:
+    """Few of each group of near copies, which would else make all of their words look telling.
+
+    Of the examples that share their label and a min-hash, one stays. Each min-hash catches most of
+    the copies that those before it have missed.
+    """
+
+    def min_hashes(text: str) -> np.ndarray:
+        mixed = np.outer(_MIXERS, shingle_hashes(text, _SHINGLE_WORDS))
+        return mixed.view(np.int64).min(axis=1, initial=2**63 - 1)
+
+    sketch = map_texts("text", pa.list_(pa.int64()), min_hashes).alias("sketch")
+    kept = examples.select("digest", "toxic", sketch)
+    for place in range(len(_MIXERS)):
+        keyed = kept.withColumn("min_hash", F.col("sketch")[place])
+        kept = last_per_key(keyed, ["toxic", "min_hash"], ["digest"])
+    return examples.join(F.broadcast(materialize(kept.select("digest"))), "digest")
+
+
 def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> pa.Table:
     """Each telling ``word``, and whether it is ``firm``: still telling with one toxic text less."""
 

@@ -120,6 +120,13 @@ def test_equal_texts_are_one_example_and_odd_labels_teach_nothing(spark):
     assert score_toxicity(docs, fitted).where("score BETWEEN 0 AND 1").count() == len(rows)
 
 
+def test_a_hot_group_of_toxic_near_copies_makes_no_further_word_telling(spark, texts, model):
+    copies = [(1000 + n, f"{texts[0]} copy{n}") for n in range(200)]
+    labels = [(n, int(n % 5 == 0)) for n in range(LABELLED)] + [(n, 1) for n, _ in copies]
+    fitted = fit_toxicity(documents(spark, [*enumerate(texts), *copies]), labels_of(spark, labels))
+    assert set(fitted.space.words.to_pylist()) == set(model.space.words.to_pylist())
+
+
 def test_without_labels_or_rows_nothing_is_toxic(spark):
     fitted = fit_toxicity(documents(spark, []), labels_of(spark, []))
     docs = documents(spark, odd_documents())
