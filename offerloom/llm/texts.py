@@ -44,12 +44,18 @@ def map_slices(
 ) -> Column:
     """One ``result`` per whole text, from the function that ``start_task`` makes in each task."""
 
-    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or start_task()
             yield from map(compute, slices(batch))
 
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from computed(batches)
+        # A worker outlives its task, and would keep the memory of its busiest moment for good.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
     return F.arrow_udf(over_slices, from_arrow_type(result))(whole_text(text))
 
 
