@@ -19,6 +19,7 @@ from offerloom.operators.reshaping import literal_rows, total
 from offerloom.schema import NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES, UNKNOWN_CATEGORY, typed
 from offerloom.session import MODEL_BYTES, configured_limit, materialize
 
+RAW_FEATURES = "raw_features"
 FEATURES = "scaled_features"
 
 # MLlib uses categories as feature names and refuses empty names, so each category gets this prefix.
@@ -40,7 +41,7 @@ def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
         indexer.fit(_recurring_labels(rows, min_category_rows)),
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(
-            inputCols=[*blocks, *NUMERIC_ATTRIBUTES], outputCol="raw_features", handleInvalid="keep"
+            inputCols=[*blocks, *NUMERIC_ATTRIBUTES], outputCol=RAW_FEATURES, handleInvalid="keep"
         ),
         StandardScaler(inputCol="raw_features", outputCol=FEATURES),
     ]
@@ -53,20 +54,27 @@ def feature_count(encoder: PipelineModel) -> int:
 
 
 def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
-    """One row for each label that gets a feature. They are measured before they are collected.
+    """The labels that get a feature, for the indexer. They are measured before they are collected.
 
     No tree can split off a category with fewer rows than a node must have. Encoding such a
     category like an unseen one changes no prediction, and keeps one-off junk out of the model.
     """
     recurring = category_counts(rows).where(F.col("row_count") >= min_rows).dropna()
-    recurring = materialize(recurring.select("attribute_name", "category"))
+    recurring = materialize(recurring)
     size = recurring.agg(total(F.octet_length("category") + _CATEGORY_BYTES)).first()[0]
     if size > configured_limit(rows.sparkSession, MODEL_BYTES):
         raise ModelTooLargeError(f"the categories take {size} bytes, more than {MODEL_BYTES}")
     found = recurring.collect()
     # MLlib cannot encode an attribute without any category.
-    bare = set(TEXT_ATTRIBUTES) - {name for name, _ in found}
-    found += [(name, UNKNOWN_CATEGORY) for name in bare]
-    records = [{f"{name}_label": LABEL_PREFIX + category} for name, category in found]
-    layout = typed([f"{name}_label" for name in TEXT_ATTRIBUTES], "string")
-    return literal_rows(rows.sparkSession, records, layout)
+    bare = set(TEXT_ATTRIBUTES) - {name for name, _, _ in found}
+    found += [(name, UNKNOWN_CATEGORY, 0) for name in bare]
+    # The indexer puts frequent labels first. Repeating each by the rank of its count tells it the
+    # order without another pass over the rows.
+    ranks = {count: rank for rank, count in enumerate(sorted({it for _, _, it in found}), start=1)}
+    records = [
+        {f"{name}_label": LABEL_PREFIX + category, "rank": ranks[count]}
+        for name, category, count in found
+    ]
+    layout = typed([f"{name}_label" for name in TEXT_ATTRIBUTES], "string") | {"rank": "int"}
+    labels = literal_rows(rows.sparkSession, records, layout)
+    return labels.withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
