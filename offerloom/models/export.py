@@ -85,13 +85,14 @@ def _nodes(
 ) -> Iterator[Node]:
     def subtree(tree: int, number: int, node_id: int, depth: int) -> Iterator[Node]:
         node, place = saved[tree, number], (node_id, target, tree + 1, depth)
+        value = weights[tree] * node.prediction
         if node.leftChild < 0:
-            yield Node(*place, None, None, None, None, weights[tree] * node.prediction)
+            yield Node(*place, None, None, None, None, value)
             return
         feature = features[node.split.featureIndex]
         threshold = _between_whole_numbers(node.split.leftCategoriesOrThreshold[0], feature.std_dev)
         children = next(node_ids), next(node_ids)
-        yield Node(*place, feature.feature_id, threshold, *children, 0.0)
+        yield Node(*place, feature.feature_id, threshold, *children, value)
         for child, child_id in zip((node.leftChild, node.rightChild), children):
             yield from subtree(tree, child, child_id, depth + 1)
 

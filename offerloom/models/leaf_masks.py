@@ -40,6 +40,7 @@ class LeafMasks:
     Per attribute, ``landmarks`` are the categories or the ascending numbers that the trees tell
     apart. ``masks`` has one row of bytes for each of them, and a last one for all other values.
     ``leaf_values`` has one row of eight values per byte, and ``tree_bytes`` each tree's bytes.
+    Where the leaves' values are arrays, the margins are arrays too.
     """
 
     landmarks: Sequence[pa.Array]
@@ -54,12 +55,12 @@ class LeafMasks:
 
     def running_margins(self, attributes: Sequence[pa.DictionaryArray]) -> Iterator[np.ndarray]:
         """Yield the rows' margins after each tree. The array is reused from tree to tree."""
-        reached = self._reached_leaves(attributes)
-        margins, value_of_byte = np.zeros(len(reached)), np.zeros(256)
+        reached, shape = self._reached_leaves(attributes), self.leaf_values.shape[2:]
+        margins, value_of_byte = np.zeros((len(reached), *shape)), np.zeros((256, *shape))
         for tree in self.tree_bytes:
             for byte in tree:
                 value_of_byte[_SINGLE_BITS] = self.leaf_values[byte]
-                margins += value_of_byte.take(reached[:, byte])
+                margins += value_of_byte.take(reached[:, byte], axis=0)
             yield margins
 
     def _reached_leaves(self, attributes: Sequence[pa.DictionaryArray]) -> np.ndarray:
@@ -109,7 +110,7 @@ def build_leaf_masks(features: Mapping[int, Feature], nodes: Mapping[int, Node])
     for root in roots:
         allowed, values = zip(*leaves(root, np.ones(len(attribute_of_row), bool)))
         tree_masks.append(np.packbits(np.column_stack(allowed), axis=1, bitorder="little"))
-        leaf_values += [*values, *[0.0] * (-len(values) % 8)]
+        leaf_values += [*values, *[np.zeros_like(values[0])] * (-len(values) % 8)]
 
     tree_starts = accumulate((mask.shape[1] for mask in tree_masks), initial=0)
     return LeafMasks(
@@ -118,7 +119,7 @@ def build_leaf_masks(features: Mapping[int, Feature], nodes: Mapping[int, Node])
             for name in ATTRIBUTES
         ],
         masks=np.split(np.hstack(tree_masks), np.cumsum(rows_per_attribute)[:-1]),
-        leaf_values=np.reshape(leaf_values, (-1, 8)),
+        leaf_values=np.reshape(leaf_values, (-1, 8, *np.shape(leaf_values[0]))),
         tree_bytes=[range(start, end) for start, end in pairwise(tree_starts)],
     )
 

@@ -9,7 +9,9 @@ from operator import add
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.models.registry import OfferModel, load_model
+from offerloom.models.credits import explain_margins
+from offerloom.models.registry import OfferModel, load_model, load_pipeline
+from offerloom.models.tracing import trace_stages
 from offerloom.models.trees import TreeModel, margin_of, prediction, probability
 from offerloom.operators import offers, preparation
 from offerloom.operators.registrations import latest_registrations
@@ -81,6 +83,18 @@ def score_by_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.with_margins(encoded).select("id", per_target)
 
 
+def trace_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each complete profile's way through the saved stages of the trained model, to check it."""
+    model = load_pipeline(spark, trained_model_path(spark, data_dir))
+    return trace_stages(preparation.complete_profiles(_profiles(spark, data_dir)), model, "id")
+
+
+def explain_profile_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each complete profile gets its offer: every deployed score, split by attribute."""
+    profiles = preparation.complete_profiles(_profiles(spark, data_dir))
+    return explain_margins(profiles, TreeModel.load(spark, data_dir), "id")
+
+
 def impute_at_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every profile, filling its gaps with values learned from the training side alone."""
     gaps = preparation.null_count(ATTRIBUTES).alias("filled_fields")

@@ -29,6 +29,21 @@ SELECT id, target_name, known_categories, scaled_sum, margin,
     CASE WHEN target_name IN {AMOUNTS} THEN margin ELSE (margin > 0)::DOUBLE END AS prediction
 FROM scored JOIN encoded USING (profile) JOIN margins USING (profile)"""
 
+_CREDIT = "coalesce(sum(credit) FILTER (attribute_name = '{0}'), 0) AS from_{0}"
+
+ATTRIBUTE_CREDITS = f"""{_SCORED_PROFILES},
+steps AS (
+    SELECT unnest([left_id, right_id]) AS node_id, node_value AS parent_value, attribute_name
+    FROM nodes JOIN model_features USING (feature_id) WHERE NOT is_leaf),
+visits AS (
+    SELECT *, node_value - parent_value AS credit
+    FROM walk JOIN nodes USING (node_id) LEFT JOIN steps USING (node_id)),
+credits AS (
+    SELECT profile, target_name, sum(node_value) FILTER (node_depth = 0) AS base_value,
+        {each(_CREDIT, ATTRIBUTES)}, sum(node_value) FILTER (is_leaf) AS margin
+    FROM visits GROUP BY ALL)
+SELECT id, credits.* EXCLUDE (profile) FROM scored JOIN credits USING (profile)"""
+
 FILLED_PROFILE_OFFERS = f"""
 WITH RECURSIVE filled_profiles AS (
     SELECT id, {FILLED_ATTRIBUTES},

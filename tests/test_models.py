@@ -1,6 +1,8 @@
 """Scoring trees, the fitted encoding, the serving form of a trained model, and the registry."""
 
 import random
+from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -10,24 +12,40 @@ from pyspark.sql import functions as F
 from offerloom.models import leaf_masks, trees
 from offerloom.models.assessment import with_agreement
 from offerloom.models.boosting import BoostingSettings, apply_stages, fit_models
+from offerloom.models.credits import SCORE_PARTS, explain_margins
 from offerloom.models.encoder import FEATURES, fit_encoder
 from offerloom.models.export import attribute_shares, to_tree_model
 from offerloom.models.nodes import Feature, ModelTooLargeError, Node
 from offerloom.models.registry import ModelRegistry, load_model
+from offerloom.models.tracing import trace_stages
 from offerloom.models.trees import TreeModel, margin_of
 from offerloom.operators.preparation import fill_and_label
 from offerloom.operators.reshaping import literal_rows
 from offerloom.plans.features import scale_features
 from offerloom.plans.preparation import drop_incomplete_profiles, training_set
-from offerloom.schema import ATTRIBUTE_TYPES, HISTORY, PREDICTIONS, TARGETS
+from offerloom.schema import (
+    ATTRIBUTE_TYPES,
+    FUNCTIONS,
+    HISTORY,
+    NUMERIC_ATTRIBUTES,
+    PREDICTIONS,
+    TARGETS,
+    TEXT_ATTRIBUTES,
+    predicted,
+)
 from tests import samples
-from tests.comparison import assert_same_rows, records
+from tests.comparison import assert_same_rows, by_key, records
+from tests.query_plans import steps
 
 
 @pytest.fixture(scope="module")
-def trained(spark):
-    history = literal_rows(spark, samples.history_rows(random.Random(2), 500), HISTORY)
-    return fit_models(fill_and_label(history), settings=BoostingSettings(trees=3))
+def training_rows(spark):
+    return fill_and_label(literal_rows(spark, samples.history_rows(random.Random(2), 500), HISTORY))
+
+
+@pytest.fixture(scope="module")
+def trained(training_rows):
+    return fit_models(training_rows, settings=BoostingSettings(trees=3))
 
 
 @pytest.fixture
@@ -155,3 +173,50 @@ def test_a_model_too_large_to_compile_is_served_by_mllib(spark, trained, tmp_pat
     registry = ModelRegistry(spark, tmp_path)
     registry.release(registry.add(trained))
     assert isinstance(load_model(spark, tmp_path), PipelineModel)
+
+
+def test_a_trace_shows_categories_by_frequency_and_the_vector_they_make(
+    trained, training_rows, profiles
+):
+    history, vocabularies = records(training_rows), []
+    for name in TEXT_ATTRIBUTES:
+        counts = Counter(row[name] for row in history)
+        # MLlib breaks ties by UTF-16 code units.
+        ranked = sorted((-n, it.encode("utf-16-be"), it) for it, n in counts.items() if n >= 5)
+        vocabularies.append({category: index for index, (*_, category) in enumerate(ranked)})
+    sizes = [len(it) for it in vocabularies]
+    *starts, numbers_start = accumulate(sizes, initial=0)
+    deviations = trained.stages[-len(TARGETS) - 1].std
+
+    few = profiles.where("child_age IN (0, 9)")
+    given = by_key(few, "id", "child_age")
+    whole = by_key(offers(trained, few), "id", "child_age")
+    traced = by_key(trace_stages(few, trained, "id", "child_age"), "id", "child_age")
+    assert traced.keys() == given.keys()
+    for key, row in traced.items():
+        values = given[key]
+        indexes = [it.get(values[name], len(it)) for name, it in zip(TEXT_ATTRIBUTES, vocabularies)]
+        vector = {start + at: 1 for start, at, size in zip(starts, indexes, sizes) if at < size}
+        numbers = enumerate((values[name] for name in NUMERIC_ATTRIBUTES), numbers_start)
+        vector |= {place: number for place, number in numbers if number}
+        assert (row["block_sizes"], row["category_indexes"]) == (sizes, indexes)
+        assert (row["positions"], row["entries"]) == (list(vector), list(vector.values()))
+        scaled = [entry / deviations[place] for place, entry in vector.items()]
+        assert row["scaled_entries"] == pytest.approx(scaled)
+        assert whole[key].items() <= row.items()
+        assert [it > 0.5 for it in row["probabilities"]] == [row[predicted(f)] for f in FUNCTIONS]
+
+
+def test_a_trained_models_scores_split_into_a_base_and_credits(trained, training_rows, profiles):
+    few = profiles.where("child_age = 9")
+    explained = explain_margins(few, to_tree_model(trained), "id")
+    assert "Exchange" not in steps(explained) and steps(explained).count("ArrowEvalPython") == 1
+
+    costs = dict(trained.transform(few).select("id", "predicted_cost").collect())
+    mean_cost = training_rows.agg(F.avg("total_payments_usd")).first()[0]
+    rows = by_key(explained.where("target_name = 'cost'"), "id")
+    assert rows.keys() == costs.keys()
+    for user, row in rows.items():
+        *parts, margin = (row[name] for name in SCORE_PARTS)
+        assert sum(parts) == pytest.approx(margin) and margin == pytest.approx(costs[user])
+        assert row["base_value"] == pytest.approx(mean_cost, rel=0.1)
