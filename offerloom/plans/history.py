@@ -8,6 +8,7 @@ from offerloom.models.boosting import BoostingSettings
 from offerloom.operators import profiling, sketches
 from offerloom.schema import HISTORY, NUMERIC_COLUMNS, TEXT_ATTRIBUTES
 from offerloom.session import job_dir
+from offerloom.sources.export_vetting import vet_export
 from offerloom.sources.history_export import parse_lines, split_lines
 from offerloom.sources.tables import read_spread, read_table
 from offerloom.stores.tables import SnapshotTable
@@ -20,6 +21,12 @@ def read_history_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     return SnapshotTable(spark, job_dir(spark, "history", work_dir)).replace(rows)
 
 
+def vet_export_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Pass on the export's files with the declared header, quarantine the rest; report on each."""
+    lines = read_spread(spark, data_dir, "history_csv_lines", ["line_id"])
+    return vet_export(lines, job_dir(spark, "vetted-export", work_dir))
+
+
 def infer_history_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that all of each export column's values fit, and the role that type implies."""
     fields = split_lines(read_spread(spark, data_dir, "history_csv_lines", ["line_id"]))

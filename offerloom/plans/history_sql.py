@@ -29,6 +29,26 @@ SELECT line_id, {each(_TYPED_FIELD, _COLUMNS)},
         AS malformed
 FROM data_lines"""
 
+FILE_VERDICTS = f"""
+WITH {_DATA_LINES},
+files AS (
+    SELECT file_name, {list(HISTORY)} AS expected,
+        list_transform(coalesce(arg_min(fields, line_id), []), lambda f: coalesce(f, '')) AS header,
+        count(malformed) AS data_lines, count(*) FILTER (malformed) AS malformed_lines
+    FROM history_csv_lines
+        LEFT JOIN split_lines USING (line_id) LEFT JOIN ({TYPED_EXPORT}) USING (line_id)
+    GROUP BY file_name),
+faults AS (
+    SELECT *, list_filter(expected, lambda c: c NOT IN header) AS missing_columns,
+        list_filter(expected, lambda c, n: c IN header AND header[n] IS DISTINCT FROM c)
+            AS moved_columns,
+        len(list_filter(header, lambda f, n: f NOT IN expected OR list_position(header, f) < n))
+            ::INTEGER AS surplus_fields
+    FROM files)
+SELECT file_name, len(missing_columns) + len(moved_columns) + surplus_fields = 0 AS accepted,
+    missing_columns, moved_columns, surplus_fields, data_lines, malformed_lines
+FROM faults"""
+
 _FIELD_TEXTS = "SELECT '{0}' AS column_name, {1} AS column_no, fields[{1}] AS field FROM data_lines"
 
 INFERRED_TYPES = f"""

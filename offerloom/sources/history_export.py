@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.evaluation import behind_generator
 from offerloom.functions.numbers import read_number
-from offerloom.schema import HISTORY
+from offerloom.schema import HISTORY, TABLES
 
 # A field follows a comma. It may start with quoted text, which runs to the end of the line if the
 # closing quote is missing.
@@ -27,11 +27,33 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(lines.toDF("line_text"), check_headers=True)
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_id, file_name, line_text`` of the CSV files at ``path``; an empty file has no rows.
+
+    A large file is read in blocks by many tasks, so ``line_id`` is a pair that ascends within a
+    file: where the block starts, and a number that rises within the block.
+    """
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    line_id = F.struct(block_start, F.monotonically_increasing_id().alias("number"))
+    lines = spark.read.option("recursiveFileLookup", True).text(str(path))
+    return lines.select(line_id, "_metadata.file_path", "value").toDF(*TABLES["history_csv_lines"])
+
+
 def unpack_export(lines: DataFrame, path: str) -> None:
     """Write archived lines back as CSV files, headers included; a large file becomes several."""
     lines.select("line_text").write.text(path)
 
 
+def is_filled(line: str) -> Column:
+    """Whether the column ``line`` holds more than white space."""
+    return F.col(line).rlike(r"\S")
+
+
+def fields_of(line: Column | str) -> Column:
+    """All fields of a line as an array, without their quotes."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquoted)
+
+
 def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     """Replace ``line_text`` by its 18 fields as text, skipping blank lines and headers.
 
@@ -40,7 +62,6 @@ def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     own CSV parser is not used, because one line with too many fields fails its whole job.
     """
     kept = [name for name in lines.columns if name != "line_text"]
-    raw = F.regexp_extract_all(F.concat(F.lit(","), "line_text"), F.lit(_FIELD))
     fields = F.col("fields")
     malformed = F.size(fields) != len(HISTORY)
     if check_headers:
@@ -48,8 +69,8 @@ def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
         malformed = F.when(_is_foreign_header(fields), refusal).otherwise(malformed)
     named = [F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(HISTORY)]
     return (
-        lines.where(F.col("line_text").rlike(r"\S"))
-        .withColumn("fields", F.transform(raw, _unquoted))
+        lines.where(is_filled("line_text"))
+        .withColumn("fields", fields_of("line_text"))
         .select(*kept, behind_generator(*named, malformed.alias("malformed")))
         .where(~F.col("user_id").eqNullSafe("user_id"))
     )
