@@ -40,10 +40,11 @@ def read_own_value(value: Column) -> Column:
     return F.from_json(value, ddl(ENTRY_MEMBERS), {"mode": "FAILFAST"})
 
 
-def decode_entries(entries: DataFrame) -> DataFrame:
+def decode_entries(entries: DataFrame, *kept: str) -> DataFrame:
     """Read entries of unknown quality into typed offers, null where ``readable`` is false.
 
-    Older writers put names in single quotes, so these count as double quotes.
+    Older writers put names in single quotes, so these count as double quotes. The ``kept`` columns
+    pass through.
     """
     entry = F.col("entry")
     readable = entry["inserted_datetime"].between(-_MOST_SECONDS, _MOST_SECONDS)
@@ -56,6 +57,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
         entry.isNotNull().alias("readable"),
         *[entry[name].alias(name) for name in ("user_id", *PREDICTIONS)],
         F.timestamp_seconds(entry["inserted_datetime"]).alias("inserted_at"),
+        *kept,
     )
 
 

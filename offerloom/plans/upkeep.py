@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from offerloom.schema import MESSAGE_ID, PREDICTIONS
 from offerloom.session import job_dir
 from offerloom.sources.tables import read_log, read_table
 from offerloom.stores.offers import OfferCache, OfferStores
+from offerloom.stores.repair import compare_stores, repair
 from offerloom.stores.tables import SnapshotTable
 
 
@@ -46,23 +45,20 @@ def rebuild_offer_cache(
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every key in either store, whether cache and table agree and which one is behind."""
-    latest = offers.latest_offers(read_table(spark, data_dir, "stored_offers"))
-    table = latest.withColumn("cache_key", cache_entries.cache_key()).alias("table")
-    both = decode_cache_entries(spark, data_dir).alias("cache").join(table, "cache_key", "full")
-
-    cache_time, table_time = F.col("cache.inserted_at"), F.col("table.inserted_at")
-    equal = [F.col(f"cache.{name}").cast("float") == F.col(f"table.{name}") for name in PREDICTIONS]
-    verdict = (
-        F.when(F.isnull("readable"), "table_only")
-        .when(~F.col("readable"), "unreadable")
-        .when(table_time.isNull(), "cache_only")
-        .when(reduce(and_, equal), "equal")
-        .when(cache_time < table_time, "cache_behind")
-        .when(cache_time > table_time, "table_behind")
-        .otherwise("conflict")
+    stored = read_table(spark, data_dir, "stored_offers")
+    return compare_stores(decode_cache_entries(spark, data_dir), stored).select(
+        "cache_key",
+        "verdict",
+        F.col("cached.inserted_at").alias("cache_time"),
+        F.col("latest.inserted_at").alias("table_time"),
     )
-    compared = both.select("cache_key", verdict, cache_time, table_time)
-    return compared.toDF("cache_key", "verdict", "cache_time", "table_time")
+
+
+def repair_stores(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Copy the offers that only cache or table holds to the other; tell whether they now agree."""
+    folder = job_dir(spark, "stores", work_dir)
+    stores = OfferStores.in_folder(spark, folder, starting_from=data_dir)
+    return repair(stores.table, stores.cache)
 
 
 def backfill_missing_offers(

@@ -36,6 +36,31 @@ SELECT cache_key,
 FROM ({DECODED_ENTRIES}) c
     FULL JOIN (SELECT *, user_id::VARCHAR AS cache_key FROM latest_offers) t USING (cache_key)"""
 
+_IS_STORABLE = f"""user_id BETWEEN 0 AND 4294967295
+    AND {each("isfinite(try_cast({} AS FLOAT))", PREDICTIONS, " AND ")}"""
+
+REPAIRED_STORES = f"""
+WITH {LATEST_OFFERS},
+verdicts AS MATERIALIZED (SELECT cache_key, verdict FROM ({STORE_VERDICTS})),
+appended AS MATERIALIZED (
+    SELECT cache_key, {NARROW_PREDICTIONS}, inserted_at, 'table_appended' AS repair
+    FROM ({DECODED_ENTRIES}) JOIN verdicts USING (cache_key)
+    WHERE verdict IN ('cache_only', 'table_behind') AND user_id::VARCHAR = cache_key
+        AND {_IS_STORABLE}),
+unchanged AS (
+    SELECT cache_key, {PREDICTION_LIST}, inserted_at,
+        CASE WHEN verdict = 'equal' THEN 'none'
+            WHEN verdict <> 'table_behind' AND {_IS_STORABLE} THEN 'cache_set' END AS repair
+    FROM latest_offers JOIN verdicts ON user_id::VARCHAR = cache_key
+    WHERE cache_key NOT IN (SELECT cache_key FROM appended)),
+counted AS (SELECT user_id::VARCHAR AS cache_key, count(*) AS n FROM stored_offers GROUP BY ALL)
+SELECT cache_key, verdict AS verdict_before, coalesce(repair, 'unresolved') AS action,
+    if(repair IS NULL, verdict, 'equal') AS verdict_after,
+    coalesce(n, 0) + (action = 'table_appended')::BIGINT AS table_rows,
+    {PREDICTION_LIST}, inserted_at
+FROM verdicts LEFT JOIN (FROM appended UNION ALL FROM unchanged) USING (cache_key)
+    LEFT JOIN counted USING (cache_key)"""
+
 BACKFILLED_OFFERS = f"""
 WITH RECURSIVE {MESSAGES},
 unserved AS (
