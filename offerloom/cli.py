@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 
 from offerloom import plans, streaming
 from offerloom.models.boosting import BoostingSettings, apply_stages
+from offerloom.models.credits import explain_margins
+from offerloom.models.export import to_tree_model
 from offerloom.models.registry import ModelRegistry, load_model, load_pipeline
+from offerloom.models.tracing import trace_stages
+from offerloom.models.trees import TreeModel
 from offerloom.operators import profiling
 from offerloom.operators.offers import read_wording
 from offerloom.operators.preparation import complete_profiles, incomplete_profiles
@@ -25,9 +29,12 @@ from offerloom.plans.scoring import describe_profiles
 from offerloom.plans.training import train_from_export
 from offerloom.schema import PROFILE
 from offerloom.session import build_session
+from offerloom.sources.export_vetting import vet_export
+from offerloom.sources.history_export import read_export_lines
 from offerloom.sources.topics import open_topic
 from offerloom.stores.external import open_external_stores
 from offerloom.stores.offers import OfferStores
+from offerloom.stores.repair import repair
 from offerloom.streaming.backlog import limited_stream
 from offerloom.streaming.feed import feed_test_users
 from offerloom.streaming.operations import Release, start_rollout
@@ -88,6 +95,12 @@ def _profile(spark: SparkSession, arguments: Arguments) -> None:
         report.show(len(rows.columns), truncate=40)
 
 
+def _vet(spark: SparkSession, arguments: Arguments) -> None:
+    """Check the header of each CSV file; type the accepted files and quarantine the others."""
+    verdicts = vet_export(read_export_lines(spark, arguments.export), arguments.into)
+    _deliver(verdicts.orderBy("accepted", "file_name"), arguments.output)
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train the eight models on a CSV export, and put them in service."""
     settings = BoostingSettings(trees=arguments.trees, min_node_rows=arguments.min_node_rows)
@@ -137,10 +150,7 @@ def _serve(spark: SparkSession, arguments: Arguments) -> None:
 
 def _describe(spark: SparkSession, arguments: Arguments) -> None:
     """Score profiles and put each offer into words."""
-    if arguments.profiles:
-        profiles = spark.read.parquet(arguments.profiles)
-    else:
-        profiles = literal_rows(spark, arguments.row, PROFILE)
+    profiles = _given_profiles(spark, arguments)
     if arguments.set_aside:
         incomplete_profiles(profiles).write.parquet(arguments.set_aside)
     if arguments.stages:
@@ -150,6 +160,26 @@ def _describe(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(describe_profiles(profiles, model, wording), arguments.output)
 
 
+def _trace(spark: SparkSession, arguments: Arguments) -> None:
+    """Show the indexes, features, probabilities and predictions that a trained model gives."""
+    profiles = complete_profiles(_given_profiles(spark, arguments))
+    _deliver(trace_stages(profiles, load_pipeline(spark, arguments.model), "id"), arguments.output)
+
+
+def _explain(spark: SparkSession, arguments: Arguments) -> None:
+    """Split each score of some profiles among their nine attributes."""
+    model = load_model(spark, arguments.model)
+    trees = model if isinstance(model, TreeModel) else to_tree_model(model)
+    profiles = complete_profiles(_given_profiles(spark, arguments))
+    _deliver(explain_margins(profiles, trees, "id"), arguments.output)
+
+
+def _given_profiles(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    if arguments.profiles:
+        return spark.read.parquet(arguments.profiles)
+    return literal_rows(spark, arguments.row, PROFILE)
+
+
 def _show_stages(spark: SparkSession, model_path: str, profiles: DataFrame) -> None:
     shown = set(profiles.columns)
     for name, rows in apply_stages(load_pipeline(spark, model_path), profiles):
@@ -178,6 +208,12 @@ def _compact_cache(spark: SparkSession, arguments: Arguments) -> None:
     OfferStores.existing(spark, arguments.stores).cache.compact()
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the offers that only cache or table holds to the other. Stop serving first."""
+    stores = OfferStores.existing(spark, arguments.stores)
+    _deliver(repair(stores.table, stores.cache).where("action <> 'none'"), arguments.output)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -209,6 +245,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_profile, csv="a CSV file, or a folder of them")
 
+    vet = command(_vet, export="the CSV export", into="folder for typed rows and quarantine")
+
     train = command(_train, export="the CSV export", models="folder of the model registry")
     train.add_argument("--trees", type=int, default=BoostingSettings.trees, help="trees per model")
     train.add_argument(
@@ -240,9 +278,12 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     describe = command(_describe, model=_MODEL, texts="Parquet table with the offer texts")
-    profiles = describe.add_mutually_exclusive_group(required=True)
-    profiles.add_argument("--profiles", help="Parquet table of profiles")
-    profiles.add_argument("--row", action="append", type=json.loads, help=f"{_ROW}; repeatable")
+    trace = command(_trace, model="a model registry, or one of its versions")
+    explain = command(_explain, model="a model registry, or a folder with the two model tables")
+    for options in (describe, trace, explain):
+        profiles = options.add_mutually_exclusive_group(required=True)
+        profiles.add_argument("--profiles", help="Parquet table of profiles")
+        profiles.add_argument("--row", action="append", type=json.loads, help=f"{_ROW}; repeatable")
     describe.add_argument("--set-aside", help="new folder for the incomplete profiles")
     describe.add_argument(
         "--stages", action="store_true", help="also show what each MLlib stage adds to the rows"
@@ -255,6 +296,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_compact_cache, stores=_STORES)
 
-    for options in (run, describe, sql):
+    repairing = command(_repair, stores=_STORES)
+
+    for options in (run, vet, describe, trace, explain, sql, repairing):
         options.add_argument("--output", help="new folder for the whole result; else a preview")
     return parser

@@ -32,6 +32,8 @@ from offerloom.streaming import (
     monitors,
     monitors_sql,
     operations,
+    rehearsal,
+    rehearsal_sql,
     serving,
     serving_sql,
 )
@@ -44,6 +46,7 @@ JOBS = [
     (registrations.count_envelope_variants, registrations_sql.ENVELOPE_VARIANTS),
     (registrations.audit_payload_fields, registrations_sql.PAYLOAD_FIELDS),
     (history.read_history_csv, history_sql.TYPED_EXPORT),
+    (history.vet_export_files, history_sql.FILE_VERDICTS),
     (history.infer_history_schema, history_sql.INFERRED_TYPES),
     (history.null_profile, history_sql.NULL_COUNTS),
     (history.describe_numeric, history_sql.NUMERIC_SUMMARY),
@@ -61,6 +64,7 @@ JOBS = [
     (features.scale_features, features_sql.SCALED_FEATURES),
     (scoring.score_profiles_batch, scoring_sql.PROFILE_OFFERS),
     (scoring.score_by_stages, scoring_sql.STAGE_RESULTS),
+    (scoring.explain_profile_offers, scoring_sql.ATTRIBUTE_CREDITS),
     (scoring.impute_at_serving, scoring_sql.FILLED_PROFILE_OFFERS),
     (scoring.rescore_offer_changes, scoring_sql.OFFER_CHANGES),
     (evaluation.offer_rmse, evaluation_sql.AMOUNT_ERRORS),
@@ -85,6 +89,7 @@ JOBS = [
     (upkeep.compact_offer_table, upkeep_sql.FOLDED_OFFERS),
     (upkeep.rebuild_offer_cache, upkeep_sql.REBUILT_CACHE),
     (upkeep.reconcile_stores, upkeep_sql.STORE_VERDICTS),
+    (upkeep.repair_stores, upkeep_sql.REPAIRED_STORES),
     (upkeep.backfill_missing_offers, upkeep_sql.BACKFILLED_OFFERS),
     (ingest.stream_read_registrations, ingest_sql.PARTITION_ACCOUNTS),
     (ingest.stream_parse_registrations, ingest_sql.TIMED_REGISTRATIONS),
@@ -97,6 +102,7 @@ JOBS = [
     (serving.stream_describe_offers, serving_sql.DESCRIBED_MESSAGES),
     (serving.store_offer_batches, serving_sql.STORED_BATCHES_PER_USER),
     (operations.stream_restart_recovery, serving_sql.SERVED_TABLE_WITH_CACHED_COST),
+    (rehearsal.feed_serve_and_verify, rehearsal_sql.PROFILE_OUTCOMES),
 ]
 
 every_job = pytest.mark.parametrize(("job", "sql"), JOBS, ids=[job.__name__ for job, _ in JOBS])

@@ -44,6 +44,14 @@ def test_train_publish_serve_and_look_up(spark, run, export, awkward_dir, tmp_pa
     row, texts = json.dumps(samples.PLAIN_ATTRIBUTES), f"{awkward_dir}/offer_texts.parquet"
     stages = run("describe", "--stages", model=models, texts=texts, row=row)
     assert stages.index("platform_index") < stages.index("scaled_features") < stages.index("GBT")
+    assert "category_indexes" in run("trace", model=models, row=row)
+    assert run("explain", model=models, row=row).count("from_platform_store") == 8
+    run("repair", stores=stores, output=tmp_path / "repairs")
+    assert spark.read.parquet(str(tmp_path / "repairs")).where("verdict_after <> 'equal'").isEmpty()
+
+
+def test_vet_an_export(run, export, tmp_path):
+    assert "export.csv|true" in run("vet", export=export, into=tmp_path / "vetted")
 
 
 def test_a_restart_can_switch_the_model_and_fill_gaps(spark, run, awkward_dir, tmp_path):

@@ -2,9 +2,19 @@
 
 import pytest
 
-from offerloom.plans import evaluation, features, history, lookups, storing, traffic, training
+from offerloom.plans import (
+    evaluation,
+    features,
+    history,
+    lookups,
+    scoring,
+    storing,
+    traffic,
+    training,
+    upkeep,
+)
 from offerloom.schema import TABLES
-from offerloom.streaming import operations, serving
+from offerloom.streaming import operations, rehearsal, serving
 from tests import samples
 
 ROW_COUNTS = {
@@ -22,6 +32,10 @@ ROW_COUNTS = {
     storing.upsert_offer_cache: 0,
     serving.stream_score_to_cache: 0,
     operations.stream_restart_recovery: 0,
+    rehearsal.feed_serve_and_verify: 0,
+    history.vet_export_files: 0,
+    scoring.explain_profile_offers: 0,
+    upkeep.repair_stores: 0,
 }
 
 

@@ -377,6 +377,31 @@ EXPECTED = {
     "stream_restart_recovery": expect(
         "msg_offset predicted_cost cached_cost", (0, 10, 20), (1, 10, 20), (2, 20, 20), (3, 10, 10)
     ),
+    "feed_serve_and_verify": expect(
+        "id outcome table_rows cached predicted_cost cached_cost",
+        (1, "served", 1, True, 20, 20),
+        (2, "served", 1, True, 10, 10),
+        (3, "missing_field", 0, False, None, None),
+    ),
+    "vet_export_files": expect(
+        "file_name accepted missing_columns data_lines malformed_lines", ("a.csv", True, [], 2, 1)
+    ),
+    "explain_profile_offers": expect(
+        "id base_value from_platform from_child_age margin",
+        (1, 0, 0.5, 0, 0.5),
+        (2, 0, -0.5, 0, -0.5),
+        where=MAP,
+    ),
+    "repair_stores": expect(
+        "cache_key verdict_before action verdict_after table_rows predicted_cost inserted_at",
+        ("1", "equal", "none", "equal", 4, 10, minute(10)),
+        ("2", "unreadable", "cache_set", "equal", 1, 20, minute(10)),
+        ("4", "cache_behind", "cache_set", "equal", 1, 1, minute(10)),
+        ("5", "table_behind", "table_appended", "equal", 2, 2, minute(20)),
+        ("6", "conflict", "cache_set", "equal", 1, 1, minute(10)),
+        ("7", "table_only", "cache_set", "equal", 1, 1, minute(10)),
+        ("9", "cache_only", "table_appended", "equal", 1, 2, minute(0)),
+    ),
 }
 
 
