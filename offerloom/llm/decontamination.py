@@ -6,12 +6,14 @@ retrieves, by block-max WAND, all items above a threshold. A retrieved item has
 passage really holds enough of its question or of its answer.
 
 The index terms are pairs of adjacent words. Single words would let any long passage of the same
-language collect much of an item's score. An item's weights are divided by the score that it gives
-itself, so that one threshold, the relevance, suits short and long items.
+language collect much of an item's score. A passage's relevance is its share of the score that the
+item gives itself. A leak can be a tiny share of a long item, so each item has its own threshold,
+which no passage that would pass the verification falls below.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,11 +52,14 @@ _LEAK = pa.struct(
 class LeakRule:
     """When a passage counts as a leak of a test item.
 
-    It must earn ``min_relevance`` of the item's own BM25 score. A word of the item is shared if it
-    lies in a run of ``run_words`` that the passage has too. ``min_words`` of the item (or all of a
-    shorter one) must be shared, and with them either ``min_overlap`` of its question or answer, or
-    one unbroken quote of ``quote_words``. Passages start every ``stride_words`` and are twice as
-    long; the stride grows to the longest item, so that any copy lies wholly in one passage.
+    A word of the item is shared if it lies in a run of ``run_words`` that the passage has too.
+    ``min_words`` of the item (or all of a shorter one) must be shared, and with them either
+    ``min_overlap`` of its question or answer, or one unbroken quote of ``quote_words``. Passages
+    start every ``stride_words`` and are twice as long; the stride grows to the longest item, so
+    that any copy lies wholly in one passage.
+
+    A passage with a word pair of the item is verified if it earns ``min_relevance`` of the item's
+    own BM25 score, or as little as the weakest leak of that item could.
     """
 
     min_relevance: float = 0.2
@@ -81,10 +86,21 @@ class BenchmarkIndex:
         places, pairs = self._pairs(self._words, words)
         self._terms, terms = np.unique(pairs, return_inverse=True)
         n_terms = max(len(self._terms), 1)
-        postings, counts = np.unique(words.owners()[places] * n_terms + terms, return_counts=True)
+        postings, posting_at, counts = np.unique(
+            words.owners()[places] * n_terms + terms, return_inverse=True, return_counts=True
+        )
         entries, terms = np.divmod(postings, n_terms)
         weights = _bm25_weights(entries, terms, counts, len(items))
         weights = weights / np.bincount(entries, weights)[entries]
+
+        # A repeated pair scores only once, so its places share its weight.
+        shares, cuts = (weights / counts)[posting_at], np.searchsorted(places, words.offsets)
+        weakest = [
+            _weakest_leak(shares[first:end], question_words, rule)
+            for first, end, question_words in zip(cuts, cuts[1:], self._question_words)
+        ]
+        self._thresholds = np.minimum(weakest, rule.min_relevance).clip(weights.min(initial=1.0))
+        weights = weights / self._thresholds[entries]
         self._index = BlockMaxIndex(terms, entries, weights, n_terms, _BLOCK_ITEMS)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
@@ -97,7 +113,7 @@ class BenchmarkIndex:
         return pa.array([[leaks[n] for n in sorted(leaks)] for leaks in found], pa.list_(_LEAK))
 
     def retrieve(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, int, float]]:
-        """``(text, passage, its words, item, relevance)`` for all that is above the threshold."""
+        """``(text, passage, its words, item, relevance)`` for all that reaches its threshold."""
         words = search_words(texts)
         numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
         places, pairs = self._pairs(numbers.astype(np.int64), words)
@@ -117,8 +133,9 @@ class BenchmarkIndex:
         asked = np.sort(asked + terms[concatenated_ranges(firsts, counts)])
         queries, asked = np.divmod(asked[np.diff(asked, prepend=-1) > 0], n_terms)
         offsets = offsets_of(np.bincount(queries, minlength=len(starts)))
-        for query, entry, relevance in self._index.above(asked, offsets, self._rule.min_relevance):
+        for query, entry, score in self._index.above(asked, offsets, 1.0):
             passage = numbers[starts[query] : ends[query]]
+            relevance = score * float(self._thresholds[entry])
             yield owners[query], passages[query], passage, entry, round(relevance, 9)
 
     def _pairs(self, numbers: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -204,6 +221,31 @@ def _bm25_weights(
     return rarity * counts * (_K1 + 1) / (counts + _K1 * (1 - _B + _B * relative_length))
 
 
+def _weakest_leak(shares: np.ndarray, question_words: int, rule: LeakRule) -> float:
+    """A lower bound on the relevance of an item's leaks, from the weights of its pairs in order."""
+    n_words = len(shares) + 1
+    run = min(rule.run_words, n_words)
+
+    def fewest_pairs(shared_words: int) -> int:
+        return shared_words - shared_words // run
+
+    def lightest(first: int, end: int) -> float:
+        """The lightest pairs that cover enough of these words, and enough of the whole item."""
+        touching = slice(max(first - 1, 0), end)
+        # The product can lie a rounding error above a whole number.
+        needed = fewest_pairs(math.ceil(round(rule.min_overlap * (end - first), 9)))
+        inside = np.sort(shares[touching])
+        others = np.sort(np.append(inside[needed:], np.delete(shares, touching)))
+        further = max(fewest_pairs(min(rule.min_words, n_words)) - needed, 0)
+        return inside[:needed].sum() + others[:further].sum()
+
+    parts = ((0, question_words), (question_words, n_words))
+    overlap = min(lightest(first, end) for first, end in parts if first < end)
+    sums = np.append(0.0, np.cumsum(shares))
+    quote_ends = sums[rule.quote_words - 1 :]
+    return (quote_ends - sums[: len(quote_ends)]).min(initial=overlap)
+
+
 def _shared_words(item: np.ndarray, passage: np.ndarray, run: int) -> np.ndarray:
     """Which words of the item lie in a run of this length that the passage has too."""
 

@@ -104,6 +104,48 @@ def test_a_small_part_of_a_question_leaks_only_as_an_unbroken_quote(spark):
     assert [[leak["question_overlap"] for leak in leaks] for leaks in found] == [[13 / 50], []]
 
 
+@pytest.mark.parametrize("length", [120, 300])
+def test_a_question_or_quote_leaks_however_long_its_item_is(spark, length):
+    words = [f"w{number}" for number in range(length)]
+    index = index_benchmark(items(spark, [(1, " ".join(words[:20]), " ".join(words[20:]))]))
+    leaky = [words[:20], words[5:15], *(words[at : at + 13] for at in range(length - 12))]
+    found = index.leaks(pa.array(map(" ".join, [*leaky, words[:9], words[50:62]]))).to_pylist()
+    assert [len(leaks) for leaks in found] == [1] * len(leaky) + [0, 0]
+
+
+@pytest.mark.parametrize("vocabulary", [30, 3000])
+def test_the_leaks_equal_verifying_every_item(spark, vocabulary):
+    draw, known = random.Random(5), [f"w{number}" for number in range(vocabulary)]
+    sizes = [(20, 100), (280, 20), (150, 1), (300, 0), (0, 120), (6, 200), (30, 29), (4, 3)]
+    benchmark = [[draw.choices(known, k=size) for size in pair] for pair in sizes * 2]
+
+    def shared(item: list[str], text: str, run: int) -> set[int]:
+        starts = range(len(item) - run + 1)
+        held = [at for at in starts if f" {' '.join(item[at : at + run])} " in f" {text} "]
+        return {at + step for at in held for step in range(run)}
+
+    def leaked(question: list[str], answer: list[str], text: str) -> bool:
+        item = question + answer
+        places = shared(item, text, 3)
+        asked = sum(at < len(question) for at in places)
+        half = 2 * asked >= len(question) > 0 or 2 * (len(places) - asked) >= len(answer) > 0
+        return len(places) >= min(10, len(item)) and (half or bool(shared(item, text, 13)))
+
+    def excerpts() -> str:
+        question, answer = draw.choice(benchmark)
+        item, size = question + answer, draw.choice([3, 4, 10, 12, 13])
+        source = draw.choice([item, item[:22], item[-22:]])
+        starts = draw.choices(range(len(source)), k=18 // size)
+        return " x ".join(" ".join(source[at : at + size]) for at in starts)
+
+    texts = [excerpts() for _ in range(300)]
+    expected = [[n for n, item in enumerate(benchmark) if leaked(*item, text)] for text in texts]
+    rows = [(n, *map(" ".join, item)) for n, item in enumerate(benchmark)]
+    found = index_benchmark(items(spark, rows)).leaks(pa.array(texts)).to_pylist()
+    assert [[leak["item_id"] for leak in leaks] for leaks in found] == expected
+    assert any(expected) and not all(expected)
+
+
 def test_odd_rows_and_odd_items(spark):
     odd_items = [(1, None, None), (2, "one", ""), *[(None, QUESTION, None)] * 2]
     index = index_benchmark(with_clashing_columns(items(spark, odd_items)))
