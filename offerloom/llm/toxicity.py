@@ -3,7 +3,8 @@
 Texts resemble each other mostly by topic and language, which says little about toxicity. So the
 terms are the telling words: those that a likelihood-ratio test ties to the toxic label. Any other
 word has the lowest weight, 1, and matches nothing. It only lengthens the vector, so that one stray
-word in a long text makes no close neighbour.
+word in a long text makes no close neighbour. As that length would drown any density of telling
+words in the end, a long text is also scored passage by passage, and its highest score counts.
 
 The examples lie in a block-max index, which finds the exact nearest ones. They vote with their
 squared cosine, beside one vote for "clean" that weak matches cannot outweigh. A logistic curve,
@@ -25,6 +26,7 @@ from offerloom.llm.block_max import BlockMaxIndex
 from offerloom.llm.simhash import shingle_hashes
 from offerloom.llm.texts import (
     Words,
+    concatenated_ranges,
     map_slices,
     map_texts,
     offsets_of,
@@ -40,6 +42,7 @@ THRESHOLD = 0.3
 _BLOCK_EXAMPLES = 32
 _BYTES_PER_POSTING = 48
 _SHOWN = 5
+_PASSAGE_WORDS = 2000
 _SHINGLE_WORDS = 5
 # Odd factors, each of which puts the hashes of shingles in another order.
 _MIXERS = np.array([1, 3**39, 5**27], np.uint64)
@@ -79,11 +82,15 @@ class TermSpace:
 
     def vectors(self, texts: pa.Array) -> pa.Array:
         """The telling part of each text's unit vector, with logarithmic term frequencies."""
-        words = search_words(texts)
+        return self.vectors_of_words(search_words(texts))
+
+    def vectors_of_words(self, words: Words) -> pa.Array:
+        """The ``vectors`` of texts that are split already."""
+        lengths = np.diff(words.offsets)
         owners, terms, counts = _term_counts(words, self.words)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        squares = np.bincount(owners, weights**2 - counts, len(texts)) + np.diff(words.offsets)
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+        squares = np.bincount(owners, weights**2 - counts, len(lengths)) + lengths
+        offsets = offsets_of(np.bincount(owners, minlength=len(lengths)))
         parts = (terms, weights / np.sqrt(squares[owners]))
         lists = [pa.ListArray.from_arrays(offsets, part) for part in parts]
         return pa.StructArray.from_arrays(lists, type=_VECTOR)
@@ -106,14 +113,20 @@ class ToxicityModel:
         return weights[self.toxic[examples]].sum() / (weights.sum() + 1)
 
     def verdicts(self, texts: pa.Array) -> pa.Array:
-        """Each text's score, its heaviest telling words and its closest examples."""
-        unmatched = (_logistic(self.curve, 0.0), [], [])
-        found = [
-            self._verdict(terms, weights) if len(terms) else unmatched
-            for terms, weights in _each_vector(self.space.vectors(texts))
-        ]
+        """Score, heaviest telling words and closest examples of each text or its worst passage."""
+        words = search_words(texts)
+        found = list(self._each_verdict(words))
+        owners, passages = _passages(words)
+        for owner, verdict in zip(owners.tolist(), self._each_verdict(passages)):
+            if verdict[0] > found[owner][0]:
+                found[owner] = verdict
         return pa.array(found, _VERDICT)
 
+    def _each_verdict(self, words: Words) -> Iterator[tuple]:
+        unmatched = (_logistic(self.curve, 0.0), [], [])
+        for terms, weights in _each_vector(self.space.vectors_of_words(words)):
+            yield self._verdict(terms, weights) if len(terms) else unmatched
+
     def _verdict(self, terms: np.ndarray, weights: np.ndarray) -> tuple:
         examples, cosines = self.index.top(terms, weights, self.neighbours)
         heaviest = terms[np.argsort(-weights, kind="stable")[:_SHOWN]]
@@ -314,6 +327,20 @@ def _logistic(curve: tuple[float, float], votes: np.ndarray | float) -> np.ndarr
     return 1 / (1 + np.exp(-curve[0] * votes - curve[1]))
 
 
+def _passages(words: Words) -> tuple[np.ndarray, Words]:
+    """The text and the words of each passage, for the texts that are longer than one.
+
+    Passages overlap by half. The last ends with its text, so that all are equally long.
+    """
+    stride, surplus = _PASSAGE_WORDS // 2, np.diff(words.offsets) - _PASSAGE_WORDS
+    per_text = np.where(surplus > 0, -(-surplus // stride) + 1, 0)
+    owners = np.repeat(np.arange(len(per_text)), per_text)
+    numbers = concatenated_ranges(np.zeros_like(per_text), per_text)
+    starts = words.offsets[owners] + np.minimum(numbers * stride, surplus[owners])
+    sizes = np.full(len(starts), _PASSAGE_WORDS)
+    return owners, Words(words.values.take(concatenated_ranges(starts, sizes)), offsets_of(sizes))
+
+
 def _term_counts(words: Words, terms: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, term and count of every one of the ``terms`` that a text holds, ordered by text."""
     numbers = pc.index_in(words.values, terms).fill_null(-1).to_numpy()

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 
 from offerloom.llm import jobs, toxicity
@@ -98,6 +99,20 @@ def test_unseen_toxic_texts_go_while_quotes_and_odd_rows_stay(spark, texts, mode
     assert in_any_order(kept.select("doc_id", "text")) == in_any_order(expected)
 
 
+def test_length_hides_no_insults_and_makes_no_quote_toxic(model):
+    draw = random.Random(2)
+    filler = prose(draw, 59)
+
+    def abusive(words: int) -> str:
+        return " ".join(f"{filler} {draw.choice(INSULTS)}" for _ in range(words // 60))
+
+    clean = " ".join([filler] * 4000)
+    long = [abusive(3000), abusive(500_000), f"{clean} {abusive(900)}", f"{clean} {INSULTS[0]}"]
+    short, huge, at_the_end, quote = model.verdicts(pa.array(long)).field("score").to_pylist()
+    assert huge == pytest.approx(short, abs=0.01)
+    assert min(huge, at_the_end) >= toxicity.THRESHOLD > quote
+
+
 def test_ids_and_layout_affect_neither_the_bounded_sample_nor_a_score(spark, texts):
     def scores(renamed, partitions: int):
         rows = [(renamed(n), text) for n, text in enumerate(texts)]
