@@ -34,7 +34,6 @@ from offerloom.llm.texts import (
     slices,
     whole_text,
 )
-from offerloom.operators.keyed import last_per_key
 from offerloom.session import materialize
 
 THRESHOLD = 0.3
@@ -44,8 +43,9 @@ _BYTES_PER_POSTING = 48
 _SHOWN = 5
 _PASSAGE_WORDS = 2000
 _SHINGLE_WORDS = 5
-# Odd factors, each of which puts the hashes of shingles in another order.
-_MIXERS = np.array([1, 3**39, 5**27], np.uint64)
+_COPY_SIMILARITY = 0.8
+# Bands of odd factors, each of which puts the hashes of shingles in another order.
+_MIXERS = np.array([pow(5**27, n, 2**64) for n in range(48)], np.uint64).reshape(12, 4)
 # The slope and intercept that calibration leans on where there are few labels or none.
 _DEFAULT_CURVE = (8.0, -4.0)
 _VECTOR = pa.struct({"terms": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
@@ -209,20 +209,50 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 def _thinned(examples: DataFrame) -> DataFrame:
     """Few of each group of near copies, which would else make all of their words look telling.
 
-    Of the examples that share their label and a min-hash, one stays. Each min-hash catches most of
-    the copies that those before it have missed.
+    The examples that share their label and a band of min-hashes are compared with one of them, the
+    original. An example goes only if its shingles are nearly those of an original that stays.
     """
 
-    def min_hashes(text: str) -> np.ndarray:
-        mixed = np.outer(_MIXERS, shingle_hashes(text, _SHINGLE_WORDS))
-        return mixed.view(np.int64).min(axis=1, initial=2**63 - 1)
+    def shingles(text: str) -> np.ndarray:
+        return np.unique(shingle_hashes(text, _SHINGLE_WORDS)).view(np.int64)
+
+    def bands(text: str) -> np.ndarray:
+        hashes = shingle_hashes(text, _SHINGLE_WORDS)
+        least = [np.outer(band, hashes).min(axis=1, initial=2**64 - 1) for band in _MIXERS]
+        return np.bitwise_xor.reduce(least, axis=1).view(np.int64)
+
+    numbers = pa.list_(pa.int64())
+    sketches = examples.select("digest", "toxic", map_texts("text", numbers, bands).alias("bands"))
+    keyed = materialize(sketches).select("digest", "toxic", F.explode("bands").alias("band"))
+    originals = (
+        keyed.groupBy("toxic", "band")
+        .agg(F.max("digest").alias("original"), F.count("*").alias("n"))
+        .where(F.col("n") > 1)
+    )
+    pairs = materialize(
+        keyed.join(F.broadcast(originals), ["toxic", "band"])
+        .where(F.col("digest") != F.col("original"))
+        .select("digest", "original")
+        .distinct()
+    )
 
-    sketch = map_texts("text", pa.list_(pa.int64()), min_hashes).alias("sketch")
-    kept = examples.select("digest", "toxic", sketch)
-    for place in range(len(_MIXERS)):
-        keyed = kept.withColumn("min_hash", F.col("sketch")[place])
-        kept = last_per_key(keyed, ["toxic", "min_hash"], ["digest"])
-    return examples.join(F.broadcast(materialize(kept.select("digest"))), "digest")
+    def shingles_of(member: str, name: str) -> DataFrame:
+        """The pairs with one member's shingles, joined in place as an original can be hot."""
+        texts = examples.select(F.col("digest").alias(member), "text")
+        paired = texts.join(F.broadcast(pairs), member, "semi")
+        shingled = paired.select(member, map_texts("text", numbers, shingles).alias(name))
+        return shingled.join(F.broadcast(pairs), member)
+
+    common = F.size(F.array_intersect("own", "other"))
+    copies = materialize(
+        shingles_of("digest", "own")
+        .join(shingles_of("original", "other").hint("merge"), ["digest", "original"])
+        .where(common >= _COPY_SIMILARITY * (F.size("own") + F.size("other") - common))
+        .select("digest", "original")
+    )
+    unsure = F.broadcast(copies.select(F.col("digest").alias("original")))
+    dropped = copies.join(unsure, "original", "anti").select("digest")
+    return examples.join(F.broadcast(dropped), "digest", "anti")
 
 
 def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> pa.Table:

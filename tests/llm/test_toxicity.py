@@ -142,6 +142,15 @@ def test_a_hot_group_of_toxic_near_copies_makes_no_further_word_telling(spark, t
     assert set(fitted.space.words.to_pylist()) == set(model.space.words.to_pylist())
 
 
+def test_texts_that_share_a_passage_all_stay_while_their_near_copies_go(spark):
+    draw = random.Random(3)
+    passage = prose(draw, 100)
+    different = [f"{passage} {prose(draw, 60)}" for _ in range(40)]
+    rows = [*enumerate(different), *((100 + n, f"{different[0]} copy{n}") for n in range(20))]
+    fitted = fit_toxicity(documents(spark, rows), labels_of(spark, [(n, 0) for n, _ in rows]))
+    assert sorted(n if n < 100 else 0 for n in fitted.doc_ids) == list(range(40))
+
+
 def test_without_labels_or_rows_nothing_is_toxic(spark):
     fitted = fit_toxicity(documents(spark, []), labels_of(spark, []))
     docs = documents(spark, odd_documents())
