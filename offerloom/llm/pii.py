@@ -22,6 +22,8 @@ CUE_BONUS = 0.3
 DOUBT_PENALTY = 0.2
 
 _BLOCK = 256
+# A code point takes at most four bytes.
+_CONTEXT_BYTES = 4 * CONTEXT_CHARS
 
 # The countries whose international bank account numbers have each length.
 IBAN_COUNTRIES = {
@@ -236,19 +238,36 @@ def _spans(
 ) -> Column:
     def of_all_kinds(has_digit: Column) -> Column:
         by_kind = [
-            F.when(has_digit | (not one.has_digits), _matches(text, one, measure))
+            F.when(has_digit | (not one.has_digits), _matches(text, one))
             for one in recognizers
         ]
-        return F.flatten(F.array_compact(F.transform(F.array(*by_kind), placed)))
 
-    def placed(matches: Column, rank: Column) -> Column:
+        def all_placed(data: Column) -> Column:
+            return F.transform(F.array(*by_kind), lambda found, rank: placed(data, found, rank))
+
+        return F.flatten(F.array_compact(evaluate_once(text.cast("binary"), all_placed)))
+
+    def placed(data: Column, matches: Column, rank: Column) -> Column:
+        def ends(size: Callable[[Column], Column]) -> Column:
+            steps = F.transform(matches, lambda match: size(match["gap"]) + size(match["value"]))
+            return _running(steps, lambda total, step: total + step)
+
+        def score(context: Column) -> Column:
+            each = [F.when(rank == n, _score(one, context)) for n, one in enumerate(recognizers)]
+            return F.coalesce(*each)
+
+        def scored(match: Column, end: Column) -> Column:
+            context = _context(data, end - F.octet_length(match["value"]), end)
+            confirmed = F.when(match["confirmed"], evaluate_once(context, score))
+            return _struct(size=measure(match["value"]), score=confirmed)
+
         def span(match: Column, end: Column) -> Column:
             kind = F.lit([one.kind for one in recognizers])[rank]
             parts = {"start": end - match["size"], "rank": rank, "end": end, "kind": kind}
             return _struct(**parts, score=match["score"])
 
-        steps = F.transform(matches, lambda match: match["gap"] + match["size"])
-        return F.zip_with(matches, _running(steps, lambda total, step: total + step), span)
+        with_scores = F.zip_with(matches, ends(F.octet_length), scored)
+        return F.when(matches.isNotNull(), F.zip_with(with_scores, ends(measure), span))
 
     def without_covered(spans: Column) -> Column:
         fallbacks = [one.kind for one in recognizers if one.fallback]
@@ -269,37 +288,44 @@ def _covered_before(spans: Column) -> Column:
     return F.array_prepend(_running(spans["end"], lambda far, end: F.greatest(far, end)), 0)
 
 
-def _matches(text: Column, recognizer: Recognizer, measure: Callable[[Column], Column]) -> Column:
-    """The ``size`` and ``score`` of each match, with the size of the ``gap`` before it; or null.
+def _matches(text: Column, recognizer: Recognizer) -> Column:
+    """The ``value`` of each match, the ``gap`` before it and whether it is ``confirmed``; or null.
 
-    No built-in function tells where all matches are, but these sizes add up to their places.
+    No built-in function tells where all matches are, but the sizes of these add up to their places.
     """
 
-    def measured(values: Column, gaps: Column) -> Column:
+    def paired(values: Column, gaps: Column) -> Column:
         def match(value: Column, at: Column) -> Column:
-            score = _score(recognizer, value, gaps[at], gaps[at + 1])
-            return _struct(gap=measure(gaps[at]), size=measure(value), score=score)
+            return _struct(gap=gaps[at], value=value, confirmed=recognizer.confirms(value))
 
         return F.transform(values, match)
 
     def if_any(values: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(values) > 0, evaluate_once(gaps, lambda gaps: measured(values, gaps)))
+        return F.when(F.size(values) > 0, evaluate_once(gaps, lambda gaps: paired(values, gaps)))
 
     return evaluate_once(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), if_any)
 
 
-def _score(recognizer: Recognizer, value: Column, before: Column, after: Column) -> Column:
-    """The score of a match between two gaps, or null if it is not confirmed."""
-    reach = F.lit(CONTEXT_CHARS)
-    context = F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+def _context(data: Column, start: Column, end: Column) -> Column:
+    """The lower-cased ``CONTEXT_CHARS`` on either side of a range of a text's bytes.
+
+    Cutting by byte takes constant time, and a code point that it breaks lies out of reach.
+    """
+    first, reach = F.greatest(start - _CONTEXT_BYTES, F.lit(0)), F.lit(CONTEXT_CHARS)
+    before = F.make_valid_utf8(F.substring(data, first + 1, start - first).cast("string"))
+    after = F.make_valid_utf8(F.substring(data, end + 1, _CONTEXT_BYTES).cast("string"))
+    return F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
+    """The score of a confirmed match in this context."""
 
     def near(words: str) -> Column:
         return context.rlike(rf"(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
     change = CUE_BONUS * near(recognizer.cues) - DOUBT_PENALTY * near(recognizer.doubts)
-    score = F.least(F.round(recognizer.score + change, 6), F.lit(1.0))
-    return F.when(recognizer.confirms(value), score)
+    return F.least(F.round(recognizer.score + change, 6), F.lit(1.0))
 
 
 def _tagged(text: Column, spans: Column) -> Column:

@@ -71,6 +71,29 @@ def test_checksums_confirm_and_nearby_words_adjust(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_a_cue_reaches_past_neighbouring_matches(spark):
+    changed = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "SSN: 666-45-6789, 234-56-7890": "SSN: 666-45-6789, [SSN]",
+        "123-45-6789, 234-56-7890 (SSN)": "[SSN], [SSN] (SSN)",
+        "call (202) 555-0143, (202) 555-0144": "call [PHONE], [PHONE]",
+    }
+    redacted = pii.redact_personal_data(documents(spark, enumerate(changed)))
+    assert in_any_order(redacted) == in_any_order(enumerate(changed.values()))
+
+
+def test_the_reach_of_a_cue_counts_code_points_of_any_width(spark):
+    cases = {}
+    for sign in ",€\U0001f600":
+        for gap in (24, 25):
+            edge, between = sign * 50, sign * gap
+            before = f"{edge}SSN 666-45-6789 {between}234-56-7890{edge}"
+            after = f"{edge}234-56-7890{between} 666-45-6789 SSN{edge}"
+            cases[before] = [("ssn", 90, 101, 0.55)] if gap == 24 else []
+            cases[after] = [("ssn", 50, 61, 0.55)] if gap == 24 else []
+    assert dict(zip(cases, spans_of(spark, [*cases]))) == cases
+
+
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["a" * 10**6, "7" * 10**6, "7 " * 200_000, "+1" + "(" * 10**6, "a@b" + ".c" * 200_000]
     *none, address, many = spans_of(spark, [*runs, "é 1.2.3.4," * 20_000])
