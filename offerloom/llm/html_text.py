@@ -83,11 +83,14 @@ class _Page:
         path = [core]
         while path[-1].parent:
             path.append(path[-1].parent)
-        # Where the page marks the extent of the core's article, its light parts belong to it too.
-        if marked := next((node for node in path if node.tag == "article"), None):
-            kept = {marked}
+        kept, articles = {core, *self._further_parts(story, path)}, self._outermost_articles()
+        # Where the page marks the extent of a part's article, its light parts belong to it too.
+        if marked := articles.get(core):
+            kept |= {marked, *self._entries_beside(marked), *self._headline_of(marked)}
+            kept |= {articles[part] for part in kept if part in articles}
+            kept |= {node for node in path if node.tag == "article"}
         else:
-            kept = {core, *self._further_parts(story, path), *self._beside(core)}
+            kept.update(self._beside(core))
         for node in self._nodes:
             if node.parent in kept and not self._is_intruder(node, core):
                 kept.add(node)
@@ -124,6 +127,32 @@ class _Page:
             if (headline or (in_column and _is_prose(node))) and not _is_menu(node):
                 yield node
 
+    def _outermost_articles(self) -> dict[Block, Block]:
+        """For each node that is or lies in an ``article`` element, the outermost of those."""
+        articles = {}
+        for node in self._nodes:
+            if node.tag == "article" or node.parent in articles:
+                articles[node] = articles.get(node.parent, node)
+        return articles
+
+    def _entries_beside(self, marked: Block) -> Iterator[Block]:
+        """The articles next to one, however light, but for teasers and stories of their own."""
+        for node in marked.parent.children:
+            if node.tag == "article" and not (_is_teaser(node) or node.headlined):
+                yield node
+
+    def _headline_of(self, marked: Block) -> Iterator[Block]:
+        """The last headline before an article that has none, with the prose that leads up to it."""
+        before = [] if marked.headlined else self._nodes[: self._nodes.index(marked)]
+        if headline := next((node for node in reversed(before) if node.tag == "h1"), None):
+            around, node = set(), marked
+            while node := node.parent:
+                around.add(node)
+            for node in before[before.index(headline) :]:
+                leads = node.parent is headline.parent and node not in around
+                if leads and node.tag in _PROSE and node.plain_chars and not _is_menu(node):
+                    yield node
+
     def _weight(self, node: Block) -> float:
         return self._sum[self._peak[node]]
 
@@ -173,6 +202,11 @@ def _is_prose(node: Block) -> bool:
     return node.tag in _PROSE or {child.tag for child in node.children} - HEADINGS == {"p"}
 
 
+def _is_teaser(node: Block) -> bool:
+    linked_title = any(child.tag in HEADINGS and child.link_tags for child in node.children)
+    return linked_title or node.link_chars > node.plain_chars
+
+
 def _is_menu(node: Block) -> bool:
     mostly_links = node.link_tags >= _MENU_LINKS and node.link_chars >= _MENU_SHARE * node.chars
     return mostly_links and node.tag in ("div", "ol", "section", "table", "td", "ul")
