@@ -1,4 +1,4 @@
-"""Fitting the gradient-boosted models with MLlib."""
+"""Fitting the gradient-boosted models, as stages of an MLlib pipeline."""
 
 from __future__ import annotations
 
@@ -15,18 +15,19 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.models.binning import Binning
 from offerloom.models.encoder import FEATURES, feature_count, fit_encoder
+from offerloom.models.ensembles import to_ensemble
+from offerloom.models.growing import Booster, boost
 from offerloom.schema import ATTRIBUTES, FUNCTIONS, LABEL_COLUMNS, TARGETS, predicted
 from offerloom.session import concurrently, materialize
 
 # Boosting runs hundreds of short jobs, so a task should be neither tiny nor too large to cache.
+# Rows are drawn task by task, so these bounds also decide which rows a seed stands for.
 _FEWEST_ROWS_PER_TASK = 10_000
 _MOST_ROWS_PER_TASK = 250_000
-# MLlib caches four bytes for every feature of every row, however sparse the vectors are.
 _MOST_CELLS_PER_TASK = 32_000_000
 
-Booster = GBTRegressor | GBTClassifier
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -76,7 +77,7 @@ def task_count(rows: int, features: int, cores: int) -> int:
 
 
 class Trainer:
-    """Filled, labelled rows with the encoder fitted on them, ready for ``fits`` concurrent fits.
+    """Filled, labelled rows with the encoder fitted on them, ready to fit ``fits`` models.
 
     The nine attributes and the ``kept`` columns are stored once, and every fit reads that copy. A
     numeric column without any value to fill its gaps from counts as zero.
@@ -91,27 +92,43 @@ class Trainer:
             raise ValueError("there are no rows to train on")
         self.encoder = fit_encoder(rows, settings.min_node_rows)
         tasks = task_count(count, feature_count(self.encoder), cores // fits)
-        # MLlib pairs rows with their samples and residuals by position, so a task that is repeated
-        # after a lost executor must find them in the same order.
+        # Rows are drawn by position, so a task that is repeated after a lost executor must find
+        # them in the same order.
         self.rows = materialize(rows.repartition(tasks).sortWithinPartitions(*rows.columns))
         self._turn = Lock() if tasks > 2 * cores else nullcontext()
         self._encoding = Lock()
+        self._bins = settings.bins
 
     def fit(
         self, booster: Booster, fitted: Column | None = None, validation: Column | None = None
     ) -> Model:
-        """Fit ``booster`` on the ``fitted`` rows, stopping early on the ``validation`` rows if any.
-
-        Small fits run side by side, so that the cluster works on one while another is between two
-        jobs. Fits that fill the cluster take turns, so that only one of them occupies the cache.
+        """Fit one model; see ``fit_together``."""
+        return self.fit_together([booster], fitted, validation)[0]
+
+    def fit_together(
+        self,
+        boosters: Sequence[Booster],
+        fitted: Column | None = None,
+        validation: Column | None = None,
+    ) -> list[Model]:
+        """Fit ``boosters`` on the ``fitted`` rows, stopping early on any ``validation`` rows.
+
+        The models share every pass over the rows. Small calls run side by side, so that the
+        cluster works on one while another is between two jobs. Calls that fill the cluster take
+        turns, so that only one of them occupies the cache.
         """
-        fitted = F.lit(True) if fitted is None else fitted
-        examples = self.rows.where(fitted)
+        spark, held_out = self.rows.sparkSession, None
+        examples = self.rows if fitted is None else self.rows.where(fitted)
         if validation is not None:
-            booster = booster.copy().setValidationIndicatorCol("validates")
-            examples = self.rows.where(fitted | validation).withColumn("validates", validation)
+            examples = examples.where(~validation)
+            held_out = self.encode(self.rows.where(validation))
+        if examples.isEmpty():
+            raise ValueError("there are no rows to train on")
+        binning = Binning(self.encoder, examples, self._bins)
         with self._turn:
-            return booster.fit(self.encode(examples))
+            grown = boost(boosters, binning, self.encode(examples), held_out)
+        loads = [partial(to_ensemble, spark, *model, binning) for model in zip(boosters, grown)]
+        return concurrently(spark, loads)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the feature vectors. Unlike MLlib's stages, this may be called from many threads."""
@@ -126,8 +143,8 @@ def fit_models(
 ) -> PipelineModel:
     """Fit the encoding and one model per target on filled, labelled rows."""
     trainer = Trainer(rows, [LABEL_COLUMNS[target] for target in targets], settings, len(targets))
-    fits = [partial(trainer.fit, settings.estimator(target)) for target in targets]
-    return PipelineModel([*trainer.encoder.stages, *concurrently(rows.sparkSession, fits)])
+    ensembles = trainer.fit_together([settings.estimator(target) for target in targets])
+    return PipelineModel([*trainer.encoder.stages, *ensembles])
 
 
 def apply_stages(model: PipelineModel, rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
