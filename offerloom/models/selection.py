@@ -11,7 +11,8 @@ from dataclasses import replace
 from functools import partial
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Model
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from offerloom.models.boosting import BoostingSettings, Trainer
@@ -54,19 +55,23 @@ def cross_validate(
     rows = rows.withColumn("fold", F.coalesce(F.col("split_bucket") % folds, F.lit(0)))
     trainer = Trainer(rows, [label, "fold"], settings, len(grid) * folds)
 
-    def squared_errors(depth: int, step_percent: int, fold: int) -> tuple[int, float, float]:
+    def squared_errors(fold: int) -> Row:
+        """The fold's rows, and the errors on them of the mean and of each point of the grid."""
         held_out = F.col("fold") == fold
-        trial = replace(settings, amount_depth=depth, step=step_percent / 100)
-        model = trainer.fit(trial.estimator(target), ~held_out)
-        mean = column_means(trainer.rows.where(~held_out), [label])[label]
-        guesses = F.col(predicted(target)), F.lit(mean)
+        tried = [replace(settings, amount_depth=depth, step=step / 100) for depth, step in grid]
+        models = trainer.fit_together([trial.estimator(target) for trial in tried], ~held_out)
+        scored = trainer.encode(trainer.rows.where(held_out))
+        guesses = [F.lit(column_means(trainer.rows.where(~held_out), [label])[label])]
+        for number, model in enumerate(models):
+            scored = model.setPredictionCol(f"guess_{number}").transform(scored)
+            guesses.append(F.col(f"guess_{number}"))
         sums = [F.coalesce(F.sum((guess - F.col(label)) ** 2), F.lit(0.0)) for guess in guesses]
-        scored = model.transform(trainer.encode(trainer.rows.where(held_out)))
-        return tuple(scored.agg(F.count("*"), *sums).first())
+        return scored.agg(F.count("*"), *sums).first()
 
-    def validate(depth: int, step_percent: int) -> dict[str, object]:
-        runs = [partial(squared_errors, depth, step_percent, fold) for fold in range(folds)]
-        scored, error, baseline_error = map(sum, zip(*concurrently(rows.sparkSession, runs)))
+    runs = [partial(squared_errors, fold) for fold in range(folds)]
+    scored, baseline_error, *errors = map(sum, zip(*concurrently(rows.sparkSession, runs)))
+
+    def outcome(depth: int, step_percent: int, error: float) -> dict[str, object]:
         return {
             "max_depth": depth,
             "step_percent": step_percent,
@@ -75,7 +80,7 @@ def cross_validate(
             "baseline_rmse": math.sqrt(baseline_error / scored),
         }
 
-    trials = concurrently(rows.sparkSession, [partial(validate, *point) for point in grid])
+    trials = [outcome(*point, error) for point, error in zip(grid, errors, strict=True)]
     best = min(trials, key=lambda trial: trial["cv_rmse"])
     marked = [trial | {"chosen": trial is best} for trial in trials]
     return literal_rows(rows.sparkSession, marked, _TRIAL)
@@ -98,10 +103,13 @@ def stop_early(
     fitted = trainer.rows.where(~held_out)
     fit_rows, means = fitted.count(), column_means(fitted, labels)
     validation = trainer.encode(trainer.rows.where(held_out))
+    boosters = [
+        settings.estimator(target).setParams(validationTol=least_improvement)
+        for target in AMOUNT_COLUMNS
+    ]
+    models = trainer.fit_together(boosters, ~held_out, validation=held_out)
 
-    def boost(target: str, label: str) -> dict[str, object]:
-        booster = settings.estimator(target).setParams(validationTol=least_improvement)
-        model = trainer.fit(booster, ~held_out, validation=held_out)
+    def measure(target: str, label: str, model: Model) -> dict[str, object]:
         first_tree = model.trees[0].setFeaturesCol(FEATURES).setPredictionCol("first")
         errors = first_tree.transform(model.transform(validation)).agg(
             F.count("*").alias("validation_rows"),
@@ -112,5 +120,5 @@ def stop_early(
         size = {"target_name": target, "fit_rows": fit_rows, "rounds_kept": model.getNumTrees}
         return size | errors.first().asDict()
 
-    runs = [partial(boost, *amount) for amount in AMOUNT_COLUMNS.items()]
+    runs = [partial(measure, *amount, it) for amount, it in zip(AMOUNT_COLUMNS.items(), models)]
     return literal_rows(rows.sparkSession, concurrently(rows.sparkSession, runs), _STOPPING_POINT)
