@@ -99,7 +99,8 @@ def _gaps(rows: DataFrame, name: str, most_bins: int) -> list[tuple[int, int]]:
     counts = dict(rows.groupBy(name).count().take(_MOST_VALUES + 1))
     if len(counts) > _MOST_VALUES:
         shares = np.linspace(0, 1, _MOST_VALUES).tolist()
-        counts = Counter(rows.approxQuantile(name, shares, 1 / _MOST_VALUES))
+        # The error must be well below the distance between two quantiles, or they coincide.
+        counts = Counter(rows.approxQuantile(name, shares, 0.1 / _MOST_VALUES))
     gaps = list(pairwise(sorted(counts)))
     if len(gaps) < most_bins:
         return gaps

@@ -39,7 +39,8 @@ def jobs_per_round(spark, train) -> float:
 
 
 def assert_same_ensemble(grown, expected, rows):
-    assert (grown.totalNumNodes, grown.treeWeights) == (expected.totalNumNodes, expected.treeWeights)
+    assert grown.totalNumNodes == expected.totalNumNodes
+    assert grown.treeWeights == expected.treeWeights
     shares = grown.featureImportances.toArray()
     assert shares == pytest.approx(expected.featureImportances.toArray())
     guesses, wanted = (
