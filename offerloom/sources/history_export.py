@@ -50,8 +50,10 @@ def is_filled(line: str) -> Column:
 
 
 def fields_of(line: Column | str) -> Column:
-    """All fields of a line as an array, without their quotes."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD)), _unquoted)
+    """All fields of a line as an array, without their quotes. Only quotes need the pattern."""
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    has_quotes = F.contains(line, F.lit('"'))
+    return F.when(has_quotes, F.transform(matched, _unquoted)).otherwise(F.split(line, ","))
 
 
 def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
@@ -67,12 +69,15 @@ def split_lines(lines: DataFrame, check_headers: bool = False) -> DataFrame:
     if check_headers:
         refusal = F.raise_error(F.concat(F.lit("unexpected header in the export: "), "line_text"))
         malformed = F.when(_is_foreign_header(fields), refusal).otherwise(malformed)
-    named = [F.nullif(F.get(fields, at), F.lit("")).alias(name) for at, name in enumerate(HISTORY)]
+    # The fields pass the generator as one array. Eighteen columns there would make the generated
+    # method too long for the JVM to compile.
+    named = [F.nullif(F.get("_fields", at), F.lit("")).alias(it) for at, it in enumerate(HISTORY)]
     return (
         lines.where(is_filled("line_text"))
         .withColumn("fields", fields_of("line_text"))
-        .select(*kept, behind_generator(*named, malformed.alias("malformed")))
-        .where(~F.col("user_id").eqNullSafe("user_id"))
+        .select(*kept, behind_generator(fields.alias("_fields"), malformed.alias("malformed")))
+        .where(~F.get("_fields", 0).eqNullSafe("user_id"))
+        .select(*kept, *named, "malformed")
     )
 
 

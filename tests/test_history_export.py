@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -73,3 +74,10 @@ def test_files_whose_header_has_another_order_are_refused(spark, tmp_path, swapp
     (tmp_path / "export.csv").write_text(",".join(names) + "\n" + ",".join("1" * 18))
     with pytest.raises(SparkRuntimeException, match="unexpected header"):
         read_export_files(spark, tmp_path).select("user_id").collect()
+
+
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys):
+    (tmp_path / "export.csv").write_text(",".join("1" * 18))
+    read_export_files(spark, tmp_path).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
