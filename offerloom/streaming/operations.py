@@ -74,18 +74,16 @@ def start_rollout(
     model_name = F.coalesce(*started, F.lit(releases[0].name))
 
     def offers_of(release: Release, batch: DataFrame) -> DataFrame:
-        scored = score_messages(batch.where(model_name == release.name), load(release.model_path))
+        admitted = admit_messages(batch.where(model_name == release.name), fill_gaps)
+        scored = score_messages(admitted, load(release.model_path))
         return scored.withColumn("model_name", F.lit(release.name))
 
     def write(raw: DataFrame, write_id: str) -> None:
-        batch = admit_messages(shared_out(raw, MESSAGE_ID), fill_gaps).persist()
-        try:
-            needed = batch.agg(F.collect_set(model_name)).first()[0]
-            parts = [offers_of(release, batch) for release in releases if release.name in needed]
-            if parts:
-                stores.write(reduce(DataFrame.unionByName, parts), write_id)
-        finally:
-            batch.unpersist()
+        # Messages are routed before they are parsed, so each is parsed once without being cached.
+        needed, batch = raw.agg(F.collect_set(model_name)).first()[0], shared_out(raw, MESSAGE_ID)
+        parts = [offers_of(release, batch) for release in releases if release.name in needed]
+        if parts:
+            stores.write(reduce(DataFrame.unionByName, parts), write_id)
 
     return start_batches(messages, write, checkpoint, interval)
 

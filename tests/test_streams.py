@@ -280,6 +280,19 @@ def test_a_resumed_rollout_serves_new_messages_once(spark, awkward_dir, tmp_path
         operations.stream_model_rollout(spark, data_dir, str(work_dir), at(5))
 
 
+def test_a_rollout_caches_only_its_scored_batch(spark, awkward_dir, tmp_path, monkeypatch):
+    add_rows(tmp_path, LOG, [message(n, envelope(n), n) for n in range(2)])
+    frame, cached = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: cached.append(rows) or persist(rows))
+    stores = OfferStores.in_folder(spark, tmp_path / "stores")
+    releases = [operations.Release(str(n), awkward_dir, at(n)) for n in range(2)]
+    messages = logged_topic(tmp_path).stream(spark)
+    operations.start_rollout(messages, releases, stores, str(tmp_path / "state")).awaitTermination()
+    assert dict(stores.table.read().select("user_id", "model_name").collect()) == {0: "0", 1: "1"}
+    assert [set(PREDICTIONS) <= set(rows.columns) for rows in cached] == [True]
+
+
 def test_a_batch_that_straddles_a_switch_uses_both_models(spark, awkward_dir, tmp_path):
     arrivals = enumerate((9, 10, 8))
     add_rows(tmp_path, LOG, [message(n, envelope(n), minute) for n, minute in arrivals])
