@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     OneHotEncoder,
     SQLTransformer,
     StandardScaler,
+    StandardScalerModel,
     StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.models.nodes import ModelTooLargeError
@@ -28,6 +34,9 @@ LABEL_PREFIX = "="
 # What a category takes in a model beside its text: its index, its name and its deviation.
 _CATEGORY_BYTES = 128
 
+# The number of rows by attribute and category.
+_Counts = Mapping[tuple[str, str], int]
+
 
 def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
     """The stages that index, one-hot encode, assemble and scale the nine attributes."""
@@ -35,15 +44,18 @@ def fit_encoder(rows: DataFrame, min_category_rows: int = 1) -> PipelineModel:
         [f"{name}_{step}" for name in TEXT_ATTRIBUTES] for step in ("label", "index", "block")
     )
     prefixed = [f"concat('{LABEL_PREFIX}', {name}) AS {name}_label" for name in TEXT_ATTRIBUTES]
-    indexer = StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep")
+    counts = _recurring_counts(rows, min_category_rows)
+    indexer = StringIndexer(inputCols=labels, outputCols=indexes, handleInvalid="keep").fit(
+        _ranked_labels(rows.sparkSession, counts, min_category_rows)
+    )
     stages = [
         SQLTransformer(statement=f"SELECT *, {', '.join(prefixed)} FROM __THIS__"),
-        indexer.fit(_recurring_labels(rows, min_category_rows)),
+        indexer,
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(
             inputCols=[*blocks, *NUMERIC_ATTRIBUTES], outputCol=RAW_FEATURES, handleInvalid="keep"
         ),
-        StandardScaler(inputCol="raw_features", outputCol=FEATURES),
+        _fit_scaler(rows, indexer, counts),
     ]
     return Pipeline(stages=stages).fit(rows)
 
@@ -53,18 +65,24 @@ def feature_count(encoder: PipelineModel) -> int:
     return len(encoder.stages[-1].std)
 
 
-def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
-    """The labels that get a feature, for the indexer. They are measured before they are collected.
+def _recurring_counts(rows: DataFrame, min_rows: int) -> _Counts:
+    """The counts of the categories that may get a feature, measured before they are collected."""
+    is_candidate = (F.col("row_count") >= min_rows) | (F.col("category") == UNKNOWN_CATEGORY)
+    recurring = materialize(category_counts(rows).where(is_candidate).dropna())
+    learned = recurring.where(F.col("row_count") >= min_rows)
+    size = learned.agg(total(F.octet_length("category") + _CATEGORY_BYTES)).first()[0]
+    if size > configured_limit(rows.sparkSession, MODEL_BYTES):
+        raise ModelTooLargeError(f"the categories take {size} bytes, more than {MODEL_BYTES}")
+    return {(name, category): count for name, category, count in recurring.collect()}
+
+
+def _ranked_labels(spark: SparkSession, counts: _Counts, min_rows: int) -> DataFrame:
+    """The labels that get a feature, for the indexer.
 
     No tree can split off a category with fewer rows than a node must have. Encoding such a
     category like an unseen one changes no prediction, and keeps one-off junk out of the model.
     """
-    recurring = category_counts(rows).where(F.col("row_count") >= min_rows).dropna()
-    recurring = materialize(recurring)
-    size = recurring.agg(total(F.octet_length("category") + _CATEGORY_BYTES)).first()[0]
-    if size > configured_limit(rows.sparkSession, MODEL_BYTES):
-        raise ModelTooLargeError(f"the categories take {size} bytes, more than {MODEL_BYTES}")
-    found = recurring.collect()
+    found = [(*place, count) for place, count in counts.items() if count >= min_rows]
     # MLlib cannot encode an attribute without any category.
     bare = set(TEXT_ATTRIBUTES) - {name for name, _, _ in found}
     found += [(name, UNKNOWN_CATEGORY, 0) for name in bare]
@@ -76,5 +94,31 @@ def _recurring_labels(rows: DataFrame, min_rows: int) -> DataFrame:
         for name, category, count in found
     ]
     layout = typed([f"{name}_label" for name in TEXT_ATTRIBUTES], "string") | {"rank": "int"}
-    labels = literal_rows(rows.sparkSession, records, layout)
+    labels = literal_rows(spark, records, layout)
     return labels.withColumn("rank", F.explode(F.sequence(F.lit(1), "rank")))
+
+
+def _fit_scaler(
+    rows: DataFrame, indexer: StringIndexerModel, counts: _Counts
+) -> StandardScalerModel:
+    """The scaler of the feature vectors of all ``rows``, without building a vector for each.
+
+    A one-hot feature's mean and variance follow from its count. MLlib is then shown two vectors
+    that have the same means and variances as the rows.
+    """
+    of_numbers = [F.array(F.avg(name), F.var_samp(name)) for name in NUMERIC_ATTRIBUTES]
+    size, *numeric = rows.agg(F.count("*"), *of_numbers).first()
+    ones = [
+        counts.get((name, label.removeprefix(LABEL_PREFIX)), 0)
+        for name, labels in zip(TEXT_ATTRIBUTES, indexer.labelsArray, strict=True)
+        for label in labels
+    ]
+    moments = [(it / max(size, 1), it * (size - it) / max(size * (size - 1), 1)) for it in ones]
+    moments += [(mean or 0.0, variance or 0.0) for mean, variance in numeric]
+    records = [
+        {RAW_FEATURES: [mean + side * math.sqrt(variance / 2) for mean, variance in moments]}
+        for side in (-1, 1)
+    ]
+    pair = literal_rows(rows.sparkSession, records, {RAW_FEATURES: "array<double>"}).coalesce(1)
+    scaler = StandardScaler(inputCol=RAW_FEATURES, outputCol=FEATURES)
+    return scaler.fit(pair.withColumn(RAW_FEATURES, array_to_vector(RAW_FEATURES)))

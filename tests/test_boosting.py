@@ -1,11 +1,12 @@
 """Training keeps its settings at every size, and sizes its tasks to what MLlib holds."""
 
 import pytest
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import functions as F
 
 from offerloom.models import boosting, selection
 from offerloom.models.boosting import BoostingSettings, Trainer, fit_models, task_count
-from offerloom.models.encoder import feature_count, fit_encoder
+from offerloom.models.encoder import RAW_FEATURES, feature_count, fit_encoder
 from offerloom.models.nodes import ModelTooLargeError
 from offerloom.session import MODEL_BYTES, materialize
 from tests.comparison import records
@@ -63,3 +64,19 @@ def test_early_stopping_fits_and_validates_on_separate_rows(spark):
     for row in records(selection.stop_early(rows, 60, 1e-4, BoostingSettings(trees=4))):
         assert (row["fit_rows"], row["validation_rows"]) == (1200, 400)
         assert row["final_rmse"] <= row["first_rmse"] < row["baseline_rmse"]
+
+
+@pytest.mark.parametrize("count", [1, 3, 1000])
+def test_the_scaler_is_that_of_all_rows_without_a_vector_for_each(spark, monkeypatch, count):
+    number = F.col("id")
+    odd = {
+        "ip_country": F.when(number % 4 > 0, (number % 3).cast("string")),
+        "device_country": F.when(number < 2, "Unknown").otherwise(number.cast("string")),
+    }
+    rows, fit, shown = users(spark, count).withColumns(odd), StandardScaler.fit, []
+    monkeypatch.setattr(StandardScaler, "fit", lambda it, seen: shown.append(seen) or fit(it, seen))
+    encoder = fit_encoder(rows, 5)
+    assert [seen.count() for seen in shown] == [2]
+    expected = fit(StandardScaler(inputCol=RAW_FEATURES), encoder.transform(rows))
+    assert encoder.stages[-1].std.toArray() == pytest.approx(expected.std.toArray(), rel=1e-12)
+    assert encoder.stages[-1].mean.toArray() == pytest.approx(expected.mean.toArray(), rel=1e-12)
