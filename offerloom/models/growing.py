@@ -102,7 +102,7 @@ class _Margins:
     """Binned rows with their margins under the trees so far, cached from round to round."""
 
     def __init__(self, blocks: RDD) -> None:
-        self._start = _dealt(blocks).map(histograms.started)
+        self._start = _dealt(blocks).mapPartitions(histograms.started)
         self._rounds: list[Sequence[Step]] = []
         self._cached: list[RDD] = []
 

@@ -1,7 +1,8 @@
 """What a task does in boosting: it sums the residuals of its rows by tree node and bin.
 
-A row is held as one bin per attribute. It costs nine additions, however many one-hot features
-there are.
+A row is held as one bin per attribute. Rows with equal bins take the same way through every tree,
+so they form a cohort with one margin. Each row keeps its own labels and draws, but the trees work
+on the cohorts' sums, at nine additions each, however many one-hot features there are.
 """
 
 from __future__ import annotations
@@ -22,12 +23,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROOT = 1
 # A table of this many sums stays in the processor's fastest cache.
 _MOST_COMBINATIONS = 4096
-
-# Some rows: per attribute their bins, per round a bit for each drawn row, and per model their
-# labels and their margins so far.
-Block = tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]
-# The rows of a block that one round drew: their bins, and per model their residuals.
-Draw = tuple[np.ndarray, dict[int, np.ndarray]]
+# A task looks for cohorts among this many rows at a time, which bounds its memory.
+_SORTED_ROWS = 1_000_000
+_BLOCK_COHORTS = 30_000
+
+# Some rows: per attribute their bins, per round a bit for each drawn row, per model their labels.
+Binned = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
+# The rows of some cohorts: how many each cohort has, and their draws and labels in that order.
+Members = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
+# Some cohorts: per attribute their bins, their rows, and per model their margins so far.
+Block = tuple[np.ndarray, Members, list[np.ndarray]]
+# What one round drew of some cohorts: their bins, their numbers of rows, and per model the sums
+# and the sums of squares of those rows' residuals.
+Draw = tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]
 # Per inner node, the attribute and the bin that goes right. A number's higher bins go with it.
 Splits = Mapping[int, tuple[int, int]]
 # A finished tree: its model, its splits, and what each leaf adds to the margin.
@@ -36,21 +44,30 @@ Step = tuple[int, Splits, Mapping[int, float]]
 Histograms = dict[tuple[int, int], np.ndarray]
 
 
-def started(rows: tuple[np.ndarray, np.ndarray, list[np.ndarray]]) -> Block:
-    """Binned rows before the first tree."""
-    bins, draws, labels = rows
-    return bins, draws, labels, [np.zeros(len(label)) for label in labels]
+def started(binned: Iterable[Binned]) -> Iterator[Block]:
+    """A task's rows as cohorts, before the first tree."""
+    gathered, count = [], 0
+    for rows in binned:
+        gathered.append(rows)
+        count += rows[0].shape[1]
+        if count >= _SORTED_ROWS:
+            yield from _cohorts(gathered)
+            gathered, count = [], 0
+    if count:
+        yield from _cohorts(gathered)
 
 
 def advanced(steps: Sequence[Step], block: Block) -> Block:
     """The block with the trees of ``steps`` added to its margins."""
-    bins, draws, labels, margins = block
-    margins, added = list(margins), np.empty(bins.shape[1])
+    bins, members, margins = block
+    margins = list(margins)
     for model, splits, values in steps:
+        places, added = np.zeros(bins.shape[1], np.min_scalar_type(len(values))), []
         for leaf, reached in _ends(bins, splits):
-            np.copyto(added, values[leaf], where=reached)
-        margins[model] = margins[model] + added
-    return bins, draws, labels, margins
+            places += reached * places.dtype.type(len(added))
+            added.append(values[leaf])
+        margins[model] = margins[model] + np.take(added, places)
+    return bins, members, margins
 
 
 def drawn(round_no: int, logistic: Mapping[int, bool], block: Block) -> Draw:
@@ -58,28 +75,37 @@ def drawn(round_no: int, logistic: Mapping[int, bool], block: Block) -> Draw:
 
     ``logistic`` has the models that are asked for, and tells which of them are classifiers.
     """
-    bins, draws, labels, margins = block
-    rows = np.flatnonzero(np.unpackbits(draws[round_no]).view(bool))
-    residuals = {}
+    bins, (sizes, draws, labels), margins = block
+    ends = np.cumsum(sizes, dtype=np.intp)
+    flags, firsts = np.unpackbits(draws[round_no], count=ends[-1]).view(bool), ends - sizes
+
+    def counted(marked: np.ndarray) -> np.ndarray:
+        return np.diff(np.cumsum(marked, dtype=np.int32).take(ends - 1), prepend=np.int32(0))
+
+    counts, residuals = counted(flags), {}
     for model, is_logistic in logistic.items():
-        label, margin = labels[model].take(rows).astype(float), margins[model].take(rows)
-        if round_no == 0:
-            residuals[model] = label
-        elif is_logistic:
-            residuals[model] = 4 * label / (1 + np.exp(2 * label * margin))
+        label, margin = labels[model], margins[model]
+        if is_logistic:
+            ones = counted(flags & (label > 0))
+            up = 4 / (1 + np.exp(2 * margin)) if round_no else 1.0
+            down = up - 4 if round_no else -1.0
+            ups, downs = ones * up, (counts - ones) * down
+            residuals[model] = ups + downs, ups * up + downs * down
         else:
-            residuals[model] = 2 * (label - margin)
-    return bins.take(rows, axis=1), residuals
+            own = (2 * (label - margin.repeat(sizes)) if round_no else label) * flags
+            residuals[model] = np.add.reduceat(own, firsts), np.add.reduceat(own * own, firsts)
+    return bins, counts, residuals
 
 
 def loss_sums(logistic: Sequence[bool], block: Block) -> np.ndarray:
     """The number of a block's rows, followed by each model's summed loss on them."""
-    bins, _, labels, margins = block
+    _, (sizes, _, labels), margins = block
+    margins = (margin.repeat(sizes) for margin in margins)
     losses = [
         2 * np.logaddexp(0, -2 * label * margin) if is_logistic else np.square(label - margin)
         for is_logistic, label, margin in zip(logistic, labels, margins, strict=True)
     ]
-    return np.array([bins.shape[1], *map(np.sum, losses)])
+    return np.array([sizes.sum(), *map(np.sum, losses)])
 
 
 def root_histograms(
@@ -92,8 +118,8 @@ def root_histograms(
     starts, groups = np.cumsum([0, *sizes]).tolist(), _attribute_groups(sizes)
     shapes = [[sizes[attribute] for attribute in group] for group in groups]
     tables = [np.zeros((1 + 2 * len(models), math.prod(shape))) for shape in shapes]
-    for bins, residuals in draws:
-        terms = [None, *(it for m in models for it in (residuals[m], np.square(residuals[m])))]
+    for bins, counts, residuals in draws:
+        terms = [counts, *(sums for model in models for sums in residuals[model])]
         for group, table in zip(groups, tables):
             cells = np.zeros(bins.shape[1], np.intp)
             for attribute in group:
@@ -114,20 +140,22 @@ def node_histograms(
     wanted: Sequence[tuple[int, Splits, set[int]]], width: int, draws: Iterable[Draw]
 ) -> Iterator[Histograms]:
     """One task's histograms. ``wanted`` has each model's unfinished tree and some of its ends."""
-    sums = {(model, node): np.zeros((3, width)) for model, _, nodes in wanted for node in nodes}
-    for bins, residuals in draws:
+    tables = {model: np.zeros((3, len(nodes) * width)) for model, _, nodes in wanted}
+    for bins, counts, residuals in draws:
         for model, splits, nodes in wanted:
-            for node, reached in _ends(bins, splits):
-                if node not in nodes:
-                    continue
-                rows = np.flatnonzero(reached)
-                cells = bins.take(rows, axis=1).ravel("F").astype(np.intp)
-                values = residuals[model].take(rows).repeat(len(bins))
-                counts, totals, squares = sums[model, node]
-                counts += np.bincount(cells, minlength=width)
-                totals += np.bincount(cells, values, width)
-                squares += np.bincount(cells, np.square(values, out=values), width)
-    yield sums
+            found = {node: np.flatnonzero(it) for node, it in _ends(bins, splits) if node in nodes}
+            cohorts = np.concatenate([found[node] for node in nodes])
+            offsets = np.repeat(np.arange(len(nodes)) * width, [len(found[node]) for node in nodes])
+            terms = [np.asarray(it.take(cohorts), float) for it in (counts, *residuals[model])]
+            for attribute in bins:
+                cells = offsets + attribute.take(cohorts)
+                for sums, values in zip(tables[model], terms):
+                    sums += np.bincount(cells, values, len(sums))
+    yield {
+        (model, node): sums
+        for model, _, nodes in wanted
+        for node, sums in zip(nodes, np.hsplit(tables[model], len(nodes)))
+    }
 
 
 def merged(first: Histograms, second: Histograms) -> Histograms:
@@ -135,6 +163,22 @@ def merged(first: Histograms, second: Histograms) -> Histograms:
     return {key: sums + second[key] for key, sums in first.items()}
 
 
+def _cohorts(gathered: Sequence[Binned]) -> Iterator[Block]:
+    """Sort rows by their bins and cut them into blocks of whole cohorts."""
+    bins = np.hstack([own for own, _, _ in gathered])
+    flags = np.hstack([np.unpackbits(draws, 1, own.shape[1]) for own, draws, _ in gathered])
+    labels = [np.concatenate(parts) for parts in zip(*(own for _, _, own in gathered))]
+    order = np.lexsort(bins)
+    bins = bins.take(order, axis=1)
+    bounds = np.flatnonzero(np.hstack([True, (bins[:, 1:] != bins[:, :-1]).any(axis=0), True]))
+    for first in range(0, len(bounds) - 1, _BLOCK_COHORTS):
+        edges = bounds[first : first + _BLOCK_COHORTS + 1]
+        rows, sizes = order[edges[0] : edges[-1]], np.diff(edges).astype(np.int32)
+        draws = np.packbits(flags.take(rows, axis=1), axis=1)
+        members = sizes, draws, [label.take(rows) for label in labels]
+        yield bins.take(edges[:-1], axis=1), members, [np.zeros(len(sizes)) for _ in labels]
+
+
 def _attribute_groups(sizes: Sequence[int]) -> list[list[int]]:
     """Runs of attributes whose bins have few combinations."""
     groups, combinations = [], math.inf

@@ -1,9 +1,10 @@
 """Boosting by histograms grows MLlib's trees, and all models share each pass over the rows."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offerloom.models import binning, boosting, growing
+from offerloom.models import binning, boosting, growing, histograms
 from offerloom.models.boosting import BoostingSettings, Trainer, fit_models
 from offerloom.schema import LABEL_COLUMNS
 from tests.test_boosting import users
@@ -90,3 +91,33 @@ def test_an_infinite_label_is_refused(spark):
     rows = users(spark, 50).withColumn("total_payments_usd", F.lit(float("inf")))
     with pytest.raises(Exception, match="invalid label"):
         fit_models(rows, ["cost"], BoostingSettings(trees=1))
+
+
+@pytest.mark.parametrize(("sorted_rows", "cohorts"), [(10_000, 8), (1000, 16)])
+def test_rows_with_equal_bins_share_a_margin_but_keep_their_own_draws_and_labels(
+    monkeypatch, sorted_rows, cohorts
+):
+    monkeypatch.setattr(histograms, "_SORTED_ROWS", sorted_rows)
+    monkeypatch.setattr(histograms, "_BLOCK_COHORTS", 3)
+    draw, rows = np.random.default_rng(5), 1503
+    bins = (draw.integers(2, size=(3, rows)) + [[0], [2], [4]]).astype(np.uint8)
+    flags = draw.random((2, rows)) < 0.8
+    amount, used = draw.normal(20, 5, rows), draw.choice(np.int8([-1, 1]), rows)
+    binned = [
+        (bins[:, part], np.packbits(flags[:, part], axis=1), [amount[part], used[part]])
+        for part in np.split(np.arange(rows), 3)
+    ]
+    splits = {histograms.ROOT: (0, 1)}
+    steps = [(model, splits, {2: -0.5, 3: 0.25}) for model in (0, 1)]
+    blocks = [histograms.advanced(steps, block) for block in histograms.started(binned)]
+    assert sum(len(margins[0]) for *_, margins in blocks) == cohorts
+
+    draws = [histograms.drawn(1, {0: False, 1: True}, block) for block in blocks]
+    (sums,) = histograms.node_histograms([(model, splits, {2, 3}) for model in (0, 1)], 6, draws)
+    margin = np.where(bins[0], 0.25, -0.5)
+    residuals = 2 * (amount - margin), 4 * used / (1 + np.exp(2 * used * margin))
+    assert len(sums) == 4
+    for (model, node), histogram in sums.items():
+        for place in range(6):
+            own = residuals[model][flags[1] & (bins[0] == node - 2) & (bins == place).any(axis=0)]
+            assert histogram[:, place] == pytest.approx([len(own), own.sum(), own @ own])
