@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.models.export import to_tree_model
 from offerloom.models.nodes import ModelTooLargeError
+from offerloom.models.stages import read_stages, save_stages
 from offerloom.models.trees import TreeModel
 from offerloom.session import concurrently
 from offerloom.sources.tables import table_path
@@ -58,7 +59,7 @@ class ModelRegistry:
                 for name, report in (reports or {}).items()
             ]
             if isinstance(model, PipelineModel):
-                writes.append(partial(model.save, (draft / _MLLIB_FOLDER).path))
+                writes.append(partial(save_stages, self.spark, model, (draft / _MLLIB_FOLDER).path))
             writes.append(partial(self._save_serving_form, model, draft.path))
             concurrently(self.spark, writes)
         return version
@@ -76,7 +77,7 @@ class ModelRegistry:
 
     def load_stages(self, version: str | None = None) -> PipelineModel:
         """A trained version as its MLlib stages."""
-        return PipelineModel.load((self._folder(version) / _MLLIB_FOLDER).path)
+        return read_stages(self.spark, (self._folder(version) / _MLLIB_FOLDER).path)
 
     def report(self, name: str, version: str | None = None) -> DataFrame:
         """A report that was saved with a version."""
@@ -124,4 +125,4 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     if (folder / "versions").exists():
         return ModelRegistry(spark, path).load_stages()
     stages = folder / _MLLIB_FOLDER
-    return PipelineModel.load(stages.path if stages.exists() else folder.path)
+    return read_stages(spark, stages.path if stages.exists() else folder.path)

@@ -71,6 +71,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return last.select(*[name if name in key else f"_last.{name}" for name in rows.columns])
 
 
+def bundle_ids(rows: DataFrame, key: Sequence[str], ids: str) -> DataFrame:
+    """Each key with its distinct rows' ``ids`` as an array, so that work on a key is done once.
+
+    A hot key gets several such rows, which bounds the arrays. Exploding ``ids`` undoes this.
+    """
+    rows, salt = rows.select(ids, *key), []
+    if hot := find_hot_keys(rows, key):
+        rows, salt = hot.with_tasks(rows), [F.pmod(F.xxhash64(ids), F.col("_tasks"))]
+    # Collecting sorts the rows, which is much faster if their first column tells them apart.
+    groups = rows.groupBy(F.xxhash64(*key), *salt, *key)
+    return groups.agg(F.flatten(F.collect_list(F.array(ids))).alias(ids)).select(ids, *key)
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,

@@ -14,6 +14,7 @@ from offerloom.models.registry import OfferModel, load_model, load_pipeline
 from offerloom.models.tracing import trace_stages
 from offerloom.models.trees import TreeModel, margin_of, prediction, probability
 from offerloom.operators import offers, preparation
+from offerloom.operators.keyed import bundle_ids
 from offerloom.operators.registrations import latest_registrations
 from offerloom.operators.reshaping import stacked
 from offerloom.plans.preparation import training_means
@@ -86,7 +87,9 @@ def score_by_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def trace_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete profile's way through the saved stages of the trained model, to check it."""
     model = load_pipeline(spark, trained_model_path(spark, data_dir))
-    return trace_stages(preparation.complete_profiles(_profiles(spark, data_dir)), model, "id")
+    profiles = preparation.complete_profiles(read_table(spark, data_dir, "user_profiles"))
+    traced = trace_stages(bundle_ids(profiles, ATTRIBUTES, "id"), model, "id")
+    return traced.withColumn("id", F.explode("id"))
 
 
 def explain_profile_offers(spark: SparkSession, data_dir: str) -> DataFrame:

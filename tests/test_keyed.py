@@ -95,3 +95,14 @@ def test_last_per_key_takes_all_columns_from_one_row(spark):
     rows = skewed_rows(300, 5)
     last = by_key(keyed.last_per_key(table(spark, rows), ["key"], ["at", "id"]), "key")
     assert last == {row["key"]: row for row in sorted(rows, key=lambda row: row["at"])}
+
+
+def test_bundles_hold_every_id_once_and_stay_small_for_a_hot_key(spark, configure):
+    configure({HOT_KEY_ROWS: "20"})
+    key = F.when(F.col("id") < 400, "hot").when(F.col("id") < 410, "plain")
+    rows = spark.range(415).select(F.nullif("id", F.lit(405)).alias("id"), key.alias("key"))
+    bundles = keyed.bundle_ids(rows, ["key"], "id").collect()
+    unbundled = [(own, key) for ids, key in bundles for own in ids]
+    assert sorted(unbundled, key=str) == sorted(map(tuple, rows.collect()), key=str)
+    assert sorted(len(ids) for ids, key in bundles if key != "hot") == [5, 10]
+    assert max(len(ids) for ids, _ in bundles) <= 40
