@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Iterator, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.ml import Model
@@ -23,6 +24,9 @@ _SAVED_NODE = (
 )
 _TREE_SETTINGS = ("featuresCol", "impurity", "maxDepth", "minInfoGain", "minInstancesPerNode")
 
+# The trees of a model never change, so one saved form serves for as long as the model lives.
+_saved_at: WeakKeyDictionary[Model, str] = WeakKeyDictionary()
+
 
 def to_ensemble(
     spark: SparkSession, booster: Booster, trees: Sequence[Tree], binning: Binning
@@ -68,7 +72,18 @@ def to_ensemble(
     ):
         table = spark.createDataFrame(pa.Table.from_pylist(records), layout)
         table.coalesce(1).write.save(f"{folder}/{name}", file_format)
-    return kind.load(folder)
+    ensemble = kind.load(folder)
+    _saved_at[ensemble] = folder
+    return ensemble
+
+
+def saved_trees(spark: SparkSession, ensemble: Model) -> str:
+    """The path of an ensemble's node table. Only one that was never saved is saved for this."""
+    if ensemble not in _saved_at:
+        folder = job_dir(spark, "ensemble")
+        ensemble.save(folder)
+        _saved_at[ensemble] = folder
+    return f"{_saved_at[ensemble]}/data"
 
 
 def _saved_nodes(tree: Tree, binning: Binning) -> Iterator[dict[str, object]]:

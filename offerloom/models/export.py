@@ -13,10 +13,11 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Row, SparkSession
 
 from offerloom.models.encoder import LABEL_PREFIX
+from offerloom.models.ensembles import saved_trees
 from offerloom.models.nodes import Feature, Node
 from offerloom.models.trees import TreeModel
 from offerloom.schema import ATTRIBUTES, NUMERIC_ATTRIBUTES, TARGETS, TEXT_ATTRIBUTES, predicted
-from offerloom.session import concurrently, job_dir
+from offerloom.session import concurrently
 
 # The columns that are needed of the node table in a saved MLlib ensemble.
 _SAVED_NODE = (
@@ -30,8 +31,7 @@ Ensemble = GBTRegressionModel | GBTClassificationModel
 def to_tree_model(model: PipelineModel) -> TreeModel:
     """The same model as features and nodes, which scores several times faster than its stages."""
     spark, ensembles = SparkSession.active(), _ensembles(model)
-    folder = job_dir(spark, "trees")
-    reads = [partial(_saved_nodes, spark, it, f"{folder}/{name}") for name, it in ensembles.items()]
+    reads = [partial(_saved_nodes, spark, ensemble) for ensemble in ensembles.values()]
     features, node_ids, nodes = _features(model), count(), []
     for (target, ensemble), saved in zip(ensembles.items(), concurrently(spark, reads)):
         nodes += _nodes(target, saved, ensemble.treeWeights, features, node_ids)
@@ -69,10 +69,9 @@ def _features(model: PipelineModel) -> list[Feature]:
     ]
 
 
-def _saved_nodes(spark: SparkSession, ensemble: Ensemble, path: str) -> dict[tuple[int, int], Row]:
+def _saved_nodes(spark: SparkSession, ensemble: Ensemble) -> dict[tuple[int, int], Row]:
     """The nodes by tree and number. Python reaches them only through the ensemble's saved form."""
-    ensemble.save(path)
-    saved = spark.read.schema(_SAVED_NODE).parquet(f"{path}/data").collect()
+    saved = spark.read.schema(_SAVED_NODE).parquet(saved_trees(spark, ensemble)).collect()
     return {(tree, node.id): node for tree, node in saved}
 
 

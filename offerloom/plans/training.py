@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from offerloom.models.boosting import BoostingSettings, fit_models, probabilitie
 from offerloom.models.export import attribute_shares
 from offerloom.models.registry import ModelRegistry, has_model_tables, load_model, serving_form
 from offerloom.operators import profiling
+from offerloom.operators.keyed import bundle_ids
 from offerloom.operators.preparation import (
     complete_profiles,
     fill_and_label,
@@ -24,14 +27,15 @@ from offerloom.plans.preparation import training_set
 from offerloom.schema import (
     AMOUNT_COLUMNS,
     AMOUNTS,
+    ATTRIBUTES,
     FUNCTIONS,
     HISTORY,
     PREDICTIONS,
     predicted,
 )
-from offerloom.session import application_dir, job_dir, materialize
+from offerloom.session import application_dir, concurrently, job_dir, materialize
 from offerloom.sources.history_export import read_export_files, unpack_export
-from offerloom.sources.tables import read_spread, read_table, table_path
+from offerloom.sources.tables import read_table, table_path
 from offerloom.stores.folder import Folder
 
 _IMPORTANCE = {"target_name": "string", "attribute_name": "string", "importance": "double"}
@@ -52,25 +56,22 @@ def train_from_export(
     """
     drawn = materialize(with_random_split(read_export_files(spark, export_path)))
     train, test = split_sides(fill_and_label(drawn))
-    model = fit_models(train, settings=settings)
+    history, fit = drawn.select(*HISTORY), partial(fit_models, train, settings=settings)
+    # Fitting leaves cores idle between its many short jobs, and the summaries need no model.
+    model, summaries, rows = concurrently(spark, [fit, partial(_summaries, history), history.count])
 
-    history = drawn.select(*HISTORY)
-    numeric = profiling.columns_with_role(history, "numeric")
-    categorical = profiling.columns_with_role(history, "categorical")
-    input_rows = F.lit(history.count()).cast("bigint").alias("input_rows")
+    input_rows = F.lit(rows).cast("bigint").alias("input_rows")
     shares = [
         dict(zip(_IMPORTANCE, (target, *share)))
         for target, by_attribute in attribute_shares(model).items()
         for share in by_attribute.items()
     ]
     reports = {
-        "metrics": held_out_metrics(model, train, test).select(
+        "metrics": held_out_metrics(serving_form(model), train, test).select(
             "target_name", "metric_name", "metric_value", "baseline", input_rows, "test_rows"
         ),
         "importance": literal_rows(spark, shares, _IMPORTANCE),
-        "null_counts": profiling.null_counts(history),
-        "numeric_summary": profiling.numeric_summary(history, numeric),
-        "text_summary": profiling.text_summary(history, categorical),
+        **summaries,
     }
     registry = ModelRegistry(spark, model_path)
     registry.release(registry.add(model, reports))
@@ -113,9 +114,11 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """
     registry = _registry_in_service(spark, data_dir, work_dir)
     trained = train_from_export(spark, _unpacked_export(spark, data_dir), registry.path)
-    profiles = complete_profiles(read_spread(spark, data_dir, "user_profiles", ["id"]))
-    compared = with_agreement(profiles, registry.load(), [trained, registry.load_stages()])
-    return compared.select("id", *PREDICTIONS, F.col("agreed").alias("same_after_load"))
+    profiles = complete_profiles(read_table(spark, data_dir, "user_profiles"))
+    loaded, stages = concurrently(spark, [registry.load, registry.load_stages])
+    compared = with_agreement(bundle_ids(profiles, ATTRIBUTES, "id"), loaded, [trained, stages])
+    same = F.col("agreed").alias("same_after_load")
+    return compared.select(F.explode("id").alias("id"), *PREDICTIONS, same)
 
 
 def fit_offer_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +171,17 @@ def retrain_and_promote(
     return comparison
 
 
+def _summaries(history: DataFrame) -> dict[str, DataFrame]:
+    """The reports on the training data, computed."""
+    numeric = profiling.columns_with_role(history, "numeric")
+    categorical = profiling.columns_with_role(history, "categorical")
+    return {
+        "null_counts": materialize(profiling.null_counts(history)),
+        "numeric_summary": materialize(profiling.numeric_summary(history, numeric)),
+        "text_summary": materialize(profiling.text_summary(history, categorical)),
+    }
+
+
 def _registry_in_service(spark: SparkSession, data_dir: str, work_dir: str | None) -> ModelRegistry:
     """The registry ``work_dir``. A new one starts with the data folder's deployed model, if any."""
     registry = ModelRegistry(spark, job_dir(spark, "models", work_dir))

@@ -220,3 +220,9 @@ def test_a_trained_models_scores_split_into_a_base_and_credits(trained, training
         *parts, margin = (row[name] for name in SCORE_PARTS)
         assert sum(parts) == pytest.approx(margin) and margin == pytest.approx(costs[user])
         assert row["base_value"] == pytest.approx(mean_cost, rel=0.1)
+
+
+def test_a_trained_model_is_converted_without_saving_it_again(trained, profiles, monkeypatch):
+    for ensemble in trained.stages[-len(TARGETS) :]:
+        monkeypatch.setattr(type(ensemble), "save", None)
+    assert_same_rows(offers(to_tree_model(trained), profiles), offers(trained, profiles))
