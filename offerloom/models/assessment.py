@@ -128,7 +128,7 @@ def error_curve(model: TreeModel, rows: DataFrame) -> DataFrame:
     actuals = [F.col(LABEL_COLUMNS[target]).cast("double").alias(target) for target in ensembles]
     # Sums over no rows, so that every tree is listed even if there is nothing to score.
     zeros = [
-        {"target_name": target, "losses": [0.0] * len(ensemble.tree_bytes), "rows": 0}
+        {"target_name": target, "losses": [0.0] * len(ensemble.tree_words), "rows": 0}
         for target, ensemble in ensembles.items()
     ]
     is_amount = F.col("target_name").isin(*AMOUNTS)

@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 import sys
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
-from itertools import accumulate, pairwise
+from functools import cache, reduce
+from itertools import accumulate, batched, pairwise
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
@@ -29,24 +31,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Fifty full trees of depth 6 need 1.3 MB at the most.
 MOST_MASK_BYTES = 8 * 1024 * 1024
 
-_SINGLE_BITS = 1 << np.arange(8)
+# The masks of this many rows stay in the processor's cache while they are intersected.
+_CACHED_ROWS = 1024
 _INT_VALUES = range(-(2**31), 2**31)
 
 
 @dataclass(frozen=True)
 class LeafMasks:
-    """One ensemble, with one bit per leaf. Each tree starts at a new byte.
+    """One ensemble, with one bit per leaf. Each tree starts at a new word of 8 to 64 bits.
 
     Per attribute, ``landmarks`` are the categories or the ascending numbers that the trees tell
-    apart. ``masks`` has one row of bytes for each of them, and a last one for all other values.
-    ``leaf_values`` has one row of eight values per byte, and ``tree_bytes`` each tree's bytes.
+    apart. ``masks`` has one row of words for each of them, and a last one for all other values.
+    ``leaf_values`` has per word a value for each bit and a zero; ``tree_words`` each tree's words.
     Where the leaves' values are arrays, the margins are arrays too.
     """
 
     landmarks: Sequence[pa.Array]
     masks: Sequence[np.ndarray]
     leaf_values: np.ndarray
-    tree_bytes: Sequence[range]
+    tree_words: Sequence[range]
 
     def margins(self, attributes: Sequence[pa.DictionaryArray]) -> np.ndarray:
         """The sum of all trees for each row."""
@@ -56,21 +59,26 @@ class LeafMasks:
     def running_margins(self, attributes: Sequence[pa.DictionaryArray]) -> Iterator[np.ndarray]:
         """Yield the rows' margins after each tree. The array is reused from tree to tree."""
         reached, shape = self._reached_leaves(attributes), self.leaf_values.shape[2:]
-        margins, value_of_byte = np.zeros((len(reached), *shape)), np.zeros((256, *shape))
-        for tree in self.tree_bytes:
-            for byte in tree:
-                value_of_byte[_SINGLE_BITS] = self.leaf_values[byte]
-                margins += value_of_byte.take(reached[:, byte], axis=0)
+        margins = np.zeros((reached.shape[1], *shape))
+        for tree in self.tree_words:
+            for word in tree:
+                margins += self.leaf_values[word].take(reached[word], axis=0)
             yield margins
 
     def _reached_leaves(self, attributes: Sequence[pa.DictionaryArray]) -> np.ndarray:
-        reached = np.full((len(attributes[0]), len(self.leaf_values)), 0xFF, np.uint8)
-        for column, landmarks, masks in zip(attributes, self.landmarks, self.masks, strict=True):
+        """By word and row, the place of the one bit that is left, or the word's width if none."""
+        mask_rows = []
+        for column, landmarks in zip(attributes, self.landmarks, strict=True):
             if pa.types.is_string(landmarks.type):
                 places = pc.index_in(column.dictionary, landmarks).fill_null(len(landmarks))
             else:
                 places = np.searchsorted(landmarks, column.dictionary)
-            reached &= masks.take(np.asarray(places).take(column.indices), axis=0)
+            mask_rows.append(np.asarray(places, np.intp).take(column.indices))
+        reached = np.empty((len(self.leaf_values), len(attributes[0])), np.uint8)
+        for start in range(0, reached.shape[1], _CACHED_ROWS):
+            part = slice(start, start + _CACHED_ROWS)
+            allowed = (masks.take(rows[part], axis=0) for masks, rows in zip(self.masks, mask_rows))
+            reached[:, part] = np.bitwise_count(reduce(iand, allowed) - 1).T
         return reached
 
 
@@ -85,7 +93,10 @@ def build_leaf_masks(features: Mapping[int, Feature], nodes: Mapping[int, Node])
     rows_per_attribute = [len(landmarks[name]) + 1 for name in ATTRIBUTES]
     attribute_of_row = np.repeat(ATTRIBUTES, rows_per_attribute)
     roots = sorted((n for n in nodes.values() if n.node_depth == 0), key=lambda n: n.tree_no)
-    if len(attribute_of_row) * (len(roots) + len(nodes) // 16) > MOST_MASK_BYTES:
+    sizes = Counter(node.tree_no for node in nodes.values() if node.is_leaf).values()
+    bits = next((width for width in (8, 16, 32) if max(sizes) <= width), 64)
+    row_bytes = sum(math.ceil(size / bits) for size in sizes) * bits // 8
+    if len(attribute_of_row) * row_bytes > MOST_MASK_BYTES:
         raise ModelTooLargeError(f"an ensemble needs masks of over {MOST_MASK_BYTES} bytes")
 
     @cache
@@ -109,8 +120,10 @@ def build_leaf_masks(features: Mapping[int, Feature], nodes: Mapping[int, Node])
     tree_masks, leaf_values = [], []
     for root in roots:
         allowed, values = zip(*leaves(root, np.ones(len(attribute_of_row), bool)))
-        tree_masks.append(np.packbits(np.column_stack(allowed), axis=1, bitorder="little"))
-        leaf_values += [*values, *[np.zeros_like(values[0])] * (-len(values) % 8)]
+        padded = np.pad(np.column_stack(allowed), [(0, 0), (0, -len(values) % bits)])
+        tree_masks.append(np.packbits(padded, axis=1, bitorder="little").view(f"<u{bits // 8}"))
+        for own in batched(values, bits):
+            leaf_values.append([*own, *[np.zeros_like(own[0])] * (bits + 1 - len(own))])
 
     tree_starts = accumulate((mask.shape[1] for mask in tree_masks), initial=0)
     return LeafMasks(
@@ -119,8 +132,8 @@ def build_leaf_masks(features: Mapping[int, Feature], nodes: Mapping[int, Node])
             for name in ATTRIBUTES
         ],
         masks=np.split(np.hstack(tree_masks), np.cumsum(rows_per_attribute)[:-1]),
-        leaf_values=np.reshape(leaf_values, (-1, 8, *np.shape(leaf_values[0]))),
-        tree_bytes=[range(start, end) for start, end in pairwise(tree_starts)],
+        leaf_values=np.array(leaf_values),
+        tree_words=[range(start, end) for start, end in pairwise(tree_starts)],
     )
 
 
