@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 from operator import add
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,3 +139,27 @@ class TreeModel:
             return pa.StructArray.from_arrays(margins, list(ensembles))
 
         return tree_margins(*ATTRIBUTES)
+
+
+class ModelChoice:
+    """Several whole models in one pass. ``choice`` is the position of the one that scores a row."""
+
+    def __init__(self, models: Sequence[TreeModel], choice: Column) -> None:
+        self._models, self._choice = models, choice
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the eight predictions of each row's own model."""
+        models = [[model.ensembles[target] for target in TARGETS] for model in self._models]
+
+        @F.arrow_udf(ddl(typed(TARGETS, "double")))
+        def tree_margins(choice: pa.Array, *columns: pa.Array) -> pa.Array:
+            margins = np.full((len(TARGETS), len(choice)), np.nan)
+            for position, ensembles in enumerate(models):
+                own = np.flatnonzero(np.asarray(choice) == position)
+                if len(own):
+                    attributes = dictionary_encoded([column.take(own) for column in columns])
+                    margins[:, own] = [ensemble.margins(attributes) for ensemble in ensembles]
+            return pa.StructArray.from_arrays(list(margins), list(TARGETS))
+
+        margins = tree_margins(self._choice, *ATTRIBUTES)
+        return rows.withColumns({predicted(it): prediction(it, margins[it]) for it in TARGETS})

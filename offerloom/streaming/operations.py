@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offerloom.models.registry import load_model
+from offerloom.models.registry import OfferModel, load_model
+from offerloom.models.trees import ModelChoice, TreeModel
 from offerloom.operators import cache_entries
 from offerloom.operators.keyed import last_per_key, lookup_join, running_sum
 from offerloom.operators.preparation import FillValues
@@ -68,20 +69,27 @@ def start_rollout(
     """
     load = cache(partial(load_model, messages.sparkSession))
     started = [
-        F.when(F.col("arrived_at") >= F.lit(release.starts_at), release.name)
-        for release in reversed(releases[1:])
+        F.when(F.col("arrived_at") >= F.lit(release.starts_at), number)
+        for number, release in enumerate(releases[1:], start=1)
     ]
-    model_name = F.coalesce(*started, F.lit(releases[0].name))
+    release_no = F.coalesce(*reversed(started), F.lit(0))
+    model_name = F.get(F.lit([release.name for release in releases]), release_no)
 
-    def offers_of(release: Release, batch: DataFrame) -> DataFrame:
-        admitted = admit_messages(batch.where(model_name == release.name), fill_gaps)
-        scored = score_messages(admitted, load(release.model_path))
-        return scored.withColumn("model_name", F.lit(release.name))
+    def offers_of(rows: DataFrame, served: list[int], model: OfferModel | ModelChoice) -> DataFrame:
+        admitted = admit_messages(rows.where(release_no.isin(served)), fill_gaps)
+        return score_messages(admitted, model).withColumn("model_name", model_name)
 
     def write(raw: DataFrame, write_id: str) -> None:
         # Messages are routed before they are parsed, so each is parsed once without being cached.
-        needed, batch = raw.agg(F.collect_set(model_name)).first()[0], shared_out(raw, MESSAGE_ID)
-        parts = [offers_of(release, batch) for release in releases if release.name in needed]
+        needed, batch = raw.agg(F.collect_set(release_no)).first()[0], shared_out(raw, MESSAGE_ID)
+        models = {number: load(releases[number].model_path) for number in sorted(needed)}
+        # Models in the serving form share one pass over the batch; any other needs its own.
+        sharing = [number for number, model in models.items() if isinstance(model, TreeModel)]
+        parts = [offers_of(batch, [it], model) for it, model in models.items() if it not in sharing]
+        if sharing:
+            choice = F.array_position(F.lit(sharing), release_no) - 1
+            together = ModelChoice([models[number] for number in sharing], choice)
+            parts.append(offers_of(batch, sharing, together))
         if parts:
             stores.write(reduce(DataFrame.unionByName, parts), write_id)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offerloom.models.registry import OfferModel, load_model
+from offerloom.models.trees import ModelChoice
 from offerloom.operators import cache_entries, offers
 from offerloom.operators.preparation import FillValues
 from offerloom.operators.registrations import (
@@ -76,7 +77,7 @@ def admit_messages(messages: DataFrame, fill_gaps: FillValues | None = None) ->
     return classified if fill_gaps is None else accept_incomplete(classified, fill_gaps)
 
 
-def score_messages(classified: DataFrame, model: OfferModel) -> DataFrame:
+def score_messages(classified: DataFrame, model: OfferModel | ModelChoice) -> DataFrame:
     """Rows for ``OfferStores.write``: an offer, or the raw message with a ``reason``.
 
     Rejected messages pass through the model too, with stand-in numbers, so that a batch is one

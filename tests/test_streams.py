@@ -293,6 +293,18 @@ def test_a_rollout_caches_only_its_scored_batch(spark, awkward_dir, tmp_path, mo
     assert [set(PREDICTIONS) <= set(rows.columns) for rows in cached] == [True]
 
 
+def test_the_models_of_a_rollout_share_one_pass(spark, awkward_dir, tmp_path, monkeypatch):
+    add_rows(tmp_path, LOG, [message(n, envelope(n, child_age=5 * n), n) for n in (1, 2)])
+    admit, passes = operations.admit_messages, []
+    monkeypatch.setattr(operations, "admit_messages", lambda *it: passes.append(it) or admit(*it))
+    stores = OfferStores.in_folder(spark, tmp_path / "stores")
+    releases = [operations.Release(str(n), awkward_dir, at(n)) for n in range(3)]
+    messages = logged_topic(tmp_path).stream(spark)
+    operations.start_rollout(messages, releases, stores, str(tmp_path / "state")).awaitTermination()
+    assert dict(stores.table.read().select("user_id", "model_name").collect()) == {1: "1", 2: "2"}
+    assert len(passes) == 1
+
+
 def test_a_batch_that_straddles_a_switch_uses_both_models(spark, awkward_dir, tmp_path):
     arrivals = enumerate((9, 10, 8))
     add_rows(tmp_path, LOG, [message(n, envelope(n), minute) for n, minute in arrivals])
