@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack, closing
 from functools import partial
 
@@ -165,17 +165,12 @@ def boost(
 
 
 def _dealt(blocks: RDD) -> RDD:
-    """Deal many partitions' blocks out evenly to the cores; every job waits for its last task."""
+    """Deal many partitions' rows out evenly to the cores; every job waits for its last task."""
     cores, partitions = blocks.context.defaultParallelism, blocks.getNumPartitions()
     if partitions <= cores:
         return blocks
-
-    def numbered(partition: int, own: Iterable[tuple]) -> Iterable[tuple[int, tuple]]:
-        own = list(own)
-        return enumerate(own, partition * len(own))
-
     tasks = cores * math.ceil(partitions / (cores * _MOST_PARTITIONS_PER_TASK))
-    return blocks.mapPartitionsWithIndex(numbered).partitionBy(tasks, int).values()
+    return blocks.flatMap(partial(histograms.dealt, tasks)).partitionBy(tasks, int).values()
 
 
 def _grow(

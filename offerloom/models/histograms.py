@@ -26,6 +26,8 @@ _MOST_COMBINATIONS = 4096
 # A task looks for cohorts among this many rows at a time, which bounds its memory.
 _SORTED_ROWS = 1_000_000
 _BLOCK_COHORTS = 30_000
+# An odd number with well-mixed bits, for multiplicative hashing.
+_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # Some rows: per attribute their bins, per round a bit for each drawn row, per model their labels.
 Binned = tuple[np.ndarray, np.ndarray, list[np.ndarray]]
@@ -44,6 +46,23 @@ Step = tuple[int, Splits, Mapping[int, float]]
 Histograms = dict[tuple[int, int], np.ndarray]
 
 
+def dealt(tasks: int, rows: Binned) -> Iterator[tuple[int, Binned]]:
+    """An equal share of ``rows`` for each task, cut so that equal bins mostly meet in one task.
+
+    Shares go by the rank of the bins' hash and not by its value, so a very large cohort is spread
+    over several tasks.
+    """
+    bins, draws, labels = rows
+    hashes = np.zeros(bins.shape[1], np.uint64)
+    for attribute in bins:
+        hashes = (hashes + attribute) * _HASH_FACTOR
+    flags = np.unpackbits(draws, 1, bins.shape[1])
+    for task, own in enumerate(np.array_split(np.argsort(hashes, kind="stable"), tasks)):
+        if len(own):
+            own_draws = np.packbits(flags.take(own, axis=1), axis=1)
+            yield task, (bins.take(own, axis=1), own_draws, [it.take(own) for it in labels])
+
+
 def started(binned: Iterable[Binned]) -> Iterator[Block]:
     """A task's rows as cohorts, before the first tree."""
     gathered, count = [], 0

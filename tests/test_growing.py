@@ -121,3 +121,17 @@ def test_rows_with_equal_bins_share_a_margin_but_keep_their_own_draws_and_labels
         for place in range(6):
             own = residuals[model][flags[1] & (bins[0] == node - 2) & (bins == place).any(axis=0)]
             assert histogram[:, place] == pytest.approx([len(own), own.sum(), own @ own])
+
+
+def test_tasks_get_equal_shares_in_which_equal_bins_meet():
+    rows, tasks = np.arange(4000), 4
+    cohort = np.where(rows % 2, rows % 200, 0)
+    bins, flags = np.uint8([cohort % 10, cohort // 10 + 10]), np.array([rows % 3 == 0])
+    shares = dict(histograms.dealt(tasks, (bins, np.packbits(flags, axis=1), [rows])))
+    assert sorted(np.concatenate([own for _, _, (own,) in shares.values()])) == list(rows)
+    for own_bins, draws, (own,) in shares.values():
+        assert len(own) == len(rows) / tasks
+        assert (own_bins == bins[:, own]).all()
+        assert (np.unpackbits(draws, 1, len(own)) == flags[:, own]).all()
+    blocks = [block for share in shares.values() for block in histograms.started([share])]
+    assert sum(len(margins[0]) for *_, margins in blocks) < len(set(cohort)) + tasks
