@@ -8,6 +8,7 @@ about half a sequence per group.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from pathlib import Path
@@ -38,6 +39,17 @@ _ID = np.dtype("<u4")
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 _SPACED_SAMPLE = " It's 42,  more,or\tless.\r\n\n(Ünïcode) - too "
+# No two letters below Hangul's jamo compose into one.
+_FIRST_JAMO = 0x1100
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Tokenizer steps that leave a run of such letters whole, and respell each whatever its neighbours.
+_LETTERWISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
 
 def cut_into_pieces(
@@ -146,7 +158,7 @@ def _encoder(tokenizer: Tokenizer) -> ArrayFunction:
         ends = np.flatnonzero(ids == word_end) - np.arange(len(words))
         return pa.ListArray.from_arrays(np.append(0, ends), ids[ids != word_end], _IDS)
 
-    remembering = once_per_word(encode_words)
+    remembering = once_per_word(_letters_to_model(tokenizer, encode_words))
 
     def encode(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -156,6 +168,48 @@ def _encoder(tokenizer: Tokenizer) -> ArrayFunction:
     return encode
 
 
+def _letters_to_model(tokenizer: Tokenizer, encode_words: ArrayFunction) -> ArrayFunction:
+    """``encode_words``, but words of letters alone go straight to the tokenizer's model.
+
+    Normalising and splitting a word costs more than merging it, so that is done once per letter.
+    """
+    spellings = _letter_spellings(tokenizer)
+    if not spellings:
+        return encode_words
+    only_letters = f"^[{''.join(map(chr, spellings))}]+$"
+    tokenize = tokenizer.model.tokenize
+
+    def encode(words: pa.Array) -> pa.Array:
+        plain = pc.match_substring_regex(words, only_letters).to_numpy(zero_copy_only=False)
+        direct = words.filter(plain).to_numpy(zero_copy_only=False)
+        ids = ([token.id for token in tokenize(word.translate(spellings))] for word in direct)
+        both = [pa.array(ids, _IDS, size=len(direct)), encode_words(words.filter(~plain))]
+        rows = np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays(both).take(rows)
+
+    return encode
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter's code point; nothing if neighbours could matter."""
+    definition = json.loads(tokenizer.to_str())
+    if not all(_is_letterwise(definition[part]) for part in ("normalizer", "pre_tokenizer")):
+        return {}
+    normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+    added = tokenizer.get_added_tokens_decoder().values()
+    if any(normalize(token.content).isalpha() for token in added):
+        return {}
+    letters = filter(str.isalpha, map(chr, range(_FIRST_JAMO)))
+    framed = {ord(letter): split(normalize(f"a{letter}a")) for letter in letters}
+    return {point: parts[0][0][1:-1] for point, parts in framed.items() if len(parts) == 1}
+
+
+def _is_letterwise(step: dict | None) -> bool:
+    if step and step["type"] == "Sequence":
+        return all(map(_is_letterwise, step.get("normalizers", step.get("pretokenizers"))))
+    return step in _LETTERWISE_STEPS
+
+
 def _words(texts: pa.Array) -> Words:
     """The runs between white space. Cutting off full stops and commas makes more of them recur."""
     return split_at_white_space(pc.replace_substring_regex(texts, "([a-z])([.,])", r"\1 \2"))

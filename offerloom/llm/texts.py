@@ -113,11 +113,17 @@ def once_per_word(compute: ArrayFunction) -> ArrayFunction:
 
     def look_up(words: pa.Array) -> pa.Array:
         nonlocal known, results
-        encoded = pa.concat_arrays([known, words.cast(pa.string())]).dictionary_encode()
-        extended = pa.concat_arrays([results, compute(encoded.dictionary[len(known) :])])
-        found = extended.take(encoded.indices[len(known) :])
+        encoded = words.cast(pa.string()).dictionary_encode()
+        # Seeking the memory among the words at hand spares a hash table of all the memory.
+        places = pc.index_in(known, value_set=encoded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(encoded.dictionary), -1)
+        rows[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(known) + np.arange(len(new))
+        extended = pa.concat_arrays([results, compute(new)])
+        found = extended.take(rows).take(encoded.indices)
         if len(known) < _REMEMBERED_WORDS and known.nbytes + results.nbytes < _REMEMBERED_BYTES:
-            known, results = encoded.dictionary, extended
+            known, results = pa.concat_arrays([known, new]), extended
         return found
 
     return look_up

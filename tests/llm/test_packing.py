@@ -1,5 +1,6 @@
 """Packing keeps every token, overfills no sequence and wastes next to none."""
 
+import json
 import math
 import random
 import zlib
@@ -7,11 +8,12 @@ from collections import defaultdict
 from itertools import accumulate, combinations, permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from offerloom.llm import jobs, packing
+from offerloom.llm import jobs, packing, texts
 from offerloom.llm.bin_search import best_fit_decreasing, improve_by_swaps
 from offerloom.llm.vocabularies import tokenizer_file
 from tests.comparison import records
@@ -36,6 +38,32 @@ def plain_pieces(rows, name: str, capacity: int):
             yield doc_id, piece, start, len(part), part.tobytes()
 
 
+class WatchedTokenizer:
+    """A tokenizer that notes the words it takes through all its steps."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer, self.words = tokenizer, []
+
+    def __getattr__(self, name: str):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, batch: list[str], **options):
+        self.words += " ".join(batch).split()
+        return self.tokenizer.encode_batch_fast(batch, **options)
+
+
+def word_tokenizer(added: tuple[str, ...] = (), **steps: dict | None) -> Tokenizer:
+    """The packing job's tokenizer, with more tokens or with other steps."""
+    definition = json.loads(tokenizer_file(jobs.PACKING_TOKENIZER).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_str(json.dumps(definition | steps))
+    tokenizer.add_tokens(list(added))
+    return tokenizer
+
+
+def whole_ids(tokenizer: Tokenizer, batch: list[str]) -> list[list[int]]:
+    return [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+
+
 def spare_sequences(placed: list[dict], capacity: int) -> int:
     """How many sequences there are beyond the fewest conceivable, if all are well formed."""
     sequences = defaultdict(list)
@@ -67,6 +95,57 @@ def test_odd_rows_get_the_ids_of_their_whole_texts(spark, configure, name):
     assert in_any_order(pieces) == in_any_order(plain_pieces(rows, name, 100))
 
 
+def test_words_of_letters_go_straight_to_the_tokenizers_model():
+    batch = ["Größe, CANCIÓN and été too.", "ΟΔΟΣ Привет isn't 4you"]
+    watched = WatchedTokenizer(word_tokenizer())
+    encode = packing._encoder(watched)
+    watched.words.clear()
+    assert encode(pa.array(batch)).to_pylist() == whole_ids(word_tokenizer(), batch)
+    assert watched.words == [",", ".", "isn't", "4you"]
+
+
+def test_characters_of_many_scripts_keep_their_ids_beside_each_other():
+    draw = random.Random(3)
+    characters = [chr(point) for point in range(0x2200)]
+    batch = [f"{one} a{one} {one}a E{one}{one}" for one in characters]
+    for first in range(0, len(characters), 64):
+        batch += ["".join(draw.choices(characters[first : first + 256], k=4)) for _ in range(100)]
+    encode = packing._encoder(word_tokenizer())
+    assert encode(pa.array(batch)).to_pylist() == whole_ids(word_tokenizer(), batch)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"added": ("qzq",)},
+        {"added": ("e\u0301qz",)},
+        {"normalizer": None},
+        {"normalizer": {"type": "NFC"}},
+        {"normalizer": {"type": "Replace", "pattern": {"String": "ph"}, "content": "f"}},
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "Whitespace"}},
+    ],
+)
+def test_added_tokens_and_other_steps_apply_to_words_of_letters(changes):
+    batch = ["A Graph of photos, aqzqa éqzé.", "", "Größe"]
+    encode = packing._encoder(word_tokenizer(**changes))
+    assert encode(pa.array(batch)).to_pylist() == whole_ids(word_tokenizer(**changes), batch)
+
+
+def test_a_full_memory_of_words_keeps_what_it_has_and_computes_the_rest(monkeypatch):
+    monkeypatch.setattr(texts, "_REMEMBERED_WORDS", 3)
+    computed = []
+
+    def upper(words: pa.Array) -> pa.Array:
+        computed.extend(words.to_pylist())
+        return pa.array([word.upper() for word in words.to_pylist()], pa.string())
+
+    look_up = texts.once_per_word(upper)
+    for letters in ("aba", "", "cbca", "dadc", "ab", "edb"):
+        assert look_up(pa.array(letters, pa.string())).to_pylist() == list(letters.upper())
+    assert computed == list("abcded")
+
+
 def test_sequences_hold_each_piece_at_its_offset(spark):
     docs = documents(spark, odd_documents()).coalesce(1)
     pieces = packing.cut_into_pieces(docs, tokenizer_file(jobs.PACKING_TOKENIZER), 1, 512)
